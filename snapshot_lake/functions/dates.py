@@ -14,10 +14,22 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def _is_eight_digits(text: Column) -> Column:
+    return text.rlike(r"\A(?!0000)[0-9]{8}\z")
+
+
+def _as_date(digits: Column) -> Column:
+    return F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
+
+
+def is_real_date(text: Column) -> Column:
+    """True for eight digits that name a calendar day as ``yyyyMMdd``."""
+    return _is_eight_digits(text) & _as_date(text).isNotNull()
+
+
 def parse_partition_date(text: Column) -> Column:
-    """``yyyyMMdd`` as a date; null unless the text is eight digits that name a calendar day."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
+    """``yyyyMMdd`` as a date; null unless it is a real one."""
+    return F.when(_is_eight_digits(text), _as_date(text))
 
 
 def partition_value(date: Column) -> Column:

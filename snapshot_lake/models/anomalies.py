@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapshot_lake import storage
 from snapshot_lake.functions.numbers import grouped_integer
+from snapshot_lake.operators.audits import HALF_THOUSANDTHS_PER_POINT
 from snapshot_lake.operators.holdings import compare_snapshots, dated_rows, holding_rows, index_timeline
-from snapshot_lake.operators.membership import movement
+from snapshot_lake.operators.membership import turnover
 from snapshot_lake.schemas import DATE, SNAPSHOT
 
 # Normal movement is learnt from this many earlier snapshots, of which at least a few must be usable.
@@ -22,49 +24,39 @@ MIN_SPREAD = 0.05
 FOREIGN_TURNOVER = 75.0
 
 _MAD_TO_SIGMA = 1.4826
+_MOVE = ["turnover", "baseline_dt", "changed_members"]
 
 
 def snapshot_anomalies(raw: DataFrame) -> DataFrame:
     """Give every snapshot a ``verdict``: normal, rebalanced, stale, corrupted, or new while there is no history.
 
-    Each snapshot is compared with the index's latest earlier one whose weights added up, so the day after a
-    bad file is not blamed for it. ``movement_score`` measures that turnover against the median and spread of
-    the index's recent ones. A large move is a rebalance if members or quantities changed with it and the
-    weights still add up. ``reason`` says what is wrong with a corrupted snapshot:
+    Each snapshot is compared with the index's latest earlier one whose weights added up. ``movement_score``
+    measures that turnover against the median and spread of the index's recent ones. A large move is a
+    rebalance if members or quantities changed with it and the weights still add up. ``reason`` says what is
+    wrong with a corrupted snapshot:
 
     - weights_off: the total misses 100 by more than the index moves in a normal day (a cut-off file,
       repeated lines, a misplaced decimal mark);
     - foreign_portfolio: nearly all the weight moved (another index's file);
     - unexplained_move: weights jumped although no member and no quantity changed.
     """
-    moves = _with_normal_movement(_movement_since_last_sound(raw))
-    turnover, usual = F.col("turnover"), F.col("usual_turnover")
-    unusual = F.col("movement_score") > UNUSUAL_SCORE
-    reason = (
-        F.when(F.col("weight_gap") > F.greatest(usual, F.col("tolerance")), "weights_off")
-        .when(turnover > FOREIGN_TURNOVER, "foreign_portfolio")
-        .when(unusual & (F.col("changed_members") == 0), "unexplained_move")
-    )
-    verdict = (
-        F.when(F.col("reason").isNotNull(), "corrupted")
-        .when(usual.isNull() | turnover.isNull(), "new")
-        .when((turnover == 0) & (usual > 0), "stale")
-        .when(unusual, "rebalanced")
-        .otherwise("normal")
-    )
-    return moves.withColumn("reason", reason).select(
-        *SNAPSHOT,
-        F.col("previous_dt").alias("baseline_dt"),
-        "weight_sum",
-        turnover,
-        usual,
-        "movement_score",
-        verdict.alias("verdict"),
-        "reason",
+    scratch = storage.scratch_folder(raw.sparkSession, "anomalies")
+    totals = storage.materialize(_totals_and_baselines(raw), f"{scratch}/totals")
+    moves = storage.materialize(_moves(raw, totals), f"{scratch}/moves")
+
+    # A file can add up and still be wrong, and the day after it then looks like another accident. So every
+    # suspect is also compared with the baseline before, and the smaller move counts.
+    suspects = _judge(totals, moves).where(F.col("adds_up") & F.col("reason").isNotNull())
+    suspects = suspects.select(*SNAPSHOT, F.col("fallback_dt").alias("previous_dt"))
+    second_looks = _moves(raw, storage.materialize(suspects, f"{scratch}/suspects"))
+    smallest = moves.union(second_looks).groupBy(*SNAPSHOT).agg(F.min(F.struct(*_MOVE)).alias("move"))
+    return _judge(totals, smallest.select(*SNAPSHOT, "move.*")).select(
+        *SNAPSHOT, "baseline_dt", "weight_sum", "turnover", "usual_turnover", "movement_score", "verdict", "reason"
     )
 
 
-def _movement_since_last_sound(raw: DataFrame) -> DataFrame:
+def _totals_and_baselines(raw: DataFrame) -> DataFrame:
+    """Each snapshot's total weight, and the last two earlier dates on which the index's weights added up."""
     weight_sum = F.round(F.sum("part_percent"), 6)
     totals = (
         dated_rows(raw)
@@ -72,28 +64,55 @@ def _movement_since_last_sound(raw: DataFrame) -> DataFrame:
         .agg(
             weight_sum.alias("weight_sum"),
             F.abs(F.zeroifnull(weight_sum) - 100).alias("weight_gap"),
-            F.greatest(F.lit(TOLERATED_GAP), 0.0005 * F.count("part_percent")).alias("tolerance"),
+            F.greatest(F.lit(TOLERATED_GAP), F.count("part_percent") / HALF_THOUSANDTHS_PER_POINT).alias("tolerance"),
         )
         .withColumn("adds_up", F.col("weight_gap") <= F.col("tolerance"))
     )
     earlier = index_timeline().rowsBetween(Window.unboundedPreceding, -1)
-    paired = totals.withColumn("previous_dt", F.max(F.when(F.col("adds_up"), F.col(DATE))).over(earlier))
 
+    def at_last_sound(column: str) -> Column:
+        return F.max(F.when(F.col("adds_up"), F.col(column))).over(earlier)
+
+    return totals.withColumn("previous_dt", at_last_sound(DATE)).withColumn("fallback_dt", at_last_sound("previous_dt"))
+
+
+def _moves(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     measures = {"weight": F.col("part_percent"), "quantity": grouped_integer(F.col("qtde_teorica"))}
-    compared = compare_snapshots(holding_rows(raw), paired.dropna(subset="previous_dt"), measures)
+    compared = compare_snapshots(holding_rows(raw), pairs.dropna(subset="previous_dt"), measures)
     changed = (F.col("held") != F.col("previous_held")) | (F.col("quantity") != F.col("previous_quantity"))
-    moves = compared.groupBy(*SNAPSHOT).agg(*movement(), F.count_if(changed).alias("changed_members"))
-    return paired.join(moves.withColumn("turnover", F.round("turnover", 6)), SNAPSHOT, "left")
+    moves = compared.groupBy(*SNAPSHOT, F.col("previous_dt").alias("baseline_dt")).agg(
+        F.round(turnover(), 6).alias("turnover"), F.count_if(changed).alias("changed_members")
+    )
+    return moves.select(*SNAPSHOT, *_MOVE)
+
+
+def _judge(totals: DataFrame, moves: DataFrame) -> DataFrame:
+    moved, usual = F.col("turnover"), F.col("usual_turnover")
+    unusual = F.col("movement_score") > UNUSUAL_SCORE
+    reason = (
+        F.when(F.col("weight_gap") > F.greatest(usual, F.col("tolerance")), "weights_off")
+        .when(moved > FOREIGN_TURNOVER, "foreign_portfolio")
+        .when(unusual & (F.col("changed_members") == 0), "unexplained_move")
+    )
+    verdict = (
+        F.when(F.col("reason").isNotNull(), "corrupted")
+        .when(usual.isNull() | moved.isNull(), "new")
+        .when((moved == 0) & (usual > 0), "stale")
+        .when(unusual, "rebalanced")
+        .otherwise("normal")
+    )
+    scored = _with_normal_movement(totals.join(moves, SNAPSHOT, "left"))
+    return scored.withColumn("reason", reason).withColumn("verdict", verdict)
 
 
 def _with_normal_movement(moves: DataFrame) -> DataFrame:
-    turnover, recent, usual = F.col("turnover"), F.col("recent"), F.col("usual_turnover")
-    history = F.collect_list(F.when(F.col("adds_up"), turnover)).over(index_timeline().rowsBetween(-HISTORY, -1))
+    moved, recent, usual = F.col("turnover"), F.col("recent"), F.col("usual_turnover")
+    history = F.collect_list(F.when(F.col("adds_up"), moved)).over(index_timeline().rowsBetween(-HISTORY, -1))
     deviation = _MAD_TO_SIGMA * _median(F.transform(recent, lambda value: F.abs(value - usual)))
     return (
         moves.withColumn("recent", history)
         .withColumn("usual_turnover", F.when(F.size(recent) >= MIN_HISTORY, _median(recent)))
-        .withColumn("movement_score", (turnover - usual) / F.greatest(deviation, usual / 4, F.lit(MIN_SPREAD)))
+        .withColumn("movement_score", (moved - usual) / F.greatest(deviation, usual / 4, F.lit(MIN_SPREAD)))
     )
 
 

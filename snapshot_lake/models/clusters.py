@@ -71,7 +71,8 @@ def _best_centres(profiles: DataFrame, count: int, clusters: int, restarts: int)
 
     @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4).fit(points)
+        # The default solver fails when it finds fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(points)
 
     with storage.cached(points), ThreadPool(restarts) as pool:
         points.count()
@@ -85,9 +86,9 @@ def _distance(centre: Centre) -> Column:
 
 
 def _assign(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    options = [F.struct(_distance(centre).alias("distance"), F.lit(at).alias("id")) for at, centre in enumerate(centres)]
-    nearest = F.array_min(F.array(*options))
-    return profiles.withColumns({"cluster_id": nearest["id"], "distance": nearest["distance"]})
+    distances = F.array(*map(_distance, centres))
+    nearest = F.array_min(distances)
+    return profiles.withColumns({"cluster_id": F.array_position(distances, nearest), "distance": nearest})
 
 
 def _cluster_means(profiles: DataFrame, centres: Sequence[Centre]) -> dict[int, Centre]:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -17,6 +16,7 @@ from snapshot_lake.schemas import DATE
 FEATURES = ["lightness", "tail_lightness", "relative_weight", "index_size", "weight_missing"]
 
 _REGULARIZATION = 0.01
+_TOLERANCE = 1e-4
 
 
 def month_end_holdings(raw: DataFrame, month: str) -> DataFrame:
@@ -65,23 +65,22 @@ def train_exit_model(members: DataFrame, next_members: DataFrame, model_location
     prior = members.sparkSession.range(2, numPartitions=1).select(
         *[F.lit(0.0).alias(name) for name in FEATURES], F.col("id").cast("double"), F.lit(0.01)
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(labelCol="exited", weightCol="trust", regParam=_REGULARIZATION),
-        ]
-    )
-    with storage.cached(examples.union(prior)) as training:
-        pipeline.fit(training).write().overwrite().save(model_location)
+    training = storage.materialize(examples.union(prior), storage.scratch_folder(members.sparkSession, "examples"))
+    learner = LogisticRegression(labelCol="exited", weightCol="trust", regParam=_REGULARIZATION, tol=_TOLERANCE)
+    learner.fit(_vectorize(training)).write().overwrite().save(model_location)
 
 
 def score_exits(members: DataFrame, model_location: str) -> DataFrame:
     """Each member's ``exit_probability`` according to the saved model."""
-    scored = PipelineModel.load(model_location).transform(with_features(members))
+    scored = LogisticRegressionModel.load(model_location).transform(_vectorize(with_features(members)))
     probability = F.round(vector_to_array("probability")[1], 6)
     return scored.select("indice", "codigo", DATE, probability.alias("exit_probability"))
 
 
+def _vectorize(members: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(members)
+
+
 def forecast_exits(raw: DataFrame, training_month: str, month: str, model_location: str) -> DataFrame:
     """Learn from the review between ``training_month`` and ``month``, then score the members at ``month``'s end."""
     scratch = storage.scratch_folder(raw.sparkSession, "exits")

@@ -1,4 +1,7 @@
-"""Counts per share class. Distinct counts are exact; they shuffle on the counted value, so few classes cause no skew."""
+"""Counts per share class.
+
+Distinct counts are exact. They shuffle on the counted value too, so having few classes causes no skew.
+"""
 
 from __future__ import annotations
 

@@ -44,5 +44,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their labels, where they have one."""
-    joined = join_summary(rows, labels.toDF(column, "label"), [column], "left")
+    joined = join_summary(rows, labels.toDF(column, "label"), [column])
     return joined.withColumn(column, F.coalesce("label", column)).drop("label")

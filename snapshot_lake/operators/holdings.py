@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapshot_lake.functions.dates import parse_partition_date
+from snapshot_lake.functions.dates import is_real_date, parse_partition_date
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE, HOLDING, SNAPSHOT
 
@@ -33,7 +33,7 @@ def member_timeline() -> WindowSpec:
 
 def dated_rows(raw: DataFrame) -> DataFrame:
     """Rows whose folder names a real date."""
-    return raw.where(snapshot_date().isNotNull())
+    return raw.where(is_real_date(F.col(DATE)))
 
 
 def holding_rows(raw: DataFrame) -> DataFrame:
@@ -54,10 +54,19 @@ def snapshots(rows: DataFrame) -> DataFrame:
     return rows.select(*SNAPSHOT).distinct()
 
 
+def of_snapshots(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of a few ``chosen`` snapshots on real dates.
+
+    Their dates, which the calendar bounds, are broadcast first: other dates' folders are then not read, and
+    their rows not shuffled, even if there are too many snapshots to broadcast.
+    """
+    on_chosen_dates = rows.join(F.broadcast(chosen.select(DATE).distinct()), DATE, "left_semi")
+    return join_summary(on_chosen_dates, chosen, SNAPSHOT, "left_semi")
+
+
 def on_latest_date(rows: DataFrame) -> DataFrame:
     """The rows of each index's own latest date."""
-    latest = snapshots(rows).groupBy("indice").agg(F.max(DATE).alias(DATE))
-    return join_summary(rows, latest, SNAPSHOT, "left_semi")
+    return of_snapshots(rows, snapshots(rows).groupBy("indice").agg(F.max(DATE).alias(DATE)))
 
 
 def latest_holdings(raw: DataFrame) -> DataFrame:
@@ -76,12 +85,8 @@ def composition_as_of(raw: DataFrame, days: Sequence[dt.date]) -> DataFrame:
         .groupBy("indice", as_of)
         .agg(F.max(DATE).alias(DATE))
     )
-    return (
-        join_summary(rows, chosen, SNAPSHOT)
-        .groupBy(as_of, "indice", "codigo", DATE)
-        .agg(F.max("part_percent").alias("weight"))
-        .withColumn("age_days", F.datediff(as_of, snapshot_date()))
-    )
+    held = join_summary(holdings(of_snapshots(rows, chosen)), chosen, SNAPSHOT)
+    return held.select(as_of, "indice", "codigo", DATE, "weight", F.datediff(as_of, snapshot_date()).alias("age_days"))
 
 
 def consecutive_snapshots(rows: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def compare_snapshots(rows: DataFrame, pairs: DataFrame, measures: Mapping[str,
     measured = rows.select(*HOLDING, *[value.alias(name) for name, value in measures.items()])
     later = F.col("later")
     return (
-        join_summary(measured, roles, SNAPSHOT)
+        join_summary(measured, roles, SNAPSHOT, "inner")
         .groupBy("indice", F.col("compared_dt").alias(DATE), "previous_dt", "codigo")
         .agg(
             F.bool_or(later).alias("held"),

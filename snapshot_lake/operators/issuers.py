@@ -21,8 +21,9 @@ def issuer_lineage(rows: DataFrame) -> DataFrame:
     """
     scratch = storage.scratch_folder(rows.sparkSession, "issuers")
     namings = rows.where(F.col("codigo").isNotNull()).select("codigo", "acao").distinct()
+    namings = storage.materialize(namings, f"{scratch}/namings")
     anchors = namings.dropna(subset="acao").groupBy("acao").agg(F.min("codigo").alias("anchor"))
-    links = join_summary(namings, anchors, ["acao"], "left").select("codigo", "anchor")
+    links = join_summary(namings, anchors, ["acao"]).select("codigo", "anchor")
     links = storage.materialize(links, f"{scratch}/links")
 
     # A name is counted at its anchor, so it counts once for the issuer.

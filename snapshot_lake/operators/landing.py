@@ -106,7 +106,7 @@ def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT
 
 
 def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
-    """Parse every download and judge it on its own, keeping one row per file.
+    """Parse and check every download on its own, keeping one row per file.
 
     ``status`` is the first of unfinished, empty, undecodable, no_records, bad_weight and sound that applies.
     One bad weight condemns the whole file. Sound files keep their ``records`` and rejected ones their
@@ -256,5 +256,5 @@ def not_older_than_stored(winners: DataFrame, raw: DataFrame) -> DataFrame:
     versions = raw.select(*SNAPSHOT, "uploaded_at", "download_path").distinct()
     newest = versions.groupBy(*SNAPSHOT).agg(F.max(F.struct("uploaded_at", "download_path")).alias("stored"))
     offered = F.struct(F.col("modified_at").alias("uploaded_at"), F.col("path").alias("download_path"))
-    compared = join_summary(winners, newest, SNAPSHOT, "left")
+    compared = join_summary(winners, newest, SNAPSHOT)
     return compared.where(F.col("stored").isNull() | (offered >= F.col("stored"))).drop("stored")

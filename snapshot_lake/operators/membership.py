@@ -38,19 +38,22 @@ def membership_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def movement() -> list[Column]:
-    """Aggregates over a comparison of snapshots: half the absolute change in weight, entries and exits."""
-    change = F.abs(F.zeroifnull("weight") - F.zeroifnull("previous_weight"))
-    return [
-        (F.sum(change) / 2).alias("turnover"),
-        F.count_if(~F.col("previous_held")).alias("entered_count"),
-        F.count_if(~F.col("held")).alias("left_count"),
-    ]
+def turnover() -> Column:
+    """An aggregate over a comparison of snapshots: half the absolute change in weight."""
+    return F.sum(F.abs(F.zeroifnull("weight") - F.zeroifnull("previous_weight"))) / 2
 
 
 def index_turnover(raw: DataFrame) -> DataFrame:
     """How many percentage points of weight moved since the snapshot before, and how many tickers."""
-    return _day_to_day(raw).groupBy(*SNAPSHOT, "previous_dt").agg(*movement())
+    return (
+        _day_to_day(raw)
+        .groupBy(*SNAPSHOT, "previous_dt")
+        .agg(
+            turnover().alias("turnover"),
+            F.count_if(~F.col("previous_held")).alias("entered_count"),
+            F.count_if(~F.col("held")).alias("left_count"),
+        )
+    )
 
 
 def membership_spells(raw: DataFrame) -> DataFrame:
@@ -65,9 +68,7 @@ def membership_spells(raw: DataFrame) -> DataFrame:
     # Within a run, the index's count of snapshots and the ticker's own count advance together.
     own_count = F.row_number().over(Window.partitionBy("indice", "codigo").orderBy("day"))
     return (
-        join_summary(rows, calendar, SNAPSHOT)
-        .drop(DATE)
-        .distinct()
+        join_summary(rows.distinct(), calendar, SNAPSHOT)
         .withColumn("spell", F.col("ordinal") - own_count)
         .groupBy("indice", "codigo", "spell")
         .agg(
@@ -83,9 +84,11 @@ def membership_spells(raw: DataFrame) -> DataFrame:
 def quantity_changes(raw: DataFrame) -> DataFrame:
     """Holdings whose theoretical quantity differs from the last one known for that index and ticker."""
     quantity, previous = F.col("quantity"), F.col("previous_quantity")
-    quantities = holding_rows(raw).groupBy(*HOLDING).agg(F.max(grouped_integer(F.col("qtde_teorica"))).alias("quantity"))
     return (
-        quantities.where(quantity.isNotNull())
+        holding_rows(raw)
+        .groupBy(*HOLDING)
+        .agg(F.max(grouped_integer(F.col("qtde_teorica"))).alias("quantity"))
+        .where(quantity.isNotNull())
         .select(
             "indice",
             "codigo",

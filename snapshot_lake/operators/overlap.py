@@ -17,7 +17,7 @@ from snapshot_lake.operators.holdings import latest_holdings
 from snapshot_lake.operators.skew import join_summary, with_position
 
 INDICES_PER_BLOCK = 1_000
-_BANDS_PER_FREQUENCY = 16
+_BANDS_PER_FREQUENCY = 256
 
 
 def index_overlap(raw: DataFrame, min_jaccard: Fraction = Fraction(1, 2)) -> DataFrame:

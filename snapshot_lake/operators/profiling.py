@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +20,22 @@ def preview_rows(rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def column_report(rows: DataFrame) -> DataFrame:
-    """Each column's position, type, nulls and exact number of distinct values, in one scan."""
-    row_count = F.count("*")
-    columns = [
-        F.struct(
+    """Each column's position, type, nulls and exact number of distinct values.
+
+    Every column has its own aggregate. Columnar files are still read just once in all, and rows are not
+    multiplied as they are for several distinct counts in one aggregate.
+    """
+    reports = [
+        rows.groupBy(F.col(quote_name(field.name)).alias("value"))
+        .count()
+        .agg(
             F.lit(field.name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            row_count.alias("row_count"),
-            (row_count - F.count(quote_name(field.name))).alias("null_count"),
-            F.count_distinct(quote_name(field.name)).alias("distinct_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.col("value").isNull(), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return functools.reduce(DataFrame.union, reports)

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to facts about their group, with null keys matching each other.
 
-    Spark broadcasts the summary if it measures it as small. Otherwise adaptive execution splits the hot
-    groups, which it does only when each side has a shuffle of its own: an ordinary join would reuse the
-    shuffle that built the summary, while the null-safe comparison hashes on other expressions.
+    Spark broadcasts the summary if it finds it small; a left join never broadcasts the rows. Otherwise adaptive
+    execution splits the hot groups, which it does only when each side has a shuffle of its own: an ordinary
+    join would reuse the shuffle that built the summary, while the null-safe one hashes on other expressions.
     """
     aliases = {name: f"_summary_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

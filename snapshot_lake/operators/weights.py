@@ -84,8 +84,7 @@ def capped_weights(raw: DataFrame, cap: float = 10.0) -> DataFrame:
     totals = held.groupBy(*SNAPSHOT).agg(F.count("*").alias("members"), F.sum(weight).alias("total"))
     uncapped_weight = F.greatest(F.col("total") - F.col("running_weight"), F.lit(0.0)) + weight
     factors = (
-        _heaviest(held, math.ceil(FULL_WEIGHT / cap))
-        .join(totals, SNAPSHOT)
+        join_summary(_heaviest(held, math.ceil(FULL_WEIGHT / cap)), totals, SNAPSHOT)
         .groupBy(*SNAPSHOT, members)
         .agg(F.max((FULL_WEIGHT - cap * (F.col("place") - 1)) / uncapped_weight).alias("factor"))
     )

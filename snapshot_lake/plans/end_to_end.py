@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from snapshot_lake.operators.landing import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.plans.ingest import ingest_snapshots
-from snapshot_lake.plans.refine import refine_snapshots
+from snapshot_lake.plans.refine import refine_zone
 from snapshot_lake.plans.report import export_snapshot_reports
 from snapshot_lake.zones import Lake
 
@@ -44,14 +44,6 @@ def landing_to_report(
     with _stage("ingest"):
         ingest_snapshots(spark, landing_location, raw.location, lake.file_quarantine, file_format=file_format)
     with _stage("refine"):
-        refine_snapshots(
-            spark,
-            raw.location,
-            refined.location,
-            refined.summary_location,
-            refined.table,
-            as_of,
-            by_ticker=refined.by_ticker,
-        )
+        refine_zone(raw, refined, as_of)
     with _stage("report"):
         return export_snapshot_reports(spark, refined.table, lake.path("reports/snapshots"))

@@ -7,123 +7,118 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshot_lake import storage
 from snapshot_lake.models import anomalies, clusters, exits
 from snapshot_lake.operators import holdings, issuers, membership, overlap, sketches, weights
+from snapshot_lake.queries.inputs import read_history, read_raw
 from snapshot_lake.queries.parameters import MONTH_ENDS
 from snapshot_lake.sinks.catalog import publish_table
-from snapshot_lake.sources.exports import read_export
 from snapshot_lake.zones import Lake
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "raw_holdings")
-
-
 def class_weights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's weight by share class."""
-    return weights.class_weights(_raw(spark, data_dir))
+    return weights.class_weights(read_raw(spark, data_dir))
 
 
 def composition_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every index as it stood at three month-ends."""
-    return holdings.composition_as_of(_raw(spark, data_dir), MONTH_ENDS)
+    return holdings.composition_as_of(read_raw(spark, data_dir), MONTH_ENDS)
 
 
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest members of every snapshot."""
-    return weights.top_holdings(_raw(spark, data_dir))
+    return weights.top_holdings(read_raw(spark, data_dir))
 
 
 def issuer_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint weight of issuers that are held through several tickers."""
-    return weights.issuer_weights(_raw(spark, data_dir))
+    return weights.issuer_weights(read_raw(spark, data_dir))
 
 
 def weight_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated every snapshot is."""
-    return weights.weight_concentration(_raw(spark, data_dir))
+    return weights.weight_concentration(read_raw(spark, data_dir))
 
 
 def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot reweighted with a cap of 10 percent."""
-    return weights.capped_weights(_raw(spark, data_dir))
+    return weights.capped_weights(read_raw(spark, data_dir))
 
 
 def ticker_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely and how heavily each ticker is held on each date."""
-    return weights.ticker_breadth(_raw(spark, data_dir))
+    return weights.ticker_breadth(read_raw(spark, data_dir))
 
 
 def rolling_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holding beside its weights of the last 30 days."""
-    return weights.rolling_weights(_raw(spark, data_dir))
+    return weights.rolling_weights(read_raw(spark, data_dir))
 
 
 def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that entered or left an index."""
-    return membership.membership_changes(_raw(spark, data_dir))
+    return membership.membership_changes(read_raw(spark, data_dir))
 
 
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods for which each ticker belonged to each index."""
-    return membership.membership_spells(_raw(spark, data_dir))
+    return membership.membership_spells(read_raw(spark, data_dir))
 
 
 def quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a member's theoretical quantity changed."""
-    return membership.quantity_changes(_raw(spark, data_dir))
+    return membership.quantity_changes(read_raw(spark, data_dir))
 
 
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weight moved from each snapshot to the next."""
-    return membership.index_turnover(_raw(spark, data_dir))
+    return membership.index_turnover(read_raw(spark, data_dir))
 
 
 def index_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of indices that share at least half of their joint tickers."""
-    return overlap.index_overlap(_raw(spark, data_dir))
+    return overlap.index_overlap(read_raw(spark, data_dir))
 
 
 def ticker_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticker dimension, with a validity period for each name and class."""
     lake = Lake.scratch(spark)
-    dimension = issuers.ticker_name_history(_raw(spark, data_dir))
+    dimension = issuers.ticker_name_history(read_raw(spark, data_dir))
     publish_table(dimension, lake.table("tickers"), lake.path("tickers"), mode="overwrite")
     return spark.table(lake.table("tickers"))
 
 
 def issuer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers grouped into issuers by the names that they have shared in either zone."""
-    raw, history = (
-        read_export(spark, data_dir, name).select("codigo", "acao") for name in ("raw_holdings", "refined_history")
-    )
+    raw, history = (read(spark, data_dir).select("codigo", "acao") for read in (read_raw, read_history))
     return issuers.issuer_lineage(raw.union(history))
 
 
 def approx_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tickers and names per class for each month and all time, from stored daily sketches."""
-    daily = sketches.daily_class_sketches(_raw(spark, data_dir))
+    daily = sketches.daily_class_sketches(read_raw(spark, data_dir))
     return sketches.class_estimates(storage.materialize(daily, storage.scratch_folder(spark, "sketches")))
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of member weights per date and class."""
-    return sketches.weight_quantiles(_raw(spark, data_dir))
+    return sketches.weight_quantiles(read_raw(spark, data_dir))
 
 
 def frequent_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that take half a percent of all rows or more."""
-    return sketches.frequent_tickers(_raw(spark, data_dir))
+    return sketches.frequent_tickers(read_raw(spark, data_dir))
 
 
 def predict_index_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each June member's chance of leaving in July, learnt from who left in June."""
-    return exits.forecast_exits(_raw(spark, data_dir), "202505", "202506", storage.scratch_folder(spark, "exit-model"))
+    model_location = storage.scratch_folder(spark, "exit-model")
+    return exits.forecast_exits(read_raw(spark, data_dir), "202505", "202506", model_location)
 
 
 def cluster_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indices in five clusters by class mix and concentration."""
-    return clusters.cluster_indices(_raw(spark, data_dir))
+    return clusters.cluster_indices(read_raw(spark, data_dir))
 
 
 def snapshot_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every snapshot, judged against its index's normal movement."""
-    return anomalies.snapshot_anomalies(_raw(spark, data_dir))
+    return anomalies.snapshot_anomalies(read_raw(spark, data_dir))

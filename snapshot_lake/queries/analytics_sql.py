@@ -55,7 +55,8 @@ ISSUER_WEIGHTS = f"""
 WEIGHT_CONCENTRATION = f"""
     SELECT indice, dt_particao, count(*) AS holding_count, sum(share * share) AS hhi, max(share) AS max_share,
            list_sum(max(share, 5)) AS top5_share
-    FROM (SELECT *, weight / sum(weight) OVER (PARTITION BY indice, dt_particao) AS share FROM {HOLDINGS} WHERE weight > 0)
+    FROM (SELECT *, weight / sum(weight) OVER (PARTITION BY indice, dt_particao) AS share
+          FROM {HOLDINGS} WHERE weight > 0)
     GROUP BY ALL
 """
 

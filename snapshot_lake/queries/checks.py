@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from snapshot_lake import storage
 from snapshot_lake.operators import arrivals, audits, inventory, profiling, timeliness, uploads
 from snapshot_lake.plans.refine import quarantine_rows
+from snapshot_lake.queries.inputs import read_history, read_raw
 from snapshot_lake.sources.exports import export_location, read_export
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "raw_holdings")
-
-
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw and refined tables as their files declare them, with their fill."""
     raw, refined = (
@@ -28,47 +25,47 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and classes of every raw file."""
-    return audits.file_shapes(_raw(spark, data_dir))
+    return audits.file_shapes(read_raw(spark, data_dir))
 
 
 def snapshot_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each snapshot's weights add up to 100."""
-    return audits.weight_check(_raw(spark, data_dir))
+    return audits.weight_check(read_raw(spark, data_dir))
 
 
 def repeated_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that occur more than once in a snapshot."""
-    return audits.repeated_holdings(_raw(spark, data_dir))
+    return audits.repeated_holdings(read_raw(spark, data_dir))
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw rows that would not survive refining intact."""
-    return quarantine_rows(audits.faulty_rows(_raw(spark, data_dir)), storage.scratch_folder(spark, "quarantine"))
+    return quarantine_rows(audits.faulty_rows(read_raw(spark, data_dir)), storage.scratch_folder(spark, "quarantine"))
 
 
 def stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that merely repeat the one before."""
-    return timeliness.stale_snapshots(_raw(spark, data_dir))
+    return timeliness.stale_snapshots(read_raw(spark, data_dir))
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of trading sessions for which an index has no snapshot."""
-    return timeliness.missing_sessions(_raw(spark, data_dir))
+    return timeliness.missing_sessions(read_raw(spark, data_dir))
 
 
 def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that arrived after their day."""
-    return timeliness.late_uploads(_raw(spark, data_dir))
+    return timeliness.late_uploads(read_raw(spark, data_dir))
 
 
 def reconcile_raw_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that are unrefined, orphaned, out of date or in step."""
-    return audits.reconcile_zones(_raw(spark, data_dir), read_export(spark, data_dir, "refined_history"))
+    return audits.reconcile_zones(read_raw(spark, data_dir), read_history(spark, data_dir))
 
 
 def reupload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pending re-uploads would change, ticker by ticker."""
-    return uploads.upload_differences(_raw(spark, data_dir), read_export(spark, data_dir, "raw_reuploads"))
+    return uploads.upload_differences(read_raw(spark, data_dir), read_export(spark, data_dir, "raw_reuploads"))
 
 
 def event_object_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ LATE_UPLOADS = f"""
     WITH arrivals AS (SELECT indice, dt_particao, day, min(uploaded_at) AS arrived_at FROM {DATED_ROWS} GROUP BY ALL)
     SELECT indice, dt_particao, arrived_at, ({utc_date("arrived_at")} - day)::INTEGER AS delay_days,
            (SELECT count(*) FROM arrivals other
-            WHERE other.indice = own.indice AND other.day > own.day AND other.arrived_at < own.arrived_at) AS overtaken_by
+            WHERE other.indice = own.indice AND other.day > own.day
+                  AND other.arrived_at < own.arrived_at) AS overtaken_by
     FROM arrivals own WHERE delay_days > 0
 """
 
@@ -94,7 +95,8 @@ RECONCILE_RAW_REFINED = f"""
            refined_tickers - coalesce(len(list_intersect(raw, refined)), 0) AS extra_tickers,
            CASE WHEN refined IS NULL THEN 'not_refined' WHEN raw IS NULL THEN 'no_raw'
                 WHEN missing_tickers + extra_tickers = 0 THEN 'same' ELSE 'differs' END AS status
-    FROM (SELECT indice, dt_particao, list_distinct(list(codigo)) AS raw FROM raw_holdings WHERE {KEPT_CLASS} GROUP BY ALL)
+    FROM (SELECT indice, dt_particao, list_distinct(list(codigo)) AS raw
+          FROM raw_holdings WHERE {KEPT_CLASS} GROUP BY ALL)
     FULL JOIN (SELECT indice, dt_particao, list_distinct(list(codigo)) AS refined FROM refined_history GROUP BY ALL)
     USING (indice, dt_particao)
 """
@@ -119,7 +121,8 @@ EVENT_OBJECT_KEY = f"SELECT *, {TRIGGERS} AS triggers FROM {KEYED_EVENTS}"
 
 RECONCILE_ARRIVALS = f"""
     WITH records AS (
-        SELECT *, unnest(range(json_array_length(CASE WHEN json_valid(body) THEN body END, '$.Records')::BIGINT)) AS place
+        SELECT *,
+               unnest(range(json_array_length(CASE WHEN json_valid(body) THEN body END, '$.Records')::INT)) AS place
         FROM arrival_events),
     named AS (
         SELECT {record_key("place")} AS object_key, min(place) AS first_place, count(DISTINCT event_id) AS events

@@ -10,18 +10,14 @@ from snapshot_lake import schemas
 from snapshot_lake.operators import class_reports, uploads
 from snapshot_lake.operators.refine import keep_share_classes, on_date
 from snapshot_lake.plans import by_class, maintenance, refine, report
+from snapshot_lake.queries.inputs import lake_with_history, lake_with_raw_zone, read_raw, refined_rows
 from snapshot_lake.queries.parameters import AS_OF, NOW, REPORT_DATE
-from snapshot_lake.queries.tables import lake_with_history, lake_with_raw_zone, refined_rows
 from snapshot_lake.schemas import FIELDS, SNAPSHOT
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.sources.exports import read_export
 from snapshot_lake.zones import Lake
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "raw_holdings")
-
-
 def refine_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered refined table after the main job has run over the whole raw zone."""
     lake = lake_with_raw_zone(spark, data_dir)
@@ -34,20 +30,20 @@ def refine_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run has left in the refined table after two more appending runs on consecutive days."""
     refined = lake_with_history(spark, data_dir).refined
     for as_of in (AS_OF, AS_OF + dt.timedelta(days=1)):
-        refine.refine_into(refined, _raw(spark, data_dir), as_of, mode="append")
+        refine.refine_into(refined, read_raw(spark, data_dir), as_of, mode="append")
     return class_reports.rows_per_run(spark.table(refined.table))
 
 
 def refine_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined history after the dates of the raw zone have been replaced in it."""
     refined = lake_with_history(spark, data_dir).refined
-    refine.refine_into(refined, _raw(spark, data_dir), AS_OF)
+    refine.refine_into(refined, read_raw(spark, data_dir), AS_OF)
     return refined_rows(spark, refined.table)
 
 
 def refine_day_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day in the date-then-ticker layout, published and then published again with its re-uploads."""
-    refined, raw = Lake.scratch(spark, by_ticker=True).refined, _raw(spark, data_dir)
+    refined, raw = Lake.scratch(spark, by_ticker=True).refined, read_raw(spark, data_dir)
     corrected = uploads.with_uploads_applied(raw, read_export(spark, data_dir, "raw_reuploads"))
     for version in (raw, corrected):
         refine.refine_into(refined, on_date(version, REPORT_DATE), AS_OF, dates=[REPORT_DATE])
@@ -56,8 +52,8 @@ def refine_day_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_notified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file that a notification announced: its notifications, its raw rows and its refined rows."""
-    lake, events = Lake.scratch(spark), read_export(spark, data_dir, "arrival_events")
-    return refine.refine_notified_files(lake.refined, _raw(spark, data_dir), events, lake.path("notifications"), AS_OF)
+    lake, raw, events = Lake.scratch(spark), read_raw(spark, data_dir), read_export(spark, data_dir, "arrival_events")
+    return refine.refine_notified_files(lake.refined, raw, events, lake.path("notifications"), AS_OF)
 
 
 def refine_file_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,33 +92,33 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickers_per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report, tickers per class on one date, exported from the refined table and read back."""
     lake = Lake.scratch(spark)
-    refine.refine_into(lake.refined, _raw(spark, data_dir), AS_OF)
+    refine.refine_into(lake.refined, read_raw(spark, data_dir), AS_OF)
     report.export_class_report(spark, lake.refined.table, REPORT_DATE, lake.path("reports/classes"))
     return report.read_class_report(spark, lake.path("reports/classes"))
 
 
 def tickers_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tickers per class on the report date, straight from the raw rows."""
-    return class_reports.tickers_per_class(keep_share_classes(on_date(_raw(spark, data_dir), REPORT_DATE)))
+    return class_reports.tickers_per_class(keep_share_classes(on_date(read_raw(spark, data_dir), REPORT_DATE)))
 
 
 def names_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of distinct issuer names per class over all dates."""
-    refined = Lake.scratch(spark).refined
-    write_parquet(class_reports.names_per_class(keep_share_classes(_raw(spark, data_dir))), refined.summary_location)
+    refined, kept = Lake.scratch(spark).refined, keep_share_classes(read_raw(spark, data_dir))
+    write_parquet(class_reports.names_per_class(kept), refined.summary_location)
     return refined.read_summary()
 
 
 def rows_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per admitted class, repeats included."""
-    return class_reports.rows_per_class(keep_share_classes(_raw(spark, data_dir)))
+    return class_reports.rows_per_class(keep_share_classes(read_raw(spark, data_dir)))
 
 
 def distinct_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class text in the raw zone."""
-    return class_reports.distinct_classes(_raw(spark, data_dir))
+    return class_reports.distinct_classes(read_raw(spark, data_dir))
 
 
 def tickers_per_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers, names and rows per class for every day, every month and all time, with totals."""
-    return class_reports.class_rollup(_raw(spark, data_dir))
+    return class_reports.class_rollup(read_raw(spark, data_dir))

@@ -78,6 +78,7 @@ DISTINCT_CLASSES = "SELECT DISTINCT tipo FROM raw_holdings"
 TICKERS_PER_CLASS_ROLLUP = f"""
     SELECT coalesce(dt_particao, month, 'all') AS period, coalesce(class, 'all') AS tipo,
            count(DISTINCT codigo) AS ticker_count, count(DISTINCT acao) AS name_count, count(*) AS row_count
-    FROM (SELECT dt_particao, dt_particao[:6] AS month, tipo AS class, codigo, acao FROM {DATED_ROWS} WHERE {KEPT_CLASS})
+    FROM (SELECT dt_particao, dt_particao[:6] AS month, tipo AS class, codigo, acao
+          FROM {DATED_ROWS} WHERE {KEPT_CLASS})
     GROUP BY ROLLUP (month, dt_particao), ROLLUP (class) HAVING count(*) > 0
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake.functions import dates, numbers
 from snapshot_lake.operators import profiling, refine, steps
+from snapshot_lake.queries.inputs import read_raw
 from snapshot_lake.queries.parameters import AS_OF, NOW, REPORT_DATE
 from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
 from snapshot_lake.sinks.catalog import quote_name
@@ -28,7 +29,7 @@ _PENDING_FILES = """
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "raw_holdings").select(*SNAPSHOT, *FIELDS)
+    return read_raw(spark, data_dir).select(*SNAPSHOT, *FIELDS)
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def days_since_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_since_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload with its age in calendar days."""
-    uploads = read_export(spark, data_dir, "raw_holdings").select("object_key", "uploaded_at").distinct()
+    uploads = read_raw(spark, data_dir).select("object_key", "uploaded_at").distinct()
     return uploads.withColumn("days_since_upload", dates.days_since_timestamp(F.col("uploaded_at"), AS_OF))
 
 
@@ -109,18 +110,18 @@ def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL over two aliased inputs: per date, the files waiting to be applied and how many replace a stored one."""
-    inputs = {"raw": "raw_holdings", "uploads": "raw_reuploads"}
-    return steps.apply_sql(_PENDING_FILES, {alias: read_export(spark, data_dir, name) for alias, name in inputs.items()})
+    inputs = {"raw": read_raw(spark, data_dir), "uploads": read_export(spark, data_dir, "raw_reuploads")}
+    return steps.apply_sql(_PENDING_FILES, inputs)
 
 
 def stamp_and_age_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw rows, stamped by a named step and given their ages by SQL."""
-    return steps.stamp_and_age(read_export(spark, data_dir, "raw_holdings"), _AGES, NOW, AS_OF)
+    return steps.stamp_and_age(read_raw(spark, data_dir), _AGES, NOW, AS_OF)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's numbers of rows and columns."""
-    return profiling.table_shape(read_export(spark, data_dir, "raw_holdings"))
+    return profiling.table_shape(read_raw(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

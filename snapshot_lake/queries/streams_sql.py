@@ -43,7 +43,7 @@ STREAM_ARRIVAL_COUNTS = f"""
 STREAM_UPLOAD_BURSTS = f"""
     WITH deliveries AS (
         SELECT regexp_replace(object_key, '[^/]*$', '') AS folder, received_at,
-               epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY folder ORDER BY received_at)) AS pause
+               epoch_us(received_at - lag(received_at) OVER (PARTITION BY folder ORDER BY received_at)) AS pause
         FROM {KEYED_EVENTS} WHERE {TRIGGERS})
     SELECT folder, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS delivery_count
     FROM (SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY folder ORDER BY received_at) AS burst

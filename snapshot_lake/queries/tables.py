@@ -8,42 +8,14 @@ from pyspark.sql import functions as F
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions import keys
 from snapshot_lake.operators import class_reports, refine
+from snapshot_lake.queries.inputs import lake_with_history, lake_with_raw_zone, read_history, read_raw, refined_rows
 from snapshot_lake.queries.parameters import AS_OF, REPORT_DATE, START_OF_JULY
 from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
 from snapshot_lake.sinks import catalog, files, quality
-from snapshot_lake.sources.exports import read_export
 from snapshot_lake.sources.files import read_parquet_file, read_parquet_tree, read_quoted_csv
 from snapshot_lake.zones import Lake
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "raw_holdings")
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "refined_history")
-
-
-def lake_with_raw_zone(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose raw zone is restored from the export."""
-    lake = Lake.scratch(spark)
-    lake.raw.append(_raw(spark, data_dir))
-    return lake
-
-
-def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose refined table is restored from the export and registered."""
-    lake = Lake.scratch(spark)
-    lake.refined.append(_history(spark, data_dir))
-    lake.refined.register()
-    return lake
-
-
-def refined_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The registered refined table without its lineage columns."""
-    return spark.table(table).select(*schemas.REFINED_HOLDINGS.names)
-
-
 def parquet_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One named Parquet file, with the columns that it holds."""
     return read_parquet_file(spark, data_dir, "raw_holdings.parquet")
@@ -77,7 +49,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per date and class through an external table that is registered over files already stored."""
-    lake, history = Lake.scratch(spark), _history(spark, data_dir)
+    lake, history = Lake.scratch(spark), read_history(spark, data_dir)
     location, table = lake.path("history"), lake.table("history")
     files.write_parquet(history, location, [DATE])
     catalog.register_table(spark, table, location, history.schema, [DATE])
@@ -87,20 +59,20 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after the report date has been stored a second time, which replaces the first."""
     raw = lake_with_raw_zone(spark, data_dir).raw
-    raw.replace_dates(refine.on_date(_raw(spark, data_dir), REPORT_DATE), [REPORT_DATE])
+    raw.replace_dates(refine.on_date(read_raw(spark, data_dir), REPORT_DATE), [REPORT_DATE])
     return raw.read().select(*SNAPSHOT, *FIELDS)
 
 
 def refined_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined history after one more run has appended the refined raw rows."""
     refined = lake_with_history(spark, data_dir).refined
-    refined.append(refine.refine_rows(_raw(spark, data_dir), AS_OF))
+    refined.append(refine.refine_rows(read_raw(spark, data_dir), AS_OF))
     return refined.read().select(*schemas.REFINED_HOLDINGS.names)
 
 
 def class_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined history, stored with one folder per class."""
-    history, location = _history(spark, data_dir), storage.scratch_folder(spark, "by-class")
+    history, location = read_history(spark, data_dir), storage.scratch_folder(spark, "by-class")
     files.write_parquet(history, location, ["tipo"])
     return spark.read.schema(history.schema).parquet(location).select(*history.columns)
 
@@ -108,21 +80,21 @@ def class_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored class summary of the refined history."""
     refined = Lake.scratch(spark).refined
-    files.write_parquet(class_reports.names_per_class(_history(spark, data_dir)), refined.summary_location)
+    files.write_parquet(class_reports.names_per_class(read_history(spark, data_dir)), refined.summary_location)
     return refined.read_summary()
 
 
 def catalog_update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names per snapshot and class, written by class with the catalog entry made by the same call."""
     lake = Lake.scratch(spark)
-    summary = class_reports.names_per_class(_history(spark, data_dir), *SNAPSHOT)
+    summary = class_reports.names_per_class(read_history(spark, data_dir), *SNAPSHOT)
     catalog.publish_table(summary, lake.table("names"), lake.path("names"), ["tipo"])
     return spark.table(lake.table("names")).select(*summary.columns)
 
 
 def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A published daily summary that gains a ticker count from July on; earlier rows read as null there."""
-    lake, raw = Lake.scratch(spark), _raw(spark, data_dir)
+    lake, raw = Lake.scratch(spark), read_raw(spark, data_dir)
     table, location = lake.table("daily_summary"), lake.path("daily_summary")
     before_july = F.col(DATE) < f"{START_OF_JULY:%Y%m%d}"
     catalog.publish_table(class_reports.names_per_class(raw.where(before_july), DATE), table, location, ["tipo"])
@@ -133,7 +105,7 @@ def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_daily_report(spark: SparkSession, data_dir: str) -> str:
     location = storage.scratch_folder(spark, "report")
-    files.write_quoted_csv(class_reports.tickers_per_class(_history(spark, data_dir), *SNAPSHOT), location)
+    files.write_quoted_csv(class_reports.tickers_per_class(read_history(spark, data_dir), *SNAPSHOT), location)
     return location
 
 
@@ -152,11 +124,11 @@ def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined history after it has been exported as fully quoted CSV and read back."""
-    history, location = _history(spark, data_dir), storage.scratch_folder(spark, "export")
+    history, location = read_history(spark, data_dir), storage.scratch_folder(spark, "export")
     files.write_quoted_csv(history, location)
     return read_quoted_csv(spark, location, history.schema)
 
 
 def quality_on_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the class rules, gathered while all raw rows are written."""
-    return quality.write_checked(_raw(spark, data_dir), Lake.scratch(spark).path("holdings"), [DATE])
+    return quality.write_checked(read_raw(spark, data_dir), Lake.scratch(spark).path("holdings"), [DATE])

@@ -15,7 +15,9 @@ RECURSIVE_SCAN = """
     FROM raw_holdings WHERE NOT starts_with(dt_particao, '202505') GROUP BY 1, 2
 """
 
-SOURCE_FILE = "SELECT indice, 'dt_particao=' || dt_particao AS folder, count(*) AS row_count FROM raw_holdings GROUP BY ALL"
+SOURCE_FILE = """
+    SELECT indice, 'dt_particao=' || dt_particao AS folder, count(*) AS row_count FROM raw_holdings GROUP BY ALL
+"""
 
 CATALOG_SCAN = "SELECT * FROM refined_history"
 
@@ -45,7 +47,8 @@ REPORT_CSV_SINK = f"""
 """
 
 REPORT_CSV_SCAN = f"""
-    SELECT tipo, count(*) AS snapshot_count, sum(num_acoes)::BIGINT AS ticker_total FROM {_SNAPSHOT_REPORT} GROUP BY tipo
+    SELECT tipo, count(*) AS snapshot_count, sum(num_acoes)::BIGINT AS ticker_total
+    FROM {_SNAPSHOT_REPORT} GROUP BY tipo
 """
 
 EXPORT_QUOTED_CSV = "SELECT * REPLACE (nullif(codigo, '') AS codigo, nullif(acao, '') AS acao) FROM refined_history"

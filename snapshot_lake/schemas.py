@@ -66,10 +66,14 @@ RAW_HOLDINGS = _schema(
     part_percent=DoubleType(),
 )
 
-# On storage the raw zone keeps the exchange's headings, and the download each row came from.
+# On storage the raw zone keeps the exchange's headings, and the download each row came from. The partition
+# column comes last, where a stream that started on an empty folder will find it once files arrive.
 RAW_ZONE = StructType(
-    [StructField(SOURCE_NAMES.get(field.name, field.name), field.dataType) for field in RAW_HOLDINGS]
-    + [StructField("download_path", StringType())]
+    [
+        *[StructField(SOURCE_NAMES.get(raw.name, raw.name), raw.dataType) for raw in RAW_HOLDINGS if raw.name != DATE],
+        StructField("download_path", StringType()),
+        RAW_HOLDINGS[DATE],
+    ]
 )
 
 REFINED_HOLDINGS = _schema(

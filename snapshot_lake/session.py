@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -23,6 +25,10 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, 2 * spark.sparkContext.defaultParallelism),
         # A partitioned write costs per file as well as per byte, so small ones still want every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Streams here never drop state, which would in time outgrow the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from snapshot_lake import storage
 from snapshot_lake.functions.keys import DATA_SUFFIX
 from snapshot_lake.operators.skew import join_summary
-from snapshot_lake.schemas import BINARY_FILES, DATE
+from snapshot_lake.schemas import DATE
 from snapshot_lake.sinks.catalog import quote_name
 from snapshot_lake.sinks.files import parquet_writer, spread_over
 
@@ -56,12 +56,15 @@ class DatedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The stored rows; with ``dates``, no other folder is even listed."""
-        return self._scan("parquet", self.schema, dates).select(*map(quote_name, self.schema.names))
+        folders = [self.folder(date) for date in self._stored(dates)]
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}")
+        if folders:
+            reader = reader.option("basePath", self.location)
+        return reader.parquet(*folders).select(*map(quote_name, self.schema.names))
 
     def files(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The date and ``file_name`` of every data file, from the listing alone."""
-        schema = StructType([*BINARY_FILES, *[self.schema[name] for name in self.partition_by]])
-        return self._scan("binaryFile", schema, dates).select(DATE, "_metadata.file_name")
+        """The partition values and ``file_name`` of every file that holds rows. No column is read."""
+        return self.read(dates).select(*self.partition_by, "_metadata.file_name").distinct()
 
     def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
@@ -119,13 +122,6 @@ class DatedTable:
     def _stored(self, dates: Iterable[str] | None) -> list[str]:
         return self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
 
-    def _scan(self, file_format: str, schema: StructType, dates: Iterable[str] | None) -> DataFrame:
-        folders = [self.folder(date) for date in self._stored(dates)]
-        reader = self.spark.read.format(file_format).schema(schema).option("pathGlobFilter", f"*{DATA_SUFFIX}")
-        if folders:
-            reader = reader.option("basePath", self.location)
-        return reader.load(folders)
-
     def _dates_holding(self, keys: DataFrame) -> list[str]:
         candidates = self.dates()
         if candidates and DATE in keys.columns:

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Rule:
-    """Counts the rows that meet ``condition``; ``passes`` judges that count."""
+    """Counts the rows that meet ``condition``; ``passes`` says whether that count is acceptable."""
 
     name: str
     condition: Column

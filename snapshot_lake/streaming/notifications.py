@@ -7,16 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapshot_lake.operators import arrivals
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.streaming.occurrences import track_occurrences
 from snapshot_lake.streaming.runtime import Schedule
 
 
 def emit_refine_requests(events: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Append one request per notification and key to ``location``, however far apart its deliveries are.
 
-    Spark's file sink records what each batch wrote, so a repeated batch is not emitted again.
+    Each batch writes the folder ``batch=N``, so one that is repeated replaces its own requests.
     """
-    requests = arrivals.refine_requests(arrivals.with_object_key(events))
-    return schedule.configure(requests.writeStream.format("parquet")).start(location)
+    deliveries = arrivals.triggering_deliveries(arrivals.with_object_key(events))
+
+    def handle(seen: DataFrame, batch_id: int) -> None:
+        write_parquet(seen.where("is_new").select(*deliveries.columns), f"{location}/batch={batch_id}")
+
+    return schedule.start(track_occurrences(deliveries), handle, "update")
 
 
 def monitor_arrivals(events: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:

@@ -11,24 +11,38 @@ from snapshot_lake.operators.refine import keep_share_classes
 from snapshot_lake.schemas import DATE, HOLDING
 from snapshot_lake.sinks.dated_table import DatedTable
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.streaming.occurrences import track_occurrences
 from snapshot_lake.streaming.runtime import Schedule
 
 
 def maintain_class_report(raw_rows: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Keep exact counts of tickers, names and rows per date and class at ``location``.
 
-    Spark cannot count distinct values on a stream. So each ticker and name passes a deduplication, whose
-    state is spread by the value itself, and first occurrences are then added up like rows.
+    Spark cannot count distinct values on a stream. So the state remembers each ticker and name, spread by the
+    value itself. Every batch stores how many were new under its own number, and the report adds these up.
     """
-    group = [DATE, "tipo"]
-    kept = keep_share_classes(raw_rows)
-    sightings = F.create_map(F.lit("ticker"), "codigo", F.lit("name"), "acao")
-    values = kept.select(*group, F.explode(sightings).alias("kind", "value")).dropna(subset="value")
-    counted = values.dropDuplicates().drop("value").union(kept.select(*group, F.lit("row")))
-    report = counted.groupBy(*group).agg(
-        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("ticker", "name", "row")]
-    )
-    return schedule.start(report, lambda whole, _: write_parquet(whole, location), "complete")
+    group, kind = [DATE, "tipo"], F.col("kind")
+    sightings = F.create_map(F.lit("ticker"), "codigo", F.lit("name"), "acao", F.lit("row"), F.lit(""))
+    values = keep_share_classes(raw_rows).select(*group, F.explode(sightings).alias("kind", "value"))
+    gains_location = f"{schedule.checkpoint}/class_gains"
+
+    def handle(seen: DataFrame, batch_id: int) -> None:
+        gains = seen.groupBy(*group).agg(
+            F.count_if(F.col("is_new") & (kind == "ticker")).alias("new_tickers"),
+            F.count_if(F.col("is_new") & (kind == "name")).alias("new_names"),
+            F.max(F.when(kind == "row", F.col("occurrences"))).alias("rows_so_far"),
+        )
+        # Both tables have one row per date and class, which is too few for more than one file.
+        write_parquet(gains.repartition(1), f"{gains_location}/batch={batch_id}")
+        all_gains = raw_rows.sparkSession.read.schema(gains.schema).parquet(gains_location)
+        report = all_gains.groupBy(*group).agg(
+            F.sum("new_tickers").alias("ticker_count"),
+            F.sum("new_names").alias("name_count"),
+            F.max("rows_so_far").alias("row_count"),
+        )
+        write_parquet(report.repartition(1), location)
+
+    return schedule.start(track_occurrences(values.dropna(subset="value")), handle, "update")
 
 
 def maintain_latest_compositions(raw_rows: DataFrame, table: DatedTable, schedule: Schedule) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -57,7 +58,13 @@ def raw_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 def composition_file(*records: str, line_end: str = "\r\n", charset: str = "latin-1") -> bytes:
     """Records between the two header and the two footer lines of a composition file."""
-    lines = ["IDX - Carteira", "Código;Ação;Tipo;Qtde. Teórica;Part. (%)", *records, "Total;;;9;100,000;", "Redutor;;;1,5;;"]
+    lines = [
+        "IDX - Carteira",
+        "Código;Ação;Tipo;Qtde. Teórica;Part. (%)",
+        *records,
+        "Total;;;9;100,000;",
+        "Redutor;;;1,5;;",
+    ]
     return (line_end.join(lines) + line_end).encode(charset)
 
 
@@ -72,6 +79,14 @@ def download(path: str, content: bytes, indice: str = "IDX", date: str = "2025-0
     }
 
 
+def notification(event_id: int, key: str, at: str = "2025-07-25 21:00") -> dict:
+    return {
+        "event_id": event_id,
+        "received_at": utc(at),
+        "body": json.dumps({"Records": [{"s3": {"object": {"key": key}}}]}),
+    }
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns (default all) as sorted tuples, with nulls first."""
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
