@@ -37,6 +37,11 @@ def partition_value(date: Column) -> Column:
     return F.replace(date.cast("string"), F.lit("-"), F.lit(""))
 
 
+def month_of(partition: Column) -> Column:
+    """The ``yyyyMM`` of a ``yyyyMMdd`` date."""
+    return partition.substr(1, 6)
+
+
 def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 

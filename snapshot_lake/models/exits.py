@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_lake import storage
+from snapshot_lake.functions.dates import month_of
 from snapshot_lake.operators.holdings import holding_rows, holdings, on_latest_date
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE
@@ -19,9 +20,10 @@ _REGULARIZATION = 0.01
 _TOLERANCE = 1e-4
 
 
-def month_end_holdings(raw: DataFrame, month: str) -> DataFrame:
-    """Each index's holdings on its last date in a ``yyyyMM`` month. No other month is read."""
-    return holdings(on_latest_date(holding_rows(raw.where(F.col(DATE).startswith(month)))))
+def month_end_holdings(raw: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Each index's holdings on its last date in each ``yyyyMM`` month of a range. No other month is read."""
+    rows = holding_rows(raw.where(F.col(DATE).between(f"{first_month}01", f"{last_month}31")))
+    return holdings(on_latest_date(rows, month_of(F.col(DATE))))
 
 
 def with_features(members: DataFrame) -> DataFrame:
@@ -83,8 +85,8 @@ def _vectorize(members: DataFrame) -> DataFrame:
 
 def forecast_exits(raw: DataFrame, training_month: str, month: str, model_location: str) -> DataFrame:
     """Learn from the review between ``training_month`` and ``month``, then score the members at ``month``'s end."""
-    scratch = storage.scratch_folder(raw.sparkSession, "exits")
-    earlier = storage.materialize(month_end_holdings(raw, training_month), f"{scratch}/earlier")
-    current = storage.materialize(month_end_holdings(raw, month), f"{scratch}/current")
+    month_ends = month_end_holdings(raw, training_month, month)
+    month_ends = storage.materialize(month_ends, storage.scratch_folder(raw.sparkSession, "month-ends"))
+    earlier, current = (month_ends.where(F.col(DATE).startswith(chosen)) for chosen in (training_month, month))
     train_exit_model(earlier, current, model_location)
     return score_exits(current, model_location)

@@ -5,9 +5,10 @@ Distinct counts are exact. They shuffle on the counted value too, so having few
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshot_lake.functions.dates import month_of
 from snapshot_lake.operators.holdings import dated_rows
 from snapshot_lake.operators.refine import keep_share_classes
 from snapshot_lake.schemas import DATE
@@ -56,10 +57,6 @@ def rows_per_run(refined: DataFrame) -> DataFrame:
     )
 
 
-def month_of(date: Column) -> Column:
-    return date.substr(1, 6)
-
-
 def class_rollup(raw: DataFrame) -> DataFrame:
     """Tickers, names and rows for every day, every month and all time, per class and over all classes."""
     daily = keep_share_classes(dated_rows(raw)).groupBy(DATE, "tipo", "codigo", "acao").count()

@@ -32,12 +32,12 @@ def member_timeline() -> WindowSpec:
 
 
 def dated_rows(raw: DataFrame) -> DataFrame:
-    """Rows whose folder names a real date."""
-    return raw.where(is_real_date(F.col(DATE)))
+    """Rows that belong to a snapshot: they have an index, and their folder names a real date."""
+    return raw.where(F.col("indice").isNotNull() & is_real_date(F.col(DATE)))
 
 
 def holding_rows(raw: DataFrame) -> DataFrame:
-    """Rows that belong to a holding: they have a real date and a ticker."""
+    """Rows that belong to a holding: those of a snapshot that have a ticker."""
     return dated_rows(raw).where(F.col("codigo").isNotNull())
 
 
@@ -61,12 +61,12 @@ def of_snapshots(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     their rows not shuffled, even if there are too many snapshots to broadcast.
     """
     on_chosen_dates = rows.join(F.broadcast(chosen.select(DATE).distinct()), DATE, "left_semi")
-    return join_summary(on_chosen_dates, chosen, SNAPSHOT, "left_semi")
+    return join_summary(on_chosen_dates, chosen.select(*SNAPSHOT), SNAPSHOT, "left_semi")
 
 
-def on_latest_date(rows: DataFrame) -> DataFrame:
-    """The rows of each index's own latest date."""
-    return of_snapshots(rows, snapshots(rows).groupBy("indice").agg(F.max(DATE).alias(DATE)))
+def on_latest_date(rows: DataFrame, *periods: Column) -> DataFrame:
+    """The rows of each index's own latest date, of all time or within each of its ``periods``."""
+    return of_snapshots(rows, snapshots(rows).groupBy("indice", *periods).agg(F.max(DATE).alias(DATE)))
 
 
 def latest_holdings(raw: DataFrame) -> DataFrame:

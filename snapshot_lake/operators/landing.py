@@ -17,7 +17,7 @@ from snapshot_lake.functions.dates import partition_value
 from snapshot_lake.functions.keys import snapshot_key
 from snapshot_lake.functions.numbers import decimal_comma, is_plain_decimal
 from snapshot_lake.operators.skew import join_summary
-from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
+from snapshot_lake.schemas import DATE, FIELDS, HOLDING, SNAPSHOT
 
 # Suffixes that browsers give to a download that is still in progress.
 UNFINISHED_SUFFIXES = (".crdownload", ".tmp", ".part")
@@ -48,12 +48,9 @@ class FileFormat:
         length = F.greatest(F.size(lines) - self.header_lines - self.footer_lines, F.lit(0))
         return F.slice(lines, self.header_lines + 1, length)
 
-    def line_number(self, body_position: Column) -> Column:
-        return (body_position + self.header_lines + 1).alias("line_no")
-
-    def named_fields(self, fields: Column) -> list[Column]:
-        """The first five fields under their names; later ones are ignored."""
-        return [text.field_value(F.get(fields, at), self.null_markers).alias(name) for at, name in enumerate(FIELDS)]
+    def field(self, fields: Column, name: str) -> Column:
+        """One of the five ``FIELDS`` of a split line, taken by position. Later fields are ignored."""
+        return text.field_value(F.get(fields, FIELDS.index(name)), self.null_markers)
 
 
 EXCHANGE_FORMAT = FileFormat()
@@ -68,6 +65,10 @@ def _is_finished() -> Column:
     return ~_is_unfinished() & (F.col("size_bytes") > 0)
 
 
+def _partition() -> Column:
+    return partition_value(F.col("snapshot_date")).alias(DATE)
+
+
 def finished_files(downloads: DataFrame) -> DataFrame:
     """Downloads that have content and no longer carry a temporary suffix."""
     return downloads.where(_is_finished())
@@ -93,58 +94,59 @@ def preview_lines(downloads: DataFrame, count: int = 5, file_format: FileFormat
 
 
 def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
-    """One row per record of every finished file: its origin and its five fields as text."""
-    origin = ["path", "indice", "snapshot_date"]
+    """One row per record of every finished file: the file's columns, ``line_no`` and the five fields as text."""
     return (
         finished_files(downloads)
-        .select(*origin, file_format.lines(F.col("content")).alias("lines"))
-        .select(*origin, F.posexplode(file_format.body(F.col("lines"))).alias("position", "line"))
+        .withColumn("lines", file_format.lines(F.col("content")))
+        .select("*", F.posexplode(file_format.body(F.col("lines"))).alias("position", "line"))
         .where(F.col("line") != "")
         .withColumn("fields", text.split_fields(F.col("line"), file_format.separator))
-        .select(*origin, file_format.line_number(F.col("position")), *file_format.named_fields(F.col("fields")))
+        .select(
+            *downloads.drop("content").columns,
+            (F.col("position") + 1 + file_format.header_lines).alias("line_no"),
+            *[file_format.field(F.col("fields"), name).alias(name) for name in FIELDS],
+        )
     )
 
 
 def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
-    """Parse and check every download on its own, keeping one row per file.
+    """Check every download on its own, giving one small row per file.
 
-    ``status`` is the first of unfinished, empty, undecodable, no_records, bad_weight and sound that applies.
-    One bad weight condemns the whole file. Sound files keep their ``records`` and rejected ones their
-    ``content``.
+    ``status`` is the first of unfinished, empty, undecodable, no_records, bad_weight and sound that applies;
+    one bad weight condemns the whole file. ``odd_classes`` has the class field of each record that names no
+    share class. Only rejected files keep their ``content``.
     """
 
     def split(line: Column) -> Column:
         return F.when(line != "", text.split_fields(line, file_format.separator))
 
-    def record(fields: Column, position: Column) -> Column:
-        named = F.struct(file_format.line_number(position), *file_format.named_fields(fields))
-        return F.when(fields.isNotNull(), named)
+    def values(name: str) -> Column:
+        return F.transform("split_lines", lambda fields: file_format.field(fields, name))
 
-    lines, records, fault = F.col("lines"), F.col("records"), F.col("fault")
+    is_bad = F.transform("weights", lambda weight: ~is_plain_decimal(weight))
+    record_count, first_bad = F.col("record_count"), F.col("first_bad")
     status = (
         F.when(_is_unfinished(), "unfinished")
         .when(~_is_finished(), "empty")
-        .when(records.isNull(), "undecodable")
-        .when(F.size(records) == 0, "no_records")
-        .when(fault.isNotNull(), "bad_weight")
+        .when(record_count.isNull(), "undecodable")
+        .when(record_count == 0, "no_records")
+        .when(first_bad > 0, "bad_weight")
         .otherwise(SOUND)
     )
     return (
         downloads.withColumn("lines", F.when(_is_finished(), file_format.lines(F.col("content"))))
-        .withColumn("records", F.array_compact(F.transform(F.transform(file_format.body(lines), split), record)))
-        .withColumn("fault", F.get(F.filter(records, lambda row: ~is_plain_decimal(row["part_percent"])), 0))
+        .withColumn("split_lines", F.transform(file_format.body(F.col("lines")), split))
+        .withColumn("weights", values("part_percent"))
+        .withColumn("first_bad", F.array_position(is_bad, True).cast("int"))
+        .withColumn("record_count", F.array_size(F.array_compact("split_lines")).cast("bigint"))
         .withColumn("status", status)
         .select(
-            "path",
-            "indice",
-            "snapshot_date",
-            "modified_at",
-            "size_bytes",
+            *downloads.drop("content").columns,
             "status",
-            F.array_size(records).cast("bigint").alias("record_count"),
-            fault["line_no"].alias("bad_line"),
-            fault["part_percent"].alias("bad_value"),
-            F.when(F.col("status") == SOUND, records).alias("records"),
+            record_count,
+            F.when(first_bad > 0, first_bad + file_format.header_lines).alias("bad_line"),
+            F.get("weights", first_bad - 1).alias("bad_value"),
+            F.filter(values("tipo"), lambda tipo: ~is_share_class(class_word(tipo))).alias("odd_classes"),
             F.when(F.col("status").isin(*REJECTIONS), F.col("content")).alias("content"),
         )
     )
@@ -153,14 +155,14 @@ def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT)
 def rejected_files(checked: DataFrame) -> DataFrame:
     """Finished files that cannot be stored, with their content and the ``reason``."""
     rejected = checked.where(F.col("status").isin(*REJECTIONS))
-    return rejected.drop("records", "record_count").withColumnRenamed("status", "reason")
+    return rejected.drop("record_count", "odd_classes").withColumnRenamed("status", "reason")
 
 
 def winning_files(checked: DataFrame) -> DataFrame:
     """For each snapshot the sound file that was written last; the greater path breaks a tie."""
     newest_first = Window.partitionBy("indice", "snapshot_date").orderBy(F.desc("modified_at"), F.desc("path"))
     ranked = checked.where(F.col("status") == SOUND).withColumn("rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("rank") == 1).drop("rank").withColumn(DATE, partition_value(F.col("snapshot_date")))
+    return ranked.where(F.col("rank") == 1).select("path", "modified_at", "indice", _partition())
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
@@ -172,20 +174,24 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(winners: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
-    """The winning files' records as raw rows: class and weight are cleaned, the quantity stays text."""
-    files = winners.select(
-        *SNAPSHOT,
-        snapshot_key(F.col("indice"), F.col("snapshot_date")).alias("object_key"),
+def raw_rows(downloads: DataFrame, winners: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
+    """The winning files' records as raw rows: class and weight are cleaned, the quantity stays text.
+
+    The rows come grouped by date. Files are gathered before they are parsed, while they are still compact.
+    """
+    files = downloads.join(winners.select("path"), "path", "left_semi").select(
+        "*", _partition(), snapshot_key(F.col("indice"), F.col("snapshot_date")).alias("object_key")
+    )
+    return scan_records(files.hint("rebalance", DATE), file_format).select(
+        *HOLDING,
+        "acao",
+        share_class(F.col("tipo"), file_format.class_mode).alias("tipo"),
+        "qtde_teorica",
+        decimal_comma(F.col("part_percent")).alias("part_percent"),
+        "object_key",
         F.col("modified_at").alias("uploaded_at"),
         F.col("path").alias("download_path"),
-        "records",
     )
-    cleaned = {
-        "tipo": share_class(F.col("tipo"), file_format.class_mode),
-        "part_percent": decimal_comma(F.col("part_percent")),
-    }
-    return files.select("*", F.inline("records")).drop("records", "line_no").withColumns(cleaned)
 
 
 def stored_snapshots(raw: DataFrame) -> DataFrame:

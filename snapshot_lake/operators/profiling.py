@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshot_lake.sinks.catalog import quote_name
+from snapshot_lake.schemas import quote_name
 
 
 def table_shape(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapshot_lake.operators.class_reports import TOTAL, month_of
+from snapshot_lake.functions.dates import month_of
+from snapshot_lake.operators.class_reports import TOTAL
 from snapshot_lake.operators.holdings import dated_rows
 from snapshot_lake.operators.refine import keep_share_classes
 from snapshot_lake.schemas import DATE

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake.functions.dates import utc_now
 from snapshot_lake.operators import refine
-from snapshot_lake.sinks.catalog import quote_name
+from snapshot_lake.schemas import quote_name
 
 Step = Callable[..., DataFrame]
 
@@ -29,8 +29,23 @@ def stamp_processing_time(rows: DataFrame, now: dt.datetime | None = None, colum
     return rows.withColumn(column, F.lit(now or utc_now()))
 
 
+def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rename columns. Unlike Spark, refuse a name that is not there, since that is nearly always a typing error."""
+    unknown = set(names).difference(rows.columns)
+    if unknown:
+        raise ValueError(f"Cannot rename the missing columns {sorted(unknown)}.")
+    return rows.withColumnsRenamed(dict(names))
+
+
+def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pick columns by their literal names, which may hold dots and brackets."""
+    return rows.select(*map(quote_name, names))
+
+
 NAMED_STEPS: Mapping[str, Step] = {
     "stamp_processing_time": stamp_processing_time,
+    "rename_columns": rename_columns,
+    "select_columns": select_columns,
     "plain_names": refine.with_plain_names,
     "keep_share_classes": refine.keep_share_classes,
     "drop_null_class": refine.drop_null_class,

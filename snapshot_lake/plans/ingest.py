@@ -77,7 +77,8 @@ def ingest_new_downloads(
     with storage.cached(landing.check_files(fresh, file_format)) as checked:
         if checked.isEmpty():
             return IngestReport({}, 0)
-        report = _store(checked, raw, f"{quarantine_location}/run={listed_at:%Y%m%dT%H%M%S%f}", file_format)
+        report = _report(checked, f"{quarantine_location}/run={listed_at:%Y%m%dT%H%M%S%f}")
+        _store(downloads, landing.winning_files(checked), raw, file_format)
         listing = checked.select("path", "size_bytes", "modified_at", F.lit(listed_at).alias("listed_at"))
         write_parquet(listing.hint("rebalance"), manifest_location, mode="append")
     return report
@@ -91,12 +92,19 @@ def ingest_downloads(
     *,
     keep_newer: bool = False,
 ) -> IngestReport:
-    """Parse each download once, quarantine the bad ones and store the winners.
+    """Check all downloads, quarantine the bad ones and store the winners.
 
+    Files are read twice, to check and to store them, so that only their verdicts are kept in between.
     With ``keep_newer``, a winner never displaces a snapshot that was stored from a later download.
     """
     with storage.cached(landing.check_files(downloads, file_format)) as checked:
-        return _store(checked, raw, quarantine_location, file_format, keep_newer)
+        report = _report(checked, quarantine_location)
+        winners = landing.winning_files(checked)
+        if keep_newer and raw.dates():
+            raw.recover()
+            winners = landing.not_older_than_stored(winners, raw.read(distinct_dates(winners)))
+        _store(downloads, winners, raw, file_format)
+    return report
 
 
 def quarantine_files(checked: DataFrame, location: str) -> None:
@@ -111,28 +119,23 @@ def warn_about_classes(unexpected: DataFrame) -> None:
         log.warning("Unexpected share classes: %s", {row["class_word"]: row["record_count"] for row in frequent})
 
 
-def _store(
-    checked: DataFrame, raw: RawZone, quarantine_location: str, file_format: FileFormat, keep_newer: bool = False
-) -> IngestReport:
-    report = _count_files(checked)
+def _report(checked: DataFrame, quarantine_location: str) -> IngestReport:
+    """Count the files, quarantine the rejected ones and warn about anything odd."""
+    per_status = checked.groupBy("status").agg(F.count("*"), F.sum("record_count")).collect()
+    report = IngestReport(
+        files={status: files for status, files, _ in per_status},
+        sound_records=sum(records for status, _, records in per_status if status == landing.SOUND),
+    )
+    log.info("Checked downloads: %s", report)
     quarantine_files(checked, quarantine_location)
     if report.rejected:
         log.warning("Rejected %d files; see %s", report.rejected, quarantine_location)
-    records = checked.select("path", "snapshot_date", F.explode_outer("records.tipo").alias("tipo"))
-    warn_about_classes(landing.unexpected_classes(records))
-
-    raw.recover()
-    winners = landing.winning_files(checked)
-    if keep_newer and raw.dates():
-        winners = landing.not_older_than_stored(winners, raw.read(distinct_dates(winners)))
-    raw.upsert(landing.raw_rows(winners, file_format), winners.select(*SNAPSHOT))
-    log.info("Ingested into %s: %s", raw.location, report)
+    warn_about_classes(landing.unexpected_classes(checked.withColumn("tipo", F.explode("odd_classes"))))
     return report
 
 
-def _count_files(checked: DataFrame) -> IngestReport:
-    per_status = checked.groupBy("status").agg(F.count("*"), F.sum("record_count")).collect()
-    return IngestReport(
-        files={status: files for status, files, _ in per_status},
-        sound_records=sum(records for status, _, records in per_status if status == landing.SOUND),
-    )
+def _store(downloads: DataFrame, winners: DataFrame, raw: RawZone, file_format: FileFormat) -> None:
+    with storage.cached(winners):
+        # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
+        log.info("Storing %d snapshots in %s", winners.count(), raw.location)
+        raw.upsert(landing.raw_rows(downloads, winners, file_format), winners.select(*SNAPSHOT), grouped_by_date=True)

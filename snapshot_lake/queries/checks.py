@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import storage
 from snapshot_lake.operators import arrivals, audits, inventory, profiling, timeliness, uploads
-from snapshot_lake.plans.refine import quarantine_rows
+from snapshot_lake.plans.maintenance import quarantine_rows
 from snapshot_lake.queries.inputs import read_history, read_raw
 from snapshot_lake.sources.exports import export_location, read_export
 
@@ -40,7 +40,7 @@ def repeated_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw rows that would not survive refining intact."""
-    return quarantine_rows(audits.faulty_rows(read_raw(spark, data_dir)), storage.scratch_folder(spark, "quarantine"))
+    return quarantine_rows(read_raw(spark, data_dir), storage.scratch_folder(spark, "quarantine"))
 
 
 def stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

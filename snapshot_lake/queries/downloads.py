@@ -94,8 +94,7 @@ def unexpected_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every download; the rejected ones go to a quarantine with their content."""
     lake = Lake.scratch(spark)
-    without_records = landing.check_files(_downloads(spark, data_dir)).drop("records")
-    checked = storage.materialize(without_records, lake.path("checked"))
+    checked = storage.materialize(landing.check_files(_downloads(spark, data_dir)), lake.path("checked"))
     ingest.quarantine_files(checked, lake.file_quarantine)
     return landing.file_verdicts(checked)
 

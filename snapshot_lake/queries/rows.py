@@ -9,8 +9,7 @@ from snapshot_lake.functions import dates, numbers
 from snapshot_lake.operators import profiling, refine, steps
 from snapshot_lake.queries.inputs import read_raw
 from snapshot_lake.queries.parameters import AS_OF, NOW, REPORT_DATE
-from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
-from snapshot_lake.sinks.catalog import quote_name
+from snapshot_lake.schemas import DATE, FIELDS, HOLDING, SNAPSHOT, SOURCE_NAMES
 from snapshot_lake.sources.exports import read_export
 
 _AGES = f"""
@@ -34,12 +33,12 @@ def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows under the exchange's own headings."""
-    return refine.with_source_names(_holdings(spark, data_dir))
+    return steps.rename_columns(_holdings(spark, data_dir), SOURCE_NAMES)
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticker and weight, picked by headings that hold accents, dots and brackets."""
-    return rename_columns(spark, data_dir).select(*map(quote_name, [*SNAPSHOT, "Código", "Part. (%)"]))
+    """Just the snapshot, ticker and weight of every raw row; no other column is read."""
+    return steps.select_columns(read_raw(spark, data_dir), [*HOLDING, "part_percent"])
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:

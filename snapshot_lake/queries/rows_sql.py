@@ -20,7 +20,7 @@ RENAME_COLUMNS = """
     FROM raw_holdings
 """
 
-SELECT_COLUMNS = 'SELECT indice, dt_particao, codigo AS "Código", part_percent AS "Part. (%)" FROM raw_holdings'
+SELECT_COLUMNS = "SELECT indice, dt_particao, codigo, part_percent FROM raw_holdings"
 
 DERIVE_COLUMNS = f"SELECT {REFINED_COLUMNS} FROM raw_holdings"
 

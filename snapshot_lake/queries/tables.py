@@ -27,9 +27,10 @@ def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recursive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per date and class of all files under a lake's root, less the May folders; dates come from the paths."""
+    """Rows per date and class of all files under a lake's root except the refined zone; dates come from the paths."""
     lake = lake_with_raw_zone(spark, data_dir)
-    scan = read_parquet_tree(spark, [lake.root], schemas.RAW_ZONE, [lake.path(f"raw/{DATE}=202505*")])
+    lake.refined.append(read_history(spark, data_dir))
+    scan = read_parquet_tree(spark, [lake.root], schemas.RAW_ZONE, [lake.refined.location])
     dated = refine.with_plain_names(scan).withColumn(DATE, keys.partition_from_path(F.col("source_file")))
     return class_reports.rows_per_class(dated, DATE)
 
@@ -103,23 +104,11 @@ def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*wider.columns)
 
 
-def _export_daily_report(spark: SparkSession, data_dir: str) -> str:
-    location = storage.scratch_folder(spark, "report")
-    files.write_quoted_csv(class_reports.tickers_per_class(read_history(spark, data_dir), *SNAPSHOT), location)
-    return location
-
-
 def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines of an exported report of tickers per snapshot and class, as they stand in its files."""
-    return spark.read.text(_export_daily_report(spark, data_dir)).toDF("line").distinct()
-
-
-def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per class of an exported report that is read back with inferred types."""
-    report = read_quoted_csv(spark, _export_daily_report(spark, data_dir))
-    return report.groupBy("tipo").agg(
-        F.count("*").alias("snapshot_count"), F.sum("num_acoes").cast("bigint").alias("ticker_total")
-    )
+    location = storage.scratch_folder(spark, "report")
+    files.write_quoted_csv(class_reports.tickers_per_class(read_history(spark, data_dir), *SNAPSHOT), location)
+    return spark.read.text(location).toDF("line").distinct()
 
 
 def export_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,13 @@
 
 from snapshot_lake.queries.common_sql import KEPT_CLASS, RAW_COLUMNS, REFINED_RAW
 
-_SNAPSHOT_REPORT = """
-    (SELECT indice, dt_particao, tipo, count(DISTINCT codigo) AS num_acoes FROM refined_history GROUP BY ALL)
-"""
-
 PARQUET_FILE_SCAN = "SELECT * FROM raw_holdings"
 
 PARTITIONED_SCAN = PARQUET_FILE_SCAN
 
 RECURSIVE_SCAN = """
     SELECT nullif(regexp_extract(dt_particao, '^[0-9]+$'), '') AS dt_particao, tipo, count(*) AS row_count
-    FROM raw_holdings WHERE NOT starts_with(dt_particao, '202505') GROUP BY 1, 2
+    FROM raw_holdings GROUP BY 1, 2
 """
 
 SOURCE_FILE = """
@@ -41,14 +37,11 @@ CATALOG_SCHEMA_UPDATE = """
     FROM raw_holdings GROUP BY dt_particao, tipo
 """
 
-REPORT_CSV_SINK = f"""
+REPORT_CSV_SINK = """
     SELECT '"indice","dt_particao","tipo","num_acoes"' AS line
-    UNION SELECT '"' || concat_ws('","', indice, dt_particao, tipo, num_acoes) || '"' FROM {_SNAPSHOT_REPORT}
-"""
-
-REPORT_CSV_SCAN = f"""
-    SELECT tipo, count(*) AS snapshot_count, sum(num_acoes)::BIGINT AS ticker_total
-    FROM {_SNAPSHOT_REPORT} GROUP BY tipo
+    UNION
+    SELECT '"' || concat_ws('","', indice, dt_particao, tipo, count(DISTINCT codigo)) || '"'
+    FROM refined_history GROUP BY indice, dt_particao, tipo
 """
 
 EXPORT_QUOTED_CSV = "SELECT * REPLACE (nullif(codigo, '') AS codigo, nullif(acao, '') AS acao) FROM refined_history"

@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from snapshot_lake import storage
+from snapshot_lake.schemas import quote_name
 from snapshot_lake.sinks.files import write_parquet
 
 
-def quote_name(name: str) -> str:
-    """A single name in backticks, which lets it hold dots, spaces and accents."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _quote_table(table: str) -> str:
     return ".".join(map(quote_name, table.split(".")))
 

@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from snapshot_lake import storage
 from snapshot_lake.functions.keys import DATA_SUFFIX
 from snapshot_lake.operators.skew import join_summary
-from snapshot_lake.schemas import DATE
-from snapshot_lake.sinks.catalog import quote_name
+from snapshot_lake.schemas import DATE, quote_name
 from snapshot_lake.sinks.files import parquet_writer, spread_over
 
 log = logging.getLogger(__name__)
@@ -109,16 +108,33 @@ class DatedTable:
             self.rewrite(swap, outdated)
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped after its journal entry was complete."""
+        """Finish a rewrite that stopped after its journal entry was complete. Every change starts with this."""
+        self.check_layout()
         for name in storage.list_names(self.spark, self._journal):
             entry = f"{self._journal}/{name}"
-            progress = storage.list_names(self.spark, entry)
+            progress = set(storage.list_names(self.spark, entry))
             if "complete" in progress and "applied" not in progress:
                 log.warning("Finishing the interrupted rewrite in %s", entry)
                 rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
                 self._overwrite(self._arrange(rows, grouped_by_date=True), distinct_dates(rows))
                 storage.write_marker(self.spark, f"{entry}/applied")
 
+    def check_layout(self) -> None:
+        """Refuse a location that was written with the other ``by_ticker``, since the layouts cannot be mixed."""
+        for date in self.dates():
+            entry = self._any_entry(date)
+            if entry is None:
+                continue
+            if entry.startswith("codigo=") != self.by_ticker:
+                raise ValueError(f"{self.location} was written with by_ticker={not self.by_ticker}.")
+            return
+
+    def _any_entry(self, date: str) -> str | None:
+        """The name of one data file or ticker folder of a date, if it has any."""
+        names = storage.list_names(self.spark, self.folder(date))
+        visible = (name for name in names if not name.startswith(("_", ".")))
+        return next((name for name in visible if name.endswith(DATA_SUFFIX) or name.startswith("codigo=")), None)
+
     def _stored(self, dates: Iterable[str] | None) -> list[str]:
         return self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
 
@@ -162,5 +178,5 @@ class DatedTable:
     def _empty(self, dates: Iterable[str]) -> None:
         """Overwrite dates with no rows. Being partitioned, such a write leaves no data file at all."""
         nothing = self.spark.range(0).withColumn("part", F.col("id"))
-        for date in dates:
+        for date in filter(self._any_entry, dates):
             parquet_writer(nothing, "overwrite", ["part"]).parquet(self.folder(date))

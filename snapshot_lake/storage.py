@@ -15,17 +15,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside ``folder``; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, in any order; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    if file_system.exists(path):
+        for status in file_system.listStatus(path):
+            yield status.getPath().getName()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

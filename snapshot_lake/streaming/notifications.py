@@ -14,7 +14,8 @@ from snapshot_lake.streaming.runtime import Schedule
 def emit_refine_requests(events: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Append one request per notification and key to ``location``, however far apart its deliveries are.
 
-    Each batch writes the folder ``batch=N``, so one that is repeated replaces its own requests.
+    Each batch writes the folder ``batch=N``, so one that is repeated replaces its own requests. Batch
+    numbers belong to the checkpoint: a new checkpoint needs a new location.
     """
     deliveries = arrivals.triggering_deliveries(arrivals.with_object_key(events))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapshot_lake import storage
 from snapshot_lake.operators.holdings import holding_rows, latest_holdings
 from snapshot_lake.operators.refine import keep_share_classes
 from snapshot_lake.schemas import DATE, HOLDING
@@ -19,28 +20,32 @@ def maintain_class_report(raw_rows: DataFrame, location: str, schedule: Schedule
     """Keep exact counts of tickers, names and rows per date and class at ``location``.
 
     Spark cannot count distinct values on a stream. So the state remembers each ticker and name, spread by the
-    value itself. Every batch stores how many were new under its own number, and the report adds these up.
+    value itself, and every batch adds its new ones to the report of the batch before. The last two reports are
+    kept with the checkpoint, so that a repeated batch starts from the same one.
     """
     group, kind = [DATE, "tipo"], F.col("kind")
     sightings = F.create_map(F.lit("ticker"), "codigo", F.lit("name"), "acao", F.lit("row"), F.lit(""))
     values = keep_share_classes(raw_rows).select(*group, F.explode(sightings).alias("kind", "value"))
-    gains_location = f"{schedule.checkpoint}/class_gains"
+
+    def report_after(batch_id: int) -> str:
+        return f"{schedule.checkpoint}/class_report/{batch_id % 2}"
 
     def handle(seen: DataFrame, batch_id: int) -> None:
-        gains = seen.groupBy(*group).agg(
-            F.count_if(F.col("is_new") & (kind == "ticker")).alias("new_tickers"),
-            F.count_if(F.col("is_new") & (kind == "name")).alias("new_names"),
-            F.max(F.when(kind == "row", F.col("occurrences"))).alias("rows_so_far"),
+        counts = seen.select(
+            *group,
+            (F.col("is_new") & (kind == "ticker")).cast("bigint").alias("ticker_count"),
+            (F.col("is_new") & (kind == "name")).cast("bigint").alias("name_count"),
+            F.when(kind == "row", F.col("occurrences")).alias("row_count"),
         )
-        # Both tables have one row per date and class, which is too few for more than one file.
-        write_parquet(gains.repartition(1), f"{gains_location}/batch={batch_id}")
-        all_gains = raw_rows.sparkSession.read.schema(gains.schema).parquet(gains_location)
-        report = all_gains.groupBy(*group).agg(
-            F.sum("new_tickers").alias("ticker_count"),
-            F.sum("new_names").alias("name_count"),
-            F.max("rows_so_far").alias("row_count"),
+        if batch_id > 0:
+            counts = counts.union(seen.sparkSession.read.schema(counts.schema).parquet(report_after(batch_id - 1)))
+        report = counts.groupBy(*group).agg(
+            F.sum("ticker_count").alias("ticker_count"),
+            F.sum("name_count").alias("name_count"),
+            F.max("row_count").alias("row_count"),
         )
-        write_parquet(report.repartition(1), location)
+        # One row per date and class is too few for more than one file.
+        write_parquet(storage.materialize(report.repartition(1), report_after(batch_id)), location)
 
     return schedule.start(track_occurrences(values.dropna(subset="value")), handle, "update")
 

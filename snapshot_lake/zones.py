@@ -59,6 +59,7 @@ class RefinedZone(DatedTable):
         self.register()
 
     def register(self) -> None:
+        self.check_layout()
         register_table(self.spark, self.table, self.location, self.schema, self.partition_by)
 
     def read_summary(self) -> DataFrame:

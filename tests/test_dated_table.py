@@ -59,6 +59,13 @@ def test_upsert_rewrites_only_the_dates_that_lose_a_row(spark, table):
     assert not any(Path(table.location, "_rewrites").iterdir())
 
 
+def test_the_two_layouts_are_never_mixed(spark, table):
+    table.append(holdings(spark, ("1", "I", "A")))
+    other = DatedTable(spark, table.location, table.schema, by_ticker=not table.by_ticker)
+    with pytest.raises(ValueError, match=f"by_ticker={table.by_ticker}"):
+        other.append(holdings(spark, ("2", "I", "A")))
+
+
 def test_a_rewrite_that_fails_early_changes_nothing(spark, table):
     table.append(holdings(spark, ("1", "I", "A")))
     with pytest.raises(Exception, match="made-up fault"):

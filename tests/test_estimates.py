@@ -35,6 +35,7 @@ def test_class_estimates_are_within_five_percent(spark, folder):
 def test_daily_sketches_stay_small_and_accurate_for_many_values(spark):
     rows = spark.range(400_000).select(
         F.format_string("2025070%d", F.col("id") % 2 + 1).alias("dt_particao"),
+        F.lit("IDX").alias("indice"),
         F.lit("ON").alias("tipo"),
         F.col("id").cast("string").alias("codigo"),
         F.lit(None).cast("string").alias("acao"),

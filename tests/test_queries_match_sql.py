@@ -1,5 +1,7 @@
 """Every query that has one right answer gives the rows of its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from snapshot_lake.queries.directory import QUERIES, equivalent_sql
@@ -8,6 +10,32 @@ from tests.support import assert_same_table, data_dir, run_sql
 EXACT = [name for name in QUERIES if equivalent_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def folders(awkward_dir):
+    return {"awkward": awkward_dir, "sample": data_dir("sf0.01")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' results as futures. A small query leaves most cores idle, so several run at once."""
+
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_query_matches_its_sql(results, folders, name, data):
+    expected = run_sql(folders[data], equivalent_sql(name))
+    assert expected.num_rows > 0
+    assert_same_table(results.pop((name, data)).result(), expected)
+
+
 def test_only_estimates_and_models_lack_sql():
     assert set(QUERIES).difference(EXACT) == {
         "approx_class_counts",
@@ -17,16 +45,3 @@ def test_only_estimates_and_models_lack_sql():
         "cluster_indices",
         "snapshot_anomalies",
     }
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, equivalent_sql(name))
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_dir).toArrow(), expected)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, name):
-    folder = data_dir("sf0.01")
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, equivalent_sql(name)))

@@ -82,6 +82,13 @@ def test_a_step_is_a_name_or_a_function(spark):
         steps.apply_step(rows, "polish")
 
 
+def test_columns_are_renamed_and_picked_by_their_literal_names(spark):
+    renamed = steps.rename_columns(raw_frame(spark, [raw_row()]), schemas.SOURCE_NAMES)
+    assert rows_of(steps.select_columns(renamed, ["Part. (%)", "Código"])) == [(1.0, "ALFA3")]
+    with pytest.raises(ValueError, match="Codigo"):
+        steps.rename_columns(renamed, {"Codigo": "codigo"})
+
+
 def test_sql_sees_its_aliases_and_leaves_no_view_behind(spark):
     query = "WITH own AS (FROM t) SELECT codigo FROM own WHERE codigo RLIKE '^[A-Z]{4}' AND tipo = :tipo -- a comment"
     rows = raw_frame(spark, [raw_row(), raw_row(tipo="PN")])

@@ -154,7 +154,7 @@ def test_uploads_may_come_out_of_order_and_in_pieces(spark, lake, schedule):
         schedule,
         schemas.RAW_HOLDINGS,
         batches,
-        lambda _: refine.refine_reuploads(inbox, lake.refined, lake.path("log"), schedule, AS_OF),
+        lambda _: refine.refine_reuploads(inbox, lake.refined, schedule, AS_OF),
     )
     assert registered(lake, "indice", "codigo") == [("IDX", "NEW3"), ("IDX", "NEW3"), ("UNTOUCHED", "ALFA3")]
     assert rows_of(lake.refined.read_summary()) == [("ON", 2)]
