@@ -18,11 +18,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_defaults(builder.config(map=options).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if everything runs in this one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the tuning that the session leaves open. No result depends on it."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
+        # Adaptive execution can merge shuffle partitions, but neither adds any nor merges those of a stream's state.
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(200, 2 * cores),
         # Spark otherwise starts one task for every folder that it lists.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, 2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, 2 * cores),
+        # Registering partitions needs their folders only, not a count of the files in each.
+        "spark.sql.hive.gatherFastStats": "false",
         # A partitioned write costs per file as well as per byte, so small ones still want every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # Streams here never drop state, which would in time outgrow the executors' heaps.

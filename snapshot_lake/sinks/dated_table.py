@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,15 +55,12 @@ class DatedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The stored rows; with ``dates``, no other folder is even listed."""
-        folders = [self.folder(date) for date in self._stored(dates)]
-        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}")
-        if folders:
-            reader = reader.option("basePath", self.location)
-        return reader.parquet(*folders).select(*map(quote_name, self.schema.names))
+        return self._scan(self.spark.read, dates).select(*map(quote_name, self.schema.names))
 
     def files(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The partition values and ``file_name`` of every file that holds rows. No column is read."""
-        return self.read(dates).select(*self.partition_by, "_metadata.file_name").distinct()
+        """The partition values and ``file_name`` of every file that holds rows, even while another job writes."""
+        scan = self._scan(self.spark.read.option("ignoreMissingFiles", True), dates)
+        return scan.select(*self.partition_by, "_metadata.file_name").distinct()
 
     def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
@@ -90,10 +87,10 @@ class DatedTable:
             self._overwrite(self._arrange(journalled, grouped_by_date=True), dates)
             storage.write_marker(self.spark, f"{entry}/applied")
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, *, grouped_by_date: bool = False) -> None:
+    def upsert(self, rows: DataFrame, keys: DataFrame, *, grouped_by_date: bool = False) -> list[str]:
         """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows``.
 
-        Only dates that lose a row are rewritten; the others just gain files.
+        Only dates that lose a row are rewritten, and these are returned; the others just gain files.
         """
         self.recover()
         outdated = self._dates_holding(keys)
@@ -106,6 +103,7 @@ class DatedTable:
         self.append(rows.where(~in_outdated), grouped_by_date=grouped_by_date)
         if outdated:
             self.rewrite(swap, outdated)
+        return outdated
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after its journal entry was complete. Every change starts with this."""
@@ -138,13 +136,26 @@ class DatedTable:
     def _stored(self, dates: Iterable[str] | None) -> list[str]:
         return self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
 
+    def _scan(self, reader: DataFrameReader, dates: Iterable[str] | None) -> DataFrame:
+        folders = [self.folder(date) for date in self._stored(dates)]
+        if folders:
+            reader = reader.option("basePath", self.location)
+        return reader.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}").parquet(*folders)
+
     def _dates_holding(self, keys: DataFrame) -> list[str]:
-        candidates = self.dates()
-        if candidates and DATE in keys.columns:
-            candidates = self._stored(distinct_dates(keys))
-        if not candidates:
+        if not self.dates():
             return []
-        stored_keys = self.read(candidates).select(*dict.fromkeys([DATE, *keys.columns])).distinct()
+        if DATE in keys.columns:
+            dates = distinct_dates(keys)
+            if not self._stored(dates):
+                return []
+            searched = self.read(dates)
+        else:
+            # Any date may hold a key, but given the keys' range, Parquet's statistics rule out most files unread.
+            key = F.col(keys.columns[0])
+            low, high = keys.agg(F.min(key), F.max(key)).first()
+            searched = self.read().where(key.between(low, high) | key.isNull())
+        stored_keys = searched.select(*dict.fromkeys([DATE, *keys.columns])).distinct()
         return distinct_dates(join_summary(stored_keys, keys, keys.columns, "left_semi"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -162,21 +173,20 @@ class DatedTable:
         return rows if grouped_by_date else spread_over(rows, self.partition_by)
 
     def _overwrite(self, rows: DataFrame, dates: Iterable[str]) -> None:
-        existing = self._stored(dates)
-        if self.by_ticker:
-            # A dynamic overwrite would leave the folders of tickers that are no longer there.
-            self._empty(existing)
-            existing = []
-        written = Observation()
-        if existing:
-            rows = rows.observe(written, F.collect_set(DATE).alias("dates"))
+        old_entries = {date: entry for date in self._stored(dates) if (entry := self._any_entry(date))}
         writer = parquet_writer(rows, "overwrite", self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location)
-        if existing:
-            self._empty(set(existing).difference(written.get.get("dates", [])))
+        # A dynamic overwrite replaces only the innermost folders for which it has rows. It would leave the tickers
+        # that are gone, and the dates that are now empty, which show by still holding an old file.
+        if self.by_ticker:
+            self._empty(old_entries)
+            writer.parquet(self.location)
+        else:
+            writer.parquet(self.location)
+            old_files = {date: f"{self.folder(date)}/{name}" for date, name in old_entries.items()}
+            self._empty(date for date, file in old_files.items() if storage.exists(self.spark, file))
 
     def _empty(self, dates: Iterable[str]) -> None:
         """Overwrite dates with no rows. Being partitioned, such a write leaves no data file at all."""
-        nothing = self.spark.range(0).withColumn("part", F.col("id"))
-        for date in filter(self._any_entry, dates):
+        for date in dates:
+            nothing = self.spark.range(0).withColumn("part", F.col("id"))
             parquet_writer(nothing, "overwrite", ["part"]).parquet(self.folder(date))

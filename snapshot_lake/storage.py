@@ -9,12 +9,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapshot_lake.session import is_local
+
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``, in any order; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -56,8 +63,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh location in the folder that all executors share, named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapshot-lake-"))
         root = spark.sparkContext.getCheckpointDir()

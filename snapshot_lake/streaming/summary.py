@@ -1,0 +1,58 @@
+"""Keep the class summary exact at a cost that follows the batch and not the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snapshot_lake import storage
+from snapshot_lake.functions.keys import DATA_SUFFIX
+from snapshot_lake.schemas import DATE
+from snapshot_lake.streaming.runtime import Schedule
+from snapshot_lake.zones import RefinedZone
+
+_NAME = ["tipo", "acao"]
+
+
+def publish_changes(refined: RefinedZone, changed: Sequence[str], schedule: Schedule, batch_id: int) -> None:
+    """Publish the refined table after a batch that changed only the given dates.
+
+    Distinct counts cannot be added up, so the stream remembers every name of every class with one date that
+    proves it, and reads only the changed dates. The whole table is read if another job has published since,
+    or if a correction took away the proof of a name that also occurred on other dates.
+    """
+    spark = refined.spark
+    previous, current = (schedule.carried_over("names", batch) for batch in (batch_id - 1, batch_id))
+    names = None
+    if _summary_stamp(refined) in storage.list_names(spark, previous):
+        fresh = _names_in(refined.read(changed))
+        names = storage.materialize(_merge(spark.read.schema(fresh.schema).parquet(previous), fresh, changed), current)
+    if names is None or not names.where(F.col("seen_on").isNull()).isEmpty():
+        names = storage.materialize(_names_in(refined.read()), current)
+    refined.publish(names)
+    storage.write_marker(spark, f"{current}/{_summary_stamp(refined)}")
+
+
+def _summary_stamp(refined: RefinedZone) -> str:
+    """A hidden file name that identifies the stored summary, since Spark names the files of every write anew."""
+    files = [name for name in storage.list_names(refined.spark, refined.summary_location) if name.endswith(DATA_SUFFIX)]
+    return f"_describes_{min(files, default='nothing')}"
+
+
+def _names_in(rows: DataFrame) -> DataFrame:
+    """Each class and name, a date on which it is ``seen_on``, and whether it occurs ``only_then``."""
+    sightings = rows.select(*_NAME, DATE).distinct()
+    return sightings.groupBy(*_NAME).agg(F.min(DATE).alias("seen_on"), (F.count("*") == 1).alias("only_then"))
+
+
+def _merge(known: DataFrame, fresh: DataFrame, changed: Sequence[str]) -> DataFrame:
+    """Put ``fresh`` in place of what was known of the changed dates; a name left in doubt has no ``seen_on``."""
+    outdated = F.col("seen_on").isin(list(changed))
+    remaining = known.where(~(outdated & F.col("only_then"))).withColumn("seen_on", F.when(~outdated, F.col("seen_on")))
+    return (
+        remaining.unionByName(fresh)
+        .groupBy(*_NAME)
+        .agg(F.min("seen_on").alias("seen_on"), ((F.count("*") == 1) & F.bool_and("only_then")).alias("only_then"))
+    )

@@ -20,17 +20,14 @@ def maintain_class_report(raw_rows: DataFrame, location: str, schedule: Schedule
     """Keep exact counts of tickers, names and rows per date and class at ``location``.
 
     Spark cannot count distinct values on a stream. So the state remembers each ticker and name, spread by the
-    value itself, and every batch adds its new ones to the report of the batch before. The last two reports are
-    kept with the checkpoint, so that a repeated batch starts from the same one.
+    value itself, and every batch adds its new ones to the report of the batch before.
     """
     group, kind = [DATE, "tipo"], F.col("kind")
     sightings = F.create_map(F.lit("ticker"), "codigo", F.lit("name"), "acao", F.lit("row"), F.lit(""))
     values = keep_share_classes(raw_rows).select(*group, F.explode(sightings).alias("kind", "value"))
 
-    def report_after(batch_id: int) -> str:
-        return f"{schedule.checkpoint}/class_report/{batch_id % 2}"
-
     def handle(seen: DataFrame, batch_id: int) -> None:
+        previous, current = (schedule.carried_over("report", batch) for batch in (batch_id - 1, batch_id))
         counts = seen.select(
             *group,
             (F.col("is_new") & (kind == "ticker")).cast("bigint").alias("ticker_count"),
@@ -38,14 +35,14 @@ def maintain_class_report(raw_rows: DataFrame, location: str, schedule: Schedule
             F.when(kind == "row", F.col("occurrences")).alias("row_count"),
         )
         if batch_id > 0:
-            counts = counts.union(seen.sparkSession.read.schema(counts.schema).parquet(report_after(batch_id - 1)))
+            counts = counts.union(seen.sparkSession.read.schema(counts.schema).parquet(previous))
         report = counts.groupBy(*group).agg(
             F.sum("ticker_count").alias("ticker_count"),
             F.sum("name_count").alias("name_count"),
             F.max("row_count").alias("row_count"),
         )
         # One row per date and class is too few for more than one file.
-        write_parquet(storage.materialize(report.repartition(1), report_after(batch_id)), location)
+        write_parquet(storage.materialize(report.repartition(1), current), location)
 
     return schedule.start(track_occurrences(values.dropna(subset="value")), handle, "update")
 

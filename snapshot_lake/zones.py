@@ -53,9 +53,12 @@ class RefinedZone(DatedTable):
         self.summary_location = summary_location
         self.table = table
 
-    def publish(self) -> None:
-        """Bring the summary and then the catalog up to the stored rows."""
-        write_parquet(names_per_class(self.read()), self.summary_location)
+    def publish(self, names: DataFrame | None = None) -> None:
+        """Bring the summary and then the catalog up to the stored rows.
+
+        A caller that knows all their classes and ``names`` can pass these to spare the scan.
+        """
+        write_parquet(names_per_class(self.read() if names is None else names), self.summary_location)
         self.register()
 
     def register(self) -> None:

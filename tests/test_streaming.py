@@ -1,10 +1,13 @@
 import datetime as dt
+import itertools
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from snapshot_lake import schemas
+from snapshot_lake.operators.refine import refine_rows
 from snapshot_lake.plans.ingest import ingest_downloads
 from snapshot_lake.plans.refine import refine_into, refine_zone
 from snapshot_lake.sinks.dated_table import DatedTable
@@ -12,6 +15,7 @@ from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.streaming import ingest, notifications, refine, views
 from snapshot_lake.streaming.replay import split_by_arrival
 from snapshot_lake.streaming.runtime import Schedule, watch_parquet
+from snapshot_lake.streaming.summary import publish_changes
 from snapshot_lake.zones import Lake
 from tests.support import composition_file, data_files, download, frame, notification, raw_frame, raw_row, rows_of, utc
 
@@ -161,6 +165,46 @@ def test_uploads_may_come_out_of_order_and_in_pieces(spark, lake, schedule):
     assert data_files(lake.refined.folder("20250723")) == untouched
 
 
+def test_a_crash_between_the_rewrite_and_the_summary_is_made_up_for(spark, lake, schedule, monkeypatch):
+    def deliver_and_run(*rows):
+        write_parquet(raw_frame(spark, rows), lake.path("inbox"), mode="append")
+        refine.refine_reuploads(lake.path("inbox"), lake.refined, schedule, AS_OF).awaitTermination()
+
+    deliver_and_run(raw_row(), raw_row(date="20250724", acao="WITHDRAWN"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(refine, "publish_changes", lambda *_: 1 / 0)
+        deliver_and_run(raw_row(date="20250724", tipo=None, upload_id=2))
+    deliver_and_run()
+    assert rows_of(lake.refined.read_summary()) == [("ON", 1)]
+
+
+def test_the_summary_follows_corrections_and_reads_other_dates_only_when_it_must(spark, lake, schedule, monkeypatch):
+    refined, batch_ids, whole_reads = lake.refined, itertools.count(), []
+    read = refined.read
+    monkeypatch.setattr(refined, "read", lambda dates=None: whole_reads.append(dates is None) or read(dates))
+
+    def store(date, *names):
+        refined.replace_dates(refine_rows(raw_frame(spark, [raw_row(date=date, acao=name) for name in names])), [date])
+
+    def after_batch(date, *names):
+        """The summary once a batch has left these names on the date, and whether the whole table was read."""
+        store(date, *names)
+        whole_reads.clear()
+        publish_changes(refined, [date], schedule, next(batch_ids))
+        return rows_of(refined.read_summary()), any(whole_reads)
+
+    assert after_batch("20250701", "KEPT", "TYPO", "MOVED") == ([("ON", 3)], True)
+    assert after_batch("20250702", "MOVED", "NEW", None) == ([("ON", 4)], False)
+    assert after_batch("20250701", "KEPT", "MOVED") == ([("ON", 3)], False)
+    assert after_batch("20250701", "KEPT") == ([("ON", 3)], True)
+    assert after_batch("20250702", None) == ([("ON", 1)], False)
+
+    store("20250601", "FROM ANOTHER JOB")
+    refined.publish()
+    assert after_batch("20250701") == ([("ON", 1)], True)
+    assert after_batch("20250601") == ([("ON", 0)], False)
+
+
 def test_the_class_report_counts_a_value_once_over_batches(spark, lake, schedule):
     batches = [
         [raw_row(), raw_row(codigo=None, tipo="PN")],
