@@ -68,6 +68,7 @@ def _publish_summary(spark: SparkSession, args: Arguments) -> None:
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Export the distinct tickers per class on one date as CSV."""
     lake = _lake(spark, args)
+    lake.refined.check_exists()
     # A session without a metastore starts with an empty catalog.
     lake.refined.register()
     location = lake.path(f"reports/classes/{args.date:%Y%m%d}")

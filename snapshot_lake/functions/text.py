@@ -83,7 +83,7 @@ def split_fields(line: Column, separator: str) -> Column:
 
 def field_value(field: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
     """A field without its quotes; null if it is absent or a marker, quoted or not."""
-    missing = field.isin(*null_markers, *[f'"{marker}"' for marker in null_markers])
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(missing, None).when(quoted, inner).otherwise(field)
+    value = F.when(quoted, inner).otherwise(field)
+    return F.when(~value.isin(*null_markers), value)

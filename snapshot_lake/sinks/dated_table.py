@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from snapshot_lake import storage
 from snapshot_lake.functions.keys import DATA_SUFFIX
 from snapshot_lake.operators.skew import join_summary
-from snapshot_lake.schemas import DATE, quote_name
+from snapshot_lake.schemas import DATE
 from snapshot_lake.sinks.files import parquet_writer, spread_over
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ class DatedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The stored rows; with ``dates``, no other folder is even listed."""
-        return self._scan(self.spark.read, dates).select(*map(quote_name, self.schema.names))
+        return self._scan(self.spark.read, dates).to(self.schema)
 
     def files(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The partition values and ``file_name`` of every file that holds rows, even while another job writes."""
@@ -117,6 +117,11 @@ class DatedTable:
                 self._overwrite(self._arrange(rows, grouped_by_date=True), distinct_dates(rows))
                 storage.write_marker(self.spark, f"{entry}/applied")
 
+    def check_exists(self) -> None:
+        """Refuse a location that was never written, which would otherwise pass for an empty table."""
+        if not storage.exists(self.spark, self.location):
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+
     def check_layout(self) -> None:
         """Refuse a location that was written with the other ``by_ticker``, since the layouts cannot be mixed."""
         for date in self.dates():
@@ -160,9 +165,7 @@ class DatedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in the table's types; those that ``rows`` lack are null."""
-        absent = {name: F.lit(None) for name in set(self.schema.names).difference(rows.columns)}
-        columns = [F.col(quote_name(field.name)).cast(field.dataType).alias(field.name) for field in self.schema]
-        return rows.withColumns(absent).select(columns)
+        return rows.to(self.schema)
 
     def _arrange(self, rows: DataFrame, grouped_by_date: bool) -> DataFrame:
         rows = self._conform(rows)

@@ -54,6 +54,12 @@ def test_the_whole_chain(lake, run, landing, streaming):
     assert refined(lake) == [("A3", "AÇO", "ON", 6), ("A5", "AÇO", "PN", 6)]
 
 
+@pytest.mark.parametrize("command", [["refine"], ["compact"], ["report", "--date", "2025-07-25"]])
+def test_a_mistyped_lake_is_not_taken_for_an_empty_one(run, command):
+    with pytest.raises(FileNotFoundError, match="no table at"):
+        run(*command)
+
+
 def test_a_query_by_name(spark, run, awkward_dir, tmp_path):
     cli.main(["query", "rows_per_class", "--data-dir", awkward_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
