@@ -30,13 +30,14 @@ _MOVE = ["turnover", "baseline_dt", "changed_members"]
 def snapshot_anomalies(raw: DataFrame) -> DataFrame:
     """Give every snapshot a ``verdict``: normal, rebalanced, stale, corrupted, or new while there is no history.
 
-    Each snapshot is compared with the index's latest earlier one whose weights added up. ``movement_score``
-    measures that turnover against the median and spread of the index's recent ones. A large move is a
-    rebalance if members or quantities changed with it and the weights still add up. ``reason`` says what is
-    wrong with a corrupted snapshot:
+    Each snapshot is compared with the index's latest earlier sound one: its weights added up and its tickers
+    were legible. ``movement_score`` measures that turnover against the median and spread of the index's recent
+    ones. A large move is a rebalance if the snapshot is sound and members or quantities changed with it.
+    ``reason`` says what is wrong with a corrupted snapshot:
 
     - weights_off: the total misses 100 by more than the index moves in a normal day (a cut-off file,
       repeated lines, a misplaced decimal mark);
+    - garbled_tickers: as much weight as that lies on missing, padded or lower-case tickers;
     - foreign_portfolio: nearly all the weight moved (another index's file);
     - unexplained_move: weights jumped although no member and no quantity changed.
     """
@@ -44,9 +45,9 @@ def snapshot_anomalies(raw: DataFrame) -> DataFrame:
     totals = storage.materialize(_totals_and_baselines(raw), f"{scratch}/totals")
     moves = storage.materialize(_moves(raw, totals), f"{scratch}/moves")
 
-    # A file can add up and still be wrong, and the day after it then looks like another accident. So every
+    # A file can look sound and still be wrong, and the day after it then looks like another accident. So every
     # suspect is also compared with the baseline before, and the smaller move counts.
-    suspects = _judge(totals, moves).where(F.col("adds_up") & F.col("reason").isNotNull())
+    suspects = _judge(totals, moves).where(F.col("is_sound") & F.col("reason").isNotNull())
     suspects = suspects.select(*SNAPSHOT, F.col("fallback_dt").alias("previous_dt"))
     second_looks = _moves(raw, storage.materialize(suspects, f"{scratch}/suspects"))
     smallest = moves.union(second_looks).groupBy(*SNAPSHOT).agg(F.min(F.struct(*_MOVE)).alias("move"))
@@ -56,22 +57,24 @@ def snapshot_anomalies(raw: DataFrame) -> DataFrame:
 
 
 def _totals_and_baselines(raw: DataFrame) -> DataFrame:
-    """Each snapshot's total weight, and the last two earlier dates on which the index's weights added up."""
+    """What each snapshot shows on its own, and the last two earlier dates on which its index had a sound one."""
     weight_sum = F.round(F.sum("part_percent"), 6)
+    legible = F.col("codigo") == F.upper(F.trim("codigo"))
     totals = (
         dated_rows(raw)
         .groupBy(*SNAPSHOT)
         .agg(
             weight_sum.alias("weight_sum"),
             F.abs(F.zeroifnull(weight_sum) - 100).alias("weight_gap"),
+            F.sum(F.when(legible, 0.0).otherwise(F.abs(F.zeroifnull("part_percent")))).alias("garbled_weight"),
             F.greatest(F.lit(TOLERATED_GAP), F.count("part_percent") / HALF_THOUSANDTHS_PER_POINT).alias("tolerance"),
         )
-        .withColumn("adds_up", F.col("weight_gap") <= F.col("tolerance"))
+        .withColumn("is_sound", F.greatest("weight_gap", "garbled_weight") <= F.col("tolerance"))
     )
     earlier = index_timeline().rowsBetween(Window.unboundedPreceding, -1)
 
     def at_last_sound(column: str) -> Column:
-        return F.max(F.when(F.col("adds_up"), F.col(column))).over(earlier)
+        return F.max(F.when(F.col("is_sound"), F.col(column))).over(earlier)
 
     return totals.withColumn("previous_dt", at_last_sound(DATE)).withColumn("fallback_dt", at_last_sound("previous_dt"))
 
@@ -89,8 +92,10 @@ def _moves(raw: DataFrame, pairs: DataFrame) -> DataFrame:
 def _judge(totals: DataFrame, moves: DataFrame) -> DataFrame:
     moved, usual = F.col("turnover"), F.col("usual_turnover")
     unusual = F.col("movement_score") > UNUSUAL_SCORE
+    noise = F.greatest(usual, F.col("tolerance"))
     reason = (
-        F.when(F.col("weight_gap") > F.greatest(usual, F.col("tolerance")), "weights_off")
+        F.when(F.col("weight_gap") > noise, "weights_off")
+        .when(F.col("garbled_weight") > noise, "garbled_tickers")
         .when(moved > FOREIGN_TURNOVER, "foreign_portfolio")
         .when(unusual & (F.col("changed_members") == 0), "unexplained_move")
     )
@@ -107,7 +112,7 @@ def _judge(totals: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _with_normal_movement(moves: DataFrame) -> DataFrame:
     moved, recent, usual = F.col("turnover"), F.col("recent"), F.col("usual_turnover")
-    history = F.collect_list(F.when(F.col("adds_up"), moved)).over(index_timeline().rowsBetween(-HISTORY, -1))
+    history = F.collect_list(F.when(F.col("is_sound"), moved)).over(index_timeline().rowsBetween(-HISTORY, -1))
     deviation = _MAD_TO_SIGMA * _median(F.transform(recent, lambda value: F.abs(value - usual)))
     return (
         moves.withColumn("recent", history)

@@ -227,9 +227,9 @@ def class_mappings(records: DataFrame) -> DataFrame:
     )
 
 
-def unseen_files(downloads: DataFrame, seen: DataFrame) -> DataFrame:
-    """Downloads whose path is in no earlier listing."""
-    return downloads.join(seen.select("path").distinct(), "path", "left_anti")
+def unseen_paths(downloads: DataFrame, seen: DataFrame) -> DataFrame:
+    """The paths of the finished downloads that are in no earlier listing. No content is read."""
+    return finished_files(downloads).select("path").join(seen.select("path").distinct(), "path", "left_anti")
 
 
 def listing_changes(downloads: DataFrame, seen: DataFrame) -> DataFrame:

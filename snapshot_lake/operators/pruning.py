@@ -1,0 +1,16 @@
+"""Let a scan skip the files that cannot hold any of the keys it is about to be joined with."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def within_key_range(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Drop the rows whose ``column`` lies outside the range of the keys; this runs a small job on ``keys``.
+
+    A join is not pushed into a Parquet scan, but a range is. Object keys begin with their date, so the
+    statistics of most files rule them out.
+    """
+    low, high = keys.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high) | F.col(column).isNull())

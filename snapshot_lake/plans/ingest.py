@@ -73,13 +73,12 @@ def ingest_new_downloads(
     handled = spark.read.schema(schemas.SEEN_DOWNLOADS).parquet(manifest_location).select("path")
     if seen is not None:
         handled = handled.union(seen.select("path"))
-    fresh = landing.unseen_files(landing.finished_files(downloads), handled)
-    with storage.cached(landing.check_files(fresh, file_format)) as checked:
-        if checked.isEmpty():
+    with storage.cached(landing.unseen_paths(downloads, handled)) as paths:
+        if paths.count() == 0:
             return IngestReport({}, 0)
-        report = _report(checked, f"{quarantine_location}/run={listed_at:%Y%m%dT%H%M%S%f}")
-        _store(downloads, landing.winning_files(checked), raw, file_format)
-        listing = checked.select("path", "size_bytes", "modified_at", F.lit(listed_at).alias("listed_at"))
+        fresh = downloads.join(paths, "path", "left_semi")
+        report = ingest_downloads(fresh, raw, f"{quarantine_location}/run={listed_at:%Y%m%dT%H%M%S%f}", file_format)
+        listing = fresh.select("path", "size_bytes", "modified_at", F.lit(listed_at).alias("listed_at"))
         write_parquet(listing.hint("rebalance"), manifest_location, mode="append")
     return report
 
@@ -103,7 +102,11 @@ def ingest_downloads(
         if keep_newer and raw.dates():
             raw.recover()
             winners = landing.not_older_than_stored(winners, raw.read(distinct_dates(winners)))
-        _store(downloads, winners, raw, file_format)
+        with storage.cached(winners):
+            # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
+            log.info("Storing %d snapshots in %s", winners.count(), raw.location)
+            rows = landing.raw_rows(downloads, winners, file_format)
+            raw.upsert(rows, winners.select(*SNAPSHOT), grouped_by_date=True)
     return report
 
 
@@ -132,10 +135,3 @@ def _report(checked: DataFrame, quarantine_location: str) -> IngestReport:
         log.warning("Rejected %d files; see %s", report.rejected, quarantine_location)
     warn_about_classes(landing.unexpected_classes(checked.withColumn("tipo", F.explode("odd_classes"))))
     return report
-
-
-def _store(downloads: DataFrame, winners: DataFrame, raw: RawZone, file_format: FileFormat) -> None:
-    with storage.cached(winners):
-        # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
-        log.info("Storing %d snapshots in %s", winners.count(), raw.location)
-        raw.upsert(landing.raw_rows(downloads, winners, file_format), winners.select(*SNAPSHOT), grouped_by_date=True)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from snapshot_lake import storage
 from snapshot_lake.functions.keys import DATA_SUFFIX
+from snapshot_lake.operators.pruning import within_key_range
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE
 from snapshot_lake.sinks.files import parquet_writer, spread_over
@@ -156,10 +157,7 @@ class DatedTable:
                 return []
             searched = self.read(dates)
         else:
-            # Any date may hold a key, but given the keys' range, Parquet's statistics rule out most files unread.
-            key = F.col(keys.columns[0])
-            low, high = keys.agg(F.min(key), F.max(key)).first()
-            searched = self.read().where(key.between(low, high) | key.isNull())
+            searched = within_key_range(self.read(), keys, keys.columns[0])
         stored_keys = searched.select(*dict.fromkeys([DATE, *keys.columns])).distinct()
         return distinct_dates(join_summary(stored_keys, keys, keys.columns, "left_semi"))
 

@@ -120,6 +120,7 @@ INCIDENTS = {
     10: ("cut_off", "corrupted", "weights_off"),
     14: ("review", "rebalanced", None),
     18: ("misplaced_comma", "corrupted", "weights_off"),
+    20: ("lower_case", "corrupted", "garbled_tickers"),
     22: ("repeat", "stale", None),
     26: ("other_index", "corrupted", "foreign_portfolio"),
     30: ("shuffled", "corrupted", "unexplained_move"),
@@ -139,6 +140,8 @@ def index_history(index, volatility, chance):
             tickers = tickers[:12]
         elif incident == "misplaced_comma":
             shares[0] *= 10
+        elif incident == "lower_case":
+            tickers[:3] = map(str.lower, tickers[:3])
         elif incident == "other_index":
             tickers = [f"OTHER{number}" for number in range(20)]
         elif incident == "shuffled":
