@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from snapshot_lake import schemas
 from snapshot_lake.functions.classes import CLASS_MODES
-from snapshot_lake.operators.landing import EXCHANGE_FORMAT, FileFormat
+from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.plans import by_class, end_to_end, ingest, maintenance, refine, report
 from snapshot_lake.queries.directory import QUERIES
 from snapshot_lake.session import build_session

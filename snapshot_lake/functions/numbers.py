@@ -8,15 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def is_plain_decimal(text: Column) -> Column:
-    """True for an optional sign, digits, and at most one comma or dot followed by more digits."""
-    return text.rlike(r"\A[+-]?[0-9]+(?:[.,][0-9]+)?\z")
+# An optional sign, digits, and at most one comma or dot followed by more digits.
+PLAIN_DECIMAL = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
 
 
 def decimal_comma(text: Column) -> Column:
     """``2,758`` as 2.758; null unless the text is a plain decimal."""
-    return F.when(is_plain_decimal(text), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    return F.when(text.rlike(rf"\A{PLAIN_DECIMAL}\z"), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def grouped_integer(text: Column) -> Column:

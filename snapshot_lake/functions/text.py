@@ -32,8 +32,7 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-_LINE_END = r"(?:\r\n|\n|\r)"
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_FIELD = r'"[^"\n]*+(?:""[^"\n]*+)*+"'
 
 
 def latin1(content: Column) -> Column:
@@ -68,9 +67,22 @@ def first_decoding(content: Column, charsets: Sequence[str]) -> Column:
     )
 
 
-def split_lines(text: Column) -> Column:
-    """Lines ended by CRLF, LF or CR. A line end at the very end starts no further line."""
-    return F.split(F.regexp_replace(text, _LINE_END + r"\z", ""), _LINE_END)
+def unify_line_ends(text: Column) -> Column:
+    """Lines that end in CRLF, LF or CR, joined by LF. A line end at the very end starts no further line."""
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.regexp_replace(unified, r"\n\z", "")
+
+
+def count_lines(lines: Column) -> Column:
+    """The number of lines in a text joined by LF."""
+    return F.octet_length(lines) - F.octet_length(F.replace(lines, F.lit("\n"))) + 1
+
+
+def drop_lines(lines: Column, first: int, last: int) -> Column:
+    """A text joined by LF without its first and last lines; empty if it has no others."""
+    kept = count_lines(lines) - first - last
+    without_last = F.call_function("substring_index", lines, F.lit("\n"), kept + first)
+    return F.when(kept <= 0, "").otherwise(F.call_function("substring_index", without_last, F.lit("\n"), -kept))
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -81,6 +93,18 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, literal))
 
 
+def field_not_matching(position: int, accepted: str, separator: str) -> str:
+    """A pattern for the lines whose field at ``position``, from 0, does not begin as ``accepted`` describes.
+
+    In ``accepted``, ``{end}`` stands for the end of the field. The field, as ``split_fields`` gives it, is group 1.
+    This finds the few odd fields of a whole file without splitting it.
+    """
+    literal = re.escape(separator)
+    end = rf"(?={literal}|$)"
+    field = rf"(?>{_QUOTED_FIELD}{end}|[^{literal}\n]*+)"
+    return rf"(?dm)^(?:{field}{literal}){{{position}}}(?!{accepted.replace('{end}', end)})({field})"
+
+
 def field_value(field: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
     """A field without its quotes; null if it is absent or a marker, quoted or not."""
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')

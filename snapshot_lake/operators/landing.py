@@ -1,12 +1,12 @@
 """Downloaded files: which ones count, what they hold, and which one wins for each snapshot.
 
-A download is one row (``schemas.DOWNLOADS``), so parsing needs no shuffle and spreads with the files.
+A download is one row (``schemas.DOWNLOADS``), so the work spreads with the files. A large file is also cut into
+blocks of lines, which different tasks parse.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from snapshot_lake.functions import text
 from snapshot_lake.functions.classes import class_by_prefix, class_by_word, class_word, is_share_class, share_class
 from snapshot_lake.functions.dates import partition_value
+from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.functions.keys import snapshot_key
-from snapshot_lake.functions.numbers import decimal_comma, is_plain_decimal
+from snapshot_lake.functions.numbers import decimal_comma
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE, FIELDS, HOLDING, SNAPSHOT
 
@@ -25,35 +26,8 @@ UNFINISHED_SUFFIXES = (".crdownload", ".tmp", ".part")
 SOUND = "sound"
 REJECTIONS = ("undecodable", "no_records", "bad_weight")
 
-
-@dataclass(frozen=True)
-class FileFormat:
-    """How composition files are written; the defaults are the exchange's.
-
-    Latin-1 accepts every byte, so any other character set has to come before it.
-    """
-
-    charsets: Sequence[str] = ("latin-1",)
-    separator: str = ";"
-    header_lines: int = 2
-    footer_lines: int = 2
-    null_markers: Sequence[str] = text.NULL_MARKERS
-    class_mode: str = "prefix"
-
-    def lines(self, content: Column) -> Column:
-        return text.split_lines(F.coalesce(*[text.try_decode(content, charset) for charset in self.charsets]))
-
-    def body(self, lines: Column) -> Column:
-        """The lines between header and footer, which are dropped by position whatever they say."""
-        length = F.greatest(F.size(lines) - self.header_lines - self.footer_lines, F.lit(0))
-        return F.slice(lines, self.header_lines + 1, length)
-
-    def field(self, fields: Column, name: str) -> Column:
-        """One of the five ``FIELDS`` of a split line, taken by position. Later fields are ignored."""
-        return text.field_value(F.get(fields, FIELDS.index(name)), self.null_markers)
-
-
-EXCHANGE_FORMAT = FileFormat()
+LARGE_FILE_BYTES = 4 * 2**20
+LINES_PER_BLOCK = 20_000
 
 
 def _is_unfinished() -> Column:
@@ -88,70 +62,90 @@ def decode_files(downloads: DataFrame, charsets: Sequence[str]) -> DataFrame:
 
 def preview_lines(downloads: DataFrame, count: int = 5, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
     """The first lines of every finished file, unparsed."""
-    first_lines = F.slice(file_format.lines(F.col("content")), 1, count)
+    first_lines = F.split(F.substring_index(file_format.lines(F.col("content")), "\n", count), "\n")
     lines = finished_files(downloads).select("path", F.posexplode(first_lines).alias("position", "line_text"))
     return lines.select("path", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
-def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
-    """One row per record of every finished file: the file's columns, ``line_no`` and the five fields as text."""
+def _line_blocks(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    """In place of each file's content, its body as a ``block`` of lines for every ``offset``; mostly there is one."""
+    body, offset = F.col("body"), F.col("offset")
     return (
-        finished_files(downloads)
-        .withColumn("lines", file_format.lines(F.col("content")))
-        .select("*", F.posexplode(file_format.body(F.col("lines"))).alias("position", "line"))
+        files.withColumn("lines", file_format.lines(F.col("content")))
+        .withColumn("body", F.split(file_format.body(F.col("lines")), "\n"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.array_size(body) - 1, F.lit(LINES_PER_BLOCK))))
+        .withColumn("block", F.slice(body, offset + 1, LINES_PER_BLOCK))
+        .drop("content", "lines", "body")
+    )
+
+
+def _parse_blocks(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The non-empty lines with their first five fields, taken by position."""
+    line_no = file_format.header_lines + F.col("offset") + F.col("position") + 1
+    return (
+        blocks.select("*", F.posexplode_outer("block").alias("position", "line"))
         .where(F.col("line") != "")
         .withColumn("fields", text.split_fields(F.col("line"), file_format.separator))
         .select(
-            *downloads.drop("content").columns,
-            (F.col("position") + 1 + file_format.header_lines).alias("line_no"),
-            *[file_format.field(F.col("fields"), name).alias(name) for name in FIELDS],
+            *blocks.drop("offset", "block").columns,
+            line_no.alias("line_no"),
+            *[file_format.value(F.get("fields", position)).alias(name) for position, name in enumerate(FIELDS)],
         )
     )
 
 
+def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
+    """One row per record of every finished file: the file's columns, ``line_no`` and the five fields as text.
+
+    Only large files are shuffled.
+    """
+    blocks, is_large = _line_blocks(finished_files(downloads), file_format), F.col("size_bytes") > LARGE_FILE_BYTES
+    return _parse_blocks(blocks.where(~is_large).union(blocks.where(is_large).hint("rebalance")), file_format)
+
+
 def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
-    """Check every download on its own, giving one small row per file.
+    """Check every download on its own, by searching its text, giving one small row per file.
 
     ``status`` is the first of unfinished, empty, undecodable, no_records, bad_weight and sound that applies;
     one bad weight condemns the whole file. ``odd_classes`` has the class field of each record that names no
     share class. Only rejected files keep their ``content``.
     """
-
-    def split(line: Column) -> Column:
-        return F.when(line != "", text.split_fields(line, file_format.separator))
-
-    def values(name: str) -> Column:
-        return F.transform("split_lines", lambda fields: file_format.field(fields, name))
-
-    is_bad = F.transform("weights", lambda weight: ~is_plain_decimal(weight))
-    record_count, first_bad = F.col("record_count"), F.col("first_bad")
+    body, bad_weight = F.col("body"), file_format.bad_weight_pattern()
+    record_count, bad_at = F.col("record_count"), F.col("bad_at")
     status = (
         F.when(_is_unfinished(), "unfinished")
         .when(~_is_finished(), "empty")
         .when(record_count.isNull(), "undecodable")
         .when(record_count == 0, "no_records")
-        .when(first_bad > 0, "bad_weight")
+        .when(bad_at > 0, "bad_weight")
         .otherwise(SOUND)
     )
+    bad_line = file_format.header_lines + text.count_lines(F.left(body, bad_at - 1))
+    bad_field = F.call_function("regexp_extract", body, bad_weight, F.lit(1))
     return (
         downloads.withColumn("lines", F.when(_is_finished(), file_format.lines(F.col("content"))))
-        .withColumn("split_lines", F.transform(file_format.body(F.col("lines")), split))
-        .withColumn("weights", values("part_percent"))
-        .withColumn("first_bad", F.array_position(is_bad, True).cast("int"))
-        .withColumn("record_count", F.array_size(F.array_compact("split_lines")).cast("bigint"))
+        .withColumn("body", file_format.body(F.col("lines")))
+        .withColumn("record_count", F.array_size(F.regexp_extract_all(body, F.lit(r"(?dm)^."), 0)))
+        .withColumn("bad_at", F.regexp_instr(body, bad_weight))
         .withColumn("status", status)
         .select(
             *downloads.drop("content").columns,
             "status",
-            record_count,
-            F.when(first_bad > 0, first_bad + file_format.header_lines).alias("bad_line"),
-            F.get("weights", first_bad - 1).alias("bad_value"),
-            F.filter(values("tipo"), lambda tipo: ~is_share_class(class_word(tipo))).alias("odd_classes"),
+            record_count.cast("bigint"),
+            F.when(bad_at > 0, bad_line).alias("bad_line"),
+            F.when(bad_at > 0, file_format.value(bad_field)).alias("bad_value"),
+            F.regexp_extract_all(body, file_format.odd_class_pattern(), 1).alias("odd_classes"),
             F.when(F.col("status").isin(*REJECTIONS), F.col("content")).alias("content"),
         )
     )
 
 
+def odd_class_records(checked: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
+    """The records among which ``unexpected_classes`` finds its own, without reading the files again."""
+    fields = checked.select("path", "snapshot_date", F.explode("odd_classes").alias("field"))
+    return fields.withColumn("tipo", file_format.value(F.col("field")))
+
+
 def rejected_files(checked: DataFrame) -> DataFrame:
     """Finished files that cannot be stored, with their content and the ``reason``."""
     rejected = checked.where(F.col("status").isin(*REJECTIONS))
@@ -177,12 +171,13 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
 def raw_rows(downloads: DataFrame, winners: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
     """The winning files' records as raw rows: class and weight are cleaned, the quantity stays text.
 
-    The rows come grouped by date. Files are gathered before they are parsed, while they are still compact.
+    The rows come grouped by date: lines are gathered before they are parsed, while they are still compact.
     """
     files = downloads.join(winners.select("path"), "path", "left_semi").select(
         "*", _partition(), snapshot_key(F.col("indice"), F.col("snapshot_date")).alias("object_key")
     )
-    return scan_records(files.hint("rebalance", DATE), file_format).select(
+    blocks = _line_blocks(files, file_format).hint("rebalance", DATE, "offset")
+    return _parse_blocks(blocks, file_format).select(
         *HOLDING,
         "acao",
         share_class(F.col("tipo"), file_format.class_mode).alias("tipo"),

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from snapshot_lake.operators.landing import EXCHANGE_FORMAT, FileFormat
+from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.plans.ingest import ingest_snapshots
 from snapshot_lake.plans.refine import refine_zone
 from snapshot_lake.plans.report import export_snapshot_reports

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.dates import utc_now
+from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.operators import landing
-from snapshot_lake.operators.landing import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.schemas import SNAPSHOT
 from snapshot_lake.sinks.dated_table import distinct_dates
 from snapshot_lake.sinks.files import write_parquet
@@ -98,6 +98,7 @@ def ingest_downloads(
     """
     with storage.cached(landing.check_files(downloads, file_format)) as checked:
         report = _report(checked, quarantine_location)
+        warn_about_classes(landing.unexpected_classes(landing.odd_class_records(checked, file_format)))
         winners = landing.winning_files(checked)
         if keep_newer and raw.dates():
             raw.recover()
@@ -123,7 +124,7 @@ def warn_about_classes(unexpected: DataFrame) -> None:
 
 
 def _report(checked: DataFrame, quarantine_location: str) -> IngestReport:
-    """Count the files, quarantine the rejected ones and warn about anything odd."""
+    """Count the files by status and quarantine the rejected ones."""
     per_status = checked.groupBy("status").agg(F.count("*"), F.sum("record_count")).collect()
     report = IngestReport(
         files={status: files for status, files, _ in per_status},
@@ -133,5 +134,4 @@ def _report(checked: DataFrame, quarantine_location: str) -> IngestReport:
     quarantine_files(checked, quarantine_location)
     if report.rejected:
         log.warning("Rejected %d files; see %s", report.rejected, quarantine_location)
-    warn_about_classes(landing.unexpected_classes(checked.withColumn("tipo", F.explode("odd_classes"))))
     return report

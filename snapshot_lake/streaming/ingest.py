@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from snapshot_lake import schemas, storage
-from snapshot_lake.operators.landing import EXCHANGE_FORMAT, FileFormat
+from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.plans.ingest import ingest_downloads
 from snapshot_lake.sources.landing import as_downloads, is_packed
 from snapshot_lake.streaming.runtime import Schedule, file_reader, watch_parquet

@@ -119,7 +119,9 @@ def test_multi_byte_character_sets_are_refused(spark):
 @given(columns_of(st.text("a\r\n\x85\x0c", min_size=1, max_size=8)))
 def test_lines_end_only_in_cr_and_lf(spark, texts):
     expected = [[line.decode() for line in value.encode().splitlines()] for value in texts]
-    assert evaluate(spark, text.split_lines, texts) == expected
+    assert evaluate(spark, lambda column: F.split(text.unify_line_ends(column), "\n"), texts) == expected
+    inner = evaluate(spark, lambda column: text.drop_lines(text.unify_line_ends(column), 1, 1), texts)
+    assert inner == ["\n".join(lines[1:-1]) for lines in expected]
 
 
 @few_large_examples

@@ -66,8 +66,13 @@ def test_top_holdings_are_cut_before_the_shuffle(spark, awkward_dir):
 
 def test_files_and_notifications_are_parsed_once(spark, awkward_dir):
     downloads, events = (read_export(spark, awkward_dir, name) for name in ("downloads", "arrival_events"))
-    for parsed in (landing.scan_records(downloads), landing.check_files(downloads)):
-        assert plan_of(parsed).count("StringDecode.decode") == 1
+    assert plan_of(landing.check_files(downloads)).count("StringDecode.decode") == 1
+    # Small and large files each have a scan, whose filter on the size leaves out the others.
+    scan = plan_of(landing.scan_records(downloads))
+    assert scan.count("StringDecode.decode") == 2
+    assert all(
+        f"{bound}(size_bytes,{landing.LARGE_FILE_BYTES})" in scan for bound in ("GreaterThan", "LessThanOrEqual")
+    )
     assert plan_of(arrivals.events_per_key(arrivals.with_object_key(events))).count("parseJson") == 1
 
 
