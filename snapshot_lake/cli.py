@@ -49,7 +49,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _refine(spark: SparkSession, args: Arguments) -> None:
     """Clean the raw zone into the refined table, summarise it and register it."""
     lake = _lake(spark, args)
-    refine.refine_zone(lake.raw, lake.refined, args.as_of, dates=args.dates, mode=args.mode)
+    if args.resumable_as:
+        lake.raw.check_exists()
+        progress = lake.path(f"checkpoints/runs/{args.resumable_as}")
+        refine.refine_in_steps(lake.refined, lake.raw.read(args.dates), progress, args.as_of, grouped_by_date=True)
+    else:
+        refine.refine_zone(lake.raw, lake.refined, args.as_of, dates=args.dates, mode=args.mode)
     lake.refined.read_summary().show()
 
 
@@ -149,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--index", help="the index that the files hold, if their names do not say")
     command.add_argument("--date", type=dt.date.fromisoformat, help="their date, if their folders do not say")
     command.add_argument("--only-new", action="store_true", help="skip files that an earlier run has handled")
-    add("refine", _refine, lake, as_of, dates).add_argument("--mode", choices=refine.MODES, default="replace")
+    ways = add("refine", _refine, lake, as_of, dates).add_mutually_exclusive_group()
+    ways.add_argument("--mode", choices=refine.MODES, default="replace")
+    ways.add_argument("--resumable-as", metavar="NAME", help="work in steps that a restart under this name skips")
     command = add("refine-file", _refine_file)
     for name in ("source", "file", "target"):
         command.add_argument(f"--{name}", required=True)
@@ -161,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     add("watch-landing", _watch_landing, lake, landing, every)
     add("watch-raw", _watch_raw, lake, as_of, every)
     command = add("query", _query)
-    command.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     command.add_argument("--data-dir", required=True, help="folder that holds the table exports")
     command.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser

@@ -14,7 +14,6 @@ from snapshot_lake.functions.dates import utc_now
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.operators import landing
 from snapshot_lake.schemas import SNAPSHOT
-from snapshot_lake.sinks.dated_table import distinct_dates
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.sources.landing import read_landing
 from snapshot_lake.zones import RawZone
@@ -102,7 +101,7 @@ def ingest_downloads(
         winners = landing.winning_files(checked)
         if keep_newer and raw.dates():
             raw.recover()
-            winners = landing.not_older_than_stored(winners, raw.read(distinct_dates(winners)))
+            winners = landing.not_older_than_stored(winners, raw.read(raw.dates_shared_with(winners)))
         with storage.cached(winners):
             # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
             log.info("Storing %d snapshots in %s", winners.count(), raw.location)

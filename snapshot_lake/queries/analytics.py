@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshot_lake import storage
 from snapshot_lake.models import anomalies, clusters, exits
 from snapshot_lake.operators import holdings, issuers, membership, overlap, sketches, weights
+from snapshot_lake.plans import marts
 from snapshot_lake.queries.inputs import read_history, read_raw
 from snapshot_lake.queries.parameters import MONTH_ENDS
-from snapshot_lake.sinks.catalog import publish_table
 from snapshot_lake.zones import Lake
 
 
@@ -81,8 +81,7 @@ def index_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticker dimension, with a validity period for each name and class."""
     lake = Lake.scratch(spark)
-    dimension = issuers.ticker_name_history(read_raw(spark, data_dir))
-    publish_table(dimension, lake.table("tickers"), lake.path("tickers"), mode="overwrite")
+    marts.publish_ticker_dimension(read_raw(spark, data_dir), lake.table("tickers"), lake.path("tickers"))
     return spark.table(lake.table("tickers"))
 
 
@@ -94,8 +93,9 @@ def issuer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tickers and names per class for each month and all time, from stored daily sketches."""
-    daily = sketches.daily_class_sketches(read_raw(spark, data_dir))
-    return sketches.class_estimates(storage.materialize(daily, storage.scratch_folder(spark, "sketches")))
+    location = Lake.scratch(spark).path("class_sketches")
+    marts.update_class_sketches(read_raw(spark, data_dir), location)
+    return marts.estimate_class_counts(spark, location)
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,10 @@ REFINED_ZONE = StructType(REFINED_HOLDINGS.fields + LINEAGE.fields)
 
 CLASS_SUMMARY = _schema(tipo=StringType(), num_acoes=LongType())
 
+CLASS_SKETCHES = _schema(
+    dt_particao=StringType(), tipo=StringType(), tickers=BinaryType(), names=BinaryType(), row_count=LongType()
+)
+
 COMPOSITIONS = _schema(indice=StringType(), codigo=StringType(), dt_particao=StringType(), weight=DoubleType())
 
 ARRIVAL_EVENTS = _schema(event_id=LongType(), received_at=TimestampType(), body=StringType())

@@ -50,6 +50,10 @@ class DatedTable:
         names = storage.list_names(self.spark, self.location)
         return sorted(unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+    def dates_shared_with(self, rows: DataFrame) -> list[str]:
+        """The stored dates that also occur in ``rows``, which are not read if nothing is stored."""
+        return self._stored(distinct_dates(rows)) if self.dates() else []
+
     def folder(self, date: str) -> str:
         escaped = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", date)
         return f"{self.location}/{DATE}={escaped}"
@@ -152,8 +156,8 @@ class DatedTable:
         if not self.dates():
             return []
         if DATE in keys.columns:
-            dates = distinct_dates(keys)
-            if not self._stored(dates):
+            dates = self.dates_shared_with(keys)
+            if not dates:
                 return []
             searched = self.read(dates)
         else:

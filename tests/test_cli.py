@@ -25,8 +25,9 @@ def refined(lake):
 
 def test_the_jobs_one_by_one(spark, lake, run, landing, tmp_path, capsys):
     run("ingest", "--landing", landing, "--only-new", "--charsets", "utf-8", "latin-1", "--class-mode", "token")
-    for as_of in ("2025-07-30", "2025-07-31"):
-        run("refine", "--as-of", as_of, "--mode", "append")
+    run("refine", "--as-of", "2025-07-30", "--resumable-as", "backfill")
+    run("refine", "--as-of", "2025-07-31", "--mode", "append")
+    assert len(refined(lake)) == 4
     run("compact", "--dates", "2025-07-25")
     assert refined(lake) == [("A3", "AÇO", "ON", 6), ("A5", "AÇO", "PNA", 6)]
 

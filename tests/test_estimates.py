@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshot_lake.operators import sketches
+from snapshot_lake.plans import marts
 from snapshot_lake.queries import analytics
 from snapshot_lake.queries.common_sql import KEPT_CLASS
 from snapshot_lake.queries.refining_sql import TICKERS_PER_CLASS_ROLLUP
-from tests.support import data_dir, raw_frame, rows_of, run_sql
+from tests.support import data_dir, raw_frame, raw_row, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward", "sf0.1"])
@@ -46,6 +47,22 @@ def test_daily_sketches_stay_small_and_accurate_for_many_values(spark):
     assert estimates == [(pytest.approx(400_000, rel=0.05), 0)] * 2
 
 
+def test_sketches_are_updated_date_by_date(spark, tmp_path):
+    first = [
+        raw_row(date="20250630", codigo="JUNE3"),
+        raw_row(date="20250701", codigo="TYPO3"),
+        raw_row(date="20250702"),
+    ]
+    marts.update_class_sketches(raw_frame(spark, first), str(tmp_path))
+    corrected = [raw_row(date="20250701", codigo="JUNE3"), raw_row(date="20250702", tipo=None)]
+    marts.update_class_sketches(raw_frame(spark, corrected), str(tmp_path))
+    assert rows_of(marts.estimate_class_counts(spark, str(tmp_path))) == [
+        ("202506", "ON", 1, 1, 1),
+        ("202507", "ON", 1, 1, 1),
+        ("all", "ON", 1, 1, 2),
+    ]
+
+
 def test_quantiles_are_weights_within_one_percent_of_their_rank(spark, folder):
     query = f"""
         SELECT dt_particao, tipo, list(part_percent ORDER BY part_percent) FROM raw_holdings

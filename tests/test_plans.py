@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,9 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = storage.scratch_folder(spark, "test")
     assert folder.startswith(shared or spark.sparkContext.getCheckpointDir())
     assert folder != storage.scratch_folder(spark, "test")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
