@@ -47,11 +47,11 @@ def snapshot_anomalies(raw: DataFrame) -> DataFrame:
 
     # A file can look sound and still be wrong, and the day after it then looks like another accident. So every
     # suspect is also compared with the baseline before, and the smaller move counts.
-    suspects = _judge(totals, moves).where(F.col("is_sound") & F.col("reason").isNotNull())
+    suspects = _with_verdicts(totals, moves).where(F.col("is_sound") & F.col("reason").isNotNull())
     suspects = suspects.select(*SNAPSHOT, F.col("fallback_dt").alias("previous_dt"))
     second_looks = _moves(raw, storage.materialize(suspects, f"{scratch}/suspects"))
     smallest = moves.union(second_looks).groupBy(*SNAPSHOT).agg(F.min(F.struct(*_MOVE)).alias("move"))
-    return _judge(totals, smallest.select(*SNAPSHOT, "move.*")).select(
+    return _with_verdicts(totals, smallest.select(*SNAPSHOT, "move.*")).select(
         *SNAPSHOT, "baseline_dt", "weight_sum", "turnover", "usual_turnover", "movement_score", "verdict", "reason"
     )
 
@@ -89,7 +89,7 @@ def _moves(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     return moves.select(*SNAPSHOT, *_MOVE)
 
 
-def _judge(totals: DataFrame, moves: DataFrame) -> DataFrame:
+def _with_verdicts(totals: DataFrame, moves: DataFrame) -> DataFrame:
     moved, usual = F.col("turnover"), F.col("usual_turnover")
     unusual = F.col("movement_score") > UNUSUAL_SCORE
     noise = F.greatest(usual, F.col("tolerance"))

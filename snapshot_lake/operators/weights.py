@@ -46,7 +46,10 @@ def class_weights(raw: DataFrame) -> DataFrame:
 
 
 def issuer_weights(raw: DataFrame) -> DataFrame:
-    """Issuers that a snapshot holds through several tickers, with those tickers and their joint weight."""
+    """Issuers that a snapshot holds through several tickers, with those tickers and their joint weight.
+
+    Copies are merged first, so the only list that a task collects is the one in the result.
+    """
     named = holdings(raw, F.min("acao").alias("acao")).dropna(subset="acao")
     issuers = named.groupBy(*SNAPSHOT, "acao").agg(
         F.sort_array(F.collect_list("codigo")).alias("tickers"), F.sum("weight").alias("total_weight")

@@ -99,8 +99,8 @@ def ingest_downloads(
         report = _report(checked, quarantine_location)
         warn_about_classes(landing.unexpected_classes(landing.odd_class_records(checked, file_format)))
         winners = landing.winning_files(checked)
+        raw.recover()
         if keep_newer and raw.dates():
-            raw.recover()
             winners = landing.not_older_than_stored(winners, raw.read(raw.dates_shared_with(winners)))
         with storage.cached(winners):
             # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.

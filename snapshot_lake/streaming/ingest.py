@@ -35,6 +35,8 @@ def ingest_on_arrival(
     """Keep the newest sound download of each snapshot in the raw zone, in whatever order downloads come."""
 
     def handle(downloads: DataFrame, batch_id: int) -> None:
-        ingest_downloads(downloads, raw, f"{quarantine_location}/batch={batch_id}", file_format, keep_newer=True)
+        # A file that vanished between being checked and being stored would leave its snapshot empty.
+        with storage.cached(downloads):
+            ingest_downloads(downloads, raw, f"{quarantine_location}/batch={batch_id}", file_format, keep_newer=True)
 
     return schedule.start(watch_landing(raw.spark, landing_location), handle)

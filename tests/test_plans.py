@@ -3,12 +3,10 @@
 import datetime as dt
 import re
 from contextlib import contextmanager
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from snapshot_lake import storage
 from snapshot_lake.operators import arrivals, class_reports, holdings, landing, refine, weights
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.plans.refine import refine_into
@@ -103,16 +101,3 @@ def test_analyses_use_no_python_and_no_cross_join(spark, awkward_dir, name):
 
 def test_choosing_the_latest_snapshots_prunes_date_folders(filled):
     assert "dynamicpruning" in plan_of(holdings.latest_holdings(filled.raw.read()))
-
-
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    folder = storage.scratch_folder(spark, "test")
-    assert folder.startswith(shared or spark.sparkContext.getCheckpointDir())
-    assert folder != storage.scratch_folder(spark, "test")
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")

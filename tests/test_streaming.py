@@ -143,6 +143,16 @@ def test_a_landing_folder_is_ingested_as_files_get_their_final_name(lake, schedu
     assert rows_of(lake.raw.read(), "indice", "dt_particao", "codigo") == [("IDX", "20250725", "A3")]
 
 
+def test_a_download_that_vanishes_after_its_check_is_still_stored(lake, schedule, monkeypatch):
+    file = Path(lake.path("landing/2025-07-25/IDX.csv"))
+    file.parent.mkdir(parents=True)
+    file.write_bytes(composition_file("A3;A;ON;1;1"))
+    monkeypatch.setattr("snapshot_lake.plans.ingest.warn_about_classes", lambda _: file.unlink())
+    ingest.ingest_on_arrival(lake.path("landing"), lake.raw, lake.file_quarantine, schedule).awaitTermination()
+    assert not file.exists()
+    assert rows_of(lake.raw.read(), "codigo") == [("A3",)]
+
+
 def test_uploads_may_come_out_of_order_and_in_pieces(spark, lake, schedule):
     stored = [raw_row(codigo="OLD3", upload_id=99), raw_row("EMPTIED", "20250724"), raw_row("UNTOUCHED", "20250723")]
     refine_into(lake.refined, raw_frame(spark, stored), AS_OF)
