@@ -88,9 +88,9 @@ class DatedTable:
         rows = self._arrange(change(self.read(dates)), grouped_by_date=False)
         with storage.own_folder(self.spark, self._journal) as entry:
             journalled = storage.materialize(rows, f"{entry}/rows")
-            storage.write_marker(self.spark, f"{entry}/complete")
+            storage.write_bytes(self.spark, f"{entry}/complete")
             self._overwrite(self._arrange(journalled, grouped_by_date=True), dates)
-            storage.write_marker(self.spark, f"{entry}/applied")
+            storage.write_bytes(self.spark, f"{entry}/applied")
 
     def upsert(self, rows: DataFrame, keys: DataFrame, *, grouped_by_date: bool = False) -> list[str]:
         """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows``.
@@ -120,7 +120,7 @@ class DatedTable:
                 log.warning("Finishing the interrupted rewrite in %s", entry)
                 rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
                 self._overwrite(self._arrange(rows, grouped_by_date=True), distinct_dates(rows))
-                storage.write_marker(self.spark, f"{entry}/applied")
+                storage.write_bytes(self.spark, f"{entry}/applied")
 
     def check_exists(self) -> None:
         """Refuse a location that was never written, which would otherwise pass for an empty table."""

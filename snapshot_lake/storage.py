@@ -35,9 +35,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def write_marker(spark: SparkSession, location: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Store a small file; without ``content`` it is a marker."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, True).close()
+    stream = file_system.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -59,15 +64,20 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(path, True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh location in the folder that all executors share, named by ``spark.checkpoint.dir``."""
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that all executors share, named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapshot-lake-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh location in the shared folder."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, location: str) -> DataFrame:

@@ -32,7 +32,7 @@ def publish_changes(refined: RefinedZone, changed: Sequence[str], schedule: Sche
     if names is None or not names.where(F.col("seen_on").isNull()).isEmpty():
         names = storage.materialize(_names_in(refined.read()), current)
     refined.publish(names)
-    storage.write_marker(spark, f"{current}/{_summary_stamp(refined)}")
+    storage.write_bytes(spark, f"{current}/{_summary_stamp(refined)}")
 
 
 def _summary_stamp(refined: RefinedZone) -> str:

@@ -23,5 +23,5 @@ def test_an_own_folder_is_removed_only_after_success_and_nothing_else_is(spark,
     with pytest.raises(ZeroDivisionError), storage.own_folder(spark, str(tmp_path)) as failed:
         raise ZeroDivisionError
     with storage.own_folder(spark, str(tmp_path)) as succeeded:
-        storage.write_marker(spark, f"{succeeded}/marker")
+        storage.write_bytes(spark, f"{succeeded}/marker")
     assert list(tmp_path.iterdir()) == [Path(failed)]
