@@ -58,6 +58,19 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_first(*columns)), len(columns[0]))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[is_first(values)]
+
+
+def sort_rows(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``values`` with each row sorted on its own."""
+    values = values.copy()
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[start:end].sort()
+    return values
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row of integers or flags; 0 for an empty row."""
     return np.diff(offsets_of(values)[offsets])

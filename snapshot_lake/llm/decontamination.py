@@ -60,11 +60,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"Can remove 'documents' or 'spans', not {remove!r}.")
-    row = tasks.unused_name()
-    leaks = find_leaks(docs.select(F.struct("*").alias(row), "text"), benchmark, window)
-    if remove == "documents":
-        return leaks.where(F.size("hit_words") == 0).select(f"{row}.*")
-    return leaks.withColumn(row, F.col(row).withField("text", F.col("clean_text"))).select(f"{row}.*")
+    texts, restore = tasks.aside(docs)
+    leaks = find_leaks(texts, benchmark, window)
+    return restore(leaks.where(F.size("hit_words") == 0)) if remove == "documents" else restore(leaks, "clean_text")
 
 
 @dataclass(frozen=True)

@@ -77,9 +77,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def filter_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score at least ``threshold``, with their columns as they were."""
-    row = tasks.unused_name()
-    scored = score_quality(docs.select(F.struct("*").alias(row), "text"), model)
-    return scored.where(F.col("score") >= threshold).select(f"{row}.*")
+    texts, restore = tasks.aside(docs)
+    return restore(score_quality(texts, model).where(F.col("score") >= threshold))
 
 
 def learn_word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_lake.llm import decontamination, language, mixing, pii, quality, suffixes
+from snapshot_lake.llm import decontamination, jaccard, language, lines, mixing, passages, pii, quality, search, suffixes
 from snapshot_lake.llm.pii_patterns import PATTERN_KINDS
 
 MIXTURE = mixing.Mixture(
@@ -33,6 +33,33 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the passages of 50 words or more that nearly repeat an earlier document's, and what stays."""
+    cut = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut.select(
+        "doc_id",
+        "n_words",
+        n_removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_passages"),
+        ((F.size("removed_spans") > 0) | F.col("is_source")).alias("shares_passage"),
+        "source_id",
+        "removed_spans",
+        F.sha2("clean_text", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the lines that come within two edits of an earlier line, and what stays."""
+    return lines.remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        F.sha2("clean_text", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score; the labels of one document in three are held out, to measure the model."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(3).eqNullSafe(1)
@@ -89,8 +116,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of each one whose id is divisible by 20."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language; one document in five is held out of training, to measure the model."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(5).eqNullSafe(0)
     identified = language.identify_languages(docs, language.train_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.75 or more between sets of five-word shingles."""
+    groups = jaccard.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")

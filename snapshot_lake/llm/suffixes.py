@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,9 +166,7 @@ def _pieces(block: Block, counts: KeyCounts, length: int, group_size: int) -> It
 
 def _repeated_spans(pieces: pa.Table, groups: np.ndarray, length: int) -> Iterator[tasks.Columns]:
     """Sort the windows of whole anchor groups, and report the byte ranges of those that repeat."""
-    sizes = pc.binary_length(pieces["piece"]).to_numpy()
-    for part in arrays.bounded_slices(arrays.row_sums(sizes, groups), tasks.CHUNK_BYTES):
-        chunk = pieces[groups[part.start] : groups[part.stop]]
+    for chunk, _ in tasks.group_chunks(pieces, groups, "piece"):
         texts, salts = Texts.of(chunk["piece"]), chunk["salts"].to_numpy()
         counts = np.where(salts > 0, np.diff(texts.offsets) - length + 1, 0)
         windows = arrays.ranges(texts.offsets[:-1], counts)

@@ -86,6 +86,14 @@ def chunks(table: pa.Table | pa.RecordBatch, column: str = "text") -> Iterator[p
         yield table[part]
 
 
+def group_chunks(table: pa.Table, offsets: np.ndarray, column: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Like :func:`chunks`, but no group is cut. Each slice comes with the offsets of its groups."""
+    sizes = pc.binary_length(table[column]).to_numpy() + CHUNK_BYTES // _CHUNK_ROWS
+    for part in arrays.bounded_slices(arrays.row_sums(sizes, offsets), CHUNK_BYTES):
+        bounds = offsets[part.start : part.stop + 1]
+        yield table[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
@@ -169,6 +177,22 @@ def with_facts(docs: DataFrame, keys: Mapping[str, Column], facts: DataFrame) ->
     return keyed.join(facts.select(F.struct("*").alias(holder)), matches, "left").drop(*aliases), holder
 
 
+def aside(docs: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``text`` and the ``needed`` columns, with all others out of an operator's way; and a function that restores them.
+
+    That function takes the operator's result and optionally the name of its column that replaces the text.
+    """
+    holders = {unused_name(): name for name in docs.columns if name != "text"}
+    names = iter(holders)
+    hidden = docs.toDF(*(name if name == "text" else next(names) for name in docs.columns))
+    visible = hidden.withColumns({name: F.col(holder) for holder, name in holders.items() if name in needed})
+
+    def restore(result: DataFrame, text: str = "text") -> DataFrame:
+        return result.select(*(text if name == "text" else name for name in hidden.columns)).toDF(*docs.columns)
+
+    return visible, restore
+
+
 def unused_name() -> str:
     """A name for a helper column that no input has."""
     return f"_{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from snapshot_lake.llm import arrays
 
@@ -50,6 +51,11 @@ class Texts:
         starts = edges[runs]
         return Words(self, starts, edges[runs + 1], np.searchsorted(starts, self.offsets))
 
+    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of all texts, and their offsets."""
+        lengths = pc.utf8_length(binary_array(self.data, self.offsets).cast(pa.string())).to_numpy()
+        return np.frombuffer(self.data.decode().encode("utf-32-le"), np.uint32), arrays.offsets_of(lengths)
+
     def eight_bytes(self) -> np.ndarray:
         """The eight bytes from each position on, as a little-endian number. Bytes past the end are 0."""
         return np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
@@ -117,9 +123,7 @@ class Words:
 
 def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each row, and their offsets."""
-    values = values.copy()
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        values[start:end].sort()
+    values = arrays.sort_rows(values, offsets)
     first = arrays.is_first(values)
     first[offsets[offsets < len(values)]] = True
     return values[first], arrays.offsets_of(first)[offsets]
