@@ -12,14 +12,14 @@ set's *slack*; two sets can link only if their slacks add up to zero or more, an
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_lake.llm import arrays, tasks
@@ -125,8 +125,8 @@ def _groups(docs: DataFrame, similarity: Similarity, tile: int, block_bytes: int
         return space.result(groups.drop("component"), "groups")
 
 
-def _components(sets: DataFrame, verify, space: tasks.Workspace) -> DataFrame:
-    """Label the linked sets: first link each to its most central candidate, then compare whatever is still apart."""
+def _components(sets: DataFrame, verify: Callable[..., DataFrame], space: tasks.Workspace) -> DataFrame:
+    """Label the linked sets: first link each to its most central candidate, then compare what is still apart."""
     probes = sets.select("set_id", "slack", "centrality", F.explode("probes").alias("key"))
     best = [F.max_by("set_id", "centrality").alias("hub"), F.max("centrality").alias("hub_centrality")]
     hubs = probes.groupBy("key").agg(*best, F.max("slack").alias("reach"), F.count("*").alias("probers"))
@@ -183,7 +183,7 @@ def _verified_links(
     )
     placed = join_summary(sides, tiles.dropna(), ["team"], "inner").join(candidates.select("set_id", "text"), "set_id")
 
-    def stripes(count: str, own: bool):
+    def stripes(count: str, own: bool) -> Column:
         one = F.array(F.pmod(F.xxhash64("set_id"), F.col(count)))
         return F.explode(F.when(F.col("probing") == own, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
@@ -264,7 +264,8 @@ def probe_keys(
         costs[rank[rank < 2], segments[order][rank < 2]] = frequencies[order][rank < 2]
         cheapest = np.argsort(costs.cumsum(axis=0), axis=None, kind="stable")[: distance + 1]
         units = np.bincount(cheapest % len(subsets), minlength=len(subsets))
-        keys += [subsets[units > 0], subsets[units > 1] + _DELETION, (subsets[segments] - shingles)[units[segments] > 1]]
+        deletions = subsets[segments] - shingles
+        keys += [subsets[units > 0], subsets[units > 1] + _DELETION, deletions[units[segments] > 1]]
     return np.concatenate(keys)
 
 
@@ -296,7 +297,7 @@ def _link_tiles(rows: pa.Table, tiles: np.ndarray, similarity: Similarity) -> It
 
 def _overlaps(shingles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The intersection sizes of two runs of sets, given by their offsets."""
-    sides = [(shingles[offsets[0] : offsets[-1]], arrays.owners(offsets), len(offsets) - 1) for offsets in (left, right)]
+    sides = [(shingles[own[0] : own[-1]], arrays.owners(own), len(own) - 1) for own in (left, right)]
     common = np.intersect1d(sides[0][0], sides[1][0])
     overlaps = np.zeros((len(left) - 1, len(right) - 1), np.int64)
     for start in range(0, len(common), _COLUMNS_AT_ONCE):

@@ -130,27 +130,21 @@ def _may_join(text: str, left: re.Match, right: re.Match) -> bool:
 
 
 def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
-    return Lattice(len(tokens), _Candidates(text, tokens))
-
-
-class _Candidates(dict):
-    """Segments of up to ``MAX_TOKENS`` tokens that hold a clue, open with a word, ``+`` or ``(`` and end in a word."""
-
-    def __init__(self, text: str, tokens: list[re.Match]) -> None:
-        super().__init__()
-        shapes = [_token_shape(token[0]) for token in tokens]
-        clues = [bool(_CLUE.search(token[0])) for token in tokens]
-        for start, first in enumerate(tokens):
-            if not (first[0].isalnum() or first[0] in "+("):
-                continue
-            context, shape = _left_features(text, first.start()), ""
-            for end in range(start + 1, min(start + MAX_TOKENS, len(tokens)) + 1):
-                last = tokens[end - 1]
-                shape += " " * (end > start + 1 and tokens[end - 2].end() < last.start()) + shapes[end - 1]
-                if last[0].isalnum() and any(clues[start:end]):
-                    after = _character_shapes(text[last.end() : last.end() + 2])
-                    own = _span_features(text[first.start() : last.end()], shape)
-                    self[start, end] = (*context, f"next={after[:1]}", f"after={after}", *own)
+    """Candidates have up to ``MAX_TOKENS`` tokens and a clue, open with a word, ``+`` or ``(`` and end in a word."""
+    shapes, segments = [_token_shape(token[0]) for token in tokens], {}
+    clues = [bool(_CLUE.search(token[0])) for token in tokens]
+    for start, first in enumerate(tokens):
+        if not (first[0].isalnum() or first[0] in "+("):
+            continue
+        context, shape = _left_features(text, first.start()), ""
+        for end in range(start + 1, min(start + MAX_TOKENS, len(tokens)) + 1):
+            last = tokens[end - 1]
+            shape += " " * (end > start + 1 and tokens[end - 2].end() < last.start()) + shapes[end - 1]
+            if last[0].isalnum() and any(clues[start:end]):
+                after = _character_shapes(text[last.end() : last.end() + 2])
+                own = _span_features(text[first.start() : last.end()], shape)
+                segments[start, end] = (*context, f"next={after[:1]}", f"after={after}", *own)
+    return Lattice(len(tokens), segments)
 
 
 def _token_shape(token: str) -> str:
@@ -163,10 +157,10 @@ def _token_shape(token: str) -> str:
 
 @functools.lru_cache(4096)
 def _character_shapes(characters: str) -> str:
-    return "".join(
-        "0" if one.isdigit() else "a" if one.isalpha() else " " if one.isspace() else one if one in ".:-@+_\"'=" else "#"
-        for one in characters
-    )
+    """Digits, letters, spaces and the marks that entities lack each stand for their whole class."""
+    for pattern, symbol in ((r"\d", "0"), (r"[^\W\d_]", "a"), (r"\s", " "), (r"""[^\w .:@+"'=-]""", "#")):
+        characters = re.sub(pattern, symbol, characters)
+    return characters
 
 
 def _left_features(text: str, position: int) -> tuple[str, ...]:

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_lake.llm import decontamination, jaccard, language, lines, mixing, passages, pii, quality, search, suffixes
+from snapshot_lake.llm import (
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    passages,
+    pii,
+    quality,
+    search,
+    suffixes,
+)
 from snapshot_lake.llm.pii_patterns import PATTERN_KINDS
 
 MIXTURE = mixing.Mixture(

@@ -55,7 +55,9 @@ def remove_repeated_bytes(
         sort = functools.partial(_repeated_spans, length=length)
         spans = tasks.map_groups(pieces, ["anchor", "salt"], sort, "text_id long, start int, end int")
         spans = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        names = blocks.map(lambda b: [{"text_id": b.text_ids, "digest": b.rows["digest"]}], "text_id long, digest binary")
+        names = blocks.map(
+            lambda block: [{"text_id": block.text_ids, "digest": block.rows["digest"]}], "text_id long, digest binary"
+        )
         copied = long.groupBy("digest").agg((F.count("*") > 1).alias("copied")).where("copied")
         found = space.result(names.join(spans, "text_id").drop("text_id").join(copied, "digest", "full"), "repeats")
 

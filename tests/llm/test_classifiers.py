@@ -77,7 +77,8 @@ def test_languages_on_odd_rows(spark):
     docs = [(number, " ".join(words(draw, 30, alphabets[lang]))) for number, lang in enumerate(langs)]
     model = language.train_languages(docs_frame(spark, [*docs, docs[0], (99, "12")], lang=[*langs, "aa", "zz"]), 20)
     assert model.languages == ["aa", "ru"]
-    texts = [None, "", "12 + 3 😀", "Bad cab", "ДВА гада", "cab " + " ".join(words(draw, 20_000, "абвгд")), prose(draw, 1)]
+    long = "cab " + " ".join(words(draw, 20_000, "абвгд"))
+    texts = [None, "", "12 + 3 😀", "Bad cab", "ДВА гада", long, prose(draw, 1)]
     rows = by_row(language.identify_languages(docs_frame(spark, enumerate(texts)), model), "lang_pred", "score")
     assert rows[:3] == [("und", 0.0)] * 3 and [lang for lang, _ in rows[3:6]] == ["aa", "ru", "ru"]
     assert all(0 <= score <= 1 for _, score in rows)

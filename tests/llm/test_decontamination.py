@@ -33,10 +33,12 @@ def test_hits_equal_brute_force(spark, broadcast_bytes):
     long, other = words(draw, 25), words(draw, 12)
     items = [(2, " ".join(long)), (10, ", ".join(long[5:18])), (10, " ".join(other)), (3, "Short, one!"), (4, "?!")]
     items += [(5, None), (None, "no id here"), (2, " ".join(long)), (6, "É")]
-    texts = [f"{prose(draw, 5)} {'_'.join(long[a:b])}. {prose(draw, 5)}" for a, b in [(0, 25), (0, 9), (3, 13), (7, 17)]]
+    excerpts = ["_".join(long[start:end]) for start, end in [(0, 25), (0, 9), (3, 13), (7, 17)]]
+    texts = [f"{prose(draw, 5)} {excerpt}. {prose(draw, 5)}" for excerpt in excerpts]
     texts += [" ".join(other[:6]), " ".join(other[6:]), "\n".join(other), "a SHORT one, short one", "no id here é", "É"]
     docs = [*enumerate(texts), *odd_docs(draw)]
-    leaks = find_leaks(docs_frame(spark, docs), spark.createDataFrame(items, BENCHMARK), broadcast_bytes=broadcast_bytes)
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    leaks = find_leaks(docs_frame(spark, docs), benchmark, broadcast_bytes=broadcast_bytes)
     assert by_row(leaks, "n_words", "hit_words", "item_ids") == [brute_force(text, items) for _, text in docs]
 
 

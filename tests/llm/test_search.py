@@ -23,7 +23,7 @@ def brute_force(docs: list[Doc], queries: list[Doc], k: int) -> list[tuple]:
     dampings = [1.2 * (0.25 + 0.75 * bag.total() / mean) for bag in bags]
     hits = []
     for query_id, text in set(queries):
-        idf = {term: math.log(1 + (len(docs) - frequency[term] + 0.5) / (frequency[term] + 0.5)) for term in terms(text)}
+        idf = {term: math.log((len(docs) + 1) / (frequency[term] + 0.5)) for term in terms(text)}
         scored = [
             (round(sum(idf[term] * bag[term] * 2.2 / (bag[term] + damping) for term in common), 6), doc_id)
             for (doc_id, _), bag, damping in zip(docs, bags, dampings)
@@ -46,8 +46,8 @@ def corpus() -> list[Doc]:
 def test_top_lists_equal_exhaustive_scoring(spark, k, block_docs, batch_size):
     docs = corpus()
     queries = [*docs[::20], *docs[-15:], (1, "unknown words")]
-    index = bm25.build_index(docs_frame(spark, docs))
-    hits = bm25.search(index, spark.createDataFrame(queries, QUERIES), k, bm25.Scoring(block_docs=block_docs), batch_size)
+    index, scoring = bm25.build_index(docs_frame(spark, docs)), bm25.Scoring(block_docs=block_docs)
+    hits = bm25.search(index, spark.createDataFrame(queries, QUERIES), k, scoring, batch_size)
     assert sorted(map(tuple, hits.collect()), key=repr) == brute_force(docs, queries, k)
 
 

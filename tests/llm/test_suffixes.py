@@ -29,13 +29,13 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple]:
 @pytest.mark.parametrize("length, group_size", [(200, 10_000), (37, 2)])
 def test_removes_exactly_the_repeated_windows(spark, length, group_size):
     draw = random.Random(1)
-    base, passage = prose(draw, 400), prose(draw, 60)
+    base, passage, twice = prose(draw, 400), prose(draw, 60), prose(draw, 50)
     exact = "".join(draw.choices("0123456789", k=length))
     texts = [
         *(edited(draw, base, 4) for _ in range(6)),
         *(f"{prose(draw, 30)} {passage} {prose(draw, 30)}" for _ in range(40)),
         *(f"A{exact}A", f"B{exact}B", f"C{exact[1:]}C", exact[: length // 2], exact[length // 2 :]),
-        *("z" * length, "w" * (length + 1), "ab" * length, "é" * length + "q", (twice := prose(draw, 50)) + "|" + twice),
+        *("z" * length, "w" * (length + 1), "ab" * length, "é" * length + "q", f"{twice}|{twice}"),
         *("".join(draw.choices("ab", weights=[30, 1], k=600)) for _ in range(8)),
     ]
     docs = [*enumerate(texts), *odd_docs(draw)]
