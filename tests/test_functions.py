@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake.functions import classes, dates, keys, numbers, text
 from snapshot_lake.functions.notifications import announced_keys
-from tests.support import utc
+from tests.support import rows_of, utc
 
 # Each example is a whole column of values, since every evaluation costs a Spark job.
 few_large_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -166,3 +166,16 @@ def test_announced_keys(spark):
     ]
     expected = {sound: ["raw/d=1/é+%20.parquet", None], '{"Records": []}': []}
     assert_maps(spark, announced_keys, expected | dict.fromkeys(broken))
+
+
+@pytest.mark.parametrize(
+    "aside",
+    ['{"x": 1, "x": 2}', "9" * 1200, "[" * 1001 + "]" * 1001, '"' + "s" * 21_000_000 + '"'],
+    ids=["repeated name", "long number", "deep nesting", "long string"],
+)
+def test_what_lies_beside_the_key_does_not_hide_it(spark, aside):
+    body = '{"Records": [{"s3": {"object": {"key": "raw/a.parquet"}}}, {"other": ' + aside + "}]}"
+    bodies = [body, body + " x", body + ",{}", body[:-1], body.replace('"other"', "'other'"), body + '],"x":[1']
+    rows = spark.createDataFrame(pa.table({"place": range(len(bodies)), "body": bodies}))
+    keys = rows_of(rows.select("place", announced_keys(F.col("body"))))
+    assert [found for _, found in keys] == [["raw/a.parquet", None], *[None] * 5]
