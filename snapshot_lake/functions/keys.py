@@ -40,6 +40,11 @@ def partition_from_path(path: Column) -> Column:
     return extract(path, r"(?s)\A(?:.*/)?dt_particao=([0-9]+)/")
 
 
+def date_folder(key: Column) -> Column:
+    """The partition value, real date or not, of a key directly inside a date folder of the raw zone; or null."""
+    return extract(key, rf"\A{RAW_PREFIX}dt_particao=([^/]+)/[^/]*\z")
+
+
 def folder_of(key: Column) -> Column:
     """The key up to and including its last slash."""
     return F.left(key, F.length(key) - F.length(F.substring_index(key, "/", -1)))

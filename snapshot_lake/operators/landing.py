@@ -156,7 +156,7 @@ def winning_files(checked: DataFrame) -> DataFrame:
     """For each snapshot the sound file that was written last; the greater path breaks a tie."""
     newest_first = Window.partitionBy("indice", "snapshot_date").orderBy(F.desc("modified_at"), F.desc("path"))
     ranked = checked.where(F.col("status") == SOUND).withColumn("rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("rank") == 1).select("path", "modified_at", "indice", _partition())
+    return ranked.where(F.col("rank") == 1).select("path", "modified_at", "record_count", "indice", _partition())
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
@@ -252,10 +252,14 @@ def listing_changes(downloads: DataFrame, seen: DataFrame) -> DataFrame:
     return paths.select("path", status.alias("status"), "size_bytes", "last_listed_at").dropna(subset="status")
 
 
-def not_older_than_stored(winners: DataFrame, raw: DataFrame) -> DataFrame:
-    """Drop winners that are older than the download from which ``raw`` already holds their snapshot."""
-    versions = raw.select(*SNAPSHOT, "uploaded_at", "download_path").distinct()
-    newest = versions.groupBy(*SNAPSHOT).agg(F.max(F.struct("uploaded_at", "download_path")).alias("stored"))
-    offered = F.struct(F.col("modified_at").alias("uploaded_at"), F.col("path").alias("download_path"))
+def not_yet_stored(winners: DataFrame, raw: DataFrame) -> DataFrame:
+    """Drop winners whose snapshot ``raw`` holds from a later download, or whole from this very one."""
+    versions = raw.groupBy(*SNAPSHOT, "uploaded_at", "download_path").count()
+    newest = versions.groupBy(*SNAPSHOT).agg(F.max(F.struct("uploaded_at", "download_path", "count")).alias("stored"))
+    offered = F.struct(
+        F.col("modified_at").alias("uploaded_at"),
+        F.col("path").alias("download_path"),
+        F.col("record_count").cast("long").alias("count"),
+    )
     compared = join_summary(winners, newest, SNAPSHOT)
-    return compared.where(F.col("stored").isNull() | (offered >= F.col("stored"))).drop("stored")
+    return compared.where(F.col("stored").isNull() | (offered > F.col("stored"))).drop("stored")

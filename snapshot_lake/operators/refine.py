@@ -57,7 +57,13 @@ def refine_rows(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 def latest_run_rows(history: DataFrame) -> DataFrame:
     """Each snapshot as the last appending run wrote it, without exact copies.
 
-    A later run gives its rows a greater age, so the age identifies the run.
+    A later run gives its rows a greater age, so the age identifies the run. Rows that differ only in their lineage
+    are copies too; the greatest lineage stays.
     """
     latest = history.groupBy(*SNAPSHOT).agg(F.max("dias_desde_pregao").alias("dias_desde_pregao"))
-    return join_summary(history, latest, latest.columns, "left_semi").distinct()
+    kept = join_summary(history, latest, latest.columns, "left_semi")
+    lineage = [name for name in schemas.LINEAGE.names if name in history.columns]
+    if not lineage:
+        return kept.distinct()
+    values = [name for name in history.columns if name not in lineage]
+    return kept.groupBy(*values).agg(F.max(F.struct(*lineage)).alias("lineage")).select(*values, "lineage.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshot_lake.functions.keys import date_folder
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import FIELDS
 
@@ -13,6 +14,12 @@ def uploaded_keys(uploads: DataFrame) -> DataFrame:
     return uploads.select("object_key").distinct()
 
 
+def dates_named_by(keys: DataFrame) -> list[str] | None:
+    """The date folders in which the files of ``keys`` lie; None if a key names none, and could be on any date."""
+    dates = [date for (date,) in keys.select(date_folder(F.col("object_key"))).distinct().collect()]
+    return None if None in dates else sorted(dates)
+
+
 def of_files(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of the files that ``keys`` names."""
     return join_summary(rows, keys.select("object_key"), ["object_key"], "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.dates import utc_now
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
-from snapshot_lake.operators import landing
+from snapshot_lake.operators import landing, profiling
 from snapshot_lake.schemas import SNAPSHOT
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.sources.landing import read_landing
@@ -20,6 +20,9 @@ from snapshot_lake.zones import RawZone
 
 log = logging.getLogger(__name__)
 
+# Inside the quarantine, and hidden from readers of the rejected files.
+UNEXPECTED_CLASSES = "_classes/unexpected"
+
 _WORDS_IN_WARNING = 20
 
 
@@ -93,19 +96,23 @@ def ingest_downloads(
     """Check all downloads, quarantine the bad ones and store the winners.
 
     Files are read twice, to check and to store them, so that only their verdicts are kept in between.
-    With ``keep_newer``, a winner never displaces a snapshot that was stored from a later download.
+    With ``keep_newer``, a winner never displaces a snapshot that was stored from a later download, and
+    one that is stored already is not written again. Debug logging shows first lines, shape and first rows.
     """
     with storage.cached(landing.check_files(downloads, file_format)) as checked:
         report = _report(checked, quarantine_location)
-        warn_about_classes(landing.unexpected_classes(landing.odd_class_records(checked, file_format)))
+        unexpected = landing.unexpected_classes(landing.odd_class_records(checked, file_format))
+        warn_about_classes(unexpected, f"{quarantine_location}/{UNEXPECTED_CLASSES}")
         winners = landing.winning_files(checked)
         raw.recover()
         if keep_newer and raw.dates():
-            winners = landing.not_older_than_stored(winners, raw.read(raw.dates_shared_with(winners)))
+            winners = landing.not_yet_stored(winners, raw.read(raw.dates_shared_with(winners)))
         with storage.cached(winners):
             # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
             log.info("Storing %d snapshots in %s", winners.count(), raw.location)
             rows = landing.raw_rows(downloads, winners, file_format)
+            if log.isEnabledFor(logging.DEBUG):
+                _log_samples(downloads, rows, file_format)
             raw.upsert(rows, winners.select(*SNAPSHOT), grouped_by_date=True)
     return report
 
@@ -115,11 +122,20 @@ def quarantine_files(checked: DataFrame, location: str) -> None:
     write_parquet(landing.rejected_files(checked).hint("rebalance"), location)
 
 
-def warn_about_classes(unexpected: DataFrame) -> None:
-    """Log the most frequent rows of an ``unexpected_classes`` table, if it has any."""
-    frequent = unexpected.orderBy(F.desc("record_count"), "class_word").limit(_WORDS_IN_WARNING).collect()
-    if frequent:
-        log.warning("Unexpected share classes: %s", {row["class_word"]: row["record_count"] for row in frequent})
+def warn_about_classes(unexpected: DataFrame, location: str) -> DataFrame:
+    """Store an ``unexpected_classes`` table whole and return it; if it has rows, log their number and the commonest."""
+    stored = storage.materialize(unexpected, location)
+    if frequent := stored.orderBy(F.desc("record_count"), "class_word").limit(_WORDS_IN_WARNING).collect():
+        counts = {row["class_word"]: row["record_count"] for row in frequent}
+        log.warning("%d unexpected share classes, listed in %s; the commonest: %s", stored.count(), location, counts)
+    return stored
+
+
+def _log_samples(downloads: DataFrame, rows: DataFrame, file_format: FileFormat) -> None:
+    lines = landing.preview_lines(downloads, file_format=file_format)
+    log.debug("First lines: %s", profiling.preview_rows(lines).collect())
+    log.debug("Shape: %s", profiling.table_shape(rows).first())
+    log.debug("First cleaned rows: %s", profiling.preview_rows(rows).collect())
 
 
 def _report(checked: DataFrame, quarantine_location: str) -> IngestReport:

@@ -86,9 +86,7 @@ def snapshot_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexpected_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class words in the downloads that are no admitted class; they are also logged as a warning."""
     found = landing.unexpected_classes(_records(spark, data_dir))
-    stored = storage.materialize(found, storage.scratch_folder(spark, "classes"))
-    ingest.warn_about_classes(stored)
-    return stored
+    return ingest.warn_about_classes(found, storage.scratch_folder(spark, "classes"))
 
 
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ from snapshot_lake.queries.common_sql import (
 
 REFINE_ON_ARRIVAL = f"SELECT * FROM {REFINED_RAW}"
 
+REFINE_ON_NOTIFICATION = f"""
+    SELECT {REFINED_COLUMNS} FROM raw_holdings
+    WHERE {KEPT_CLASS} AND object_key IN (SELECT object_key FROM {KEYED_EVENTS} WHERE {TRIGGERS})
+"""
+
 RESUME_FROM_CHECKPOINT = f"""
     SELECT CASE WHEN uploaded_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 1 ELSE 3 END AS run_no, dt_particao,
            count(*) AS rows_added

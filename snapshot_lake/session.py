@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +16,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    return apply_defaults(builder.config(map=options).getOrCreate())
+    spark = builder.config(map=options).getOrCreate()
+    for key, value in _missing_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,8 +44,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the tuning that the session leaves open. No result depends on it."""
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, fill in the tuning that a session from elsewhere leaves open. No result depends on it."""
+    return overridden(spark, _missing_defaults(spark))
+
+
+def _missing_defaults(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Adaptive execution can merge shuffle partitions, but neither adds any nor merges those of a stream's state.
@@ -58,7 +65,4 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(value))
-    return spark
+    return {key: str(value) for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from snapshot_lake import storage
 from snapshot_lake.schemas import quote_name
+from snapshot_lake.session import tuned
 from snapshot_lake.sinks.files import write_parquet
 
 
@@ -30,18 +32,25 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_table(
-    spark: SparkSession, table: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    location: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    changed_folders: Sequence[str] | None = None,
 ) -> None:
     """Make ``table`` show the files at ``location``.
 
     Creates the database and the table if they are absent, adds the columns that the table lacks, and
-    brings its partitions in line with the folders. Repeating it changes nothing.
+    brings its partitions in line with the folders. For a table that exists, ``changed_folders`` confines that to
+    these top-level partition folders. Repeating it changes nothing.
     """
     database, _, _ = table.rpartition(".")
     if database:
         create_database(spark, database)
     storage.make_folder(spark, location)
     name = _quote_table(table)
+    existed = spark.catalog.tableExists(name)
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet {partitioning} "
@@ -51,11 +60,35 @@ def register_table(
     missing = [field for field in schema if field.name.lower() not in known]
     if missing:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    if partition_by and existed and changed_folders is not None:
+        _sync_partitions(spark, name, location, partition_by, changed_folders)
+    elif partition_by:
+        with tuned(spark):
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def _sync_partitions(
+    spark: SparkSession, name: str, location: str, partition_by: Sequence[str], folders: Sequence[str]
+) -> None:
+    stored, registered = {folder for folder in folders if storage.exists(spark, f"{location}/{folder}")}, set()
+    for column in partition_by[1:]:
+        children = ((path, child) for path in stored for child in storage.list_names(spark, f"{location}/{path}"))
+        stored = {f"{path}/{child}" for path, child in children if child.startswith(f"{column}=")}
+    for folder in folders if len(partition_by) > 1 else set(folders) - stored:
+        registered.update(path for (path,) in spark.sql(f"SHOW PARTITIONS {name} {_partition(folder)}").collect())
+    if added := sorted(stored - registered):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
+    if gone := sorted(registered - stored):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
+
+
+def _partition(path: str) -> str:
+    """The SQL for the partition whose folder is ``path``, such as ``a=1/b=2``."""
+    levels = (level.split("=", 1) for level in path.split("/"))
+    return f"PARTITION ({', '.join(f'{quote_name(key)} = {_quote_text(unquote(value))}' for key, value in levels)})"
+
+
 def publish_table(
     rows: DataFrame, table: str, location: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Iterable
@@ -13,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from snapshot_lake import storage
 from snapshot_lake.functions.keys import DATA_SUFFIX
-from snapshot_lake.operators.pruning import within_key_range
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE
-from snapshot_lake.sinks.files import parquet_writer, spread_over
+from snapshot_lake.session import tuned
+from snapshot_lake.sinks.files import parquet_writer, spread_over, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +71,20 @@ class DatedTable:
     def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
         self.recover()
-        parquet_writer(self._arrange(rows, grouped_by_date), "append", self.partition_by).parquet(self.location)
+        with tuned(self.spark):
+            parquet_writer(self._arrange(rows, grouped_by_date), "append", self.partition_by).parquet(self.location)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str], *, grouped_by_date: bool = False) -> None:
-        """Make ``rows``, which come from elsewhere, the whole content of ``dates``; a date without rows is emptied."""
+        """Make ``rows``, which come from elsewhere, the whole content of ``dates``; a date without rows is emptied.
+
+        If the rows cannot be computed, the stored ones stay.
+        """
         self.recover()
-        self._overwrite(self._arrange(rows, grouped_by_date), dates)
+        stored = self._stored(dates)
+        if self.by_ticker and stored:
+            self._through_journal(self._conform(rows), stored)
+        else:
+            self._overwrite(rows, stored, grouped_by_date)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Iterable[str] | None = None) -> None:
         """Replace the rows of ``dates`` (default all) with what ``change`` makes of them.
@@ -85,30 +94,33 @@ class DatedTable:
         """
         self.recover()
         dates = self._stored(dates)
-        rows = self._arrange(change(self.read(dates)), grouped_by_date=False)
-        with storage.own_folder(self.spark, self._journal) as entry:
-            journalled = storage.materialize(rows, f"{entry}/rows")
-            storage.write_bytes(self.spark, f"{entry}/complete")
-            self._overwrite(self._arrange(journalled, grouped_by_date=True), dates)
-            storage.write_bytes(self.spark, f"{entry}/applied")
+        self._through_journal(self._arrange(change(self.read(dates)), grouped_by_date=False), dates)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, *, grouped_by_date: bool = False) -> list[str]:
-        """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows``.
+    def upsert(
+        self, rows: DataFrame, keys: DataFrame, dates: Iterable[str] | None = None, *, grouped_by_date: bool = False
+    ) -> list[str]:
+        """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows`` from elsewhere.
 
-        Only dates that lose a row are rewritten, and these are returned; the others just gain files.
+        Only the ``dates`` that can hold a key are searched: by default those in ``keys``, or else all. The dates
+        that lose a row are returned. One that loses all its rows is written once, one that keeps some goes through
+        the journal, and the others just gain files.
         """
         self.recover()
-        outdated = self._dates_holding(keys)
-        in_outdated = F.col(DATE).isin(outdated)
+        if dates is None and DATE in keys.columns:
+            dates = self.dates_shared_with(keys)
+        loses_all = self._dates_holding(keys, self._stored(dates))
+        replaced, mixed = ([date for date in loses_all if loses_all[date] == wholly] for wholly in (True, False))
 
         def swap(stored: DataFrame) -> DataFrame:
             kept = join_summary(stored, keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.where(in_outdated), allowMissingColumns=True)
+            return kept.unionByName(rows.where(F.col(DATE).isin(mixed)), allowMissingColumns=True)
 
-        self.append(rows.where(~in_outdated), grouped_by_date=grouped_by_date)
-        if outdated:
-            self.rewrite(swap, outdated)
-        return outdated
+        self.append(rows.where(~F.col(DATE).isin(list(loses_all))), grouped_by_date=grouped_by_date)
+        if replaced:
+            self.replace_dates(rows.where(F.col(DATE).isin(replaced)), replaced, grouped_by_date=grouped_by_date)
+        if mixed:
+            self.rewrite(swap, mixed)
+        return sorted(loses_all)
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after its journal entry was complete. Every change starts with this."""
@@ -118,9 +130,7 @@ class DatedTable:
             progress = set(storage.list_names(self.spark, entry))
             if "complete" in progress and "applied" not in progress:
                 log.warning("Finishing the interrupted rewrite in %s", entry)
-                rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
-                self._overwrite(self._arrange(rows, grouped_by_date=True), distinct_dates(rows))
-                storage.write_bytes(self.spark, f"{entry}/applied")
+                self._apply(entry, json.loads(storage.read_text(self.spark, f"{entry}/dates.json")))
 
     def check_exists(self) -> None:
         """Refuse a location that was never written, which would otherwise pass for an empty table."""
@@ -150,20 +160,28 @@ class DatedTable:
         folders = [self.folder(date) for date in self._stored(dates)]
         if folders:
             reader = reader.option("basePath", self.location)
-        return reader.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}").parquet(*folders)
+        with tuned(self.spark):
+            return reader.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}").parquet(*folders)
+
+    def _dates_holding(self, keys: DataFrame, dates: list[str]) -> dict[str, bool]:
+        """Those of ``dates`` with a row that matches a key, and whether all their rows do."""
+        if not dates:
+            return {}
+        stored = self.read(dates).select(*dict.fromkeys([DATE, *keys.columns])).distinct()
+        matched = join_summary(stored, keys.withColumn("_hit", F.lit(True)), keys.columns).groupBy(DATE)
+        counts = matched.agg(F.count("_hit"), F.count("*")).collect()
+        return {date: hits == total for date, hits, total in counts if hits}
+
+    def _through_journal(self, rows: DataFrame, dates: list[str]) -> None:
+        with storage.own_folder(self.spark, self._journal) as entry:
+            write_parquet(rows, f"{entry}/rows")
+            storage.write_bytes(self.spark, f"{entry}/dates.json", json.dumps(dates).encode())
+            storage.write_bytes(self.spark, f"{entry}/complete")
+            self._apply(entry, dates)
 
-    def _dates_holding(self, keys: DataFrame) -> list[str]:
-        if not self.dates():
-            return []
-        if DATE in keys.columns:
-            dates = self.dates_shared_with(keys)
-            if not dates:
-                return []
-            searched = self.read(dates)
-        else:
-            searched = within_key_range(self.read(), keys, keys.columns[0])
-        stored_keys = searched.select(*dict.fromkeys([DATE, *keys.columns])).distinct()
-        return distinct_dates(join_summary(stored_keys, keys, keys.columns, "left_semi"))
+    def _apply(self, entry: str, dates: list[str]) -> None:
+        self._overwrite(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"), dates, grouped_by_date=True)
+        storage.write_bytes(self.spark, f"{entry}/applied")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in the table's types; those that ``rows`` lack are null."""
@@ -177,19 +195,31 @@ class DatedTable:
             return rows.repartitionByRange(tasks, *self.partition_by, "indice")
         return rows if grouped_by_date else spread_over(rows, self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, dates: Iterable[str]) -> None:
+    def _overwrite(self, rows: DataFrame, dates: Iterable[str], grouped_by_date: bool) -> None:
+        """A dynamic overwrite replaces only the innermost folders for which it has rows, so it needs help.
+
+        A date that loses tickers has its own folder overwritten, one date at a time and from the journal. A date
+        that is now empty shows by still holding an old file.
+        """
         old_entries = {date: entry for date in self._stored(dates) if (entry := self._any_entry(date))}
-        writer = parquet_writer(rows, "overwrite", self.partition_by).option("partitionOverwriteMode", "dynamic")
-        # A dynamic overwrite replaces only the innermost folders for which it has rows. It would leave the tickers
-        # that are gone, and the dates that are now empty, which show by still holding an old file.
-        if self.by_ticker:
-            self._empty(old_entries)
-            writer.parquet(self.location)
-        else:
-            writer.parquet(self.location)
+        with tuned(self.spark):
+            shrinking = self._dates_losing_tickers(rows, list(old_entries)) if self.by_ticker and old_entries else []
+            others = self._arrange(rows.where(~F.col(DATE).isin(shrinking)) if shrinking else rows, grouped_by_date)
+            writer = parquet_writer(others, "overwrite", self.partition_by)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
+            for date in shrinking:
+                own = self._arrange(rows.where(F.col(DATE) == date), grouped_by_date).drop(DATE)
+                parquet_writer(own, "overwrite", self.partition_by[1:]).parquet(self.folder(date))
+        if not self.by_ticker:
             old_files = {date: f"{self.folder(date)}/{name}" for date, name in old_entries.items()}
             self._empty(date for date, file in old_files.items() if storage.exists(self.spark, file))
 
+    def _dates_losing_tickers(self, rows: DataFrame, dates: list[str]) -> list[str]:
+        def tickers(of: DataFrame) -> DataFrame:
+            return of.select(*self.partition_by).distinct()
+
+        return distinct_dates(join_summary(tickers(self.read(dates)), tickers(rows), self.partition_by, "left_anti"))
+
     def _empty(self, dates: Iterable[str]) -> None:
         """Overwrite dates with no rows. Being partitioned, such a write leaves no data file at all."""
         for date in dates:

@@ -45,6 +45,11 @@ def write_bytes(spark: SparkSession, location: str, content: bytes = b"") -> Non
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of one small file."""
+    return spark.read.text(location, wholetext=True).first()[0]
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)

@@ -35,7 +35,7 @@ def ingest_on_arrival(
     """Keep the newest sound download of each snapshot in the raw zone, in whatever order downloads come."""
 
     def handle(downloads: DataFrame, batch_id: int) -> None:
-        # A file that vanished between being checked and being stored would leave its snapshot empty.
+        # Downloads are read twice, and one that vanished in between would fail its batch for good.
         with storage.cached(downloads):
             ingest_downloads(downloads, raw, f"{quarantine_location}/batch={batch_id}", file_format, keep_newer=True)
 

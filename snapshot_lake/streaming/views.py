@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from snapshot_lake import storage
 from snapshot_lake.operators.holdings import holding_rows, latest_holdings
 from snapshot_lake.operators.refine import keep_share_classes
+from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE, HOLDING
-from snapshot_lake.sinks.dated_table import DatedTable
+from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.streaming.occurrences import track_occurrences
 from snapshot_lake.streaming.runtime import Schedule
@@ -51,13 +52,24 @@ def maintain_latest_compositions(raw_rows: DataFrame, table: DatedTable, schedul
     """Keep each index's holdings on its latest date in ``table`` (``schemas.COMPOSITIONS``).
 
     A batch is merged with the stored holdings by taking the latest date and the greatest weight, which gives
-    the same result however rows are ordered, split or repeated.
+    the same result however rows are ordered, split or repeated. Only the old and new dates of the indices that
+    change are rewritten; a batch that changes none writes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return latest_holdings(batch.unionByName(stored.withColumnRenamed("weight", "part_percent")))
-
-        table.rewrite(merge)
+        table.recover()
+        with storage.own_folder(table.spark, f"{schedule.checkpoint}/merges") as folder:
+            offered = storage.materialize(latest_holdings(batch).select(*table.schema.names), f"{folder}/offered")
+            stored = _of_indices(table.read(), offered)
+            merged = latest_holdings(offered.union(stored).withColumnRenamed("weight", "part_percent"))
+            merged = storage.materialize(merged.select(*table.schema.names), f"{folder}/merged")
+            changed = storage.materialize(merged.subtract(stored).select("indice").distinct(), f"{folder}/changed")
+            rows = _of_indices(merged, changed)
+            if dates := distinct_dates(rows.union(_of_indices(stored, changed))):
+                table.rewrite(lambda old: _of_indices(old, changed, "left_anti").unionByName(rows), dates)
 
     return schedule.start(holding_rows(raw_rows).select(*HOLDING, "part_percent"), handle)
+
+
+def _of_indices(rows: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    return join_summary(rows, chosen.select("indice").distinct(), ["indice"], how)

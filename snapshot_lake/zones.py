@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.dates import parse_partition_date
-from snapshot_lake.functions.keys import index_from_file_name, snapshot_key
+from snapshot_lake.functions.keys import DATA_SUFFIX, index_from_file_name, snapshot_key
+from snapshot_lake.operators.class_names import merge_names, names_in
 from snapshot_lake.operators.class_reports import names_per_class
-from snapshot_lake.session import apply_defaults
 from snapshot_lake.sinks.catalog import create_database, register_table
 from snapshot_lake.sinks.dated_table import DatedTable
 from snapshot_lake.sinks.files import write_parquet
@@ -53,17 +53,35 @@ class RefinedZone(DatedTable):
         self.summary_location = summary_location
         self.table = table
 
-    def publish(self, names: DataFrame | None = None) -> None:
-        """Bring the summary and then the catalog up to the stored rows.
+    def publish(self, changed: Sequence[str] | None = None) -> None:
+        """Bring the summary and then the catalog up to the stored rows, of which only ``changed`` dates are new.
 
-        A caller that knows all their classes and ``names`` can pass these to spare the scan.
+        Other dates are read only if the names kept from the last time are missing, or if a correction took away the
+        proof of a name that also occurred elsewhere. Two places take turns to hold those names.
         """
-        write_parquet(names_per_class(self.read() if names is None else names), self.summary_location)
-        self.register()
-
-    def register(self) -> None:
+        places, stamp = [f"{self.summary_location}_names/{turn}" for turn in (0, 1)], self._summary_stamp()
+        known = next((place for place in places if storage.exists(self.spark, f"{place}/{stamp}")), None)
+        target, names = places[known == places[0]], None
+        if known and changed is not None:
+            fresh = names_in(self.read(changed))
+            merged = merge_names(self.spark.read.schema(fresh.schema).parquet(known), fresh, changed)
+            names = storage.materialize(merged, target)
+        if names is None or not names.where(F.col("seen_on").isNull()).isEmpty():
+            names = storage.materialize(names_in(self.read()), target)
+        write_parquet(names_per_class(names), self.summary_location)
+        self.register(changed if known else None)
+        storage.write_bytes(self.spark, f"{target}/{self._summary_stamp()}")
+
+    def register(self, changed: Sequence[str] | None = None) -> None:
+        """Create or update the catalog table; with ``changed``, only the partitions of those dates are looked at."""
         self.check_layout()
-        register_table(self.spark, self.table, self.location, self.schema, self.partition_by)
+        folders = None if changed is None else [self.folder(date).rpartition("/")[2] for date in changed]
+        register_table(self.spark, self.table, self.location, self.schema, self.partition_by, folders)
+
+    def _summary_stamp(self) -> str:
+        """A hidden file name that identifies the stored summary, since Spark names the files of every write anew."""
+        files = [name for name in storage.list_names(self.spark, self.summary_location) if name.endswith(DATA_SUFFIX)]
+        return f"_describes_{min(files, default='nothing')}"
 
     def read_summary(self) -> DataFrame:
         return self.spark.read.schema(schemas.CLASS_SUMMARY).parquet(self.summary_location)
@@ -81,7 +99,7 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession, *, by_ticker: bool = False) -> Lake:
         """An empty lake with a database of its own, in the cluster's shared scratch folder."""
-        root = storage.scratch_folder(apply_defaults(spark), "lake")
+        root = storage.scratch_folder(spark, "lake")
         database = root.rpartition("/")[2].replace("-", "_")
         create_database(spark, database, f"{root}/catalog")
         return cls(spark, root, database, by_ticker)

@@ -77,7 +77,7 @@ def test_a_rewrite_that_fails_early_changes_nothing(spark, table):
 def test_a_rewrite_that_stops_while_swapping_folders_loses_nothing(spark, table, monkeypatch):
     table.append(holdings(spark, ("1", "I", "A"), ("1", "I", "A"), ("2", "I", "B")))
 
-    def stop_midway(rows, dates):
+    def stop_midway(*_, **__):
         shutil.rmtree(table.folder("1"))
         raise KeyboardInterrupt
 
@@ -90,6 +90,23 @@ def test_a_rewrite_that_stops_while_swapping_folders_loses_nothing(spark, table,
     assert content(table) == [("1", "I", "A"), ("1", "I", "LATER"), ("2", "I", "B")]
 
 
+def test_a_replacement_that_fails_keeps_the_old_rows(spark, table):
+    table.append(holdings(spark, ("1", "I", "A"), ("1", "I", "B")))
+    faulty = holdings(spark, ("1", "I", "A")).withColumn("weight", F.raise_error("made-up fault"))
+    with pytest.raises(Exception, match="made-up fault"):
+        table.replace_dates(faulty, ["1"])
+    assert content(table) == [("1", "I", "A"), ("1", "I", "B")]
+
+
+def test_recovery_empties_a_date_that_the_rewrite_emptied(spark, table, monkeypatch):
+    table.append(holdings(spark, ("1", "I", "A"), ("2", "I", "B")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "_overwrite", lambda *_, **__: 1 / 0)
+        table.rewrite(lambda stored: stored.where("codigo = 'A'"))
+    table.recover()
+    assert content(table) == [("1", "I", "A")]
+
+
 def test_files_left_by_a_killed_append_are_never_committed(spark, tmp_path):
     killed, table = (DatedTable(spark, str(tmp_path / name), schemas.COMPOSITIONS) for name in ("killed", "table"))
     killed.append(holdings(spark, ("1", "I", "HALF")))

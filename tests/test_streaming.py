@@ -1,5 +1,4 @@
 import datetime as dt
-import itertools
 import os
 from pathlib import Path
 
@@ -7,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapshot_lake import schemas
+from snapshot_lake.operators.class_reports import names_per_class
 from snapshot_lake.operators.refine import refine_rows
 from snapshot_lake.plans.ingest import ingest_downloads
 from snapshot_lake.plans.refine import refine_into, refine_zone
@@ -15,8 +15,7 @@ from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.streaming import ingest, notifications, refine, views
 from snapshot_lake.streaming.replay import split_by_arrival
 from snapshot_lake.streaming.runtime import Schedule, watch_parquet
-from snapshot_lake.streaming.summary import publish_changes
-from snapshot_lake.zones import Lake
+from snapshot_lake.zones import Lake, RefinedZone
 from tests.support import composition_file, data_files, download, frame, notification, raw_frame, raw_row, rows_of, utc
 
 AS_OF = dt.date(2025, 7, 31)
@@ -147,7 +146,7 @@ def test_a_download_that_vanishes_after_its_check_is_still_stored(lake, schedule
     file = Path(lake.path("landing/2025-07-25/IDX.csv"))
     file.parent.mkdir(parents=True)
     file.write_bytes(composition_file("A3;A;ON;1;1"))
-    monkeypatch.setattr("snapshot_lake.plans.ingest.warn_about_classes", lambda _: file.unlink())
+    monkeypatch.setattr("snapshot_lake.plans.ingest.warn_about_classes", lambda *_: file.unlink())
     ingest.ingest_on_arrival(lake.path("landing"), lake.raw, lake.file_quarantine, schedule).awaitTermination()
     assert not file.exists()
     assert rows_of(lake.raw.read(), "codigo") == [("A3",)]
@@ -182,14 +181,14 @@ def test_a_crash_between_the_rewrite_and_the_summary_is_made_up_for(spark, lake,
 
     deliver_and_run(raw_row(), raw_row(date="20250724", acao="WITHDRAWN"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(refine, "publish_changes", lambda *_: 1 / 0)
+        patch.setattr(RefinedZone, "publish", lambda *_: 1 / 0)
         deliver_and_run(raw_row(date="20250724", tipo=None, upload_id=2))
     deliver_and_run()
     assert rows_of(lake.refined.read_summary()) == [("ON", 1)]
 
 
-def test_the_summary_follows_corrections_and_reads_other_dates_only_when_it_must(spark, lake, schedule, monkeypatch):
-    refined, batch_ids, whole_reads = lake.refined, itertools.count(), []
+def test_the_summary_follows_corrections_and_reads_other_dates_only_when_it_must(spark, lake, monkeypatch):
+    refined, whole_reads = lake.refined, []
     read = refined.read
     monkeypatch.setattr(refined, "read", lambda dates=None: whole_reads.append(dates is None) or read(dates))
 
@@ -200,7 +199,7 @@ def test_the_summary_follows_corrections_and_reads_other_dates_only_when_it_must
         """The summary once a batch has left these names on the date, and whether the whole table was read."""
         store(date, *names)
         whole_reads.clear()
-        publish_changes(refined, [date], schedule, next(batch_ids))
+        refined.publish([date])
         return rows_of(refined.read_summary()), any(whole_reads)
 
     assert after_batch("20250701", "KEPT", "TYPO", "MOVED") == ([("ON", 3)], True)
@@ -210,7 +209,7 @@ def test_the_summary_follows_corrections_and_reads_other_dates_only_when_it_must
     assert after_batch("20250702", None) == ([("ON", 1)], False)
 
     store("20250601", "FROM ANOTHER JOB")
-    refined.publish()
+    write_parquet(names_per_class(refined.read()), refined.summary_location)
     assert after_batch("20250701") == ([("ON", 1)], True)
     assert after_batch("20250601") == ([("ON", 0)], False)
 
