@@ -10,10 +10,10 @@ from snapshot_lake.functions.numbers import grouped_integer
 from snapshot_lake.operators.audits import HALF_THOUSANDTHS_PER_POINT
 from snapshot_lake.operators.holdings import compare_snapshots, dated_rows, holding_rows, index_timeline
 from snapshot_lake.operators.membership import turnover
+from snapshot_lake.operators.timeliness import stale_snapshots
 from snapshot_lake.schemas import DATE, SNAPSHOT
 
-# Normal movement is learnt from this many earlier snapshots, of which at least a few must be usable.
-HISTORY = 20
+# Normal movement is learnt only from at least this many usable earlier snapshots.
 MIN_HISTORY = 5
 # A move is unusual at this many robust standard deviations above the index's median.
 UNUSUAL_SCORE = 8.0
@@ -27,31 +27,33 @@ _MAD_TO_SIGMA = 1.4826
 _MOVE = ["turnover", "baseline_dt", "changed_members"]
 
 
-def snapshot_anomalies(raw: DataFrame) -> DataFrame:
+def snapshot_anomalies(raw: DataFrame, history: int = 20) -> DataFrame:
     """Give every snapshot a ``verdict``: normal, rebalanced, stale, corrupted, or new while there is no history.
 
     Each snapshot is compared with the index's latest earlier sound one: its weights added up and its tickers
-    were legible. ``movement_score`` measures that turnover against the median and spread of the index's recent
-    ones. A large move is a rebalance if the snapshot is sound and members or quantities changed with it.
+    were legible. ``movement_score`` measures that turnover against the median and spread of the index's last
+    ``history`` snapshots. A large move is a rebalance if the snapshot is sound and members or quantities changed with
+    it. A sound snapshot that repeats the one before is stale.
     ``reason`` says what is wrong with a corrupted snapshot:
 
-    - weights_off: the total misses 100 by more than the index moves in a normal day (a cut-off file,
+    - weights_off: the total misses 100 by more than the rounding of its weights allows (a cut-off file,
       repeated lines, a misplaced decimal mark);
     - garbled_tickers: as much weight as that lies on missing, padded or lower-case tickers;
     - foreign_portfolio: nearly all the weight moved (another index's file);
     - unexplained_move: weights jumped although no member and no quantity changed.
     """
     scratch = storage.scratch_folder(raw.sparkSession, "anomalies")
-    totals = storage.materialize(_totals_and_baselines(raw), f"{scratch}/totals")
+    repeats = stale_snapshots(raw).select(*SNAPSHOT, F.lit(True).alias("is_repeat"))
+    totals = storage.materialize(_totals_and_baselines(raw).join(repeats, SNAPSHOT, "left"), f"{scratch}/totals")
     moves = storage.materialize(_moves(raw, totals), f"{scratch}/moves")
 
     # A file can look sound and still be wrong, and the day after it then looks like another accident. So every
     # suspect is also compared with the baseline before, and the smaller move counts.
-    suspects = _with_verdicts(totals, moves).where(F.col("is_sound") & F.col("reason").isNotNull())
+    suspects = _with_verdicts(totals, moves, history).where(F.col("is_sound") & F.col("reason").isNotNull())
     suspects = suspects.select(*SNAPSHOT, F.col("fallback_dt").alias("previous_dt"))
     second_looks = _moves(raw, storage.materialize(suspects, f"{scratch}/suspects"))
     smallest = moves.union(second_looks).groupBy(*SNAPSHOT).agg(F.min(F.struct(*_MOVE)).alias("move"))
-    return _with_verdicts(totals, smallest.select(*SNAPSHOT, "move.*")).select(
+    return _with_verdicts(totals, smallest.select(*SNAPSHOT, "move.*"), history).select(
         *SNAPSHOT, "baseline_dt", "weight_sum", "turnover", "usual_turnover", "movement_score", "verdict", "reason"
     )
 
@@ -89,33 +91,33 @@ def _moves(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     return moves.select(*SNAPSHOT, *_MOVE)
 
 
-def _with_verdicts(totals: DataFrame, moves: DataFrame) -> DataFrame:
+def _with_verdicts(totals: DataFrame, moves: DataFrame, history: int) -> DataFrame:
     moved, usual = F.col("turnover"), F.col("usual_turnover")
     unusual = F.col("movement_score") > UNUSUAL_SCORE
-    noise = F.greatest(usual, F.col("tolerance"))
     reason = (
-        F.when(F.col("weight_gap") > noise, "weights_off")
-        .when(F.col("garbled_weight") > noise, "garbled_tickers")
+        F.when(F.col("weight_gap") > F.col("tolerance"), "weights_off")
+        .when(F.col("garbled_weight") > F.col("tolerance"), "garbled_tickers")
         .when(moved > FOREIGN_TURNOVER, "foreign_portfolio")
         .when(unusual & (F.col("changed_members") == 0), "unexplained_move")
     )
     verdict = (
         F.when(F.col("reason").isNotNull(), "corrupted")
+        .when(F.col("is_repeat"), "stale")
         .when(usual.isNull() | moved.isNull(), "new")
         .when((moved == 0) & (usual > 0), "stale")
         .when(unusual, "rebalanced")
         .otherwise("normal")
     )
-    scored = _with_normal_movement(totals.join(moves, SNAPSHOT, "left"))
+    scored = _with_normal_movement(totals.join(moves, SNAPSHOT, "left"), history)
     return scored.withColumn("reason", reason).withColumn("verdict", verdict)
 
 
-def _with_normal_movement(moves: DataFrame) -> DataFrame:
+def _with_normal_movement(moves: DataFrame, history: int) -> DataFrame:
     moved, recent, usual = F.col("turnover"), F.col("recent"), F.col("usual_turnover")
-    history = F.collect_list(F.when(F.col("is_sound"), moved)).over(index_timeline().rowsBetween(-HISTORY, -1))
+    earlier = F.collect_list(F.when(F.col("is_sound"), moved)).over(index_timeline().rowsBetween(-history, -1))
     deviation = _MAD_TO_SIGMA * _median(F.transform(recent, lambda value: F.abs(value - usual)))
     return (
-        moves.withColumn("recent", history)
+        moves.withColumn("recent", earlier)
         .withColumn("usual_turnover", F.when(F.size(recent) >= MIN_HISTORY, _median(recent)))
         .withColumn("movement_score", (moved - usual) / F.greatest(deviation, usual / 4, F.lit(MIN_SPREAD)))
     )

@@ -18,7 +18,6 @@ PROFILE = ["on_share", "pn_share", "unt_share", "max_share"]
 
 Centre = Sequence[float]
 
-_PROFILES_PER_TASK = 500_000
 # Profiles closer than this differ only by the order in which their weights were added.
 _SAME_PROFILE = 1e-9
 
@@ -35,17 +34,17 @@ def index_profiles(raw: DataFrame) -> DataFrame:
     return latest.groupBy("indice").agg(*[value.alias(name) for name, value in zip(PROFILE, shares)])
 
 
-def cluster_indices(raw: DataFrame, clusters: int = 5, restarts: int = 10) -> DataFrame:
+def cluster_indices(raw: DataFrame, clusters: int = 5, restarts: int = 10, partitions: int = 4) -> DataFrame:
     """Each index's profile, its k-means ``cluster_id`` and its ``distance`` from the cluster's mean.
 
-    No cluster is empty; with fewer distinct profiles than ``clusters``, each is a cluster of its own.
+    No cluster is empty; with fewer distinct profiles than ``clusters``, each is a cluster of its own. Each of the
+    ``restarts`` is spread over ``partitions`` tasks; the seeded draws depend on that number, and on nothing else.
     """
     profiles = storage.materialize(index_profiles(raw), storage.scratch_folder(raw.sparkSession, "profiles"))
-    count = profiles.count()
-    if count == 0:
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_centres(profiles, count, clusters, restarts)
+    centres = _best_centres(profiles, partitions, clusters, restarts)
     means = _cluster_means(profiles, centres)
     # k-means can end with too few clusters; the profile farthest from its centre then founds another.
     while len(means) < clusters:
@@ -63,10 +62,10 @@ def cluster_indices(raw: DataFrame, clusters: int = 5, restarts: int = 10) -> Da
     return numbered.withColumn("distance", distances[F.col("cluster_id")])
 
 
-def _best_centres(profiles: DataFrame, count: int, clusters: int, restarts: int) -> list[Centre]:
+def _best_centres(profiles: DataFrame, partitions: int, clusters: int, restarts: int) -> list[Centre]:
     """The centres of the cheapest of several seeded k-means runs, which share the cluster side by side."""
     # Seeds give the same draws only on the same partitions in the same order.
-    ordered = profiles.repartition(count // _PROFILES_PER_TASK + 1, "indice").sortWithinPartitions("indice")
+    ordered = profiles.repartition(partitions, "indice").sortWithinPartitions("indice")
     points = VectorAssembler(inputCols=PROFILE, outputCol="features").transform(ordered).select("features")
 
     @inheritable_thread_target(profiles.sparkSession)

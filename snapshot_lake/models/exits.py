@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake import storage
 from snapshot_lake.functions.dates import month_of
 from snapshot_lake.operators.holdings import holding_rows, holdings, on_latest_date
-from snapshot_lake.operators.skew import join_summary
+from snapshot_lake.operators.skew import join_summary, with_position
 from snapshot_lake.schemas import DATE
 
 FEATURES = ["lightness", "tail_lightness", "relative_weight", "index_size", "weight_missing"]
@@ -29,24 +29,22 @@ def month_end_holdings(raw: DataFrame, first_month: str, last_month: str) -> Dat
 def with_features(members: DataFrame) -> DataFrame:
     """Describe each member by its standing within its index; reviews mostly drop the lightest.
 
-    ``lightness`` is the fraction of heavier members. It is counted on the published grid of weights (three
-    decimals, 0 to 100), which bounds the window however large the index is.
+    ``lightness`` is the fraction of heavier members, a missing weight counting as 0. Weights are ranked in bands,
+    so no task sorts a whole index.
     """
-    level = F.round(F.least(F.greatest(F.zeroifnull("weight"), F.lit(0.0)), F.lit(100.0)), 3)
-    levelled = members.withColumn("level", level)
-    index, count = Window.partitionBy("indice"), F.col("count")
-    size = F.sum(count).over(index)
-    mean_level = F.sum(F.col("level") * count).over(index) / size
-    standings = (
-        levelled.groupBy("indice", "level")
-        .count()
-        .select(
-            "indice",
-            "level",
-            ((F.sum(count).over(index.orderBy(F.desc("level"))) - count) / size).alias("lightness"),
-            F.log1p(F.zeroifnull(F.try_divide("level", mean_level))).alias("relative_weight"),
-            F.log(size).alias("index_size"),
-        )
+    level, count = F.col("level"), F.col("count")
+    levelled = members.withColumn("level", F.zeroifnull("weight"))
+    levels = levelled.groupBy("indice", "level").count()
+    band = -F.signum(level) * F.round(F.log1p(F.abs(level)), 2)
+    positive = F.greatest(level, F.lit(0.0))
+    means = levelled.groupBy("indice").agg(F.avg(positive).alias("mean_level"))
+    placed = with_position(levels, ["indice"], band, [F.desc("level")], count)
+    standings = join_summary(placed, means, ["indice"]).select(
+        "indice",
+        "level",
+        (F.col("preceding") / F.col("total")).alias("lightness"),
+        F.log1p(F.zeroifnull(F.try_divide(positive, "mean_level"))).alias("relative_weight"),
+        F.log("total").alias("index_size"),
     )
     return join_summary(levelled, standings, ["indice", "level"]).withColumns(
         {"tail_lightness": F.pow("lightness", 4), "weight_missing": F.col("weight").isNull().cast("double")}

@@ -3,6 +3,7 @@
 This is a set-similarity join with prefix and position filters (Bayardo et al., WWW 2007; Xiao et al.,
 WWW 2008). Every index lists its tickers in one global order, rarest first. Two similar indices must share a
 ticker early in both lists, so the popular tickers, which would pair nearly everything, are hardly joined on.
+A bitmap of each index's tickers (Sandes et al., 2020) then rules out most pairs that met by chance.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from snapshot_lake.operators.holdings import latest_holdings
 from snapshot_lake.operators.skew import join_summary, with_position
 
 INDICES_PER_BLOCK = 1_000
+TICKERS_PER_BLOCK = 256
 _BANDS_PER_FREQUENCY = 256
+_BITMAP_WORDS = 16
 
 
 def index_overlap(raw: DataFrame, min_jaccard: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -27,11 +30,17 @@ def index_overlap(raw: DataFrame, min_jaccard: Fraction = Fraction(1, 2)) -> Dat
     scratch = storage.scratch_folder(raw.sparkSession, "overlap")
     latest = latest_holdings(raw).select("indice", "codigo", F.zeroifnull("weight").alias("weight"))
     members = storage.materialize(latest, f"{scratch}/members")
-    candidates = _candidates(storage.materialize(_rarest_first(members), f"{scratch}/ranked"), min_jaccard)
+    candidates = candidate_pairs(members, min_jaccard, scratch)
 
+    # A large index is verified a block of its tickers at a time, so that its pairs spread over many tasks.
+    blocks = F.ceil(F.col("small_size") / TICKERS_PER_BLOCK)
+    sizes = members.groupBy(F.col("indice").alias("small")).agg(F.count("*").alias("small_size"))
+    tickers = join_summary(members.toDF("small", "codigo", "small_weight"), sizes, ["small"])
+    tickers = tickers.withColumn("block", F.pmod(F.xxhash64("codigo"), blocks)).drop("small_size")
     shared = F.col("shared_count")
     return (
-        candidates.join(members.toDF("small", "codigo", "small_weight"), "small")
+        candidates.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(tickers, ["small", "block"])
         .join(members.toDF("large", "codigo", "large_weight"), ["large", "codigo"])
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared_count"), F.sum(F.least("small_weight", "large_weight")).alias("shared_weight"))
@@ -46,6 +55,23 @@ def index_overlap(raw: DataFrame, min_jaccard: Fraction = Fraction(1, 2)) -> Dat
     )
 
 
+def candidate_pairs(members: DataFrame, threshold: Fraction, scratch: str) -> DataFrame:
+    """The pairs (``small``, ``large``) of ``members``' indices that have to be verified; no similar pair is missed.
+
+    Each ticker flips one bit of its index's bitmap, so two indices differ in at least as many tickers as bits.
+    """
+    place = F.pmod(F.xxhash64("codigo"), 64 * _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = [F.bit_xor(F.when(F.floor(place / 64) == word, bit).otherwise(0)) for word in range(_BITMAP_WORDS)]
+    bitmaps = storage.materialize(members.groupBy("indice").agg(F.array(*words).alias("bits")), f"{scratch}/bitmaps")
+    pairs = _meeting_pairs(storage.materialize(_rarest_first(members), f"{scratch}/ranked"), threshold)
+    for side in ("small", "large"):
+        pairs = join_summary(pairs, bitmaps.toDF(side, f"{side}_bits"), [side])
+    flipped = sum(F.bit_count(F.col("small_bits")[at].bitwiseXOR(F.col("large_bits")[at])) for at in range(len(words)))
+    most_shared = F.floor((F.col("sizes") - flipped) / 2)
+    return pairs.where(_suffices(most_shared, F.col("sizes"), threshold)).drop("small_bits", "large_bits")
+
+
 def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """``shared / (sizes - shared) >= threshold``, in whole numbers so that the bound itself is exact."""
     return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
@@ -69,7 +95,7 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+def _meeting_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (``small``, ``large``) that meet on a ticker with enough of both lists left to reach the threshold."""
     size, remaining = F.col("size"), F.col("remaining")
     # A ticker that is early in very many lists, as among near copies of one index, is joined block by block.
@@ -94,6 +120,6 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         small.join(large, ["codigo", "block"])
         .where(in_order & reachable)
-        .select("small", "large", (small_size + large_size).alias("sizes"))
+        .select("small", "large", small_size, (small_size + large_size).alias("sizes"))
         .distinct()
     )

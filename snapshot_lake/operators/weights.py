@@ -84,10 +84,14 @@ def capped_weights(raw: DataFrame, cap: float = 10.0) -> DataFrame:
     if not 0 < cap <= FULL_WEIGHT:
         raise ValueError("The cap must be above 0 and at most 100.")
     held, weight, members = positive_holdings(raw), F.col("weight"), F.col("members")
-    totals = held.groupBy(*SNAPSHOT).agg(F.count("*").alias("members"), F.sum(weight).alias("total"))
-    uncapped_weight = F.greatest(F.col("total") - F.col("running_weight"), F.lit(0.0)) + weight
+    leaders = _heaviest(held, math.ceil(FULL_WEIGHT / cap))
+    # The rest is added up directly, from the lightest on: taking the leaders from the total would cancel its digits.
+    placed = join_summary(held, leaders.select(*HOLDING, "place"), HOLDING).groupBy(*SNAPSHOT)
+    totals = placed.agg(F.count("*").alias("members"), F.sum(F.when(F.col("place").isNull(), weight)).alias("tail"))
+    from_lightest = Window.partitionBy(*SNAPSHOT).orderBy(F.desc("place"))
+    uncapped_weight = F.zeroifnull("tail") + F.col("lighter_leaders")
     factors = (
-        _heaviest(held, math.ceil(FULL_WEIGHT / cap))
+        leaders.withColumn("lighter_leaders", F.sum(weight).over(from_lightest))
         .join(totals, SNAPSHOT)
         .groupBy(*SNAPSHOT, members)
         .agg(F.max((FULL_WEIGHT - cap * (F.col("place") - 1)) / uncapped_weight).alias("factor"))
