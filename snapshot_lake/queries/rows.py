@@ -10,7 +10,7 @@ from snapshot_lake.operators import profiling, refine, steps
 from snapshot_lake.queries.inputs import read_raw
 from snapshot_lake.queries.parameters import AS_OF, NOW, REPORT_DATE
 from snapshot_lake.schemas import DATE, FIELDS, HOLDING, SNAPSHOT, SOURCE_NAMES
-from snapshot_lake.sources.exports import read_export
+from snapshot_lake.sources.exports import export_location, read_export
 
 _AGES = f"""
     SELECT indice, dt_particao, codigo, acao, tipo, qtde_teorica, part_percent, processed_at,
@@ -119,8 +119,8 @@ def stamp_and_age_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's numbers of rows and columns."""
-    return profiling.table_shape(read_raw(spark, data_dir))
+    """The numbers of rows and columns that the raw table's files hold."""
+    return profiling.table_shape(spark.read.parquet(export_location(data_dir, "raw_holdings")))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions import keys
-from snapshot_lake.operators import class_reports, refine
+from snapshot_lake.operators import class_reports, refine, uploads
 from snapshot_lake.queries.inputs import lake_with_history, lake_with_raw_zone, read_history, read_raw, refined_rows
 from snapshot_lake.queries.parameters import AS_OF, REPORT_DATE, START_OF_JULY
 from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
 from snapshot_lake.sinks import catalog, files, quality
+from snapshot_lake.sources.exports import read_export
 from snapshot_lake.sources.files import read_parquet_file, read_parquet_tree, read_quoted_csv
 from snapshot_lake.zones import Lake
 
@@ -58,38 +59,44 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone after the report date has been stored a second time, which replaces the first."""
+    """The raw zone after the report date has been stored again with its re-uploads, which replaces what it held."""
     raw = lake_with_raw_zone(spark, data_dir).raw
-    raw.replace_dates(refine.on_date(read_raw(spark, data_dir), REPORT_DATE), [REPORT_DATE])
+    corrected = uploads.with_uploads_applied(read_raw(spark, data_dir), read_export(spark, data_dir, "raw_reuploads"))
+    raw.replace_dates(refine.on_date(corrected, REPORT_DATE), [REPORT_DATE])
     return raw.read().select(*SNAPSHOT, *FIELDS)
 
 
 def refined_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refined history after one more run has appended the refined raw rows."""
-    refined = lake_with_history(spark, data_dir).refined
+    """The registered table, by date and then ticker, after the history and the refined raw rows have been appended."""
+    refined = Lake.scratch(spark, by_ticker=True).refined
+    refined.append(read_history(spark, data_dir))
     refined.append(refine.refine_rows(read_raw(spark, data_dir), AS_OF))
-    return refined.read().select(*schemas.REFINED_HOLDINGS.names)
+    refined.register()
+    return refined_rows(spark, refined.table)
 
 
 def class_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refined history, stored with one folder per class."""
+    """A target with one folder per class, after the refined history has replaced the refined raw rows in it."""
     history, location = read_history(spark, data_dir), storage.scratch_folder(spark, "by-class")
-    files.write_parquet(history, location, ["tipo"])
+    for rows in (refine.refine_rows(read_raw(spark, data_dir), AS_OF), history):
+        files.write_parquet(rows, location, ["tipo"])
     return spark.read.schema(history.schema).parquet(location).select(*history.columns)
 
 
 def summary_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored class summary of the refined history."""
+    """The stored class summary after that of the refined history has replaced that of the raw rows."""
     refined = Lake.scratch(spark).refined
-    files.write_parquet(class_reports.names_per_class(read_history(spark, data_dir)), refined.summary_location)
+    for rows in (read_raw(spark, data_dir), read_history(spark, data_dir)):
+        files.write_parquet(class_reports.names_per_class(rows), refined.summary_location)
     return refined.read_summary()
 
 
 def catalog_update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names per snapshot and class, written by class with the catalog entry made by the same call."""
+    """Names per snapshot and class: the history's create the table, and the raw rows' add files and partitions."""
     lake = Lake.scratch(spark)
-    summary = class_reports.names_per_class(read_history(spark, data_dir), *SNAPSHOT)
-    catalog.publish_table(summary, lake.table("names"), lake.path("names"), ["tipo"])
+    for rows in (read_history(spark, data_dir), read_raw(spark, data_dir)):
+        summary = class_reports.names_per_class(rows, *SNAPSHOT)
+        catalog.publish_table(summary, lake.table("names"), lake.path("names"), ["tipo"])
     return spark.table(lake.table("names")).select(*summary.columns)
 
 
@@ -105,10 +112,11 @@ def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct lines of an exported report of tickers per snapshot and class, as they stand in its files."""
+    """The lines of an exported report of tickers per snapshot and class; the header, which each file has, once."""
     location = storage.scratch_folder(spark, "report")
     files.write_quoted_csv(class_reports.tickers_per_class(read_history(spark, data_dir), *SNAPSHOT), location)
-    return spark.read.text(location).toDF("line").distinct()
+    lines, is_header = spark.read.text(location).toDF("line"), F.col("line").startswith('"indice","dt_particao",')
+    return lines.where(is_header).distinct().union(lines.where(~is_header))
 
 
 def export_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``tables`` in DuckDB's SQL."""
 
-from snapshot_lake.queries.common_sql import KEPT_CLASS, RAW_COLUMNS, REFINED_RAW
+from snapshot_lake.queries.common_sql import CORRECTED_RAW, KEPT_CLASS, RAW_COLUMNS, REFINED_RAW
 
 PARQUET_FILE_SCAN = "SELECT * FROM raw_holdings"
 
@@ -19,7 +19,10 @@ CATALOG_SCAN = "SELECT * FROM refined_history"
 
 REGISTER_TABLE = "SELECT dt_particao, tipo, count(*) AS row_count FROM refined_history GROUP BY ALL"
 
-RAW_SNAPSHOT_SINK = f"SELECT {RAW_COLUMNS} FROM raw_holdings"
+RAW_SNAPSHOT_SINK = f"""
+    SELECT {RAW_COLUMNS} FROM raw_holdings WHERE dt_particao <> '20250731'
+    UNION ALL SELECT {RAW_COLUMNS} FROM {CORRECTED_RAW} WHERE dt_particao = '20250731'
+"""
 
 REFINED_APPEND_SINK = f"SELECT * FROM refined_history UNION ALL SELECT * FROM {REFINED_RAW}"
 
@@ -29,6 +32,7 @@ SUMMARY_OVERWRITE_SINK = "SELECT tipo, count(DISTINCT acao) AS num_acoes FROM re
 
 CATALOG_UPDATE_SINK = """
     SELECT indice, dt_particao, tipo, count(DISTINCT acao) AS num_acoes FROM refined_history GROUP BY ALL
+    UNION ALL SELECT indice, dt_particao, tipo, count(DISTINCT acao) FROM raw_holdings GROUP BY ALL
 """
 
 CATALOG_SCHEMA_UPDATE = """
@@ -39,7 +43,7 @@ CATALOG_SCHEMA_UPDATE = """
 
 REPORT_CSV_SINK = """
     SELECT '"indice","dt_particao","tipo","num_acoes"' AS line
-    UNION
+    UNION ALL
     SELECT '"' || concat_ws('","', indice, dt_particao, tipo, count(DISTINCT codigo)) || '"'
     FROM refined_history GROUP BY indice, dt_particao, tipo
 """
