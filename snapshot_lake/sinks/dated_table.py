@@ -37,6 +37,9 @@ class DatedTable:
     One job writes to a table at a time.
     """
 
+    # True for a table that can be made again from another, so that a date may be swapped without the journal.
+    is_derived = False
+
     def __init__(self, spark: SparkSession, location: str, schema: StructType, *, by_ticker: bool = False) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
@@ -102,14 +105,15 @@ class DatedTable:
         """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows`` from elsewhere.
 
         Only the ``dates`` that can hold a key are searched: by default those in ``keys``, or else all. The dates
-        that lose a row are returned. One that loses all its rows is written once, one that keeps some goes through
-        the journal, and the others just gain files.
+        that lose a row are returned; the others just gain files. They go through the journal, except that a date
+        which loses all its rows in a derived table is written only once.
         """
         self.recover()
         if dates is None and DATE in keys.columns:
             dates = self.dates_shared_with(keys)
         loses_all = self._dates_holding(keys, self._stored(dates))
-        replaced, mixed = ([date for date in loses_all if loses_all[date] == wholly] for wholly in (True, False))
+        replaced = [date for date, wholly in loses_all.items() if wholly and self.is_derived]
+        mixed = sorted(set(loses_all).difference(replaced))
 
         def swap(stored: DataFrame) -> DataFrame:
             kept = join_summary(stored, keys, keys.columns, "left_anti")

@@ -46,6 +46,8 @@ class RawZone(DatedTable):
 class RefinedZone(DatedTable):
     """Cleaned rows, with the class summary and the catalog table that describe them."""
 
+    is_derived = True
+
     def __init__(
         self, spark: SparkSession, location: str, summary_location: str, table: str, *, by_ticker: bool = False
     ) -> None:
