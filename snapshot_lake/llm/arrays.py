@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -28,6 +28,14 @@ def combine(*columns: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes ``values[start:end]`` for many non-empty spans, in constant time for each."""
+    powers = np.cumprod(np.full(len(values), GOLDEN))
+    prefixes = np.append(np.uint64(0), np.cumsum(values * powers))
+    inverses = np.cumprod(np.full(len(values), pow(int(GOLDEN), -1, 1 << 64), np.uint64))
+    return lambda starts, ends: (prefixes[ends] - prefixes[starts]) * inverses[starts]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -41,7 +49,9 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each length, end to end."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    values = np.repeat(starts - offsets[:-1], lengths)
+    values += np.arange(offsets[-1])
+    return values
 
 
 def is_first(*columns: np.ndarray) -> np.ndarray:

@@ -90,10 +90,7 @@ def segment_keys(texts: Texts, max_edits: int, min_length: int) -> tuple[np.ndar
     left end and ``max_edits - i`` from the right, or some other segment is unchanged too.
     """
     points, offsets = texts.code_points()
-    base = int(arrays.GOLDEN)
-    prefixes = np.append(np.uint64(0), np.cumsum(points * np.cumprod(np.full(len(points), base, np.uint64))))
-    unshift = np.cumprod(np.full(len(points), pow(base, -1, 1 << 64), np.uint64))
-    parts = []
+    hash_of, parts = arrays.span_hasher(points), []
     for longer_by in range(max_edits + 1):
         rows = np.flatnonzero(np.diff(offsets) - longer_by >= min_length)
         lengths = np.diff(offsets)[rows] - longer_by
@@ -101,7 +98,7 @@ def segment_keys(texts: Texts, max_edits: int, min_length: int) -> tuple[np.ndar
             start, end = (offsets[rows] + cut * lengths // (max_edits + 1) for cut in (segment, segment + 1))
             after = max_edits - segment
             for shift in range(max(-segment, longer_by - after), min(segment, longer_by + after) + 1):
-                content = (prefixes[end + shift] - prefixes[start + shift]) * unshift[start + shift]
+                content = hash_of(start + shift, end + shift)
                 own = np.full(len(rows), longer_by == shift == 0)
                 parts.append((arrays.combine(content, lengths, segment), rows, lengths, own))
     return tuple(map(np.concatenate, zip(*parts)))
