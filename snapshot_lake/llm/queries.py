@@ -27,7 +27,7 @@ MIXTURE = mixing.Mixture(
     domains={
         "web": mixing.Domain(0.5, {f"src{number}": 1 for number in range(0, 10)}),
         "books": mixing.Domain(0.3, {f"src{number}": 1 for number in range(10, 16)}),
-        "reference": mixing.Domain(0.2, {f"src{number}": 1 for number in range(16, 20)}),
+        "science": mixing.Domain(0.2, {f"src{number}": 1 for number in range(16, 20)}),
     },
     languages={"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16},
     other_domain=0.05,
