@@ -28,7 +28,10 @@ _ROW_BITS = 16
 _SCALE = 1e6
 _QUERY_BYTES = 8192
 _DENSE_TERMS = 4096
-_PRODUCTS_AT_ONCE = 1 << 19
+_QUERIES_AT_ONCE = 512
+# A multiplication in a matrix product costs about this many times less than following one list entry.
+_DENSE_SPEEDUP = 150
+_PRODUCTS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ def build_index(docs: DataFrame, shard_bytes: int = 24 << 20) -> SearchIndex:
 
 
 def search(
-    index: SearchIndex, queries: DataFrame, k: int = 10, scoring: Scoring = Scoring(), batch_size: int = 4096
+    index: SearchIndex, queries: DataFrame, k: int = 10, scoring: Scoring = Scoring(), batch_size: int = 8192
 ) -> DataFrame:
     """The ``k`` best documents for each whole text of ``queries``: ``query_id``, ``rank``, ``doc_id`` and ``score``.
 
@@ -88,8 +91,8 @@ def search(
     lesser id, nulls last. Only documents that share a term with the query are returned, so a null or empty query has
     no rows. A repeated query is answered once, and different texts under one ``query_id`` each on their own.
     """
-    if k < 1:
-        raise ValueError("Ask for at least one document.")
+    if k < 1 or not 0 < batch_size <= 1 << _ROW_BITS - 1:
+        raise ValueError(f"Ask for at least one document, in batches of at most {1 << _ROW_BITS - 1} queries.")
     asked = queries.select(F.col("query_id").alias("id"), F.col("text").cast("string")).dropna(subset="text").distinct()
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -109,14 +112,15 @@ def search(
         batches = space.table(asked.select(batch, "*").groupBy("batch").applyInArrow(pack, schema), "batches")
         known = tasks.map_tables(batches, terms_of, "batch long, term long").join(index.frequencies, "term")
         known = known.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("term", "df"))).alias("terms"))
-        batches = space.result(batches.join(known, "batch").select(F.struct("*").alias("queries")), "batches")
+        batches = space.table(batches.join(known, "batch").select(F.struct("*").alias("queries")), "batches")
 
-    id_field = StructField("query_id", queries.schema["query_id"].dataType)
-    schema = StructType([id_field, index.id_field]).add("query", "long").add("score", "double")
-    run = functools.partial(_search_pairs, k=k, scoring=scoring, n_docs=index.n_docs, mean_length=index.mean_length)
-    hits = tasks.map_tables(index.shards.join(batches.hint("shuffle_replicate_nl")), run, schema)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+        id_field = StructField("query_id", queries.schema["query_id"].dataType)
+        hit = StructType([id_field, index.id_field]).add("query", "long").add("score", "double")
+        run = functools.partial(_search_pairs, k=k, scoring=scoring, n_docs=index.n_docs, mean_length=index.mean_length)
+        hits = tasks.map_tables(index.shards.join(batches.hint("shuffle_replicate_nl")), run, hit)
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
+        ranked = hits.select("query_id", rank.alias("rank"), "doc_id", "score")
+        return space.result(ranked.where(F.col("rank") <= k), "hits")
 
 
 def _vocabularies(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -186,7 +190,7 @@ def _search_pairs(
         weights *= postings.counts * (scoring.k1 + 1) / (postings.counts + damping[postings.rows])
 
         by_id = pc.sort_indices(postings.docs["id"]).to_numpy().astype(np.int64)
-        best = top_k(QueryTerms(queries, postings), postings, weights, np.argsort(by_id), k, scoring.block_docs)
+        best = _top_k(_QueryTerms(queries, postings), postings, weights, np.argsort(by_id), k, scoring.block_docs)
         query, place = np.nonzero(best >> _ROW_BITS)
         keys = best[query, place]
         yield {
@@ -197,66 +201,80 @@ def _search_pairs(
         }
 
 
-class QueryTerms:
+class _QueryTerms:
     """Which queries hold which terms: as lists for all terms, and as a matrix for those that are common."""
 
     def __init__(self, queries: _Postings, postings: _Postings) -> None:
-        self.count, self._offsets, self._queries = len(queries.docs), queries.offsets, queries.rows.astype(np.int64)
+        self.count, self._offsets, self._queries = len(queries.docs), queries.offsets, queries.rows.astype(np.uint16)
         self._sizes = np.diff(queries.offsets)
-        common = np.argsort(-self._sizes * np.diff(postings.offsets))[:_DENSE_TERMS]
-        self._column = np.full(len(self._sizes), -1)
-        self._column[common] = np.arange(len(common))
-        self._matrix = np.zeros((len(common), self.count), np.uint8)
-        members = self._queries[arrays.ranges(self._offsets[common], self._sizes[common])]
-        self._matrix[np.repeat(np.arange(len(common)), self._sizes[common]), members] = 1
-
-    def sums(self, terms: np.ndarray, slots: np.ndarray, weights: np.ndarray, width: int, live: np.ndarray) -> np.ndarray:
-        """For each slot and live query, the sum of the weights of the query's terms. ``terms`` is sorted."""
-        lists = arrays.run_offsets(terms)
-        distinct, lengths = terms[lists[:-1]], np.diff(lists)
-        is_dense = (self._column[distinct] >= 0) & (self._sizes[distinct] * lengths * 200 > len(live) * width)
-        dense = np.repeat(is_dense, lengths)
-        matrix = np.zeros((width, is_dense.sum()))
-        matrix[slots[dense], np.repeat(np.arange(is_dense.sum()), lengths[is_dense])] = weights[dense]
-
-        sums = np.zeros(width * self.count)
-        terms, cells, weights = terms[~dense], slots[~dense] * self.count, weights[~dense]
-        for part in arrays.bounded_slices(self._sizes[terms], _PRODUCTS_AT_ONCE):
-            sizes = self._sizes[terms[part]]
-            holders = self._queries[arrays.ranges(self._offsets[terms[part]], sizes)]
-            holders += np.repeat(cells[part], sizes)
-            np.add.at(sums, holders, np.repeat(weights[part], sizes))
-        sums = sums.reshape(width, self.count).take(live, axis=1)
-        sums += matrix @ self._matrix[self._column[distinct[is_dense]]].take(live, axis=1).astype(float)
+        self._common = np.argsort(-self._sizes * np.diff(postings.offsets))[:_DENSE_TERMS]
+        self._line = np.full(len(self._sizes), len(self._common))
+        self._line[self._common] = np.arange(len(self._common))
+        sizes = self._sizes[self._common]
+        self._matrix = np.zeros((self.count, len(sizes)), np.uint8)
+        members = self._queries[arrays.ranges(self._offsets[self._common], sizes)]
+        self._matrix[members, np.repeat(np.arange(len(sizes)), sizes)] = 1
+
+    def sums(self, terms: np.ndarray, offsets: np.ndarray, weights: np.ndarray, live: np.ndarray) -> np.ndarray:
+        """For each row of weighted terms and each live query, the sum of the weights of the query's terms."""
+        lines, count = self._line[terms], len(offsets) - 1
+        entries = np.bincount(lines, minlength=len(self._common) + 1) * np.append(self._sizes[self._common], 0)
+        is_dense = entries * _DENSE_SPEEDUP > len(live) * count
+        dense, sums = is_dense[lines], np.empty((count, len(live)))
+        matrix = np.zeros((count, is_dense.sum()))
+        matrix[arrays.owners(offsets)[dense], (np.cumsum(is_dense) - 1)[lines[dense]]] = weights[dense]
+        for start in range(0, len(live), _QUERIES_AT_ONCE):
+            holders = self._matrix[live[start : start + _QUERIES_AT_ONCE]].compress(is_dense[:-1], axis=1)
+            np.matmul(matrix, holders.astype(float).T, out=sums[:, start : start + _QUERIES_AT_ONCE])
+
+        # Lists are followed for one row at a time, so that what they add to stays in the processor's cache.
+        starts, sizes, weights = self._offsets[terms[~dense]], self._sizes[terms[~dense]], weights[~dense]
+        offsets = arrays.offsets_of(~dense)[offsets]
+        products = arrays.row_sums(sizes, offsets)
+        for part in arrays.bounded_slices(products, _PRODUCTS_AT_ONCE):
+            own, cuts = slice(offsets[part.start], offsets[part.stop]), arrays.offsets_of(products[part]).tolist()
+            holders = self._queries.take(arrays.ranges(starts[own], sizes[own]), mode="clip").astype(np.intp)
+            addends = np.repeat(weights[own], sizes[own])
+            for row, first, end in zip(sums[part], cuts, cuts[1:]):
+                row += np.bincount(holders[first:end], addends[first:end], self.count)[live]
         return sums
 
 
-def top_k(
-    queries: QueryTerms, postings: _Postings, weights: np.ndarray, id_ranks: np.ndarray, k: int, block_docs: int
+def _maxima(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of a block, and the greatest weight of each."""
+    greatest = np.zeros(terms.max(initial=0) + 1)
+    np.maximum.at(greatest, terms, weights)
+    return np.flatnonzero(greatest), greatest[greatest > 0]
+
+
+def _top_k(
+    queries: _QueryTerms, postings: _Postings, weights: np.ndarray, id_ranks: np.ndarray, k: int, block_docs: int
 ) -> np.ndarray:
     """Each query's ``k`` greatest keys in one shard; a key holds the rounded score and below it the inverted id rank.
 
-    A query first visits the block with its highest bound, which raises its threshold before the others are tested.
+    Blocks with high bounds are visited first, which raises the thresholds before the others are tested. No document
+    scores more than all its weights together, which tightens the bounds of long queries.
     """
-    blocks = (postings.rows // block_docs).astype(np.uint16)
-    by_block = np.argsort(blocks, kind="stable")
-    terms, rows, weights = arrays.owners(postings.offsets)[by_block], postings.rows[by_block], weights[by_block]
-    starts = arrays.offsets_of(np.bincount(blocks))
-    runs = arrays.run_offsets(blocks[by_block], terms)[:-1]
-    by_term = np.argsort(terms[runs], kind="stable")
-    maxima = terms[runs][by_term], rows[runs][by_term] // block_docs, np.maximum.reduceat(weights, runs)[by_term]
-    bounds = queries.sums(*maxima, len(starts) - 1, np.arange(queries.count))
+    by_row = np.argsort(postings.rows.astype(np.uint16), kind="stable")
+    terms, weights = arrays.owners(postings.offsets).astype(np.int32)[by_row], weights[by_row]
+    offsets = arrays.offsets_of(np.bincount(postings.rows, minlength=len(id_ranks)))
+    blocks = [offsets[first : first + block_docs + 1] for first in range(0, len(id_ranks), block_docs)]
+    maxima = [_maxima(terms[own[0] : own[-1]], weights[own[0] : own[-1]]) for own in blocks]
+    block_terms, block_weights = map(np.concatenate, zip(*maxima))
+    block_offsets = arrays.offsets_of([len(own) for own, _ in maxima])
+    bounds = queries.sums(block_terms, block_offsets, block_weights, np.arange(queries.count))
+    totals = np.bincount(arrays.owners(offsets), weights, len(id_ranks))
+    bounds = np.minimum(bounds, np.maximum.reduceat(totals, np.arange(0, len(totals), block_docs))[:, None])
 
     best = np.zeros((queries.count, k), np.int64)
-    is_first = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)
-    for turn in (is_first, ~is_first):
-        for block in np.flatnonzero(turn.any(axis=1)):
-            thresholds = np.maximum((best.min(axis=1) >> _ROW_BITS) - 1, 0.25) / _SCALE
-            if not len(live := np.flatnonzero(turn[block] & (bounds[block] >= thresholds))):
-                continue
-            own, ranks = slice(starts[block], starts[block + 1]), id_ranks[block * block_docs :][:block_docs]
-            scores = queries.sums(terms[own], rows[own] % block_docs, weights[own], len(ranks), live)
-            rising = np.flatnonzero(scores.max(axis=0) >= thresholds[live])
-            keys = np.rint(scores.T[rising] * _SCALE).astype(np.int64) << _ROW_BITS | ~ranks & (1 << _ROW_BITS) - 1
-            best[live[rising]] = np.partition(np.hstack([keys, best[live[rising]]]), -k, axis=1)[:, -k:]
+    for block in np.argsort(-bounds.max(axis=1)):
+        thresholds = np.maximum((best.min(axis=1) >> _ROW_BITS) - 1, 0.25) / _SCALE
+        if not len(live := np.flatnonzero(bounds[block] >= thresholds)):
+            continue
+        own = slice(blocks[block][0], blocks[block][-1])
+        scores = queries.sums(terms[own], blocks[block] - own.start, weights[own], live)
+        rising = np.flatnonzero(scores.max(axis=0) >= thresholds[live])
+        ties = ~id_ranks[block * block_docs :][:block_docs] & (1 << _ROW_BITS) - 1
+        keys = np.rint(scores.T[rising] * _SCALE).astype(np.int64) << _ROW_BITS | ties
+        best[live[rising]] = np.partition(np.hstack([keys, best[live[rising]]]), -k, axis=1)[:, -k:]
     return best
