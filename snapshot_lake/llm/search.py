@@ -5,6 +5,7 @@ over a query's terms bounds the score of every document in the block; the block
 query's current k-th score. Thousands of queries advance together, block by block, so that scoring is array work.
 
 Weights use the statistics of the whole corpus, so scores of different shards compare and their top lists merge exactly.
+Shards are searched in growing waves, each starting from the k-th scores so far, so later ones report very few hits.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from snapshot_lake.llm import arrays, tasks
 from snapshot_lake.llm.texts import ALPHANUMERIC, Texts
 
 _SHARD = "n_docs long, n_words long, docs binary, postings binary, vocabulary binary"
+_WAVE_GROWTH = 4
 _ROW_BITS = 16
 _SCALE = 1e6
 _QUERY_BYTES = 8192
@@ -36,11 +38,12 @@ _PRODUCTS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A written table with one row for each shard, and the corpus statistics that BM25 needs."""
+    """A written table with one row for each shard, in numbered parts, and the corpus statistics that BM25 needs."""
 
     shards: DataFrame
     frequencies: DataFrame
     id_field: StructField
+    n_parts: int
     n_docs: int
     mean_length: float
 
@@ -74,12 +77,13 @@ def build_index(docs: DataFrame, shard_bytes: int = 24 << 20) -> SearchIndex:
 
     rows = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string"))
     with tasks.workspace(docs.sparkSession) as space:
-        shards = space.result(tasks.map_tables(rows, build, _SHARD), "shards")
+        shards = tasks.map_tables(rows, build, _SHARD).withColumn("part", F.spark_partition_id())
+        shards = space.result(shards, "shards")
         terms = tasks.map_tables(shards.select("vocabulary"), _vocabularies, "term long, df long")
         frequencies = space.result(terms.groupBy("term").agg(F.sum("df").alias("df")), "frequencies")
-    n_docs, n_words = shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    n_parts, n_docs, n_words = shards.agg(F.max("part") + 1, F.sum("n_docs"), F.sum("n_words")).first()
     id_field = StructField("doc_id", docs.schema["doc_id"].dataType)
-    return SearchIndex(shards, frequencies, id_field, n_docs or 0, n_words / n_docs if n_words else 1.0)
+    return SearchIndex(shards, frequencies, id_field, n_parts or 0, n_docs or 0, n_words / n_docs if n_words else 1.0)
 
 
 def search(
@@ -112,15 +116,22 @@ def search(
         batches = space.table(asked.select(batch, "*").groupBy("batch").applyInArrow(pack, schema), "batches")
         known = tasks.map_tables(batches, terms_of, "batch long, term long").join(index.frequencies, "term")
         known = known.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("term", "df"))).alias("terms"))
-        batches = space.table(batches.join(known, "batch").select(F.struct("*").alias("queries")), "batches")
+        batches = space.table(batches.join(known, "batch"), "batches")
 
         id_field = StructField("query_id", queries.schema["query_id"].dataType)
         hit = StructType([id_field, index.id_field]).add("query", "long").add("score", "double")
         run = functools.partial(_search_pairs, k=k, scoring=scoring, n_docs=index.n_docs, mean_length=index.mean_length)
-        hits = tasks.map_tables(index.shards.join(batches.hint("shuffle_replicate_nl")), run, hit)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-        ranked = hits.select("query_id", rank.alias("rank"), "doc_id", "score")
-        return space.result(ranked.where(F.col("rank") <= k), "hits")
+        best, start = queries.sparkSession.createDataFrame([], hit).withColumn("rank", F.lit(0)), 0
+        while start < index.n_parts:
+            end = max(1, start * _WAVE_GROWTH)
+            floors = best.where(F.col("rank") == k).groupBy(F.shiftright("query", 32).alias("batch"))
+            floors = floors.agg(F.collect_list(F.struct("query", "score")).alias("floors"))
+            wave = space.table(batches.join(floors, "batch", "left").select(F.struct("*").alias("queries")), "wave")
+            pairs = index.shards.where(F.col("part").between(start, end - 1)).join(wave.hint("shuffle_replicate_nl"))
+            hits = tasks.map_tables(pairs, run, hit).union(best.drop("rank"))
+            best, start = space.table(hits.withColumn("rank", rank).where(F.col("rank") <= k), "best"), end
+        return space.result(best.select("query_id", "rank", "doc_id", "score"), "hits")
 
 
 def _vocabularies(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -190,8 +201,12 @@ def _search_pairs(
         weights *= postings.counts * (scoring.k1 + 1) / (postings.counts + damping[postings.rows])
 
         by_id = pc.sort_indices(postings.docs["id"]).to_numpy().astype(np.int64)
-        best = _top_k(_QueryTerms(queries, postings), postings, weights, np.argsort(by_id), k, scoring.block_docs)
-        query, place = np.nonzero(best >> _ROW_BITS)
+        floors = np.ones(len(queries.docs), np.int64)
+        if (reached := batch["floors"].values) is not None:
+            floors[reached.field("query").to_numpy() & 0xFFFFFFFF] = np.rint(reached.field("score").to_numpy() * _SCALE)
+        holders = _QueryTerms(queries, postings)
+        best = _top_k(holders, postings, weights, np.argsort(by_id), floors, k, scoring.block_docs)
+        query, place = np.nonzero(best >> _ROW_BITS >= floors[:, None])
         keys = best[query, place]
         yield {
             "query_id": queries.docs["id"].take(query),
@@ -248,12 +263,19 @@ def _maxima(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _top_k(
-    queries: _QueryTerms, postings: _Postings, weights: np.ndarray, id_ranks: np.ndarray, k: int, block_docs: int
+    queries: _QueryTerms,
+    postings: _Postings,
+    weights: np.ndarray,
+    id_ranks: np.ndarray,
+    floors: np.ndarray,
+    k: int,
+    block_docs: int,
 ) -> np.ndarray:
     """Each query's ``k`` greatest keys in one shard; a key holds the rounded score and below it the inverted id rank.
 
     Blocks with high bounds are visited first, which raises the thresholds before the others are tested. No document
-    scores more than all its weights together, which tightens the bounds of long queries.
+    scores more than all its weights together, which tightens the bounds of long queries. Scores below a query's
+    floor may be passed over.
     """
     by_row = np.argsort(postings.rows.astype(np.uint16), kind="stable")
     terms, weights = arrays.owners(postings.offsets).astype(np.int32)[by_row], weights[by_row]
@@ -268,7 +290,7 @@ def _top_k(
 
     best = np.zeros((queries.count, k), np.int64)
     for block in np.argsort(-bounds.max(axis=1)):
-        thresholds = np.maximum((best.min(axis=1) >> _ROW_BITS) - 1, 0.25) / _SCALE
+        thresholds = (np.maximum(best.min(axis=1) >> _ROW_BITS, floors) - 0.75) / _SCALE
         if not len(live := np.flatnonzero(bounds[block] >= thresholds)):
             continue
         own = slice(blocks[block][0], blocks[block][-1])
