@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 from snapshot_lake import schemas
 from snapshot_lake.functions.classes import CLASS_MODES
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
+from snapshot_lake.operators.control_totals import TOTAL_LABEL
 from snapshot_lake.plans import by_class, end_to_end, ingest, maintenance, refine, report
 from snapshot_lake.queries.directory import QUERIES
 from snapshot_lake.session import build_session
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.sources.landing import read_landing
+from snapshot_lake.streaming.end_to_end import landing_to_refined
 from snapshot_lake.streaming.ingest import ingest_on_arrival
 from snapshot_lake.streaming.refine import refine_on_arrival
 from snapshot_lake.streaming.runtime import Schedule
@@ -42,10 +44,19 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
             downloads, lake.raw, lake.path("quarantine/runs"), lake.path("manifest"), file_format=file_format
         )
     else:
-        outcome = ingest.ingest_downloads(downloads, lake.raw, lake.file_quarantine, file_format)
+        outcome = ingest.ingest_downloads(
+            downloads, lake.raw, lake.file_quarantine, file_format, log_location=lake.ingest_log
+        )
     print(outcome)
 
 
+def _verify_totals(spark: SparkSession, args: Arguments) -> None:
+    """Hold each download against the total in its footer, and set aside those that do not match."""
+    lake, downloads = _lake(spark, args), read_landing(spark, args.landing)
+    locations = lake.path("reports/totals"), lake.path("quarantine/totals")
+    ingest.verify_control_totals(downloads, *locations, args.label, _file_format(args)).groupBy("status").count().show()
+
+
 def _refine(spark: SparkSession, args: Arguments) -> None:
     """Clean the raw zone into the refined table, summarise it and register it."""
     lake = _lake(spark, args)
@@ -100,18 +111,26 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _watch_landing(spark: SparkSession, args: Arguments) -> None:
     """Ingest downloads as they land."""
     lake = _lake(spark, args)
-    schedule = Schedule(lake.path("checkpoints/ingest"), args.every)
-    quarantine = lake.path("quarantine/batches")
-    ingest_on_arrival(args.landing, lake.raw, quarantine, schedule, _file_format(args)).awaitTermination()
+    schedule = Schedule(lake.checkpoint("ingest"), args.every)
+    ingest_on_arrival(args.landing, lake.raw, lake.batch_quarantine, schedule, _file_format(args)).awaitTermination()
 
 
 def _watch_raw(spark: SparkSession, args: Arguments) -> None:
     """Refine raw files as they arrive."""
     lake = _lake(spark, args)
-    schedule = Schedule(lake.path("checkpoints/refine"), args.every)
+    schedule = Schedule(lake.checkpoint("refine"), args.every)
     refine_on_arrival(lake.raw, lake.refined, schedule, args.as_of).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Ingest downloads as they land, and refine what that stores."""
+    _, refining = landing_to_refined(args.landing, _lake(spark, args), args.as_of, _file_format(args), every=args.every)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        refining.awaitTermination()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of table exports."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -154,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--index", help="the index that the files hold, if their names do not say")
     command.add_argument("--date", type=dt.date.fromisoformat, help="their date, if their folders do not say")
     command.add_argument("--only-new", action="store_true", help="skip files that an earlier run has handled")
+    command = add("verify-totals", _verify_totals, lake, landing)
+    command.add_argument("--label", default=TOTAL_LABEL, help="the first field of the footer line with the total")
     ways = add("refine", _refine, lake, as_of, dates).add_mutually_exclusive_group()
     ways.add_argument("--mode", choices=refine.MODES, default="replace")
     ways.add_argument("--resumable-as", metavar="NAME", help="work in steps that a restart under this name skips")
@@ -167,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, lake, dates)
     add("watch-landing", _watch_landing, lake, landing, every)
     add("watch-raw", _watch_raw, lake, as_of, every)
+    add("watch", _watch, lake, landing, as_of, every)
     command = add("query", _query)
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())

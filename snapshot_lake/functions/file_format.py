@@ -37,6 +37,11 @@ class FileFormat:
         """The lines between header and footer, which are dropped by position whatever they say."""
         return text.drop_lines(lines, self.header_lines, self.footer_lines)
 
+    def records(self, body: Column) -> Column:
+        """The non-empty lines of a body, each as an array of fields that still have their quotes."""
+        lines = F.array_remove(F.split(body, "\n"), "")
+        return F.transform(lines, lambda line: text.split_fields(line, self.separator))
+
     def value(self, field: Column) -> Column:
         return text.field_value(field, self.null_markers)
 

@@ -78,6 +78,16 @@ def count_lines(lines: Column) -> Column:
     return F.octet_length(lines) - F.octet_length(F.replace(lines, F.lit("\n"))) + 1
 
 
+def first_lines(lines: Column, count: int) -> Column:
+    """The first lines of a text joined by LF, as an array; all of them if it has fewer."""
+    return F.split(F.substring_index(lines, "\n", count), "\n")
+
+
+def line_from_end(lines: Column, position: int) -> Column:
+    """One line of a text joined by LF, where the last has ``position`` 1; null if there are too few."""
+    return F.try_element_at(F.split(F.substring_index(lines, "\n", -position), "\n"), F.lit(-position))
+
+
 def drop_lines(lines: Column, first: int, last: int) -> Column:
     """A text joined by LF without its first and last lines; empty if it has no others."""
     kept = count_lines(lines) - first - last

@@ -6,7 +6,7 @@ blocks of lines, which different tasks parse.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.functions.keys import snapshot_key
 from snapshot_lake.functions.numbers import decimal_comma
 from snapshot_lake.operators.skew import join_summary
-from snapshot_lake.schemas import DATE, FIELDS, HOLDING, SNAPSHOT
+from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
 
 # Suffixes that browsers give to a download that is still in progress.
 UNFINISHED_SUFFIXES = (".crdownload", ".tmp", ".part")
@@ -62,7 +62,7 @@ def decode_files(downloads: DataFrame, charsets: Sequence[str]) -> DataFrame:
 
 def preview_lines(downloads: DataFrame, count: int = 5, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
     """The first lines of every finished file, unparsed."""
-    first_lines = F.split(F.substring_index(file_format.lines(F.col("content")), "\n", count), "\n")
+    first_lines = text.first_lines(file_format.lines(F.col("content")), count)
     lines = finished_files(downloads).select("path", F.posexplode(first_lines).alias("position", "line_text"))
     return lines.select("path", (F.col("position") + 1).alias("line_no"), "line_text")
 
@@ -103,12 +103,13 @@ def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT
     return _parse_blocks(blocks.where(~is_large).union(blocks.where(is_large).hint("rebalance")), file_format)
 
 
-def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
+def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT, sample_size: int = 0) -> DataFrame:
     """Check every download on its own, by searching its text, giving one small row per file.
 
     ``status`` is the first of unfinished, empty, undecodable, no_records, bad_weight and sound that applies;
     one bad weight condemns the whole file. ``odd_classes`` has the class field of each record that names no
-    share class. Only rejected files keep their ``content``.
+    share class. Only rejected files keep their ``content``. A ``sample_size`` keeps that many first lines and
+    first records for ``file_log``.
     """
     body, bad_weight = F.col("body"), file_format.bad_weight_pattern()
     record_count, bad_at = F.col("record_count"), F.col("bad_at")
@@ -122,6 +123,10 @@ def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT)
     )
     bad_line = file_format.header_lines + text.count_lines(F.left(body, bad_at - 1))
     bad_field = F.call_function("regexp_extract", body, bad_weight, F.lit(1))
+    samples = [
+        text.first_lines(F.col("lines"), sample_size).alias("first_lines"),
+        F.regexp_extract(body, rf"\A(?:\n*+[^\n]++){{0,{sample_size}}}", 0).alias("first_records"),
+    ]
     return (
         downloads.withColumn("lines", F.when(_is_finished(), file_format.lines(F.col("content"))))
         .withColumn("body", file_format.body(F.col("lines")))
@@ -136,10 +141,40 @@ def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT)
             F.when(bad_at > 0, file_format.value(bad_field)).alias("bad_value"),
             F.regexp_extract_all(body, file_format.odd_class_pattern(), 1).alias("odd_classes"),
             F.when(F.col("status").isin(*REJECTIONS), F.col("content")).alias("content"),
+            *(samples if sample_size else []),
         )
     )
 
 
+def file_log(checked: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
+    """What the loader saw in each finished file: its first lines, its shape and its first cleaned rows.
+
+    ``checked`` must hold samples. A file that cannot be cleaned has only its lines; one without records has no rows.
+    """
+
+    def cleaned(fields: Column) -> Column:
+        values = {name: file_format.value(F.get(fields, position)) for position, name in enumerate(FIELDS)}
+        return F.struct(*_cleaned_fields(values, file_format))
+
+    is_clean = F.col("status").isin(SOUND, "no_records")
+    return finished_files(checked).select(
+        "path",
+        "first_lines",
+        F.when(is_clean, F.col("record_count")).alias("row_count"),
+        F.when(is_clean, len(FIELDS)).alias("column_count"),
+        F.when(is_clean, F.transform(file_format.records(F.col("first_records")), cleaned)).alias("first_rows"),
+    )
+
+
+def _cleaned_fields(values: Mapping[str, Column], file_format: FileFormat) -> list[Column]:
+    """The five fields as the raw zone stores them: class and weight are cleaned, the quantity stays text."""
+    cleaned = {
+        "tipo": share_class(values["tipo"], file_format.class_mode),
+        "part_percent": decimal_comma(values["part_percent"]),
+    }
+    return [cleaned.get(name, values[name]).alias(name) for name in FIELDS]
+
+
 def odd_class_records(checked: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
     """The records among which ``unexpected_classes`` finds its own, without reading the files again."""
     fields = checked.select("path", "snapshot_date", F.explode("odd_classes").alias("field"))
@@ -149,7 +184,8 @@ def odd_class_records(checked: DataFrame, file_format: FileFormat = EXCHANGE_FOR
 def rejected_files(checked: DataFrame) -> DataFrame:
     """Finished files that cannot be stored, with their content and the ``reason``."""
     rejected = checked.where(F.col("status").isin(*REJECTIONS))
-    return rejected.drop("record_count", "odd_classes").withColumnRenamed("status", "reason")
+    findings = ("record_count", "odd_classes", "first_lines", "first_records")
+    return rejected.drop(*findings).withColumnRenamed("status", "reason")
 
 
 def winning_files(checked: DataFrame) -> DataFrame:
@@ -178,11 +214,8 @@ def raw_rows(downloads: DataFrame, winners: DataFrame, file_format: FileFormat =
     )
     blocks = _line_blocks(files, file_format).hint("rebalance", DATE, "offset")
     return _parse_blocks(blocks, file_format).select(
-        *HOLDING,
-        "acao",
-        share_class(F.col("tipo"), file_format.class_mode).alias("tipo"),
-        "qtde_teorica",
-        decimal_comma(F.col("part_percent")).alias("part_percent"),
+        *SNAPSHOT,
+        *_cleaned_fields({name: F.col(name) for name in FIELDS}, file_format),
         "object_key",
         F.col("modified_at").alias("uploaded_at"),
         F.col("path").alias("download_path"),

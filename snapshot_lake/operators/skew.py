@@ -52,5 +52,18 @@ def with_position(
     return positioned.drop("_band", "_size", "_offset")
 
 
+def with_next(rows: DataFrame, by: Sequence[str], band: Column, column: str, name: str) -> DataFrame:
+    """Add as ``name`` the next value of ``column`` in the row's group, null for the last; ``band`` must rise with it.
+
+    The last row of a band takes the first value of the next one, so a task sorts one band and never the whole group.
+    """
+    banded = rows.withColumn("_band", band)
+    next_band = F.lead(F.min(column)).over(Window.partitionBy(*by).orderBy("_band"))
+    bands = banded.groupBy(*by, "_band").agg(next_band.alias("_next"))
+    within_band = F.lead(column).over(Window.partitionBy(*by, "_band").orderBy(column))
+    linked = join_summary(banded, bands, [*by, "_band"]).withColumn(name, F.coalesce(within_band, "_next"))
+    return linked.drop("_band", "_next")
+
+
 def _sum_before(window: WindowSpec) -> Column:
     return F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")

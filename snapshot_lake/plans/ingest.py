@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.dates import utc_now
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
-from snapshot_lake.operators import landing, profiling
+from snapshot_lake.operators import control_totals, landing, profiling
 from snapshot_lake.schemas import SNAPSHOT
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.sources.landing import read_landing
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 UNEXPECTED_CLASSES = "_classes/unexpected"
 
 _WORDS_IN_WARNING = 20
+_ROWS_IN_LOG = 5
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,15 @@ def ingest_snapshots(
     file_format: FileFormat = EXCHANGE_FORMAT,
     index: str | None = None,
     snapshot_date: dt.date | None = None,
+    log_location: str | None = None,
 ) -> IngestReport:
     """Store the newest sound download of every snapshot in the landing area, whatever its date.
 
     A rerun replaces these snapshots and no others. Rejected files replace the quarantine's content.
     """
     downloads = read_landing(spark, landing_location, index=index, snapshot_date=snapshot_date)
-    return ingest_downloads(downloads, RawZone(spark, raw_location), quarantine_location, file_format)
+    raw = RawZone(spark, raw_location)
+    return ingest_downloads(downloads, raw, quarantine_location, file_format, log_location=log_location)
 
 
 def ingest_new_downloads(
@@ -92,15 +95,19 @@ def ingest_downloads(
     file_format: FileFormat = EXCHANGE_FORMAT,
     *,
     keep_newer: bool = False,
+    log_location: str | None = None,
 ) -> IngestReport:
     """Check all downloads, quarantine the bad ones and store the winners.
 
     Files are read twice, to check and to store them, so that only their verdicts are kept in between.
     With ``keep_newer``, a winner never displaces a snapshot that was stored from a later download, and
-    one that is stored already is not written again. Debug logging shows first lines, shape and first rows.
+    one that is stored already is not written again. Debug logging shows first lines, shape and first rows;
+    ``log_location`` is replaced with the same for every single file, gathered during the check.
     """
-    with storage.cached(landing.check_files(downloads, file_format)) as checked:
+    with storage.cached(landing.check_files(downloads, file_format, _ROWS_IN_LOG if log_location else 0)) as checked:
         report = _report(checked, quarantine_location)
+        if log_location:
+            write_parquet(landing.file_log(checked, file_format), log_location)
         unexpected = landing.unexpected_classes(landing.odd_class_records(checked, file_format))
         warn_about_classes(unexpected, f"{quarantine_location}/{UNEXPECTED_CLASSES}")
         winners = landing.winning_files(checked)
@@ -117,6 +124,25 @@ def ingest_downloads(
     return report
 
 
+def verify_control_totals(
+    downloads: DataFrame,
+    report_location: str,
+    quarantine_location: str,
+    label: str = control_totals.TOTAL_LABEL,
+    file_format: FileFormat = EXCHANGE_FORMAT,
+) -> DataFrame:
+    """Hold every download against the total in its footer; store the report, one row a file, and return it.
+
+    Files that do not match replace the quarantine's content, each with its bytes and its status.
+    """
+    with storage.cached(control_totals.check_totals(downloads, label, file_format)) as checked:
+        failed = checked.where(F.col("status") != control_totals.MATCHES).hint("rebalance")
+        if count := storage.materialize(failed, quarantine_location).count():
+            log.warning("%d files do not match a total of their own; see %s", count, quarantine_location)
+        findings = [name for name in checked.columns if name not in downloads.columns]
+        return storage.materialize(checked.select("path", *findings), report_location)
+
+
 def quarantine_files(checked: DataFrame, location: str) -> None:
     """Replace ``location`` with the rejected files, each with its content and the reason."""
     write_parquet(landing.rejected_files(checked).hint("rebalance"), location)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshot_lake import schemas
-from snapshot_lake.operators import issuers, sketches
+from snapshot_lake import schemas, storage
+from snapshot_lake.operators import issuers, restatements, sketches
 from snapshot_lake.sinks.catalog import publish_table
 from snapshot_lake.sinks.dated_table import DatedTable
 
@@ -27,3 +27,11 @@ def estimate_class_counts(spark: SparkSession, location: str) -> DataFrame:
 def publish_ticker_dimension(raw_rows: DataFrame, table: str, location: str) -> None:
     """Rebuild and register the table of each ticker's names and classes with their validity periods."""
     publish_table(issuers.ticker_name_history(raw_rows), table, location, mode="overwrite")
+
+
+def publish_report_history(versions: DataFrame, table: str, location: str) -> None:
+    """Rebuild and register the table of what each date's class report said when, from the raw rows of all uploads."""
+    spark = versions.sparkSession
+    with storage.own_folder(spark, storage.scratch_root(spark)) as scratch:
+        changes = storage.materialize(restatements.ticker_count_changes(versions), f"{scratch}/changes")
+        publish_table(restatements.report_history(changes), table, location, mode="overwrite")

@@ -62,12 +62,20 @@ LINES = f"""
 
 _MARKERS = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
 
+
+def fields_of(line: str) -> str:
+    """The list of a line's fields, without their quotes and with null for the markers."""
+    return f"""
+        [CASE WHEN value NOT IN ({_MARKERS}) THEN value END FOR value IN
+         [CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END FOR field IN
+          regexp_extract_all({line} || ';', '("(?:[^"]|"")*"|[^;]*);', 1)]]
+    """
+
+
 RECORDS = f"""
     (SELECT path, indice, snapshot_date, modified_at, line_no, fields[1] AS codigo, fields[2] AS acao,
             fields[3] AS tipo, fields[4] AS qtde_teorica, fields[5] AS part_percent
-     FROM (SELECT *, [CASE WHEN value NOT IN ({_MARKERS}) THEN value END FOR value IN
-                      [CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END FOR field IN
-                       regexp_extract_all(line_text || ';', '("(?:[^"]|"")*"|[^;]*);', 1)]] AS fields
+     FROM (SELECT *, {fields_of("line_text")} AS fields
            FROM {LINES} WHERE line_no > 2 AND line_no <= line_count - 2 AND line_text <> ''))
 """
 

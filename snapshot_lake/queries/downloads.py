@@ -104,6 +104,19 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.raw.read().select(F.col("object_key").alias("snapshot_key"), *SNAPSHOT, *FIELDS)
 
 
+def ingest_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that an ingest run leaves beside the raw zone: each file's first lines, shape and first cleaned rows."""
+    lake, source = Lake.scratch(spark), export_location(data_dir, "downloads")
+    ingest.ingest_snapshots(spark, source, lake.raw.location, lake.file_quarantine, log_location=lake.ingest_log)
+    return spark.read.parquet(lake.ingest_log)
+
+
+def verify_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download's sum of quantities beside the total in its footer; files that do not match are set aside."""
+    lake, downloads = Lake.scratch(spark), _downloads(spark, data_dir)
+    return ingest.verify_control_totals(downloads, lake.path("reports/totals"), lake.path("quarantine/totals"))
+
+
 def ingest_new_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that are stored from downloads which no earlier listing holds."""
     lake = Lake.scratch(spark)

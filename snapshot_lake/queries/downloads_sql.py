@@ -5,9 +5,11 @@ from snapshot_lake.queries.common_sql import (
     LINES,
     PLAIN_DECIMAL,
     PREFIX_CLASS,
+    QUANTITY,
     RECORDS,
     UNFINISHED,
     WEIGHT,
+    fields_of,
     stored_snapshots,
     winning_records,
 )
@@ -110,3 +112,31 @@ LANDING_TO_REPORT = f"""
     SELECT indice, dt_particao, tipo, count(DISTINCT codigo) AS num_acoes
     FROM ({INGEST_SNAPSHOTS}) WHERE tipo IS NOT NULL GROUP BY ALL
 """
+
+INGEST_DIAGNOSTICS = f"""
+    SELECT path, first_lines,
+           CASE WHEN is_bad IS NOT true THEN coalesce(records, 0) END AS row_count,
+           CASE WHEN is_bad IS NOT true THEN 5 END AS column_count,
+           CASE WHEN is_bad IS NOT true THEN coalesce(cleaned[:5], []) END AS first_rows
+    FROM (SELECT path, list(line_text ORDER BY line_no)[:5] AS first_lines FROM {LINES} GROUP BY path)
+    LEFT JOIN (SELECT path, count(*) AS records, bool_or(NOT {PLAIN_DECIMAL}) AS is_bad,
+                      list(struct_pack(codigo, acao, tipo := {PREFIX_CLASS}, qtde_teorica, part_percent := {WEIGHT})
+                           ORDER BY line_no) AS cleaned
+               FROM {RECORDS} GROUP BY path) USING (path)
+"""
+
+VERIFY_CONTROL_TOTALS = f"""
+    WITH stated AS (
+        SELECT path, {QUANTITY} AS stated_total
+        FROM (SELECT path, {fields_of("line_text")} AS fields, fields[4] AS qtde_teorica
+              FROM {LINES} WHERE line_no = line_count - 1)
+        WHERE fields[1] = 'Soma das quantidades'),
+    actual AS (
+        SELECT path, sum({QUANTITY}) AS total, count(*) AS records, count({QUANTITY}) AS numbers
+        FROM {RECORDS} GROUP BY path)
+    SELECT path, stated_total, coalesce(total, 0)::DECIMAL(38, 0) AS actual_total, coalesce(records, 0) AS record_count,
+           coalesce(records - numbers, 0) AS unreadable_count,
+           CASE WHEN stated_total IS NULL THEN 'no_total' WHEN stated_total = actual_total THEN 'matches'
+                WHEN unreadable_count > 0 THEN 'unreadable' ELSE 'differs' END AS status
+    FROM {FINISHED_FILES} LEFT JOIN stated USING (path) LEFT JOIN actual USING (path)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshot_lake import schemas
 from snapshot_lake.operators import class_reports, uploads
 from snapshot_lake.operators.refine import keep_share_classes, on_date
-from snapshot_lake.plans import by_class, maintenance, refine, report
+from snapshot_lake.plans import by_class, maintenance, marts, refine, report
 from snapshot_lake.queries.inputs import lake_with_history, lake_with_raw_zone, read_raw, refined_rows
 from snapshot_lake.queries.parameters import AS_OF, NOW, REPORT_DATE
 from snapshot_lake.schemas import FIELDS, SNAPSHOT
@@ -34,6 +34,16 @@ def refine_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_reports.rows_per_run(spark.table(refined.table))
 
 
+def refine_append_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table by date and ticker after the raw zone has been appended, corrected, and appended again a day later."""
+    lake = Lake.scratch(spark, by_ticker=True)
+    lake.raw.append(read_raw(spark, data_dir))
+    refine.refine_zone(lake.raw, lake.refined, AS_OF, mode="append")
+    maintenance.apply_reuploads(lake.raw, read_export(spark, data_dir, "raw_reuploads"))
+    refine.refine_zone(lake.raw, lake.refined, AS_OF + dt.timedelta(days=1), mode="append")
+    return refined_rows(spark, lake.refined.table)
+
+
 def refine_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined history after the dates of the raw zone have been replaced in it."""
     refined = lake_with_history(spark, data_dir).refined
@@ -97,6 +107,14 @@ def tickers_per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read_class_report(spark, lake.path("reports/classes"))
 
 
+def class_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that a date's class report has shown and for how long, as files came late or were corrected."""
+    lake = Lake.scratch(spark)
+    versions = read_raw(spark, data_dir).unionByName(read_export(spark, data_dir, "raw_reuploads"))
+    marts.publish_report_history(versions, lake.table("report_history"), lake.path("report_history"))
+    return spark.table(lake.table("report_history"))
+
+
 def tickers_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tickers per class on the report date, straight from the raw rows."""
     return class_reports.tickers_per_class(keep_share_classes(on_date(read_raw(spark, data_dir), REPORT_DATE)))

@@ -21,6 +21,12 @@ REFINE_APPEND_RUNS = f"""
     GROUP BY ALL
 """
 
+REFINE_APPEND_BY_TICKER = f"""
+    SELECT * FROM {REFINED_RAW}
+    UNION ALL SELECT * REPLACE (dias_desde_pregao + 1 AS dias_desde_pregao)
+              FROM (SELECT {REFINED_COLUMNS} FROM {CORRECTED_RAW} WHERE {KEPT_CLASS})
+"""
+
 REFINE_REPLACE_DATES = f"""
     SELECT * FROM refined_history WHERE dt_particao NOT IN (SELECT dt_particao FROM raw_holdings)
     UNION ALL SELECT * FROM {REFINED_RAW}
@@ -69,6 +75,28 @@ TICKERS_PER_CLASS = f"""
 
 TICKERS_PER_CLASS_REPORT = TICKERS_PER_CLASS
 
+CLASS_REPORT_HISTORY = f"""
+    WITH versions AS (SELECT * FROM raw_holdings UNION ALL SELECT * FROM raw_reuploads),
+    uploads AS (SELECT object_key, upload_id, min(uploaded_at) AS happened FROM versions GROUP BY ALL),
+    files AS (SELECT DISTINCT dt_particao, object_key FROM versions),
+    instants AS (SELECT DISTINCT dt_particao, happened AS valid_from FROM files JOIN uploads USING (object_key)),
+    standing AS (
+        SELECT dt_particao, valid_from, object_key, max(upload_id) AS upload_id
+        FROM instants JOIN files USING (dt_particao) JOIN uploads USING (object_key)
+        WHERE happened <= valid_from GROUP BY ALL),
+    counts AS (
+        SELECT dt_particao, tipo, valid_from, count(DISTINCT codigo) AS tickers
+        FROM standing JOIN versions USING (dt_particao, object_key, upload_id) GROUP BY ALL),
+    changes AS (
+        SELECT dt_particao, tipo, valid_from, coalesce(tickers, 0) AS num_acoes
+        FROM instants JOIN (SELECT DISTINCT dt_particao, tipo FROM versions WHERE {KEPT_CLASS}) USING (dt_particao)
+        LEFT JOIN counts USING (dt_particao, tipo, valid_from)
+        QUALIFY num_acoes <> lag(num_acoes, 1, 0) OVER (PARTITION BY dt_particao, tipo ORDER BY valid_from))
+    SELECT dt_particao, tipo, valid_from,
+           lead(valid_from) OVER (PARTITION BY dt_particao, tipo ORDER BY valid_from) AS valid_to, num_acoes
+    FROM changes
+"""
+
 NAMES_PER_CLASS = f"SELECT tipo, count(DISTINCT acao) AS num_acoes FROM {REFINED_RAW} GROUP BY tipo"
 
 ROWS_PER_CLASS = f"SELECT tipo, count(*) AS row_count FROM {REFINED_RAW} GROUP BY tipo"

@@ -5,10 +5,14 @@ from snapshot_lake.queries.common_sql import (
     KEPT_CLASS,
     KEYED_EVENTS,
     LATEST_HOLDINGS,
+    LATEST_UPLOADS,
+    PREFIX_CLASS,
     REFINED_COLUMNS,
     REFINED_RAW,
     TRIGGERS,
+    WEIGHT,
     stored_snapshots,
+    winning_records,
 )
 
 REFINE_ON_ARRIVAL = f"SELECT * FROM {REFINED_RAW}"
@@ -18,6 +22,15 @@ REFINE_ON_NOTIFICATION = f"""
     WHERE {KEPT_CLASS} AND object_key IN (SELECT object_key FROM {KEYED_EVENTS} WHERE {TRIGGERS})
 """
 
+STREAM_REFINE_NOTIFICATIONS = f"""
+    WITH announced AS (
+        SELECT object_key, coalesce(max(received_at) >= min(uploaded_at), false) AS after_overwrite
+        FROM {KEYED_EVENTS} LEFT JOIN raw_reuploads USING (object_key) WHERE {TRIGGERS} GROUP BY object_key)
+    SELECT object_key, upload_id, {REFINED_COLUMNS}
+    FROM (SELECT *, false AS after_overwrite FROM raw_holdings UNION ALL SELECT *, true FROM {LATEST_UPLOADS})
+    JOIN announced USING (object_key, after_overwrite) WHERE {KEPT_CLASS}
+"""
+
 RESUME_FROM_CHECKPOINT = f"""
     SELECT CASE WHEN uploaded_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 1 ELSE 3 END AS run_no, dt_particao,
            count(*) AS rows_added
@@ -26,6 +39,12 @@ RESUME_FROM_CHECKPOINT = f"""
 
 STREAM_INGEST_DOWNLOADS = stored_snapshots()
 
+STREAM_LANDING_TO_REFINED = f"""
+    SELECT {REFINED_COLUMNS}
+    FROM (SELECT * REPLACE ({PREFIX_CLASS} AS tipo, {WEIGHT} AS part_percent) FROM {winning_records()})
+    WHERE {KEPT_CLASS}
+"""
+
 STREAM_REUPLOADS = f"SELECT upload_id, {REFINED_COLUMNS} FROM {CORRECTED_RAW} WHERE {KEPT_CLASS}"
 
 STREAM_CLASS_SUMMARY = f"""

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.dates import parse_partition_date
-from snapshot_lake.functions.keys import DATA_SUFFIX, index_from_file_name, snapshot_key
+from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, index_from_file_name, is_data_file, snapshot_key
 from snapshot_lake.operators.class_names import merge_names, names_in
 from snapshot_lake.operators.class_reports import names_per_class
 from snapshot_lake.sinks.catalog import create_database, register_table
-from snapshot_lake.sinks.dated_table import DatedTable
+from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.sinks.named_files import write_named_files
 
 
 def from_raw_files(scan: DataFrame) -> DataFrame:
@@ -39,6 +40,21 @@ class RawZone(DatedTable):
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         return from_raw_files(super().read(dates))
 
+    def put_files(self, rows: DataFrame) -> None:
+        """Store the rows of each ``object_key`` as the one file of that name, overwriting it if it is there.
+
+        This is how an uploader fills the zone. Rows that were stored in any other way are not replaced. A key that
+        is no plain file name inside its date's folder is stored there under its digest, so no key leads elsewhere.
+        """
+        key, date = F.col("object_key"), F.col(schemas.DATE)
+        name = F.substring_index(key, "/", -1)
+        is_plain = (date_folder(key) == date) & is_data_file(name) & name.rlike(r"\A[\w .()-]{1,200}\z")
+        name = F.when(is_plain, name).otherwise(F.concat(F.sha2(key, 256), F.lit(DATA_SUFFIX)))
+        folders = [F.lit(part) for day in distinct_dates(rows) for part in (day, self.folder(day).rpartition("/")[2])]
+        if folders:
+            files = rows.to(schemas.RAW_HOLDINGS).withColumn("path", F.concat_ws("/", F.create_map(folders)[date], name))
+            write_named_files(files.drop(schemas.DATE), self.location, schemas.SOURCE_NAMES)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows.withColumnsRenamed(schemas.SOURCE_NAMES))
 
@@ -112,10 +128,21 @@ class Lake:
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def checkpoint(self, stream: str) -> str:
+        return self.path(f"checkpoints/{stream}")
+
+    @property
+    def batch_quarantine(self) -> str:
+        return self.path("quarantine/batches")
+
     @property
     def file_quarantine(self) -> str:
         return self.path("quarantine/files")
 
+    @property
+    def ingest_log(self) -> str:
+        return self.path("logs/ingest")
+
     @property
     def raw(self) -> RawZone:
         return RawZone(self.spark, self.path("raw"))

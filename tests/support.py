@@ -126,6 +126,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type) or pa.types.is_large_list(data_type):
         return f"list<{_kind(data_type.value_type)}>"
+    if pa.types.is_struct(data_type):
+        return f"struct<{', '.join(f'{field.name}: {_kind(field.type)}' for field in data_type)}>"
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_")
 
 
