@@ -6,6 +6,7 @@ query's current k-th score. Thousands of queries advance together, block by bloc
 
 Weights use the statistics of the whole corpus, so scores of different shards compare and their top lists merge exactly.
 Shards are searched in growing waves, each starting from the k-th scores so far, so later ones report very few hits.
+Within a task the lists merge from shard to shard, so it reports at most k hits for a query however many shards it has.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ _QUERIES_AT_ONCE = 512
 # A multiplication in a matrix product costs about this many times less than following one list entry.
 _DENSE_SPEEDUP = 150
 _PRODUCTS_AT_ONCE = 1 << 16
+_HIT_ORDER = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,9 @@ class _Postings:
 
 def _search_pairs(
     tables: Iterator[pa.Table], k: int, scoring: Scoring, n_docs: int, mean_length: float
-) -> Iterator[tasks.Columns]:
+) -> Iterator[pa.Table]:
+    """For each batch of queries in a task, its top lists over all the task's shards."""
+    found: dict[int, pa.Table] = {}
     for table, row in ((table, row) for table in tables for row in range(len(table))):
         shard, batch = {name: table[name][row] for name in ("docs", "postings")}, table["queries"][row]
         vocabulary, known = tasks.unpack(table["vocabulary"][row]), batch["terms"].values
@@ -201,19 +205,37 @@ def _search_pairs(
         weights *= postings.counts * (scoring.k1 + 1) / (postings.counts + damping[postings.rows])
 
         by_id = pc.sort_indices(postings.docs["id"]).to_numpy().astype(np.int64)
-        floors = np.ones(len(queries.docs), np.int64)
+        number, floors = batch["batch"].as_py(), np.ones(len(queries.docs), np.int64)
         if (reached := batch["floors"].values) is not None:
-            floors[reached.field("query").to_numpy() & 0xFFFFFFFF] = np.rint(reached.field("score").to_numpy() * _SCALE)
+            _raise_floors(floors, reached.field("query"), reached.field("score"))
+        if number in found:
+            last = found[number].filter(_ranks(found[number]) == k)
+            _raise_floors(floors, last["query"], last["score"])
         holders = _QueryTerms(queries, postings)
         best = _top_k(holders, postings, weights, np.argsort(by_id), floors, k, scoring.block_docs)
         query, place = np.nonzero(best >> _ROW_BITS >= floors[:, None])
         keys = best[query, place]
-        yield {
-            "query_id": queries.docs["id"].take(query),
-            "doc_id": postings.docs["id"].take(by_id[~keys & (1 << _ROW_BITS) - 1]),
-            "query": (batch["batch"].as_py() << 32) + query,
-            "score": (keys >> _ROW_BITS) / _SCALE,
-        }
+        hits = pa.table(
+            {
+                "query_id": queries.docs["id"].take(query),
+                "doc_id": postings.docs["id"].take(by_id[~keys & (1 << _ROW_BITS) - 1]),
+                "query": (number << 32) + query,
+                "score": (keys >> _ROW_BITS) / _SCALE,
+            }
+        )
+        hits = pa.concat_tables([found.get(number, hits[:0]), hits]).sort_by(_HIT_ORDER)
+        found[number] = hits.filter(_ranks(hits) <= k)
+    yield from found.values()
+
+
+def _ranks(hits: pa.Table) -> np.ndarray:
+    """The place of each of the sorted hits in its query's list, from 1."""
+    query = hits["query"].to_numpy()
+    return np.arange(1, len(query) + 1) - np.searchsorted(query, query)
+
+
+def _raise_floors(floors: np.ndarray, queries: pa.Array, scores: pa.Array) -> None:
+    np.maximum.at(floors, queries.to_numpy() & 0xFFFFFFFF, np.rint(scores.to_numpy() * _SCALE).astype(np.int64))
 
 
 class _QueryTerms:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from snapshot_lake.llm import search as bm25
+from snapshot_lake.llm import tasks
 from tests.llm.corpora import Doc, docs_frame, odd_docs, words
 
 QUERIES = "query_id long, text string"
@@ -51,6 +52,17 @@ def test_top_lists_equal_exhaustive_scoring(spark, k, block_docs, batch_size):
     assert sorted(map(tuple, hits.collect()), key=repr) == brute_force(docs, queries, k)
 
 
+def test_lists_merge_exactly_over_many_shards_of_one_task(spark):
+    draw = random.Random(3)
+    vocabulary = words(draw, 40, "abcd")
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(1, 6))) for _ in range(2000)]
+    docs = [(doc_id, draw.choice(texts)) for doc_id in draw.sample(range(20_000), 13_000)]
+    index = bm25.build_index(docs_frame(spark, docs).coalesce(1), shard_bytes=tasks.CHUNK_BYTES // 100)
+    assert index.n_parts == 1 < index.shards.count()
+    hits = bm25.search(index, spark.createDataFrame(docs[:8], QUERIES), batch_size=4)
+    assert sorted(map(tuple, hits.collect()), key=repr) == brute_force(docs, docs[:8], 10)
+
+
 def test_empty_tables(spark):
     queries, nothing = spark.createDataFrame([(1, "a")], QUERIES), spark.createDataFrame([], QUERIES)
     assert bm25.search(bm25.build_index(docs_frame(spark, [])), queries).count() == 0
