@@ -38,8 +38,8 @@ def ticker_count_changes(versions: DataFrame) -> DataFrame:
     listed = keep_share_classes(versions).where(F.col("codigo").isNotNull()).select(*_UPLOAD, *_TICKER)
     held = join_summary(listed, upload_periods(versions), _UPLOAD).where(F.col("valid_from").isNotNull())
     periods = held.groupBy(*_TICKER, "valid_to").agg(F.min("valid_from").alias("valid_from"))
-    ends = [F.struct(F.col(at).alias("at"), F.lit(by).alias("step")) for at, by in (("valid_from", 1), ("valid_to", -1))]
-    steps = periods.select(*_TICKER, F.inline(F.array(*ends))).where(F.col("at").isNotNull())
+    ends = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1)).alias("at", "step")
+    steps = periods.select(*_TICKER, ends).where(F.col("at").isNotNull())
 
     # Steps of one instant may be taken in any order, since the changes that they cause are added up.
     so_far = Window.partitionBy(*_TICKER).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)

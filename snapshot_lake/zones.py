@@ -52,8 +52,9 @@ class RawZone(DatedTable):
         name = F.when(is_plain, name).otherwise(F.concat(F.sha2(key, 256), F.lit(DATA_SUFFIX)))
         folders = [F.lit(part) for day in distinct_dates(rows) for part in (day, self.folder(day).rpartition("/")[2])]
         if folders:
-            files = rows.to(schemas.RAW_HOLDINGS).withColumn("path", F.concat_ws("/", F.create_map(folders)[date], name))
-            write_named_files(files.drop(schemas.DATE), self.location, schemas.SOURCE_NAMES)
+            path = F.concat_ws("/", F.create_map(folders)[date], name)
+            files = rows.to(schemas.RAW_HOLDINGS).withColumn("path", path).drop(schemas.DATE)
+            write_named_files(files, self.location, schemas.SOURCE_NAMES)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows.withColumnsRenamed(schemas.SOURCE_NAMES))

@@ -55,6 +55,18 @@ def test_the_whole_chain(lake, run, landing, streaming):
     assert refined(lake) == [("A3", "AÇO", "ON", 6), ("A5", "AÇO", "PN", 6)]
 
 
+def test_both_streams_under_one_command(lake, run, landing):
+    run("watch", "--landing", landing, "--charsets", "utf-8", "--as-of", "2025-07-31")
+    assert refined(lake) == [("A3", "AÇO", "ON", 6), ("A5", "AÇO", "PN", 6)]
+
+
+def test_reports_on_the_files_themselves(spark, lake, run, landing):
+    run("verify-totals", "--landing", landing, "--label", "Total")
+    assert rows_of(spark.read.parquet(lake.path("quarantine/totals")), "status", "stated_total") == [("differs", 9)]
+    run("ingest", "--landing", landing)
+    assert rows_of(spark.read.parquet(lake.ingest_log), "row_count", "column_count") == [(2, 5)]
+
+
 @pytest.mark.parametrize("command", [["refine"], ["compact"], ["report", "--date", "2025-07-25"]])
 def test_a_mistyped_lake_is_not_taken_for_an_empty_one(run, command):
     with pytest.raises(FileNotFoundError, match="no table at"):

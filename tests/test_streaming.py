@@ -12,7 +12,7 @@ from snapshot_lake.plans.ingest import ingest_downloads
 from snapshot_lake.plans.refine import refine_into, refine_zone
 from snapshot_lake.sinks.dated_table import DatedTable
 from snapshot_lake.sinks.files import write_parquet
-from snapshot_lake.streaming import ingest, notifications, refine, views
+from snapshot_lake.streaming import end_to_end, ingest, notifications, refine, views
 from snapshot_lake.streaming.replay import split_by_arrival
 from snapshot_lake.streaming.runtime import Schedule, watch_parquet
 from snapshot_lake.zones import Lake, RefinedZone
@@ -289,3 +289,64 @@ def test_periods_hold_every_row_once_and_in_order(spark):
     periods = [rows_of(period, "upload_id") for period in split_by_arrival(raw_frame(spark, rows), "uploaded_at")]
     assert len(periods) == 3 and all(periods)
     assert sum(periods, []) == [(day,) for day in range(1, 10)]
+
+
+def files_of(table, date):
+    return data_files(table.folder(date))
+
+
+def test_a_corrected_download_goes_through_both_streams(spark, lake):
+    def land_and_run(*files):
+        if files:
+            write_parquet(frame(spark, files, schemas.DOWNLOADS), lake.path("inbox.parquet"), mode="append")
+        end_to_end.landing_to_refined(lake.path("inbox.parquet"), lake, AS_OF)[-1].awaitTermination()
+        return registered(lake, "indice", "codigo")
+
+    first = composition_file("A3;A;ON;1;50", "B4;B;PN;1;50")
+    files = [download("a", first), download("b", first, "TWO"), download("c", first, "OLD", "2025-07-24")]
+    assert len(land_and_run(*files)) == 6
+    untouched = [files_of(zone, "20250724") for zone in (lake.raw, lake.refined)]
+
+    corrections = [
+        download("d", composition_file("C3;C;ON;1;100"), at="22:00"),
+        download("e", composition_file("D3;D;CI;1;100"), "TWO", at="22:00"),
+        download("f", composition_file("E3;E;ON;1;100"), "OLD", "2025-07-24", at="20:00"),
+    ]
+    expected = [("IDX", "C3"), ("OLD", "A3"), ("OLD", "B4")]
+    assert land_and_run(*corrections) == expected
+    for stream in ("ingest", "refine"):
+        forget_last_commit(Schedule(lake.checkpoint(stream)))
+    assert land_and_run() == expected
+    assert [files_of(zone, "20250724") for zone in (lake.raw, lake.refined)] == untouched
+    assert rows_of(lake.refined.read_summary()) == [("ON", 2), ("PN", 1)]
+
+
+def test_a_file_overwritten_in_place_is_refined_when_it_is_announced(spark, lake, schedule):
+    def deliver(*events):
+        def start_job(arriving):
+            return refine.refine_on_delivery(arriving, lake.raw, lake.refined, lake.path("findings"), schedule, AS_OF)
+
+        run_with_repeats(lake, schedule, schemas.ARRIVAL_EVENTS, [events], start_job)
+        return registered(lake, "indice", "codigo")
+
+    rows = [raw_row(), raw_row(codigo="BETA3"), raw_row("QUIET"), raw_row("OLD", "20250724")]
+    lake.raw.put_files(raw_frame(spark, rows))
+    announced = [notification(at, row["object_key"]) for at, row in enumerate(rows)]
+    absent = KEY.replace("IDX", "ABSENT")
+    assert len(deliver(*announced, notification(8, absent), notification(9, KEY) | {"body": "{"})) == 4
+    assert rows_of(spark.read.parquet(lake.path("findings/missing")), "object_key") == [(absent,)]
+    assert rows_of(spark.read.parquet(lake.path("findings/unreadable")), "event_id") == [(9,)]
+
+    untouched = files_of(lake.refined, "20250724")
+    lake.raw.put_files(raw_frame(spark, [raw_row(codigo="GAMA3"), raw_row("QUIET", codigo="DELT3")]))
+    assert {f"raw/{name}" for name in data_files(lake.raw.location)} == {row["object_key"] for row in rows}
+    assert deliver(announced[0]) == [("IDX", "GAMA3"), ("OLD", "ALFA3"), ("QUIET", "ALFA3")]
+    assert files_of(lake.refined, "20250724") == untouched
+
+
+def test_no_key_leads_a_file_out_of_its_date_folder(spark, lake):
+    rows = [raw_row(object_key=key) for key in ("../../up.parquet", "raw/dt_particao=20250725/_hidden.parquet")]
+    rows += [raw_row(date="a/b c%"), *[raw_row(codigo=f"T{at}") for at in range(12_000)]]
+    lake.raw.put_files(raw_frame(spark, rows))
+    assert len(data_files(lake.root)) == len(data_files(lake.raw.location)) == 4
+    assert rows_of(lake.raw.read(), *schemas.RAW_HOLDINGS.names) == rows_of(raw_frame(spark, rows))
