@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
+# On a local disk Hadoop puts a checksum file beside each file, which doubles the many small files of ticker folders.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def distinct_dates(rows: DataFrame) -> list[str]:
     """The partition values in ``rows``: one per folder, so as few as the calendar has days."""
@@ -75,7 +78,8 @@ class DatedTable:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
         self.recover()
         with tuned(self.spark):
-            parquet_writer(self._arrange(rows, grouped_by_date), "append", self.partition_by).parquet(self.location)
+            writer = parquet_writer(self._arrange(rows, grouped_by_date), "append", self.partition_by)
+            writer.options(**(_NO_CHECKSUM_FILES if self.by_ticker else {})).parquet(self.location)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str], *, grouped_by_date: bool = False) -> None:
         """Make ``rows``, which come from elsewhere, the whole content of ``dates``; a date without rows is emptied.

@@ -78,18 +78,32 @@ class RefinedZone(DatedTable):
         Other dates are read only if the names kept from the last time are missing, or if a correction took away the
         proof of a name that also occurred elsewhere. Two places take turns to hold those names.
         """
-        places, stamp = [f"{self.summary_location}_names/{turn}" for turn in (0, 1)], self._summary_stamp()
-        known = next((place for place in places if storage.exists(self.spark, f"{place}/{stamp}")), None)
-        target, names = places[known == places[0]], None
+        (known, target), names = self._name_places(), None
         if known and changed is not None:
             fresh = names_in(self.read(changed))
             merged = merge_names(self.spark.read.schema(fresh.schema).parquet(known), fresh, changed)
             names = storage.materialize(merged, target)
         if names is None or not names.where(F.col("seen_on").isNull()).isEmpty():
             names = storage.materialize(names_in(self.read()), target)
-        write_parquet(names_per_class(names), self.summary_location)
-        self.register(changed if known else None)
-        storage.write_bytes(self.spark, f"{target}/{self._summary_stamp()}")
+        self._publish_names(names, target, changed if known else None)
+
+    def append_and_publish(
+        self, rows: DataFrame, changed: Sequence[str] | None = None, *, grouped_by_date: bool = False
+    ) -> None:
+        """Append ``rows`` and publish. Appending takes no name away, so the summary needs no stored file read.
+
+        The table is read only if its names are not known, or if an earlier append stopped before it had published.
+        """
+        self.recover()
+        known, target = self._name_places()
+        is_described = not self.dates() if known is None else not storage.exists(self.spark, f"{known}/_outdated")
+        if known:
+            storage.write_bytes(self.spark, f"{known}/_outdated")
+        self.append(rows, grouped_by_date=grouped_by_date)
+        names = names_in(rows if is_described else self.read())
+        if known and is_described:
+            names = merge_names(self.spark.read.schema(names.schema).parquet(known), names, [])
+        self._publish_names(storage.materialize(names, target), target, changed if known and is_described else None)
 
     def register(self, changed: Sequence[str] | None = None) -> None:
         """Create or update the catalog table; with ``changed``, only the partitions of those dates are looked at."""
@@ -97,6 +111,17 @@ class RefinedZone(DatedTable):
         folders = None if changed is None else [self.folder(date).rpartition("/")[2] for date in changed]
         register_table(self.spark, self.table, self.location, self.schema, self.partition_by, folders)
 
+    def _name_places(self) -> tuple[str | None, str]:
+        """Where the names behind the stored summary are, if anywhere, and where the next ones go."""
+        places, stamp = [f"{self.summary_location}_names/{turn}" for turn in (0, 1)], self._summary_stamp()
+        known = next((place for place in places if storage.exists(self.spark, f"{place}/{stamp}")), None)
+        return known, places[known == places[0]]
+
+    def _publish_names(self, names: DataFrame, place: str, changed: Sequence[str] | None) -> None:
+        write_parquet(names_per_class(names), self.summary_location)
+        self.register(changed)
+        storage.write_bytes(self.spark, f"{place}/{self._summary_stamp()}")
+
     def _summary_stamp(self) -> str:
         """A hidden file name that identifies the stored summary, since Spark names the files of every write anew."""
         files = [name for name in storage.list_names(self.spark, self.summary_location) if name.endswith(DATA_SUFFIX)]
