@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake.llm import arrays, tasks
 from snapshot_lake.llm.texts import Texts, flat
+from snapshot_lake.operators.skew import join_summary
 
 UNDETERMINED = "und"
 
@@ -66,14 +67,13 @@ def train_languages(
     spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = labelled.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
-    chosen = chosen.orderBy("turn", "lang").limit(max_examples)
 
     def describe(chunk: pa.Table) -> tasks.Columns:
         return {"bits": [np.packbits(row).tobytes() for rows in presence(chunk["text"], max_length) for row in rows]}
 
     with tasks.workspace(spark) as space:
+        draws = space.table(labelled.select("lang", "draw").distinct(), "draws")
+        chosen = lowest_draws(draws, per_language).orderBy("turn", "lang").limit(max_examples)
         sample = tasks.with_computed(labelled.join(F.broadcast(chosen), ["lang", "draw"]), describe, "bits binary")
         sample = space.table(sample.select("turn", "lang", "bits").distinct(), "sample")
         basis = _unpacked(sample.orderBy("turn", "lang").limit(landmarks).toArrow()["bits"])
@@ -99,6 +99,21 @@ def train_languages(
     return LanguageModel(languages, weights, max_length)
 
 
+def lowest_draws(draws: DataFrame, count: int) -> DataFrame:
+    """The ``count`` lowest of each ``lang``'s distinct 64-bit hashes in ``draw``, numbered from 1 as ``turn``.
+
+    Hashes are first counted in bands that double in width, and only the bands that are needed are ranked. So a task
+    sorts about twice ``count`` rows of a language, however many texts it has.
+    """
+    above_lowest = F.shiftrightunsigned(F.col("draw").bitwiseXOR(F.lit(-(2**63))), 1)
+    banded = draws.withColumn("band", F.length(F.bin(above_lowest)))
+    preceding = F.sum("count").over(Window.partitionBy("lang").orderBy("band")) - F.col("count")
+    needed = banded.groupBy("lang", "band").count().withColumn("preceding", preceding).where(F.col("preceding") < count)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = join_summary(banded, needed, ["lang", "band"], "left_semi").select("lang", "draw", turn.alias("turn"))
+    return ranked.where(F.col("turn") <= count)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its regression value held between 0 and 1. Nothing is shuffled.
 

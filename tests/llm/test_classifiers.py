@@ -70,6 +70,20 @@ def test_presence_rows_multiply_to_the_blended_spectrum_kernel():
     assert (rows.astype(int) @ rows.T).tolist() == [[len(left & right) for right in grams] for left in grams]
 
 
+def test_the_sample_holds_the_lowest_hashes_of_every_language(spark):
+    draw = random.Random(15)
+    hashes = {
+        "common": [draw.randrange(-(2**63), 2**63) for _ in range(3000)],
+        "extreme": [-(2**63), 1 - 2**63, 2 - 2**63, -1, 0, 1, 2**63 - 1],
+        "rare": [2**63 - 1],
+    }
+    rows = [(lang, value) for lang, values in hashes.items() for value in values]
+    chosen = language.lowest_draws(spark.createDataFrame(rows, "lang string, draw long"), 5)
+    assert sorted(map(tuple, chosen.collect())) == [
+        (lang, value, turn) for lang, values in hashes.items() for turn, value in enumerate(sorted(values)[:5], 1)
+    ]
+
+
 def test_languages_on_odd_rows(spark):
     draw = random.Random(14)
     alphabets = {"aa": "abcde", "ru": "абвгд", None: "abcde"}
