@@ -19,9 +19,11 @@ from snapshot_lake.llm import (
     pii,
     quality,
     search,
+    secret_scan,
     suffixes,
 )
 from snapshot_lake.llm.pii_patterns import PATTERN_KINDS
+from snapshot_lake.llm.secret_rules import GENERIC_RULES
 
 MIXTURE = mixing.Mixture(
     domains={
@@ -145,3 +147,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under a Jaccard similarity of 0.75 or more between sets of five-word shingles."""
     groups = jaccard.group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: counts and a digest of the generic kinds, and all spans."""
+    kinds = [rule.kind for rule in GENERIC_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size("secrets").cast("long").alias("n_spans"),
+    )
