@@ -2,6 +2,7 @@ import csv
 import datetime as dt
 import io
 import json
+import random
 
 import pyarrow as pa
 import pytest
@@ -179,3 +180,33 @@ def test_what_lies_beside_the_key_does_not_hide_it(spark, aside):
     rows = spark.createDataFrame(pa.table({"place": range(len(bodies)), "body": bodies}))
     keys = rows_of(rows.select("place", announced_keys(F.col("body"))))
     assert [found for _, found in keys] == [["raw/a.parquet", None], *[None] * 5]
+
+
+def test_later_records_of_any_shape_and_size_do_not_hide_the_first_key(spark):
+    # Made-up notifications: every mix of a first record, awkward later ones and decoys, whole or deliberately damaged.
+    good = '{"s3": {"object": {"key": "raw/d%3D1/\\u00e9.parquet"}}}'
+    decoy = '"Records": [{"s3": {"object": {"key": "decoy"}}}]'
+    firsts = [good, good, good, f'{{{decoy}, {good[1:]}', json.dumps(good), f"[{good}]", "null", '{"s3": 7}']
+    firsts.append('{"s3": {"object": {"key": 1e999}}}')
+    laters = ["7", '"text"', "[]", '{"s3": []}', '{"x": 1, "x": 2}', "9" * 1200, "[" * 1001 + "]" * 1001]
+    laters.append(f"{{{decoy}}}")
+    members = ["", '"x": 1, "x": 2, ', f'"inner": {{{decoy}}}, ', f'"quote": {json.dumps(decoy)}, ', f"{decoy}, "]
+    chance, bodies = random.Random(9), []
+    for _ in range(1500):
+        records = ", ".join([chance.choice(firsts), *chance.sample(laters, chance.randrange(4))])
+        name = chance.choice(["Records", "R\\u0065c\\u006Frds"])
+        body = f'{{{chance.choice(members)}"{name}" :\n[{records}]}}'
+        cut = chance.choice([chance.randrange(len(body)), len(body)])
+        damaged = body[:cut] + chance.choice(['"', "]", ",", "x", ""]) + body[cut + 1 :]
+        bodies.append(chance.choice([body, body, damaged]))
+
+    def parsed_plainly(body):
+        try:
+            key = json.loads(body)["Records"][0]["s3"]["object"]["key"]
+        except (ValueError, LookupError, TypeError):
+            return None
+        return key.replace("%3D", "=") if isinstance(key, str) else None
+
+    expected = [parsed_plainly(body) for body in bodies]
+    assert 300 < expected.count(None) < 1200
+    assert evaluate(spark, lambda body: F.get(announced_keys(body), 0), bodies) == expected
