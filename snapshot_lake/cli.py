@@ -7,17 +7,18 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snapshot_lake import schemas
 from snapshot_lake.functions.classes import CLASS_MODES
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.operators.control_totals import TOTAL_LABEL
-from snapshot_lake.plans import by_class, end_to_end, ingest, maintenance, refine, report
+from snapshot_lake.plans import accounting, by_class, corrections, end_to_end, ingest, maintenance, refine, report
 from snapshot_lake.queries.directory import QUERIES
 from snapshot_lake.session import build_session
 from snapshot_lake.sinks.files import write_parquet
-from snapshot_lake.sources.landing import read_landing
+from snapshot_lake.sinks.layout import ROWS_PER_FILE, SORT_COLUMNS, FileLayout
+from snapshot_lake.sources.landing import WHOLE_FILE_BYTES, read_landing
 from snapshot_lake.streaming.end_to_end import landing_to_refined
 from snapshot_lake.streaming.ingest import ingest_on_arrival
 from snapshot_lake.streaming.refine import refine_on_arrival
@@ -28,17 +29,32 @@ Arguments = argparse.Namespace
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.lake, args.database, args.by_ticker)
+    return Lake(spark, args.lake, args.database, args.by_ticker, FileLayout(args.sort_by, args.rows_per_file))
 
 
 def _file_format(args: Arguments) -> FileFormat:
     return FileFormat(charsets=tuple(args.charsets), class_mode=args.class_mode)
 
 
+def _registered(lake: Lake) -> str:
+    """The refined table's name. A session without a metastore starts with an empty catalog, so it is registered."""
+    lake.refined.check_exists()
+    lake.refined.register()
+    return lake.refined.table
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        write_parquet(result, args.output, mode="errorifexists")
+    else:
+        result.show()
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load downloaded files into the raw zone."""
     lake, file_format = _lake(spark, args), _file_format(args)
-    downloads = read_landing(spark, args.landing, index=args.index, snapshot_date=args.date)
+    named = {"index": args.index, "snapshot_date": args.date}
+    downloads = read_landing(spark, args.landing, **named, whole_file_bytes=WHOLE_FILE_BYTES)
     if args.only_new:
         outcome = ingest.ingest_new_downloads(
             downloads, lake.raw, lake.path("quarantine/runs"), lake.path("manifest"), file_format=file_format
@@ -50,6 +66,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     print(outcome)
 
 
+def _account(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the downloads that are still owed, and show what has become of all that were ever listed."""
+    account = accounting.ingest_with_account(_lake(spark, args), args.landing, _file_format(args))
+    account.groupBy("outcome").count().show()
+
+
 def _verify_totals(spark: SparkSession, args: Arguments) -> None:
     """Hold each download against the total in its footer, and set aside those that do not match."""
     lake, downloads = _lake(spark, args), read_landing(spark, args.landing)
@@ -84,11 +106,8 @@ def _publish_summary(spark: SparkSession, args: Arguments) -> None:
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Export the distinct tickers per class on one date as CSV."""
     lake = _lake(spark, args)
-    lake.refined.check_exists()
-    # A session without a metastore starts with an empty catalog.
-    lake.refined.register()
     location = lake.path(f"reports/classes/{args.date:%Y%m%d}")
-    report.export_class_report(spark, lake.refined.table, f"{args.date:%Y%m%d}", location)
+    report.export_class_report(spark, _registered(lake), f"{args.date:%Y%m%d}", location)
     report.read_class_report(spark, location).show()
 
 
@@ -97,9 +116,33 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     end_to_end.landing_to_report(_lake(spark, args), args.landing, args.as_of, _file_format(args)).show()
 
 
+def _uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.RAW_HOLDINGS).parquet(args.uploads)
+
+
 def _apply_reuploads(spark: SparkSession, args: Arguments) -> None:
     """Replace raw files with the corrected versions in a Parquet table of uploads."""
-    maintenance.apply_reuploads(_lake(spark, args).raw, spark.read.schema(schemas.RAW_HOLDINGS).parquet(args.uploads))
+    maintenance.apply_reuploads(_lake(spark, args).raw, _uploads(spark, args))
+
+
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Carry a table of uploads through both zones, the summary and the catalog, and show the run's ledger."""
+    ledger = corrections.Ledger(_lake(spark, args), args.as_of)
+    if args.run:
+        ledger.correct(args.run, _uploads(spark, args))
+    else:
+        ledger.load(_uploads(spark, args))
+    ledger.read().where(f"run_no = {args.run}").show()
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Put every raw file back as it was at a moment; the refined table, its summary and the catalog follow."""
+    corrections.restore_as_of(_lake(spark, args), args.moment, args.as_of).groupBy("outcome").count().show()
+
+
+def _lookup(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the refined rows of some tickers."""
+    _deliver(report.lookup_tickers(spark, _registered(_lake(spark, args)), args.tickers), args)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -133,11 +176,12 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of table exports."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        write_parquet(result, args.output, mode="errorifexists")
-    else:
-        result.show()
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+
+
+def _moment(text: str) -> dt.datetime:
+    moment = dt.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
 
 
 def _partition_date(text: str) -> str:
@@ -149,6 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--database", default=Lake.database, help="catalog database for its tables")
     lake.add_argument("--by-ticker", action="store_true", help="the refined table has a folder per date and ticker")
+    lake.add_argument("--sort-by", choices=SORT_COLUMNS, default="indice", help="the order of new refined files")
+    lake.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="bounds what a correction rewrites")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder of downloads, or a .parquet table of them")
     landing.add_argument("--charsets", nargs="+", default=EXCHANGE_FORMAT.charsets, help="tried in this order")
@@ -173,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--index", help="the index that the files hold, if their names do not say")
     command.add_argument("--date", type=dt.date.fromisoformat, help="their date, if their folders do not say")
     command.add_argument("--only-new", action="store_true", help="skip files that an earlier run has handled")
+    add("account", _account, lake, landing)
     command = add("verify-totals", _verify_totals, lake, landing)
     command.add_argument("--label", default=TOTAL_LABEL, help="the first field of the footer line with the total")
     ways = add("refine", _refine, lake, as_of, dates).add_mutually_exclusive_group()
@@ -185,16 +234,20 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, lake).add_argument("--date", type=dt.date.fromisoformat, required=True)
     add("run", _run, lake, landing, as_of)
     add("apply-reuploads", _apply_reuploads, lake).add_argument("--uploads", required=True)
+    command = add("correct", _correct, lake, as_of)
+    command.add_argument("--uploads", required=True)
+    command.add_argument("--run", type=int, required=True, help="its number in the ledger; 0 is the first load")
+    add("restore", _restore, lake, as_of).add_argument("--moment", type=_moment, required=True, help="UTC by default")
+    add("lookup", _lookup, lake, output).add_argument("tickers", nargs="+", metavar="TICKER")
     add("compact", _compact, lake, dates)
     add("watch-landing", _watch_landing, lake, landing, every)
     add("watch-raw", _watch_raw, lake, as_of, every)
     add("watch", _watch, lake, landing, as_of, every)
-    command = add("query", _query)
+    command = add("query", _query, output)
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     command.add_argument("--data-dir", required=True, help="folder that holds the table exports")
-    command.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser
 
 

@@ -61,6 +61,16 @@ def triggers_refine(key: Column) -> Column:
     return key.isNotNull() & key.startswith(RAW_PREFIX) & key.endswith(DATA_SUFFIX)
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo the escapes of a URI or a partition folder, in which a plus sign is no space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def path_from_uri(uri: Column) -> Column:
+    """A file's path as listings spell it."""
+    return F.regexp_replace(percent_decoded(uri), r"\A([^:/]+):///", "$1:/")
+
+
 def source_file() -> Column:
     """The path of each row's file. Unlike ``input_file_name()``, it lets filters reach the scan."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return path_from_uri(F.col("_metadata.file_path"))

@@ -1,32 +1,49 @@
-"""The distinct names of each share class, in a form that can be updated from the changed dates alone.
+"""The distinct names of each share class, in a form from which rows can be taken away again.
 
-Distinct counts cannot be added up, so every name of every class is remembered with one date that proves it.
+Distinct counts cannot be added up or subtracted, but counts of rows can. A name counts for its class while the sum of
+its ``row_count`` is above zero, so a change to the table needs only the counts of the rows that come and go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.schemas import DATE
 
-_NAME = ["tipo", "acao"]
+_DETAIL = [DATE, "tipo", "acao"]
+# The levels of ``roll_up``. Their bits tell which of date, class and name have been summed over.
+PER_DATE_AND_NAME, PER_DATE, PER_NAME = 0b000, 0b001, 0b100
+
+
+def count_names(rows: DataFrame) -> DataFrame:
+    """The rows of each date, class and name."""
+    return rows.groupBy(*_DETAIL).agg(F.count("*").alias("row_count"))
+
+
+def taken_back(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("row_count", -F.col("row_count"))
+
+
+def netted(counts: DataFrame) -> DataFrame:
+    """Signed counts added up, without those that cancel out."""
+    return counts.groupBy(*_DETAIL).agg(F.sum("row_count").alias("row_count")).where(F.col("row_count") != 0)
+
 
+def roll_up(counts: DataFrame) -> DataFrame:
+    """The sums of each class at every ``level``, without those that cancel out."""
+    sums = counts.groupingSets([_DETAIL, _DETAIL[:2], _DETAIL[1:]], *_DETAIL)
+    rolled = sums.agg(F.sum("row_count").alias("row_count"), F.grouping_id().cast("int").alias("level"))
+    return rolled.where(F.col("row_count") != 0)
 
-def names_in(rows: DataFrame) -> DataFrame:
-    """Each class and name, a date on which it is ``seen_on``, and whether it occurs ``only_then``."""
-    sightings = rows.select(*_NAME, DATE).distinct()
-    return sightings.groupBy(*_NAME).agg(F.min(DATE).alias("seen_on"), (F.count("*") == 1).alias("only_then"))
 
+def class_gains(before: DataFrame, change: DataFrame) -> DataFrame:
+    """From counts per name: how many ``names`` each class gains or loses, and how many ``entries``, which include null.
 
-def merge_names(known: DataFrame, fresh: DataFrame, changed: Sequence[str]) -> DataFrame:
-    """Put ``fresh`` in place of what was known of the changed dates; a name left in doubt has no ``seen_on``."""
-    outdated = F.col("seen_on").isin(list(changed))
-    remaining = known.where(~(outdated & F.col("only_then"))).withColumn("seen_on", F.when(~outdated, F.col("seen_on")))
-    return (
-        remaining.unionByName(fresh)
-        .groupBy(*_NAME)
-        .agg(F.min("seen_on").alias("seen_on"), ((F.count("*") == 1) & F.bool_and("only_then")).alias("only_then"))
-    )
+    ``before`` needs to hold only the names that ``change`` has.
+    """
+    both = before.withColumn("old", F.col("row_count")).unionByName(change.withColumn("old", F.lit(0)))
+    gain = (F.sum("row_count") > 0).cast("int") - (F.sum("old") > 0).cast("int")
+    per_name = both.groupBy("tipo", "acao").agg(gain.alias("gain"))
+    named = F.when(F.col("acao").isNotNull(), F.col("gain")).otherwise(0)
+    return per_name.groupBy("tipo").agg(F.sum("gain").alias("entries"), F.sum(named).alias("names"))

@@ -1,7 +1,7 @@
 """Downloaded files: which ones count, what they hold, and which one wins for each snapshot.
 
 A download is one row (``schemas.DOWNLOADS``), so the work spreads with the files. A large file is also cut into
-blocks of lines, which different tasks parse.
+blocks of lines, which different tasks parse. For files that no task can hold, see ``landing_lines``.
 """
 
 from __future__ import annotations
@@ -23,20 +23,20 @@ from snapshot_lake.schemas import DATE, FIELDS, SNAPSHOT
 # Suffixes that browsers give to a download that is still in progress.
 UNFINISHED_SUFFIXES = (".crdownload", ".tmp", ".part")
 
-SOUND = "sound"
-REJECTIONS = ("undecodable", "no_records", "bad_weight")
+SOUND, VANISHED = "sound", "vanished"
+REJECTIONS = (VANISHED, "undecodable", "no_records", "bad_weight")
 
 LARGE_FILE_BYTES = 4 * 2**20
 LINES_PER_BLOCK = 20_000
 
 
-def _is_unfinished() -> Column:
+def is_unfinished() -> Column:
     path = F.col("path")
     return F.greatest(*[path.endswith(suffix) for suffix in UNFINISHED_SUFFIXES])
 
 
 def _is_finished() -> Column:
-    return ~_is_unfinished() & (F.col("size_bytes") > 0)
+    return ~is_unfinished() & (F.col("size_bytes") > 0)
 
 
 def _partition() -> Column:
@@ -48,6 +48,12 @@ def finished_files(downloads: DataFrame) -> DataFrame:
     return downloads.where(_is_finished())
 
 
+def split_off_large(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The downloads that come with their content or need none, and the finished ones that were too large for that."""
+    is_large = F.col("content").isNull() & F.col("size_bytes").isNotNull() & _is_finished()
+    return downloads.where(~is_large), downloads.where(is_large).drop("content")
+
+
 def decode_files(downloads: DataFrame, charsets: Sequence[str]) -> DataFrame:
     """Each finished file in the first character set that fits, and whether Latin-1 would garble it."""
     content = F.col("content")
@@ -79,19 +85,19 @@ def _line_blocks(files: DataFrame, file_format: FileFormat) -> DataFrame:
     )
 
 
+def with_fields(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Add the first five fields of each ``line``, taken by position."""
+    values = {name: file_format.value(F.get("fields", position)) for position, name in enumerate(FIELDS)}
+    split = lines.withColumn("fields", text.split_fields(F.col("line"), file_format.separator))
+    return split.withColumns(values).drop("fields")
+
+
 def _parse_blocks(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
-    """The non-empty lines with their first five fields, taken by position."""
+    """The non-empty lines with their number and fields."""
     line_no = file_format.header_lines + F.col("offset") + F.col("position") + 1
-    return (
-        blocks.select("*", F.posexplode_outer("block").alias("position", "line"))
-        .where(F.col("line") != "")
-        .withColumn("fields", text.split_fields(F.col("line"), file_format.separator))
-        .select(
-            *blocks.drop("offset", "block").columns,
-            line_no.alias("line_no"),
-            *[file_format.value(F.get("fields", position)).alias(name) for position, name in enumerate(FIELDS)],
-        )
-    )
+    lines = blocks.select("*", F.posexplode_outer("block").alias("position", "line")).where(F.col("line") != "")
+    file_columns = blocks.drop("offset", "block").columns
+    return with_fields(lines, file_format).select(*file_columns, line_no.alias("line_no"), *FIELDS)
 
 
 def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
@@ -103,24 +109,31 @@ def scan_records(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT
     return _parse_blocks(blocks.where(~is_large).union(blocks.where(is_large).hint("rebalance")), file_format)
 
 
-def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT, sample_size: int = 0) -> DataFrame:
-    """Check every download on its own, by searching its text, giving one small row per file.
+def file_status(record_count: Column, has_bad_weight: Column) -> Column:
+    """The first of unfinished, vanished, empty, undecodable, no_records, bad_weight and sound that applies.
 
-    ``status`` is the first of unfinished, empty, undecodable, no_records, bad_weight and sound that applies;
-    one bad weight condemns the whole file. ``odd_classes`` has the class field of each record that names no
-    share class. Only rejected files keep their ``content``. A ``sample_size`` keeps that many first lines and
-    first records for ``file_log``.
+    A download that has vanished is one without a size. One bad weight condemns the whole file.
     """
-    body, bad_weight = F.col("body"), file_format.bad_weight_pattern()
-    record_count, bad_at = F.col("record_count"), F.col("bad_at")
-    status = (
-        F.when(_is_unfinished(), "unfinished")
+    return (
+        F.when(is_unfinished(), "unfinished")
+        .when(F.col("size_bytes").isNull(), VANISHED)
         .when(~_is_finished(), "empty")
         .when(record_count.isNull(), "undecodable")
         .when(record_count == 0, "no_records")
-        .when(bad_at > 0, "bad_weight")
+        .when(has_bad_weight, "bad_weight")
         .otherwise(SOUND)
     )
+
+
+def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT, sample_size: int = 0) -> DataFrame:
+    """Check every download on its own, by searching its text, giving one small row per file with its ``file_status``.
+
+    ``odd_classes`` has the class field of each record that names no share class. Only rejected files keep their
+    ``content``. A ``sample_size`` keeps that many first lines and first records for ``file_log``.
+    """
+    body, bad_weight = F.col("body"), file_format.bad_weight_pattern()
+    record_count, bad_at = F.col("record_count"), F.col("bad_at")
+    status = file_status(record_count, bad_at > 0)
     bad_line = file_format.header_lines + text.count_lines(F.left(body, bad_at - 1))
     bad_field = F.call_function("regexp_extract", body, bad_weight, F.lit(1))
     samples = [
@@ -195,6 +208,11 @@ def winning_files(checked: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") == 1).select("path", "modified_at", "record_count", "indice", _partition())
 
 
+def file_statuses(checked: DataFrame) -> DataFrame:
+    """Each checked file's state, snapshot and ``status``."""
+    return checked.select("path", "size_bytes", "modified_at", "indice", _partition(), "status")
+
+
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """Every file's final status, in which sound files are either accepted or superseded."""
     winners = winning_files(checked).select("path", F.lit(True).alias("wins"))
@@ -209,11 +227,22 @@ def raw_rows(downloads: DataFrame, winners: DataFrame, file_format: FileFormat =
 
     The rows come grouped by date: lines are gathered before they are parsed, while they are still compact.
     """
-    files = downloads.join(winners.select("path"), "path", "left_semi").select(
-        "*", _partition(), snapshot_key(F.col("indice"), F.col("snapshot_date")).alias("object_key")
-    )
+    files = _filed(downloads.join(winners.select("path"), "path", "left_semi"))
     blocks = _line_blocks(files, file_format).hint("rebalance", DATE, "offset")
-    return _parse_blocks(blocks, file_format).select(
+    return _as_raw_rows(_parse_blocks(blocks, file_format), file_format)
+
+
+def raw_rows_of_records(records: DataFrame, winners: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
+    """``raw_rows`` for files that have been parsed already."""
+    return _as_raw_rows(_filed(join_summary(records, winners.select("path"), ["path"], "left_semi")), file_format)
+
+
+def _filed(files: DataFrame) -> DataFrame:
+    return files.select("*", _partition(), snapshot_key(F.col("indice"), F.col("snapshot_date")).alias("object_key"))
+
+
+def _as_raw_rows(records: DataFrame, file_format: FileFormat) -> DataFrame:
+    return records.select(
         *SNAPSHOT,
         *_cleaned_fields({name: F.col(name) for name in FIELDS}, file_format),
         "object_key",
@@ -267,7 +296,7 @@ def listing_changes(downloads: DataFrame, seen: DataFrame) -> DataFrame:
     listed = seen.select(*version, "listed_at")
     versions = (
         present.unionByName(listed, allowMissingColumns=True)
-        .where(~_is_unfinished())
+        .where(~is_unfinished())
         .groupBy(*version)
         .agg(F.bool_or("present").alias("present"), F.max("listed_at").alias("listed_at"))
     )

@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshot_lake.operators.skew import with_position
 from snapshot_lake.schemas import quote_name
 
 
@@ -39,3 +40,11 @@ def column_report(rows: DataFrame) -> DataFrame:
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
     return functools.reduce(DataFrame.union, reports)
+
+
+def rare_typical_common(rows: DataFrame, column: str) -> DataFrame:
+    """The first, middle and last of a text column's values, ordered by their number of rows and then by themselves."""
+    counts = rows.dropna(subset=column).groupBy(column).count()
+    ranked = with_position(counts, [], F.struct("count", F.left(column, F.lit(2)).alias("start")), [column])
+    last = F.col("total") - 1
+    return ranked.where(F.col("preceding").isin(F.lit(0), F.floor(last / 2), last)).select(column)

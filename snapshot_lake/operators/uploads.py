@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.functions.keys import date_folder
+from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.operators.skew import join_summary
-from snapshot_lake.schemas import FIELDS
+from snapshot_lake.schemas import DATE, FIELDS
+
+_UPLOAD = ["object_key", "upload_id"]
 
 
 def uploaded_keys(uploads: DataFrame) -> DataFrame:
     return uploads.select("object_key").distinct()
 
 
-def dates_named_by(keys: DataFrame) -> list[str] | None:
-    """The date folders in which the files of ``keys`` lie; None if a key names none, and could be on any date."""
-    dates = [date for (date,) in keys.select(date_folder(F.col("object_key"))).distinct().collect()]
-    return None if None in dates else sorted(dates)
+def of_named_files(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``of_files``, but a table with date folders reads only those that the keys name.
+
+    Keys outside the date folders are handled apart, with a filter that lets Parquet skip whatever does not hold them.
+    """
+    named = date_folder(F.col("object_key"))
+    dates = {date for (date,) in keys.select(named).distinct().collect()}
+    found = of_files(rows.where(F.col(DATE).isin(sorted(dates - {None}))), keys.where(named.isNotNull()))
+    if None not in dates:
+        return found
+    return found.union(Keys(keys.where(named.isNull()).select("object_key")).matching(rows))
 
 
 def of_files(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -25,10 +37,47 @@ def of_files(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_summary(rows, keys.select("object_key"), ["object_key"], "left_semi")
 
 
+def _last_ids(uploads: DataFrame) -> DataFrame:
+    return uploads.groupBy("object_key").agg(F.max("upload_id").alias("upload_id"))
+
+
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The rows of each key's last upload."""
-    latest = uploads.groupBy("object_key").agg(F.max("upload_id").alias("upload_id"))
-    return join_summary(uploads, latest, latest.columns, "left_semi")
+    return join_summary(uploads, _last_ids(uploads), _UPLOAD, "left_semi")
+
+
+def earlier_uploads(uploads: DataFrame) -> DataFrame:
+    """The rows of all uploads but each key's last."""
+    return join_summary(uploads, _last_ids(uploads), _UPLOAD, "left_anti")
+
+
+def split_at(uploads: DataFrame, moment: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of the uploads that were made, by their earliest row, before ``moment``; and those of the others."""
+    early = uploads.where(F.col("uploaded_at") < moment).select(*_UPLOAD).distinct()
+    return join_summary(uploads, early, _UPLOAD, "left_semi"), join_summary(uploads, early, _UPLOAD, "left_anti")
+
+
+def not_overtaken(uploads: DataFrame, applied: DataFrame) -> DataFrame:
+    """The rows of those uploads for whose key ``applied`` has no greater ``upload_id``."""
+    last = _last_ids(Keys(uploaded_keys(uploads)).matching(applied)).withColumnRenamed("upload_id", "applied_id")
+    is_due = F.col("applied_id").isNull() | (F.col("upload_id") >= F.col("applied_id"))
+    return join_summary(uploads, last, ["object_key"]).where(is_due).drop("applied_id")
+
+
+def rows_exchanged(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each date and class, the ``rows_removed`` and ``rows_added`` when ``new`` takes the place of ``old``."""
+    is_new = F.col("is_new")
+    both = old.select(DATE, "tipo", F.lit(False).alias("is_new")).union(new.select(DATE, "tipo", F.lit(True)))
+    counts = F.count_if(~is_new).alias("rows_removed"), F.count_if(is_new).alias("rows_added")
+    return both.groupBy(DATE, "tipo").agg(*counts)
+
+
+def with_row_counts(keys: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add, under each table's name, how many rows it has for the ``object_key``."""
+    for name, rows in tables.items():
+        counts = rows.groupBy("object_key").agg(F.count("*").alias(name))
+        keys = keys.join(counts, "object_key", "left").fillna({name: 0})
+    return keys
 
 
 def with_uploads_applied(raw: DataFrame, uploads: DataFrame) -> DataFrame:

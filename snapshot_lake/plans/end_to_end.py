@@ -42,7 +42,8 @@ def landing_to_report(
     """Ingest, refine and report, in that order. Returns the report as it was exported."""
     spark, raw, refined = lake.spark, lake.raw, lake.refined
     with _stage("ingest"):
-        ingest_snapshots(spark, landing_location, raw.location, lake.file_quarantine, file_format=file_format)
+        options = {"file_format": file_format, "rows_per_file": lake.layout.rows_per_file}
+        ingest_snapshots(spark, landing_location, raw.location, lake.file_quarantine, **options)
     with _stage("refine"):
         refine_zone(raw, refined, as_of)
     with _stage("report"):

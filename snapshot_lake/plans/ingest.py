@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.dates import utc_now
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
-from snapshot_lake.operators import control_totals, landing, profiling
+from snapshot_lake.operators import control_totals, landing, landing_lines, profiling
 from snapshot_lake.schemas import SNAPSHOT
 from snapshot_lake.sinks.files import write_parquet
-from snapshot_lake.sources.landing import read_landing
+from snapshot_lake.sinks.layout import ROWS_PER_FILE
+from snapshot_lake.sources.landing import WHOLE_FILE_BYTES, read_landing
+from snapshot_lake.sources.large_files import read_lines
 from snapshot_lake.zones import RawZone
 
 log = logging.getLogger(__name__)
@@ -49,13 +53,17 @@ def ingest_snapshots(
     index: str | None = None,
     snapshot_date: dt.date | None = None,
     log_location: str | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> IngestReport:
     """Store the newest sound download of every snapshot in the landing area, whatever its date.
 
-    A rerun replaces these snapshots and no others. Rejected files replace the quarantine's content.
+    A rerun replaces these snapshots and no others, and rewrites only the raw files that hold them. Rejected files
+    replace the quarantine's content. A loose download above ``whole_file_bytes`` is split over tasks.
     """
-    downloads = read_landing(spark, landing_location, index=index, snapshot_date=snapshot_date)
-    raw = RawZone(spark, raw_location)
+    named = {"index": index, "snapshot_date": snapshot_date}
+    downloads = read_landing(spark, landing_location, **named, whole_file_bytes=whole_file_bytes)
+    raw = RawZone(spark, raw_location, rows_per_file)
     return ingest_downloads(downloads, raw, quarantine_location, file_format, log_location=log_location)
 
 
@@ -96,34 +104,66 @@ def ingest_downloads(
     *,
     keep_newer: bool = False,
     log_location: str | None = None,
+    status_location: str | None = None,
 ) -> IngestReport:
     """Check all downloads, quarantine the bad ones and store the winners.
 
-    Files are read twice, to check and to store them, so that only their verdicts are kept in between.
+    Files are read twice, to check and to store them, so that only their verdicts are kept in between. One that comes
+    with a size but no content is read from its path in ranges of bytes, and is quarantined by name only.
     With ``keep_newer``, a winner never displaces a snapshot that was stored from a later download, and
     one that is stored already is not written again. Debug logging shows first lines, shape and first rows;
-    ``log_location`` is replaced with the same for every single file, gathered during the check.
+    ``log_location`` is replaced with the same for every single file, and ``status_location`` with their statuses.
     """
-    with storage.cached(landing.check_files(downloads, file_format, _ROWS_IN_LOG if log_location else 0)) as checked:
+    whole, large = landing.split_off_large(downloads)
+    sample_size = _ROWS_IN_LOG if log_location else 0
+    with (
+        _lines_of(large, file_format, f"{raw.location}/_lines") as lines,
+        storage.cached(_check(whole, lines, file_format, sample_size)) as checked,
+    ):
         report = _report(checked, quarantine_location)
         if log_location:
             write_parquet(landing.file_log(checked, file_format), log_location)
-        unexpected = landing.unexpected_classes(landing.odd_class_records(checked, file_format))
-        warn_about_classes(unexpected, f"{quarantine_location}/{UNEXPECTED_CLASSES}")
+        if status_location:
+            write_parquet(landing.file_statuses(checked), status_location)
+        records = None if lines is None else landing_lines.scan_records(lines, file_format)
+        suspects = landing.odd_class_records(checked, file_format)
+        if records is not None:
+            suspects = suspects.unionByName(records, allowMissingColumns=True)
+        warn_about_classes(landing.unexpected_classes(suspects), f"{quarantine_location}/{UNEXPECTED_CLASSES}")
+
         winners = landing.winning_files(checked)
         raw.recover()
         if keep_newer and raw.dates():
-            winners = landing.not_yet_stored(winners, raw.read(raw.dates_shared_with(winners)))
+            winners = landing.not_yet_stored(winners, raw.lookup(winners.select(*SNAPSHOT)))
         with storage.cached(winners):
             # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
             log.info("Storing %d snapshots in %s", winners.count(), raw.location)
-            rows = landing.raw_rows(downloads, winners, file_format)
+            rows = landing.raw_rows(whole, winners, file_format)
+            if records is not None:
+                rows = rows.union(landing.raw_rows_of_records(records, winners, file_format))
             if log.isEnabledFor(logging.DEBUG):
-                _log_samples(downloads, rows, file_format)
+                _log_samples(whole, rows, file_format)
             raw.upsert(rows, winners.select(*SNAPSHOT), grouped_by_date=True)
     return report
 
 
+@contextmanager
+def _lines_of(large: DataFrame, file_format: FileFormat, work_location: str) -> Iterator[DataFrame | None]:
+    """The lines of the large files for the length of a block; None if there are no such files."""
+    if large.isEmpty():
+        yield None
+        return
+    with storage.own_folder(large.sparkSession, work_location) as folder:
+        yield read_lines(large, file_format.charsets, folder)
+
+
+def _check(whole: DataFrame, lines: DataFrame | None, file_format: FileFormat, sample_size: int) -> DataFrame:
+    checked = landing.check_files(whole, file_format, sample_size)
+    if lines is None:
+        return checked
+    return checked.unionByName(landing_lines.check_files(lines, file_format, sample_size), allowMissingColumns=True)
+
+
 def verify_control_totals(
     downloads: DataFrame,
     report_location: str,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_lake.operators.class_reports import tickers_per_class
+from snapshot_lake.operators.lookup import one_of
 from snapshot_lake.operators.refine import on_date, with_plain_names, with_source_names
 from snapshot_lake.schemas import SNAPSHOT
 from snapshot_lake.sinks.files import write_quoted_csv
@@ -30,3 +33,11 @@ def export_snapshot_reports(spark: SparkSession, table: str, location: str) -> D
     report = with_source_names(tickers_per_class(spark.table(table), *SNAPSHOT))
     write_quoted_csv(report, location)
     return with_plain_names(read_quoted_csv(spark, location, report.schema))
+
+
+def lookup_tickers(spark: SparkSession, table: str, tickers: Iterable[str]) -> DataFrame:
+    """The rows of these tickers, of all dates and indices. Text is compared exactly, and null matches nothing.
+
+    Any layout gives the same rows. One that is sorted by ticker reads little more than the pages that hold them.
+    """
+    return spark.table(table).where(one_of(F.col("codigo"), tickers))

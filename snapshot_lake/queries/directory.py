@@ -8,13 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshot_lake.queries import analytics, checks, downloads, refining, rows, streams, tables
+from snapshot_lake.queries import analytics, checks, corrections, downloads, refining, rows, streams, tables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (downloads, rows, tables, refining, checks, analytics, streams)
+    for module in (downloads, rows, tables, refining, corrections, checks, analytics, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snapshot_lake import schemas
-from snapshot_lake.operators import class_reports, uploads
+from snapshot_lake.operators import class_reports, profiling, uploads
 from snapshot_lake.operators.refine import keep_share_classes, on_date
 from snapshot_lake.plans import by_class, maintenance, marts, refine, report
 from snapshot_lake.queries.inputs import lake_with_history, lake_with_raw_zone, read_raw, refined_rows
 from snapshot_lake.queries.parameters import AS_OF, NOW, REPORT_DATE
 from snapshot_lake.schemas import FIELDS, SNAPSHOT
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.sinks.layout import FileLayout
 from snapshot_lake.sources.exports import read_export
 from snapshot_lake.zones import Lake
 
@@ -107,6 +108,16 @@ def tickers_per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read_class_report(spark, lake.path("reports/classes"))
 
 
+def ticker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of a rare, a typical and a common ticker, fetched from a refined table that is sorted by ticker."""
+    raw = read_raw(spark, data_dir)
+    refined = Lake.scratch(spark, layout=FileLayout.suited_to(raw.count(), sort_by="codigo")).refined
+    refine.refine_into(refined, raw, AS_OF)
+    chosen = profiling.rare_typical_common(keep_share_classes(raw), "codigo").collect()
+    rows = report.lookup_tickers(spark, refined.table, [ticker for (ticker,) in chosen])
+    return rows.select(*schemas.REFINED_HOLDINGS.names)
+
+
 def class_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that a date's class report has shown and for how long, as files came late or were corrected."""
     lake = Lake.scratch(spark)

@@ -110,3 +110,11 @@ TICKERS_PER_CLASS_ROLLUP = f"""
           FROM {DATED_ROWS} WHERE {KEPT_CLASS})
     GROUP BY ROLLUP (month, dt_particao), ROLLUP (class) HAVING count(*) > 0
 """
+
+TICKER_LOOKUP = f"""
+    WITH ranked AS (
+        SELECT codigo, row_number() OVER (ORDER BY count(*), codigo) AS place, count(*) OVER () AS places
+        FROM {REFINED_RAW} WHERE codigo IS NOT NULL GROUP BY codigo)
+    SELECT * FROM {REFINED_RAW}
+    WHERE codigo IN (SELECT codigo FROM ranked WHERE place IN (1, (places + 1) // 2, places))
+"""

@@ -17,19 +17,24 @@ from snapshot_lake.queries.common_sql import (
 
 REFINE_ON_ARRIVAL = f"SELECT * FROM {REFINED_RAW}"
 
-REFINE_ON_NOTIFICATION = f"""
-    SELECT {REFINED_COLUMNS} FROM raw_holdings
-    WHERE {KEPT_CLASS} AND object_key IN (SELECT object_key FROM {KEYED_EVENTS} WHERE {TRIGGERS})
-"""
 
-STREAM_REFINE_NOTIFICATIONS = f"""
-    WITH announced AS (
-        SELECT object_key, coalesce(max(received_at) >= min(uploaded_at), false) AS after_overwrite
-        FROM {KEYED_EVENTS} LEFT JOIN raw_reuploads USING (object_key) WHERE {TRIGGERS} GROUP BY object_key)
-    SELECT object_key, upload_id, {REFINED_COLUMNS}
-    FROM (SELECT *, false AS after_overwrite FROM raw_holdings UNION ALL SELECT *, true FROM {LATEST_UPLOADS})
-    JOIN announced USING (object_key, after_overwrite) WHERE {KEPT_CLASS}
-"""
+def _refined_when_announced(deliveries: str, columns: str) -> str:
+    """Each file as its last delivery found it: overwritten by its re-upload, or not yet."""
+    return f"""
+        WITH announced AS (
+            SELECT object_key, coalesce(max(received_at) >= min(uploaded_at), false) AS after_overwrite
+            FROM {deliveries} LEFT JOIN raw_reuploads USING (object_key) WHERE {TRIGGERS} GROUP BY object_key)
+        SELECT {columns}
+        FROM (SELECT *, false AS after_overwrite FROM raw_holdings UNION ALL SELECT *, true FROM {LATEST_UPLOADS})
+        JOIN announced USING (object_key, after_overwrite) WHERE {KEPT_CLASS}
+    """
+
+
+_FIRST_DELIVERIES = f"(SELECT event_id, object_key, min(received_at) AS received_at FROM {KEYED_EVENTS} GROUP BY ALL)"
+
+REFINE_ON_NOTIFICATION = _refined_when_announced(_FIRST_DELIVERIES, REFINED_COLUMNS)
+
+STREAM_REFINE_NOTIFICATIONS = _refined_when_announced(KEYED_EVENTS, f"object_key, upload_id, {REFINED_COLUMNS}")
 
 RESUME_FROM_CHECKPOINT = f"""
     SELECT CASE WHEN uploaded_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 1 ELSE 3 END AS run_no, dt_particao,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -36,6 +37,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_text(text: str) -> str:
+    """A string literal for Spark's SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
@@ -58,6 +64,17 @@ SEEN_DOWNLOADS = _schema(
     listed_at=TimestampType(),
 )
 
+ACCOUNT = _schema(
+    path=StringType(),
+    listed_before=BooleanType(),
+    outcome=StringType(),
+    stored_rows=LongType(),
+    indice=StringType(),
+    dt_particao=StringType(),
+    size_bytes=LongType(),
+    modified_at=TimestampType(),
+)
+
 RAW_HOLDINGS = _schema(
     upload_id=LongType(),
     object_key=StringType(),
@@ -99,6 +116,18 @@ REFINED_ZONE = StructType(REFINED_HOLDINGS.fields + LINEAGE.fields)
 
 CLASS_SUMMARY = _schema(tipo=StringType(), num_acoes=LongType())
 
+NAME_COUNTS = _schema(dt_particao=StringType(), tipo=StringType(), acao=StringType(), row_count=LongType())
+
+LEDGER = _schema(
+    run_no=IntegerType(),
+    dt_particao=StringType(),
+    tipo=StringType(),
+    rows_removed=LongType(),
+    rows_added=LongType(),
+    row_count=LongType(),
+    num_acoes=LongType(),
+)
+
 CLASS_SKETCHES = _schema(
     dt_particao=StringType(), tipo=StringType(), tickers=BinaryType(), names=BinaryType(), row_count=LongType()
 )

@@ -3,31 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from snapshot_lake import storage
-from snapshot_lake.schemas import quote_name
-from snapshot_lake.session import tuned
+from snapshot_lake.schemas import quote_name, quote_text
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.sinks.partitions import sync_partitions
 
 
 def _quote_table(table: str) -> str:
     return ".".join(map(quote_name, table.split(".")))
 
 
-def _quote_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    place = f" LOCATION {_quote_text(location)}" if location else ""
+    place = f" LOCATION {quote_text(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote_table(database)}{place}")
 
 
@@ -51,44 +46,22 @@ def register_table(
     storage.make_folder(spark, location)
     name = _quote_table(table)
     existed = spark.catalog.tableExists(name)
+    if existed and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is no external table, so dropping a partition of it would take its files too.")
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet {partitioning} "
-        f"LOCATION {_quote_text(storage.qualify(spark, location))}"
+        f"LOCATION {quote_text(storage.qualify(spark, location))}"
     )
     known = {column.lower() for column in spark.table(name).columns}
     missing = [field for field in schema if field.name.lower() not in known]
     if missing:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
-    if partition_by and existed and changed_folders is not None:
-        _sync_partitions(spark, name, location, partition_by, changed_folders)
-    elif partition_by:
-        with tuned(spark):
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    if partition_by:
+        sync_partitions(spark, name, location.rstrip("/"), partition_by, changed_folders if existed else None)
     spark.catalog.refreshTable(name)
 
 
-def _sync_partitions(
-    spark: SparkSession, name: str, location: str, partition_by: Sequence[str], folders: Sequence[str]
-) -> None:
-    stored, registered = {folder for folder in folders if storage.exists(spark, f"{location}/{folder}")}, set()
-    for column in partition_by[1:]:
-        children = ((path, child) for path in stored for child in storage.list_names(spark, f"{location}/{path}"))
-        stored = {f"{path}/{child}" for path, child in children if child.startswith(f"{column}=")}
-    for folder in folders if len(partition_by) > 1 else set(folders) - stored:
-        registered.update(path for (path,) in spark.sql(f"SHOW PARTITIONS {name} {_partition(folder)}").collect())
-    if added := sorted(stored - registered):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
-    if gone := sorted(registered - stored):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
-
-
-def _partition(path: str) -> str:
-    """The SQL for the partition whose folder is ``path``, such as ``a=1/b=2``."""
-    levels = (level.split("=", 1) for level in path.split("/"))
-    return f"PARTITION ({', '.join(f'{quote_name(key)} = {_quote_text(unquote(value))}' for key, value in levels)})"
-
-
 def publish_table(
     rows: DataFrame, table: str, location: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> None:

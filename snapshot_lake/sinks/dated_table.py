@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-import json
+import functools
 import logging
 import re
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapshot_lake import storage
-from snapshot_lake.functions.keys import DATA_SUFFIX
+from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, percent_decoded, source_file
+from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE
-from snapshot_lake.session import tuned
-from snapshot_lake.sinks.files import parquet_writer, spread_over, write_parquet
+from snapshot_lake.session import overridden, tuned
+from snapshot_lake.sinks.file_index import FileIndex
+from snapshot_lake.sinks.files import parquet_writer, write_parquet
+from snapshot_lake.sinks.history import History
+from snapshot_lake.sinks.layout import FileLayout
 
 log = logging.getLogger(__name__)
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
-# On a local disk Hadoop puts a checksum file beside each file, which doubles the many small files of ticker folders.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+KEY_COLUMNS = ("indice", "object_key", "raw_file")
 
 
 def distinct_dates(rows: DataFrame) -> list[str]:
@@ -33,53 +38,100 @@ def distinct_dates(rows: DataFrame) -> list[str]:
     return sorted(row[0] for row in rows.select(DATE).distinct().collect())
 
 
+def folder_name(date: str) -> str:
+    return f"{DATE}=" + _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", date)
+
+
+def _dates_in(paths: Iterable[str]) -> list[str]:
+    """The dates of those paths, relative to a table, that begin with a date folder."""
+    folders = {path.partition("/")[0] for path in paths if path.startswith(f"{DATE}=")}
+    return sorted(unquote(folder.partition("=")[2]) for folder in folders)
+
+
 class DatedTable:
     """Rows under ``location/dt_particao=D/``, or with ``by_ticker`` under ``…/codigo=C/`` below that.
 
+    The visible files are the table, for any reader of Parquet. Hidden folders beside them hold the journal of the
+    change in progress, an index of the ``key_columns``, the history of upserts, and the files that those have retired.
+
     Every change can be repeated after a failure with the same outcome, except a plain ``append``.
     One job writes to a table at a time.
     """
 
-    # True for a table that can be made again from another, so that a date may be swapped without the journal.
-    is_derived = False
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, *, by_ticker: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        *,
+        by_ticker: bool = False,
+        layout: FileLayout = FileLayout(),
+        key_columns: Sequence[str] = KEY_COLUMNS,
+    ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.by_ticker = by_ticker
+        self.layout = layout
         self.partition_by = [DATE, "codigo"] if by_ticker else [DATE]
+        self.history = History(spark, f"{self.location}/_history")
+        keys = [schema[name] for name in key_columns if name in schema.names]
+        self._index = FileIndex(spark, f"{self.location}/_index", keys)
         self._journal = f"{self.location}/_rewrites"
 
     def dates(self) -> list[str]:
         """The dates that have a folder."""
-        prefix = f"{DATE}="
-        names = storage.list_names(self.spark, self.location)
-        return sorted(unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return _dates_in(storage.list_names(self.spark, self.location))
 
     def dates_shared_with(self, rows: DataFrame) -> list[str]:
         """The stored dates that also occur in ``rows``, which are not read if nothing is stored."""
         return self._stored(distinct_dates(rows)) if self.dates() else []
 
+    def dates_of(self, keys: DataFrame, *, search: bool = True) -> list[str]:
+        """The stored dates that can hold ``keys``: those that they have or that their ``object_key`` names, else all.
+
+        An object key outside the date folders is handled apart, so that it does not spoil this for the others. It is
+        looked up in the index and, with ``search``, in the footers of the files that the index does not cover.
+        """
+        if DATE in keys.columns:
+            return self.dates_shared_with(keys)
+        if not (stored := self.dates()) or "object_key" not in keys.columns:
+            return stored
+        named = date_folder(F.col("object_key"))
+        dates = {date for (date,) in keys.select(named).distinct().collect()}
+        if None in dates:
+            strays = Keys(keys.where(named.isNull()).select("object_key"))
+            if search:
+                dates.update(_dates_in(self._files_holding(strays, stored)))
+            else:
+                dates.update(distinct_dates(strays.matching(self._index.entries(map(folder_name, stored)))))
+        return sorted(dates.intersection(stored))
+
     def folder(self, date: str) -> str:
-        escaped = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", date)
-        return f"{self.location}/{DATE}={escaped}"
+        return f"{self.location}/{folder_name(date)}"
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The stored rows; with ``dates``, no other folder is even listed."""
-        return self._scan(self.spark.read, dates).to(self.schema)
+        return self._present(self._scan(map(folder_name, self._stored(dates))))
+
+    def lookup(self, keys: DataFrame, dates: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows that match one of ``keys``, read from the files that hold them. See ``upsert``."""
+        wanted, files = self._locate(keys, dates)
+        rows = self._present(self._scan(files))
+        return wanted.matching(rows) if files else rows
 
     def files(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The partition values and ``file_name`` of every file that holds rows, even while another job writes."""
-        scan = self._scan(self.spark.read.option("ignoreMissingFiles", True), dates)
-        return scan.select(*self.partition_by, "_metadata.file_name").distinct()
+        """The date and ``file_name`` of every data file, from a listing alone, even while another job writes."""
+        listed = storage.list_files(self.spark, [self.folder(date) for date in self._stored(dates)])
+        parts = F.split(self._relative(F.col("path")), "/")
+        date = percent_decoded(F.substr(parts[0], F.lit(len(DATE) + 2)))
+        return listed.select(date.alias(DATE), F.element_at(parts, -1).alias("file_name"))
 
     def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
         self.recover()
         with tuned(self.spark):
-            writer = parquet_writer(self._arrange(rows, grouped_by_date), "append", self.partition_by)
-            writer.options(**(_NO_CHECKSUM_FILES if self.by_ticker else {})).parquet(self.location)
+            self._writer(self._arrange(rows, grouped_by_date), "append").parquet(self.location)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str], *, grouped_by_date: bool = False) -> None:
         """Make ``rows``, which come from elsewhere, the whole content of ``dates``; a date without rows is emptied.
@@ -105,40 +157,30 @@ class DatedTable:
 
     def upsert(
         self, rows: DataFrame, keys: DataFrame, dates: Iterable[str] | None = None, *, grouped_by_date: bool = False
-    ) -> list[str]:
-        """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows`` from elsewhere.
+    ) -> None:
+        """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows``.
 
-        Only the ``dates`` that can hold a key are searched: by default those in ``keys``, or else all. The dates
-        that lose a row are returned; the others just gain files. They go through the journal, except that a date
-        which loses all its rows in a derived table is written only once.
+        Only the files that hold a key are read and written anew, once; no other file changes. They are looked for on
+        ``dates``, by default ``dates_of(keys)``: in the index if an upsert wrote them, and else by their footers.
+        The new files wait in the journal until all are complete, and the old ones are kept under ``_retired``.
         """
         self.recover()
-        if dates is None and DATE in keys.columns:
-            dates = self.dates_shared_with(keys)
-        loses_all = self._dates_holding(keys, self._stored(dates))
-        replaced = [date for date, wholly in loses_all.items() if wholly and self.is_derived]
-        mixed = sorted(set(loses_all).difference(replaced))
-
-        def swap(stored: DataFrame) -> DataFrame:
-            kept = join_summary(stored, keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.where(F.col(DATE).isin(mixed)), allowMissingColumns=True)
-
-        self.append(rows.where(~F.col(DATE).isin(list(loses_all))), grouped_by_date=grouped_by_date)
-        if replaced:
-            self.replace_dates(rows.where(F.col(DATE).isin(replaced)), replaced, grouped_by_date=grouped_by_date)
-        if mixed:
-            self.rewrite(swap, mixed)
-        return sorted(loses_all)
+        wanted, files = self._locate(keys, dates)
+        with self._exchanging(files, wanted) as staging:
+            if files:
+                kept = wanted.others(self._present(self._scan(files)))
+                rows, grouped_by_date = self._conform(kept).union(self._conform(rows)), False
+            self._stage(self._arrange(rows, grouped_by_date), staging, len(files))
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped after its journal entry was complete. Every change starts with this."""
+        """Finish a change that stopped after its journal entry was complete. Every change starts with this."""
         self.check_layout()
         for name in storage.list_names(self.spark, self._journal):
             entry = f"{self._journal}/{name}"
             progress = set(storage.list_names(self.spark, entry))
             if "complete" in progress and "applied" not in progress:
                 log.warning("Finishing the interrupted rewrite in %s", entry)
-                self._apply(entry, json.loads(storage.read_text(self.spark, f"{entry}/dates.json")))
+                self._apply(entry)
 
     def check_exists(self) -> None:
         """Refuse a location that was never written, which would otherwise pass for an empty table."""
@@ -164,36 +206,124 @@ class DatedTable:
     def _stored(self, dates: Iterable[str] | None) -> list[str]:
         return self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
 
-    def _scan(self, reader: DataFrameReader, dates: Iterable[str] | None) -> DataFrame:
-        folders = [self.folder(date) for date in self._stored(dates)]
-        if folders:
-            reader = reader.option("basePath", self.location)
+    def _scan(self, paths: Iterable[str], root: str | None = None) -> DataFrame:
+        """Folders or files as they are stored, named relative to the table or to another ``root``."""
+        root = root or self.location
+        locations = [storage.literal_path(f"{root}/{path}") for path in paths]
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}")
         with tuned(self.spark):
-            return reader.schema(self.schema).option("pathGlobFilter", f"*{DATA_SUFFIX}").parquet(*folders)
+            return (reader.option("basePath", root) if locations else reader).parquet(*locations)
+
+    def _present(self, scan: DataFrame) -> DataFrame:
+        """A scan in the form that readers get."""
+        return scan.to(self.schema)
 
-    def _dates_holding(self, keys: DataFrame, dates: list[str]) -> dict[str, bool]:
-        """Those of ``dates`` with a row that matches a key, and whether all their rows do."""
-        if not dates:
-            return {}
-        stored = self.read(dates).select(*dict.fromkeys([DATE, *keys.columns])).distinct()
-        matched = join_summary(stored, keys.withColumn("_hit", F.lit(True)), keys.columns).groupBy(DATE)
-        counts = matched.agg(F.count("_hit"), F.count("*")).collect()
-        return {date: hits == total for date, hits, total in counts if hits}
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in the table's types; those that ``rows`` lack are null."""
+        return rows.to(self.schema)
+
+    def _relative(self, path: Column) -> Column:
+        return F.substring_index(path, "/", -len(self.partition_by) - 1).alias("file")
+
+    def _locate(self, keys: DataFrame, dates: Iterable[str] | None) -> tuple[Keys, list[str]]:
+        wanted = Keys(keys)
+        return wanted, self._files_holding(wanted, self.dates_of(keys) if dates is None else self._stored(dates))
+
+    def _files_holding(self, keys: Keys, dates: Sequence[str]) -> list[str]:
+        """The files of ``dates`` in which a row matches a key, relative to the table."""
+        if not dates or keys.is_empty():
+            return []
+        folders, name = list(map(folder_name, dates)), F.col("_metadata.file_name")
+        listed = storage.list_files(self.spark, list(map(self.folder, dates))).select(self._relative(F.col("path")))
+        is_known, entries = self._keys_from_names(name, listed, keys.columns)
+        if set(keys.columns) <= set(self._index.columns) and (prefix := self._index.file_prefix()):
+            is_known |= name.startswith(prefix)
+            entries.append(self._index.entries(folders).select(*keys.columns, "file"))
+        others = self._present(self._scan(folders).where(~is_known).where(keys.may_match))
+        entries.append(others.select(*keys.columns, self._relative(source_file())))
+        found = keys.matching(functools.reduce(DataFrame.unionByName, entries)).select("file").distinct()
+        return sorted(file for (file,) in found.join(listed, "file", "left_semi").collect())
+
+    def _keys_from_names(self, name: Column, files: DataFrame, columns: list[str]) -> tuple[Column, list[DataFrame]]:
+        """Whether a file's ``name`` alone tells its key in these ``columns``, and the keys of such ``files``."""
+        return F.lit(False), []
+
+    def _stage(self, arranged: DataFrame, staging: str, replaced_files: int) -> None:
+        """Write new files and enter them in the index."""
+        spark = arranged.sparkSession
+        # Spread over all cores, the rows of a few files would come back as many small ones.
+        is_few = 0 < replaced_files < spark.sparkContext.defaultParallelism
+        settings = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"} if is_few else {}
+        with tuned(spark), overridden(spark, settings):
+            self._writer(arranged, "append").option("mapreduce.output.basename", self._index.create()).parquet(staging)
+        if folders := list(map(folder_name, _dates_in(storage.list_names(self.spark, staging)))):
+            entries = self._scan(folders, staging).select(*self._index.columns, "_metadata.file_path").distinct()
+            self._index.add(entries.select("*", self._relative(percent_decoded(F.col("file_path")))))
+
+    @contextmanager
+    def _exchanging(self, files: list[str], keys: Keys) -> Iterator[str]:
+        """Give a folder for new files, laid out like the table, and afterwards put them in the place of ``files``."""
+        with storage.own_folder(self.spark, self._journal) as entry:
+            staging = f"{entry}/rows"
+            yield staging
+            folders = list(map(folder_name, _dates_in(storage.list_names(self.spark, staging))))
+            if files or folders:
+                number = self.history.begin()
+                old = self._present(self._scan(files)) if files else None
+                self._remember(number, keys, old, self._present(self._scan(folders, staging)))
+                self._commit(entry, dates=_dates_in(files + folders), files=files, change=number)
+
+    def _remember(self, change: int, keys: Keys, old: DataFrame | None, new: DataFrame) -> None:
+        """Leave in the history whatever must be known later of the ``old`` files, if any, and the ``new`` ones."""
 
     def _through_journal(self, rows: DataFrame, dates: list[str]) -> None:
         with storage.own_folder(self.spark, self._journal) as entry:
             write_parquet(rows, f"{entry}/rows")
-            storage.write_bytes(self.spark, f"{entry}/dates.json", json.dumps(dates).encode())
-            storage.write_bytes(self.spark, f"{entry}/complete")
-            self._apply(entry, dates)
-
-    def _apply(self, entry: str, dates: list[str]) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"), dates, grouped_by_date=True)
+            self._commit(entry, dates=dates)
+
+    def _commit(self, entry: str, **plan: object) -> None:
+        storage.write_json(self.spark, f"{entry}/plan.json", plan)
+        storage.write_bytes(self.spark, f"{entry}/complete")
+        self._apply(entry)
+
+    def _apply(self, entry: str) -> None:
+        """Carry out a journal entry, whose rows replace either whole dates or the files that it names."""
+        plan = storage.read_json(self.spark, f"{entry}/plan.json")
+        if "files" in plan:
+            self._exchange(entry, plan["files"])
+            self.history.finish(plan["change"], plan["dates"], len(plan["files"]))
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
+            self._overwrite(rows, plan["dates"], grouped_by_date=True)
         storage.write_bytes(self.spark, f"{entry}/applied")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in the table's types; those that ``rows`` lack are null."""
-        return rows.to(self.schema)
+    def _exchange(self, entry: str, files: list[str]) -> None:
+        """Retire ``files`` and then move the entry's in, so that no reader sees a row twice. Safe to repeat."""
+        spark, retired = self.spark, f"{self.location}/_retired/{uuid.uuid4().hex}"
+
+        def retire(paths: Iterable[str], place: str = retired) -> None:
+            moves = ((f"{self.location}/{path}", f"{place}/{path}") for path in paths)
+            storage.move_all(spark, (move for move in moves if storage.exists(spark, move[0])))
+
+        def arrivals(folder: str) -> Iterator[tuple[str, str]]:
+            for name in storage.list_names(spark, f"{entry}/rows/{folder}"):
+                if name.startswith(("_", ".")):
+                    continue
+                path = folder + name
+                is_taken = storage.exists(spark, f"{self.location}/{path}")
+                if is_taken and path.count("/") < len(self.partition_by):
+                    yield from arrivals(f"{path}/")
+                    continue
+                if is_taken:
+                    retire([path])
+                yield f"{entry}/rows/{path}", f"{self.location}/{path}"
+
+        # A new file may take the name of an old one, and must not be retired in its stead after a restart.
+        if not storage.exists(spark, f"{entry}/retired"):
+            retire(files)
+            storage.write_bytes(spark, f"{entry}/retired")
+        storage.move_all(spark, arrivals(""))
+        retire((folder_name(date) for date in _dates_in(files) if not self._any_entry(date)), f"{retired}/emptied")
 
     def _arrange(self, rows: DataFrame, grouped_by_date: bool) -> DataFrame:
         rows = self._conform(rows)
@@ -201,7 +331,10 @@ class DatedTable:
             # Ranges keep a ticker in one file, yet split one that is in very many indices.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             return rows.repartitionByRange(tasks, *self.partition_by, "indice")
-        return rows if grouped_by_date else spread_over(rows, self.partition_by)
+        return self.layout.arrange(rows, grouped_by_date)
+
+    def _writer(self, arranged: DataFrame, mode: str) -> DataFrameWriter:
+        return parquet_writer(arranged, mode, self.partition_by).options(**self.layout.writer_options())
 
     def _overwrite(self, rows: DataFrame, dates: Iterable[str], grouped_by_date: bool) -> None:
         """A dynamic overwrite replaces only the innermost folders for which it has rows, so it needs help.
@@ -213,8 +346,7 @@ class DatedTable:
         with tuned(self.spark):
             shrinking = self._dates_losing_tickers(rows, list(old_entries)) if self.by_ticker and old_entries else []
             others = self._arrange(rows.where(~F.col(DATE).isin(shrinking)) if shrinking else rows, grouped_by_date)
-            writer = parquet_writer(others, "overwrite", self.partition_by)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
+            self._writer(others, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
             for date in shrinking:
                 own = self._arrange(rows.where(F.col(DATE) == date), grouped_by_date).drop(DATE)
                 parquet_writer(own, "overwrite", self.partition_by[1:]).parquet(self.folder(date))

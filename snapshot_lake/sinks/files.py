@@ -7,9 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from snapshot_lake import storage
+
 # Quoted fields may hold line breaks, so a CSV file cannot be split and must suit a single task.
 CSV_ROWS_PER_FILE = 2_000_000
 
+# A page is the least that a Parquet reader decodes, and it skips those whose values lie outside its filter.
+SMALL_PAGES = {"parquet.page.row.count.limit": 500}
+
 
 def spread_over(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows for few, even files; adaptive execution splits the large partitions."""
@@ -33,6 +38,24 @@ def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] =
     parquet_writer(arranged, mode, partition_by).parquet(location)
 
 
+def write_once(rows: DataFrame, location: str) -> DataFrame:
+    """Store ``rows`` unless ``location`` is there already, and return what it holds. It appears only when complete."""
+    spark = rows.sparkSession
+    if not storage.exists(spark, location):
+        with storage.own_folder(spark, f"{location.rpartition('/')[0]}/_drafts") as draft:
+            write_parquet(rows, f"{draft}/rows")
+            storage.move_all(spark, [(f"{draft}/rows", location)])
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def write_for_lookups(
+    rows: DataFrame, location: str, order: Sequence[str], partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
+    """Write rows sorted and in small pages, so that a filter on the ``order`` columns reads little else."""
+    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    parquet_writer(arranged, mode, partition_by).options(**SMALL_PAGES).parquet(location)
+
+
 def write_quoted_csv(rows: DataFrame, location: str) -> None:
     """Replace ``location`` with UTF-8 files that each have a header and every field in quotes.
 

@@ -2,53 +2,26 @@
 
 from __future__ import annotations
 
-import itertools
-import posixpath
-import uuid
-from collections.abc import Iterator, Mapping
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake import storage
+from snapshot_lake.functions.keys import extract
+from snapshot_lake.sinks.files import parquet_writer
 
 
-def write_named_files(rows: DataFrame, location: str, headings: Mapping[str, str] | None = None) -> int:
-    """Write each row to the file that its ``path`` names below ``location``, and return the number of files.
+def write_named_files(rows: DataFrame, location: str) -> None:
+    """Write each row to the new file that its ``path`` names below ``location``.
 
-    Tasks stream their files batch by batch to a hidden name and then move them into place. So a reader finds the old
-    file or the new one, and a task that is run again does no harm. ``headings`` renames columns on storage.
-    Executors must be able to reach ``location`` through pyarrow's file systems.
+    Spark writes one file for each path into a draft folder, from where they are renamed a batch at a time. All of it
+    goes through Hadoop's file systems, so it works wherever Spark can write.
     """
-    uri = quote(storage.qualify(rows.sparkSession, location), safe=":/@").replace("s3a://", "s3://", 1)
-    names = [(headings or {}).get(name, name) for name in rows.columns if name != "path"]
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            runs, stored = pc.run_end_encode(batch["path"]), batch.drop_columns(["path"]).rename_columns(names)
-            bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
-            for path, (start, end) in zip(runs.values.to_pylist(), bounds):
-                yield path, stored.slice(start, end - start)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        count = 0
-        for path, of_file in itertools.groupby(pieces(batches), lambda piece: piece[0]):
-            folder, (_, first) = posixpath.dirname(f"{root}/{path}"), next(of_file)
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft) as sink, pq.ParquetWriter(sink, first.schema) as writer:
-                writer.write_batch(first)
-                for _, piece in of_file:
-                    writer.write_batch(piece)
-            file_system.move(draft, f"{root}/{path}")
-            count += 1
-        yield pa.record_batch({"files": [count]})
-
-    by_file = rows.repartition("path").sortWithinPartitions("path")
-    return by_file.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+    spark = rows.sparkSession
+    drafted = rows.withColumn("draft", F.sha2("path", 256))
+    with storage.own_folder(spark, f"{location}/_drafts") as folder:
+        writer = parquet_writer(drafted.drop("path").repartition("draft"), "append", ["draft"])
+        writer.option("maxRecordsPerFile", 0).parquet(folder)
+        files = storage.list_files(spark, [folder]).select(F.col("path").alias("file"))
+        files = files.withColumn("draft", extract(F.col("file"), r"/draft=([0-9a-f]+)/[^/]+\z"))
+        names = files.join(drafted.select("draft", "path").distinct(), "draft").select("file", "path")
+        storage.move_all(spark, ((file, f"{location}/{path}") for file, path in names.toLocalIterator()))

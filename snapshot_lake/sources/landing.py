@@ -11,6 +11,9 @@ from snapshot_lake import schemas
 from snapshot_lake.functions.dates import utc_date
 from snapshot_lake.functions.keys import DATA_SUFFIX, extract
 
+# Checking a whole file takes a task some twenty times its size in memory.
+WHOLE_FILE_BYTES = 16 * 2**20
+
 
 def is_packed(location: str) -> bool:
     """True if the location is a Parquet table of files, the form that suits very many small ones."""
@@ -18,16 +21,33 @@ def is_packed(location: str) -> bool:
 
 
 def read_landing(
-    spark: SparkSession, location: str, *, index: str | None = None, snapshot_date: dt.date | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    index: str | None = None,
+    snapshot_date: dt.date | None = None,
+    skip_missing: bool = False,
+    whole_file_bytes: int | None = None,
 ) -> DataFrame:
     """Read a folder of downloads, at any depth, or a packed table of them.
 
-    ``index`` and ``snapshot_date`` say what a folder holds when its paths do not.
+    The options are for a folder. ``index`` and ``snapshot_date`` say what it holds when its paths do not. With
+    ``skip_missing``, a file that is gone when it is read gives no row and no error. Files above ``whole_file_bytes``
+    come without their content, and ingest then reads them in ranges of bytes.
     """
     if is_packed(location):
         return spark.read.schema(schemas.DOWNLOADS).parquet(location)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return as_downloads(files, index=index, snapshot_date=snapshot_date)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=skip_missing)
+    downloads = as_downloads(reader.load(location), index=index, snapshot_date=snapshot_date)
+    return downloads if whole_file_bytes is None else without_large_content(downloads, whole_file_bytes)
+
+
+def without_large_content(downloads: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """The scan applies a filter on the size before it opens a file, so the larger ones are never loaded."""
+    is_small = F.col("size_bytes") <= whole_file_bytes
+    # Knowing that small files have content, Spark need not read them when it looks for those without.
+    small = downloads.where(is_small).withColumn("content", F.coalesce("content", F.lit(b"")))
+    return small.union(downloads.where(~is_small).withColumn("content", F.lit(None).cast("binary")))
 
 
 def as_downloads(files: DataFrame, *, index: str | None = None, snapshot_date: dt.date | None = None) -> DataFrame:

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import itertools
+import json
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshot_lake.session import is_local
+from snapshot_lake import schemas
+from snapshot_lake.functions.keys import DATA_SUFFIX
+from snapshot_lake.session import is_local, tuned
+
+_MOVES_PER_BATCH = 1_000
+_MOVES_AT_ONCE = 8
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -30,6 +43,64 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def last_number(spark: SparkSession, folder: str, prefix: str = "") -> int:
+    """The greatest number that a ``numbered_folder`` of ``folder`` has, or 0."""
+    file_system, pattern = _resolve(spark, f"{literal_path(folder)}/{prefix}[0-9]*")
+    entries = file_system.globStatus(pattern)
+    return int(entries[-1].getPath().getName().removeprefix(prefix)) if entries else 0
+
+
+def numbered_folder(folder: str, number: int, prefix: str = "") -> str:
+    """Such names sort like their numbers."""
+    return f"{folder}/{prefix}{number:09}"
+
+
+def next_folder(spark: SparkSession, folder: str, prefix: str = "") -> str:
+    return numbered_folder(folder, last_number(spark, folder, prefix) + 1, prefix)
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """True if a visible Parquet file lies directly inside ``folder``."""
+    return any(name.endswith(DATA_SUFFIX) and not name.startswith(("_", ".")) for name in list_names(spark, folder))
+
+
+def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` of each visible Parquet file below ``folders``. Tasks list many folders, and no file is opened."""
+    reader = spark.read.format("binaryFile").schema(schemas.BINARY_FILES)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}", ignoreMissingFiles=True)
+    with tuned(spark):
+        files = reader.load([literal_path(folder) for folder in folders])
+    return files.select("path").coalesce(spark.sparkContext.defaultParallelism)
+
+
+def literal_path(location: str) -> str:
+    """``location`` for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def batches(items: Iterable, size: int) -> Iterator[list]:
+    items = iter(items)
+    while batch := list(itertools.islice(items, size)):
+        yield batch
+
+
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename files or folders of one file system to places that are free, several at a time."""
+    path_of = _java_class(spark, "org.apache.hadoop.fs.Path")
+
+    def move(file_system, source: str, target: str) -> None:
+        if not file_system.rename(path_of(source), path_of(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        for batch in batches(moves, _MOVES_PER_BATCH):
+            sources, targets = zip(*batch)
+            file_system, _ = _resolve(spark, sources[0])
+            for folder in {target.rpartition("/")[0] for target in targets}:
+                file_system.mkdirs(path_of(folder))
+            list(pool.map(move, itertools.repeat(file_system), sources, targets))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
@@ -47,7 +118,24 @@ def write_bytes(spark: SparkSession, location: str, content: bytes = b"") -> Non
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small file."""
-    return spark.read.text(location, wholetext=True).first()[0]
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, location: str, value: object) -> None:
+    write_bytes(spark, location, json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, location: str) -> dict | list | None:
+    """What ``write_json`` stored; None if the file is missing, or if its writer stopped before the end."""
+    try:
+        return json.loads(read_text(spark, location)) if exists(spark, location) else None
+    except json.JSONDecodeError:
+        return None
 
 
 def qualify(spark: SparkSession, location: str) -> str:

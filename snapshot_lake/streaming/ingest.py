@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapshot_lake import schemas, storage
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
+from snapshot_lake.functions.keys import source_file
 from snapshot_lake.plans.ingest import ingest_downloads
-from snapshot_lake.sources.landing import as_downloads, is_packed
+from snapshot_lake.sources.landing import WHOLE_FILE_BYTES, as_downloads, is_packed, without_large_content
 from snapshot_lake.streaming.runtime import Schedule, file_reader, watch_parquet
 from snapshot_lake.zones import RawZone
 
 
-def watch_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The streaming twin of ``read_landing``.
+def watch_landing(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The streaming twin of ``read_landing``, with the ``source_file`` that each download was read from.
 
-    Spark reads each path once, so a download has to get its final name only when it is complete.
+    Spark reads each path once, so a download has to get its final name only when it is complete. Files that are gone
+    when their turn comes are passed over, as are loose ones above ``whole_file_bytes``; the caller has to see to both.
     """
     if is_packed(location):
-        return watch_parquet(spark, location, schemas.DOWNLOADS)
+        packed = watch_parquet(spark, location, schemas.DOWNLOADS, skip_missing=True)
+        return packed.withColumn("source_file", source_file())
     storage.make_folder(spark, location)
-    reader = file_reader(spark, schemas.BINARY_FILES).format("binaryFile").option("recursiveFileLookup", True)
-    return as_downloads(reader.load(location))
+    reader = file_reader(spark, schemas.BINARY_FILES).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    files = reader.format("binaryFile").load(location).where(F.col("length") <= whole_file_bytes)
+    return as_downloads(files).withColumn("source_file", F.col("path"))
 
 
 def ingest_on_arrival(
@@ -31,12 +37,36 @@ def ingest_on_arrival(
     quarantine_location: str,
     schedule: Schedule,
     file_format: FileFormat = EXCHANGE_FORMAT,
+    *,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
-    """Keep the newest sound download of each snapshot in the raw zone, in whatever order downloads come."""
+    """Keep the newest sound download of each snapshot in the raw zone, in whatever order downloads come.
 
-    def handle(downloads: DataFrame, batch_id: int) -> None:
-        # Downloads are read twice, and one that vanished in between would fail its batch for good.
-        with storage.cached(downloads):
+    Every batch is held against the listing that the checkpoint logged for it. A file that was listed but is gone, be
+    it during the batch or before a restart, goes to the quarantine as ``vanished``.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with storage.own_folder(raw.spark, f"{schedule.checkpoint}/downloads") as folder:
+            # Downloads are read twice, and one could vanish in between.
+            arrived = storage.materialize(batch, f"{folder}/arrived")
+            listed = schedule.listed_files(raw.spark, batch_id)
+            unread = [path for (path,) in listed.subtract(arrived.select("source_file")).collect()]
+            downloads = arrived.drop("source_file")
+            if unread:
+                downloads = downloads.union(_second_look(raw.spark, unread, landing_location, whole_file_bytes))
             ingest_downloads(downloads, raw, f"{quarantine_location}/batch={batch_id}", file_format, keep_newer=True)
 
-    return schedule.start(watch_landing(raw.spark, landing_location), handle)
+    return schedule.start(watch_landing(raw.spark, landing_location, whole_file_bytes), handle)
+
+
+def _second_look(spark: SparkSession, paths: list[str], landing_location: str, whole_file_bytes: int) -> DataFrame:
+    """The downloads for files that gave no row. One that is still there is empty or large; the others have vanished."""
+    remaining = {path for path in paths if storage.exists(spark, path)}
+    gone = pa.table({"path": pa.array([path for path in paths if path not in remaining], pa.string())})
+    vanished = spark.createDataFrame(gone).to(schemas.DOWNLOADS)
+    if is_packed(landing_location):
+        return vanished
+    reader = spark.read.format("binaryFile").schema(schemas.BINARY_FILES).option("recursiveFileLookup", True)
+    files = as_downloads(reader.load([storage.literal_path(path) for path in remaining]))
+    return vanished.union(without_large_content(files, whole_file_bytes))

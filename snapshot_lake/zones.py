@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
+from snapshot_lake.functions import keys as key_names
 from snapshot_lake.functions.dates import parse_partition_date
-from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, index_from_file_name, is_data_file, snapshot_key
-from snapshot_lake.operators.class_names import merge_names, names_in
-from snapshot_lake.operators.class_reports import names_per_class
+from snapshot_lake.functions.keys import index_from_file_name, snapshot_key
+from snapshot_lake.operators.class_names import PER_DATE, count_names, netted, taken_back
+from snapshot_lake.operators.lookup import Keys
+from snapshot_lake.operators.uploads import uploaded_keys
+from snapshot_lake.schemas import DATE
+from snapshot_lake.session import tuned
 from snapshot_lake.sinks.catalog import create_database, register_table
-from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates
+from snapshot_lake.sinks.class_summary import ClassSummary, Standing
+from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates, folder_name
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.sinks.layout import ROWS_PER_FILE, FileLayout
 from snapshot_lake.sinks.named_files import write_named_files
 
+# A visible Parquet file whose name suits any store.
+_PLAIN_NAME = r"\A(?![_.])[\w .()-]{1,192}\.parquet\z"
+
+
+def _object_key(index: Column) -> Column:
+    """A row's key; if it has none, that of its snapshot."""
+    return F.coalesce("object_key", snapshot_key(index, parse_partition_date(F.col(DATE))))
+
 
 def from_raw_files(scan: DataFrame) -> DataFrame:
     """Give a scan of raw files plain column names, and each row's file name as ``raw_file``.
@@ -26,127 +40,182 @@ def from_raw_files(scan: DataFrame) -> DataFrame:
     """
     file_name = F.col("_metadata.file_name")
     index = F.coalesce("indice", index_from_file_name(file_name))
-    key = F.coalesce("object_key", snapshot_key(index, parse_partition_date(F.col(schemas.DATE))))
-    named = scan.withColumns({"indice": index, "object_key": key, "raw_file": file_name})
+    named = scan.withColumns({"indice": index, "object_key": _object_key(index), "raw_file": file_name})
     return named.withColumnsRenamed(schemas.PLAIN_NAMES)
 
 
 class RawZone(DatedTable):
-    """Snapshots as they were downloaded: stored under the exchange's headings, handled under plain names."""
+    """Snapshots as they were downloaded: stored under the exchange's headings, handled under plain names.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, schemas.RAW_ZONE)
+    The rows that an upsert or ``put_files`` replaces stay in the zone's history.
+    """
 
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
-        return from_raw_files(super().read(dates))
+    def __init__(self, spark: SparkSession, location: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+        super().__init__(spark, location, schemas.RAW_ZONE, layout=FileLayout(rows_per_file=rows_per_file))
+
+    def versions(self) -> DataFrame:
+        """The present rows and all replaced ones, the latter with the change that they were ``replaced_by``."""
+        present = self.read().withColumn("replaced_by", F.lit(None).cast("long"))
+        folders = [f"{change.folder}/replaced" for change in self.history.since() if change.retired_files]
+        return present.union(self.spark.read.schema(present.schema).parquet(*folders))
 
     def put_files(self, rows: DataFrame) -> None:
-        """Store the rows of each ``object_key`` as the one file of that name, overwriting it if it is there.
+        """Store the rows of each ``object_key`` as the one file of that name, in place of what the key held.
 
-        This is how an uploader fills the zone. Rows that were stored in any other way are not replaced. A key that
-        is no plain file name inside its date's folder is stored there under its digest, so no key leads elsewhere.
+        This is how an uploader fills the zone. A key that is no plain file name inside its date's folder is stored
+        there under its digest, so no key leads elsewhere.
         """
-        key, date = F.col("object_key"), F.col(schemas.DATE)
+        key, date = F.col("object_key"), F.col(DATE)
         name = F.substring_index(key, "/", -1)
-        is_plain = (date_folder(key) == date) & is_data_file(name) & name.rlike(r"\A[\w .()-]{1,200}\z")
-        name = F.when(is_plain, name).otherwise(F.concat(F.sha2(key, 256), F.lit(DATA_SUFFIX)))
-        folders = [F.lit(part) for day in distinct_dates(rows) for part in (day, self.folder(day).rpartition("/")[2])]
-        if folders:
-            path = F.concat_ws("/", F.create_map(folders)[date], name)
-            files = rows.to(schemas.RAW_HOLDINGS).withColumn("path", path).drop(schemas.DATE)
-            write_named_files(files, self.location, schemas.SOURCE_NAMES)
+        is_plain = key_names.date_folder(key).eqNullSafe(date) & name.rlike(_PLAIN_NAME)
+        name = F.when(is_plain, name).otherwise(F.concat(F.sha2(key, 256), F.lit(key_names.DATA_SUFFIX)))
+        if not (folders := [F.lit(part) for day in distinct_dates(rows) for part in (day, folder_name(day))]):
+            return
+        placed = rows.to(schemas.RAW_HOLDINGS).withColumn("path", F.concat_ws("/", F.create_map(folders)[date], name))
+        self.recover()
+        wanted, files = self._locate(uploaded_keys(rows), None)
+        with tuned(self.spark), self._exchanging(files, wanted) as staging:
+            if files:
+                self._stage(self._arrange(wanted.others(self._present(self._scan(files))), False), staging, len(files))
+            write_named_files(placed.drop(DATE).withColumnsRenamed(schemas.SOURCE_NAMES), staging)
+            strays = placed.where(~is_plain).select(*self._index.columns, F.col("path").alias("file"))
+            self._index.add(strays.distinct())
+
+    def _present(self, scan: DataFrame) -> DataFrame:
+        return from_raw_files(super()._present(scan))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(rows.withColumnsRenamed(schemas.SOURCE_NAMES))
+        stored = super()._conform(rows.withColumnsRenamed(schemas.SOURCE_NAMES))
+        return stored.withColumn("object_key", _object_key(F.col("indice")))
+
+    def _keys_from_names(self, name: Column, files: DataFrame, columns: list[str]) -> tuple[Column, list[DataFrame]]:
+        """A file that is named like a snapshot holds the key of its own path, or that of its index and folder."""
+        if columns != ["object_key"]:
+            return super()._keys_from_names(name, files, columns)
+        file = F.col("file")
+        index = index_from_file_name(F.substring_index(file, "/", -1))
+        implied = snapshot_key(index, parse_partition_date(key_names.partition_from_path(file)))
+        both = F.array_compact(F.array(F.concat(F.lit(key_names.RAW_PREFIX), file), implied))
+        entries = files.where(index.isNotNull()).select(F.explode(both).alias("object_key"), file)
+        return index_from_file_name(name).isNotNull(), [entries]
+
+    def _remember(self, change: int, keys: Keys, old: DataFrame | None, new: DataFrame) -> None:
+        if old is not None:
+            replaced = keys.matching(old).withColumn("replaced_by", F.lit(change).cast("long"))
+            write_parquet(replaced, f"{self.history.folder(change)}/replaced")
 
 
 class RefinedZone(DatedTable):
     """Cleaned rows, with the class summary and the catalog table that describe them."""
 
-    is_derived = True
-
     def __init__(
-        self, spark: SparkSession, location: str, summary_location: str, table: str, *, by_ticker: bool = False
+        self,
+        spark: SparkSession,
+        location: str,
+        summary_location: str,
+        table: str,
+        *,
+        by_ticker: bool = False,
+        layout: FileLayout = FileLayout(),
     ) -> None:
-        super().__init__(spark, location, schemas.REFINED_ZONE, by_ticker=by_ticker)
+        super().__init__(spark, location, schemas.REFINED_ZONE, by_ticker=by_ticker, layout=layout)
         self.summary_location = summary_location
         self.table = table
+        self._summary = ClassSummary(spark, summary_location)
 
     def publish(self, changed: Sequence[str] | None = None) -> None:
-        """Bring the summary and then the catalog up to the stored rows, of which only ``changed`` dates are new.
+        """Bring the summary and then the catalog up to the stored rows.
 
-        Other dates are read only if the names kept from the last time are missing, or if a correction took away the
-        proof of a name that also occurred elsewhere. Two places take turns to hold those names.
+        Upserts leave their own counts, so after them no date needs to be read and ``changed`` can be empty. It names
+        the dates that were written in any other way, which are counted again. The whole table is counted if it is None,
+        or if there are no counts yet.
         """
-        (known, target), names = self._name_places(), None
-        if known and changed is not None:
-            fresh = names_in(self.read(changed))
-            merged = merge_names(self.spark.read.schema(fresh.schema).parquet(known), fresh, changed)
-            names = storage.materialize(merged, target)
-        if names is None or not names.where(F.col("seen_on").isNull()).isEmpty():
-            names = storage.materialize(names_in(self.read()), target)
-        self._publish_names(names, target, changed if known else None)
+        standing = None if changed is None else self._standing()
+        if standing is None:
+            self._summary.forget()
+            self._publish_names(Standing(change=self.history.last()), count_names(self.read()), None)
+        elif changed:
+            outdated = taken_back(self._summary.counts(standing).where(F.col(DATE).isin(list(changed))))
+            self._publish_names(standing, count_names(self.read(changed)).union(outdated), changed, recounted=changed)
+        elif standing.stamp is None or standing.change < self.history.last():
+            self._publish_names(standing, None, changed)
+        else:
+            self.register(changed)
 
     def append_and_publish(
         self, rows: DataFrame, changed: Sequence[str] | None = None, *, grouped_by_date: bool = False
     ) -> None:
-        """Append ``rows`` and publish. Appending takes no name away, so the summary needs no stored file read.
+        """Append ``rows`` and publish, from their own counts.
 
-        The table is read only if its names are not known, or if an earlier append stopped before it had published.
+        The table is read only if it has no counts, or if an earlier append stopped before it had published.
         """
         self.recover()
-        known, target = self._name_places()
-        is_described = not self.dates() if known is None else not storage.exists(self.spark, f"{known}/_outdated")
-        if known:
-            storage.write_bytes(self.spark, f"{known}/_outdated")
+        standing = self._standing() if self.dates() else Standing(change=self.history.last())
+        self._summary.forget()
         self.append(rows, grouped_by_date=grouped_by_date)
-        names = names_in(rows if is_described else self.read())
-        if known and is_described:
-            names = merge_names(self.spark.read.schema(names.schema).parquet(known), names, [])
-        self._publish_names(storage.materialize(names, target), target, changed if known and is_described else None)
+        if standing is None:
+            self.publish()
+        else:
+            self._publish_names(standing, count_names(rows), changed)
 
     def register(self, changed: Sequence[str] | None = None) -> None:
         """Create or update the catalog table; with ``changed``, only the partitions of those dates are looked at."""
         self.check_layout()
-        folders = None if changed is None else [self.folder(date).rpartition("/")[2] for date in changed]
+        folders = None if changed is None else list(map(folder_name, changed))
         register_table(self.spark, self.table, self.location, self.schema, self.partition_by, folders)
 
-    def _name_places(self) -> tuple[str | None, str]:
-        """Where the names behind the stored summary are, if anywhere, and where the next ones go."""
-        places, stamp = [f"{self.summary_location}_names/{turn}" for turn in (0, 1)], self._summary_stamp()
-        known = next((place for place in places if storage.exists(self.spark, f"{place}/{stamp}")), None)
-        return known, places[known == places[0]]
+    def read_summary(self) -> DataFrame:
+        return self._summary.read()
 
-    def _publish_names(self, names: DataFrame, place: str, changed: Sequence[str] | None) -> None:
-        write_parquet(names_per_class(names), self.summary_location)
-        self.register(changed)
-        storage.write_bytes(self.spark, f"{place}/{self._summary_stamp()}")
+    def rows_per_date(self) -> DataFrame:
+        """The ``row_count`` of each date and class when the table was last published, without reading it."""
+        standing = self._standing()
+        counts = self._summary.counts(standing, PER_DATE) if standing else count_names(self.read())
+        return counts.groupBy(DATE, "tipo").agg(F.sum("row_count").alias("row_count")).where(F.col("row_count") > 0)
 
-    def _summary_stamp(self) -> str:
-        """A hidden file name that identifies the stored summary, since Spark names the files of every write anew."""
-        files = [name for name in storage.list_names(self.spark, self.summary_location) if name.endswith(DATA_SUFFIX)]
-        return f"_describes_{min(files, default='nothing')}"
+    def _standing(self) -> Standing | None:
+        """What the summary rests on, unless that belongs to a table which has since been made anew."""
+        standing = self._summary.standing()
+        return standing if standing and standing.change <= self.history.last() else None
 
-    def read_summary(self) -> DataFrame:
-        return self.spark.read.schema(schemas.CLASS_SUMMARY).parquet(self.summary_location)
+    def _remember(self, change: int, keys: Keys, old: DataFrame | None, new: DataFrame) -> None:
+        counts = count_names(new) if old is None else count_names(new).union(taken_back(count_names(old)))
+        write_parquet(netted(counts), f"{self.history.folder(change)}/counts")
+
+    def _publish_names(
+        self, standing: Standing, counts: DataFrame | None, changed: Sequence[str] | None, recounted: Sequence[str] = ()
+    ) -> None:
+        """Publish ``counts`` and those of the upserts since ``standing``, which the ``recounted`` dates include."""
+        upserts = self.history.since(standing.change)
+        left = self.spark.read.schema(schemas.NAME_COUNTS).parquet(*(f"{change.folder}/counts" for change in upserts))
+        counts = left if counts is None else counts.union(left.where(~F.col(DATE).isin(list(recounted))))
+        with tuned(counts.sparkSession):
+            grown = self._summary.add(standing, counts, self.history.last())
+        was_registered = changed is not None and standing.stamp is not None
+        self.register(sorted(set(changed).union(*(change.dates for change in upserts))) if was_registered else None)
+        self._summary.confirm(grown)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """``raw/``, ``refined/`` and ``temp/agg/`` under one root, with tables in one database."""
+    """``raw/``, ``refined/`` and ``temp/agg/`` under one root, with tables in one database.
+
+    Both zones have files of the size that ``layout`` gives; the raw zone's are always sorted by index.
+    """
 
     spark: SparkSession
     root: str
     database: str = "index_lake"
     by_ticker: bool = False
+    layout: FileLayout = FileLayout()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, *, by_ticker: bool = False) -> Lake:
+    def scratch(cls, spark: SparkSession, *, by_ticker: bool = False, layout: FileLayout = FileLayout()) -> Lake:
         """An empty lake with a database of its own, in the cluster's shared scratch folder."""
         root = storage.scratch_folder(spark, "lake")
         database = root.rpartition("/")[2].replace("-", "_")
         create_database(spark, database, f"{root}/catalog")
-        return cls(spark, root, database, by_ticker)
+        return cls(spark, root, database, by_ticker, layout)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -171,10 +240,9 @@ class Lake:
 
     @property
     def raw(self) -> RawZone:
-        return RawZone(self.spark, self.path("raw"))
+        return RawZone(self.spark, self.path("raw"), self.layout.rows_per_file)
 
     @property
     def refined(self) -> RefinedZone:
-        return RefinedZone(
-            self.spark, self.path("refined"), self.path("temp/agg"), self.table("refined"), by_ticker=self.by_ticker
-        )
+        places = self.path("refined"), self.path("temp/agg"), self.table("refined")
+        return RefinedZone(self.spark, *places, by_ticker=self.by_ticker, layout=self.layout)

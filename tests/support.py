@@ -6,7 +6,8 @@ import datetime as dt
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -105,6 +106,21 @@ def data_files(location: str | Path) -> dict[str, int]:
     }
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt files for one block, so that any job which opens one of them fails."""
+    contents = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    for file in contents:
+        file.write_text("deliberately not Parquet")
+    try:
+        yield
+    finally:
+        for file, (content, written) in contents.items():
+            assert file.exists(), f"{file} was moved"
+            file.write_bytes(content)
+            os.utime(file, ns=(written, written))
+
+
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL with each export in ``folder`` as a view."""
     with duckdb.connect() as connection:

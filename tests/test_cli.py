@@ -67,6 +67,17 @@ def test_reports_on_the_files_themselves(spark, lake, run, landing):
     assert rows_of(spark.read.parquet(lake.ingest_log), "row_count", "column_count") == [(2, 5)]
 
 
+def test_correcting_looking_up_and_restoring(spark, lake, run, landing, tmp_path, capsys):
+    run("account", "--landing", landing)
+    assert "| stored|    1|" in capsys.readouterr().out
+    write_parquet(raw_frame(spark, [raw_row("NEW")]), str(tmp_path / "uploads"))
+    run("correct", "--uploads", str(tmp_path / "uploads"), "--run", "1", "--sort-by", "codigo")
+    run("lookup", "ALFA3", "NONE3", "--output", str(tmp_path / "found"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "found")), "indice") == [("NEW",)]
+    run("restore", "--moment", "2025-07-25T21:00")
+    assert refined(lake) == [] and "|removed|    2|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("command", [["refine"], ["compact"], ["report", "--date", "2025-07-25"]])
 def test_a_mistyped_lake_is_not_taken_for_an_empty_one(run, command):
     with pytest.raises(FileNotFoundError, match="no table at"):

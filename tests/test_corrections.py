@@ -13,6 +13,7 @@ from snapshot_lake import schemas
 from snapshot_lake.plans import ingest, maintenance
 from snapshot_lake.plans.refine import refine_into, refine_zone
 from snapshot_lake.sinks.dated_table import DatedTable
+from snapshot_lake.sinks.file_index import INDEXED
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.streaming import refine, views
 from snapshot_lake.streaming.runtime import Schedule, watch_parquet
@@ -95,7 +96,8 @@ def test_a_corrected_download_writes_its_refined_date_once(spark, lake, schedule
     ingest_and_refine(download("a", composition_file("A3;A;ON;1;1")), other_index)
     ingest_and_refine(download("c", composition_file("C3;C;ON;1;1"), at="22:00"))
     assert rows_of(lake.refined.read(), "codigo") == [("B3",), ("C3",)]
-    assert not Path(lake.refined.location, "_rewrites").exists()
+    ever_written = [file for file in Path(lake.refined.location).rglob("*.parquet") if file.name.startswith(INDEXED)]
+    assert len(data_files(lake.refined.location)) == 1 and len(ever_written) == 2
 
 
 @pytest.mark.parametrize("by_ticker", [False, True])

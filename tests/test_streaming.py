@@ -181,7 +181,7 @@ def test_a_crash_between_the_rewrite_and_the_summary_is_made_up_for(spark, lake,
 
     deliver_and_run(raw_row(), raw_row(date="20250724", acao="WITHDRAWN"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(RefinedZone, "publish", lambda *_: 1 / 0)
+        patch.setattr(RefinedZone, "publish", lambda *_, **__: 1 / 0)
         deliver_and_run(raw_row(date="20250724", tipo=None, upload_id=2))
     deliver_and_run()
     assert rows_of(lake.refined.read_summary()) == [("ON", 1)]
@@ -205,7 +205,7 @@ def test_the_summary_follows_corrections_and_reads_other_dates_only_when_it_must
     assert after_batch("20250701", "KEPT", "TYPO", "MOVED") == ([("ON", 3)], True)
     assert after_batch("20250702", "MOVED", "NEW", None) == ([("ON", 4)], False)
     assert after_batch("20250701", "KEPT", "MOVED") == ([("ON", 3)], False)
-    assert after_batch("20250701", "KEPT") == ([("ON", 3)], True)
+    assert after_batch("20250701", "KEPT") == ([("ON", 3)], False)
     assert after_batch("20250702", None) == ([("ON", 1)], False)
 
     store("20250601", "FROM ANOTHER JOB")
