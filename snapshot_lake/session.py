@@ -9,14 +9,24 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Every batch of a stream runs the same few hundred stages. Their generated code is compiled only once if the cache
+    # holds them all, and if the stream's copy of the session has no class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression would double the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("snapshot-lake")
     if master:
         builder = builder.master(master)
-    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    spark = builder.config(map=options).getOrCreate()
+    spark = builder.config(map={**_OPTIONS, **(settings or {})}).getOrCreate()
     for key, value in _missing_defaults(spark).items():
         spark.conf.set(key, value)
     return spark
