@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import functools
-import logging
 import re
-import uuid
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -17,20 +16,20 @@ from pyspark.sql.types import StructType
 from snapshot_lake import storage
 from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, percent_decoded, source_file
 from snapshot_lake.operators.lookup import Keys
-from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE
 from snapshot_lake.session import overridden, tuned
 from snapshot_lake.sinks.file_index import FileIndex
-from snapshot_lake.sinks.files import parquet_writer, write_parquet
-from snapshot_lake.sinks.history import History
+from snapshot_lake.sinks.files import parquet_writer
+from snapshot_lake.sinks.history import Change, History
+from snapshot_lake.sinks.journal import Journal
 from snapshot_lake.sinks.layout import FileLayout
 
-log = logging.getLogger(__name__)
-
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 KEY_COLUMNS = ("indice", "object_key", "raw_file")
+# How long a lookup waits for another job to finish moving files.
+PATIENCE_SECONDS = 300
 
 
 def distinct_dates(rows: DataFrame) -> list[str]:
@@ -52,7 +51,7 @@ class DatedTable:
     """Rows under ``location/dt_particao=D/``, or with ``by_ticker`` under ``…/codigo=C/`` below that.
 
     The visible files are the table, for any reader of Parquet. Hidden folders beside them hold the journal of the
-    change in progress, an index of the ``key_columns``, the history of upserts, and the files that those have retired.
+    change in progress, an index of the ``key_columns``, the history of changes, and the files that those have retired.
 
     Every change can be repeated after a failure with the same outcome, except a plain ``append``.
     One job writes to a table at a time.
@@ -76,8 +75,8 @@ class DatedTable:
         self.partition_by = [DATE, "codigo"] if by_ticker else [DATE]
         self.history = History(spark, f"{self.location}/_history")
         keys = [schema[name] for name in key_columns if name in schema.names]
-        self._index = FileIndex(spark, f"{self.location}/_index", keys)
-        self._journal = f"{self.location}/_rewrites"
+        self._index = FileIndex(spark, self.location, keys)
+        self._journal = Journal(spark, self.location, self.history)
 
     def dates(self) -> list[str]:
         """The dates that have a folder."""
@@ -114,16 +113,26 @@ class DatedTable:
         """The stored rows; with ``dates``, no other folder is even listed."""
         return self._present(self._scan(map(folder_name, self._stored(dates))))
 
-    def lookup(self, keys: DataFrame, dates: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows that match one of ``keys``, read from the files that hold them. See ``upsert``."""
-        wanted, files = self._locate(keys, dates)
-        rows = self._present(self._scan(files))
-        return wanted.matching(rows) if files else rows
+    def lookup(self, keys: DataFrame, *, search: bool = True) -> DataFrame:
+        """The stored rows that match one of ``keys`` (on all of its columns), read from the files that hold them.
+
+        Those are looked for on ``dates_of(keys, search)``: in the index if an upsert wrote them, and else by their
+        footers. If another job moves files meanwhile, they are looked for again, so no key is ever taken for absent.
+        """
+        wanted, deadline = Keys(keys), time.monotonic() + PATIENCE_SECONDS
+        while time.monotonic() < deadline:
+            if (state := self._journal.settled_state()) is None:
+                time.sleep(0.2)
+                continue
+            files = self._files_holding(wanted, self.dates_of(keys, search=search))
+            if self._journal.settled_state() == state:
+                rows = self._present(self._scan(files))
+                return wanted.matching(rows) if files else rows
+        raise TimeoutError(f"A change to {self.location} is not coming to an end. If its job has stopped, restart it.")
 
     def files(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The date and ``file_name`` of every data file, from a listing alone, even while another job writes."""
-        listed = storage.list_files(self.spark, [self.folder(date) for date in self._stored(dates)])
-        parts = F.split(self._relative(F.col("path")), "/")
+        listed, parts = self._listed(map(folder_name, self._stored(dates))), F.split("file", "/")
         date = percent_decoded(F.substr(parts[0], F.lit(len(DATE) + 2)))
         return listed.select(date.alias(DATE), F.element_at(parts, -1).alias("file_name"))
 
@@ -134,53 +143,39 @@ class DatedTable:
             self._writer(self._arrange(rows, grouped_by_date), "append").parquet(self.location)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str], *, grouped_by_date: bool = False) -> None:
-        """Make ``rows``, which come from elsewhere, the whole content of ``dates``; a date without rows is emptied.
-
-        If the rows cannot be computed, the stored ones stay.
-        """
+        """Make ``rows`` the whole content of ``dates`` and of their own dates; a date without rows leaves the table."""
         self.recover()
-        stored = self._stored(dates)
-        if self.by_ticker and stored:
-            self._through_journal(self._conform(rows), stored)
-        else:
-            self._overwrite(rows, stored, grouped_by_date)
+        with self._exchanging(list(map(folder_name, self._stored(dates)))) as staging, tuned(self.spark):
+            self._writer(self._arrange(rows, grouped_by_date), "append").parquet(staging)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Iterable[str] | None = None) -> None:
-        """Replace the rows of ``dates`` (default all) with what ``change`` makes of them.
-
-        The new rows depend on the files that they replace, so they are first written in full to a journal
-        beside the data. If the job stops while folders are being swapped, ``recover`` finishes from there.
-        """
+        """Replace the rows of ``dates`` (default all) with what ``change`` makes of them."""
         self.recover()
         dates = self._stored(dates)
-        self._through_journal(self._arrange(change(self.read(dates)), grouped_by_date=False), dates)
+        self.replace_dates(change(self.read(dates)), dates)
 
     def upsert(
         self, rows: DataFrame, keys: DataFrame, dates: Iterable[str] | None = None, *, grouped_by_date: bool = False
     ) -> None:
-        """Replace the stored rows that match one of ``keys`` (on all of its columns) with ``rows``.
+        """Replace the stored rows that ``lookup`` gives for ``keys`` with ``rows``; ``dates`` may say where to look.
 
-        Only the files that hold a key are read and written anew, once; no other file changes. They are looked for on
-        ``dates``, by default ``dates_of(keys)``: in the index if an upsert wrote them, and else by their footers.
-        The new files wait in the journal until all are complete, and the old ones are kept under ``_retired``.
+        Only the files that hold a key are read and written anew, once. No other file changes.
         """
         self.recover()
-        wanted, files = self._locate(keys, dates)
+        wanted = Keys(keys)
+        files = self._files_holding(wanted, self.dates_of(keys) if dates is None else self._stored(dates))
         with self._exchanging(files, wanted) as staging:
             if files:
                 kept = wanted.others(self._present(self._scan(files)))
                 rows, grouped_by_date = self._conform(kept).union(self._conform(rows)), False
-            self._stage(self._arrange(rows, grouped_by_date), staging, len(files))
+            folders = self._stage(self._arrange(rows, grouped_by_date), staging, len(files))
+        if crowded := self._index.crowded(folders):
+            self._index.compact(crowded, self._listed(crowded), self._journal)
 
     def recover(self) -> None:
         """Finish a change that stopped after its journal entry was complete. Every change starts with this."""
         self.check_layout()
-        for name in storage.list_names(self.spark, self._journal):
-            entry = f"{self._journal}/{name}"
-            progress = set(storage.list_names(self.spark, entry))
-            if "complete" in progress and "applied" not in progress:
-                log.warning("Finishing the interrupted rewrite in %s", entry)
-                self._apply(entry)
+        self._journal.recover()
 
     def check_exists(self) -> None:
         """Refuse a location that was never written, which would otherwise pass for an empty table."""
@@ -225,16 +220,19 @@ class DatedTable:
     def _relative(self, path: Column) -> Column:
         return F.substring_index(path, "/", -len(self.partition_by) - 1).alias("file")
 
-    def _locate(self, keys: DataFrame, dates: Iterable[str] | None) -> tuple[Keys, list[str]]:
-        wanted = Keys(keys)
-        return wanted, self._files_holding(wanted, self.dates_of(keys) if dates is None else self._stored(dates))
+    def _listed(self, folders: Iterable[str]) -> DataFrame:
+        files = storage.list_files(self.spark, [f"{self.location}/{folder}" for folder in folders])
+        return files.select(self._relative(F.col("path")))
+
+    def _date_folders(self, root: str) -> list[str]:
+        return list(map(folder_name, _dates_in(storage.list_names(self.spark, root))))
 
     def _files_holding(self, keys: Keys, dates: Sequence[str]) -> list[str]:
         """The files of ``dates`` in which a row matches a key, relative to the table."""
         if not dates or keys.is_empty():
             return []
         folders, name = list(map(folder_name, dates)), F.col("_metadata.file_name")
-        listed = storage.list_files(self.spark, list(map(self.folder, dates))).select(self._relative(F.col("path")))
+        listed = self._listed(folders)
         is_known, entries = self._keys_from_names(name, listed, keys.columns)
         if set(keys.columns) <= set(self._index.columns) and (prefix := self._index.file_prefix()):
             is_known |= name.startswith(prefix)
@@ -248,82 +246,38 @@ class DatedTable:
         """Whether a file's ``name`` alone tells its key in these ``columns``, and the keys of such ``files``."""
         return F.lit(False), []
 
-    def _stage(self, arranged: DataFrame, staging: str, replaced_files: int) -> None:
-        """Write new files and enter them in the index."""
+    def _stage(self, arranged: DataFrame, staging: str, replaced_files: int) -> list[str]:
+        """Write new files, enter them in the index, and return the names of their date folders."""
         spark = arranged.sparkSession
         # Spread over all cores, the rows of a few files would come back as many small ones.
         is_few = 0 < replaced_files < spark.sparkContext.defaultParallelism
         settings = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"} if is_few else {}
         with tuned(spark), overridden(spark, settings):
             self._writer(arranged, "append").option("mapreduce.output.basename", self._index.create()).parquet(staging)
-        if folders := list(map(folder_name, _dates_in(storage.list_names(self.spark, staging)))):
+        if folders := self._date_folders(staging):
             entries = self._scan(folders, staging).select(*self._index.columns, "_metadata.file_path").distinct()
             self._index.add(entries.select("*", self._relative(percent_decoded(F.col("file_path")))))
+        return folders
 
     @contextmanager
-    def _exchanging(self, files: list[str], keys: Keys) -> Iterator[str]:
-        """Give a folder for new files, laid out like the table, and afterwards put them in the place of ``files``."""
-        with storage.own_folder(self.spark, self._journal) as entry:
-            staging = f"{entry}/rows"
+    def _exchanging(self, old: list[str], keys: Keys | None = None) -> Iterator[str]:
+        """Give a folder for new files, laid out like the table, and afterwards put them in the place of the ``old``.
+
+        Those are the files that hold ``keys``. Without keys they are date folders, and dates are replaced whole.
+        If the block fails, the table stays as it was.
+        """
+        with self._journal.entry() as staging:
             yield staging
-            folders = list(map(folder_name, _dates_in(storage.list_names(self.spark, staging))))
-            if files or folders:
-                number = self.history.begin()
-                old = self._present(self._scan(files)) if files else None
-                self._remember(number, keys, old, self._present(self._scan(folders, staging)))
-                self._commit(entry, dates=_dates_in(files + folders), files=files, change=number)
-
-    def _remember(self, change: int, keys: Keys, old: DataFrame | None, new: DataFrame) -> None:
-        """Leave in the history whatever must be known later of the ``old`` files, if any, and the ``new`` ones."""
-
-    def _through_journal(self, rows: DataFrame, dates: list[str]) -> None:
-        with storage.own_folder(self.spark, self._journal) as entry:
-            write_parquet(rows, f"{entry}/rows")
-            self._commit(entry, dates=dates)
-
-    def _commit(self, entry: str, **plan: object) -> None:
-        storage.write_json(self.spark, f"{entry}/plan.json", plan)
-        storage.write_bytes(self.spark, f"{entry}/complete")
-        self._apply(entry)
-
-    def _apply(self, entry: str) -> None:
-        """Carry out a journal entry, whose rows replace either whole dates or the files that it names."""
-        plan = storage.read_json(self.spark, f"{entry}/plan.json")
-        if "files" in plan:
-            self._exchange(entry, plan["files"])
-            self.history.finish(plan["change"], plan["dates"], len(plan["files"]))
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
-            self._overwrite(rows, plan["dates"], grouped_by_date=True)
-        storage.write_bytes(self.spark, f"{entry}/applied")
-
-    def _exchange(self, entry: str, files: list[str]) -> None:
-        """Retire ``files`` and then move the entry's in, so that no reader sees a row twice. Safe to repeat."""
-        spark, retired = self.spark, f"{self.location}/_retired/{uuid.uuid4().hex}"
-
-        def retire(paths: Iterable[str], place: str = retired) -> None:
-            moves = ((f"{self.location}/{path}", f"{place}/{path}") for path in paths)
-            storage.move_all(spark, (move for move in moves if storage.exists(spark, move[0])))
-
-        def arrivals(folder: str) -> Iterator[tuple[str, str]]:
-            for name in storage.list_names(spark, f"{entry}/rows/{folder}"):
-                if name.startswith(("_", ".")):
-                    continue
-                path = folder + name
-                is_taken = storage.exists(spark, f"{self.location}/{path}")
-                if is_taken and path.count("/") < len(self.partition_by):
-                    yield from arrivals(f"{path}/")
-                    continue
-                if is_taken:
-                    retire([path])
-                yield f"{entry}/rows/{path}", f"{self.location}/{path}"
-
-        # A new file may take the name of an old one, and must not be retired in its stead after a restart.
-        if not storage.exists(spark, f"{entry}/retired"):
-            retire(files)
-            storage.write_bytes(spark, f"{entry}/retired")
-        storage.move_all(spark, arrivals(""))
-        retire((folder_name(date) for date in _dates_in(files) if not self._any_entry(date)), f"{retired}/emptied")
+            new = self._date_folders(staging)
+            if keys is None:
+                old = sorted({*old, *new}.intersection(self._date_folders(self.location)))
+            if old or new:
+                change = Change(self.history.begin(), _dates_in(old + new), bool(old), whole_dates=keys is None)
+                self._remember(change, keys, old, (new, staging))
+                self._journal.commit(staging, old, change)
+
+    def _remember(self, change: Change, keys: Keys | None, old: list[str], new: tuple[list[str], str]) -> None:
+        """Leave in the history whatever must be known later of the files that go and come, both as for ``_scan``."""
 
     def _arrange(self, rows: DataFrame, grouped_by_date: bool) -> DataFrame:
         rows = self._conform(rows)
@@ -335,33 +289,3 @@ class DatedTable:
 
     def _writer(self, arranged: DataFrame, mode: str) -> DataFrameWriter:
         return parquet_writer(arranged, mode, self.partition_by).options(**self.layout.writer_options())
-
-    def _overwrite(self, rows: DataFrame, dates: Iterable[str], grouped_by_date: bool) -> None:
-        """A dynamic overwrite replaces only the innermost folders for which it has rows, so it needs help.
-
-        A date that loses tickers has its own folder overwritten, one date at a time and from the journal. A date
-        that is now empty shows by still holding an old file.
-        """
-        old_entries = {date: entry for date in self._stored(dates) if (entry := self._any_entry(date))}
-        with tuned(self.spark):
-            shrinking = self._dates_losing_tickers(rows, list(old_entries)) if self.by_ticker and old_entries else []
-            others = self._arrange(rows.where(~F.col(DATE).isin(shrinking)) if shrinking else rows, grouped_by_date)
-            self._writer(others, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
-            for date in shrinking:
-                own = self._arrange(rows.where(F.col(DATE) == date), grouped_by_date).drop(DATE)
-                parquet_writer(own, "overwrite", self.partition_by[1:]).parquet(self.folder(date))
-        if not self.by_ticker:
-            old_files = {date: f"{self.folder(date)}/{name}" for date, name in old_entries.items()}
-            self._empty(date for date, file in old_files.items() if storage.exists(self.spark, file))
-
-    def _dates_losing_tickers(self, rows: DataFrame, dates: list[str]) -> list[str]:
-        def tickers(of: DataFrame) -> DataFrame:
-            return of.select(*self.partition_by).distinct()
-
-        return distinct_dates(join_summary(tickers(self.read(dates)), tickers(rows), self.partition_by, "left_anti"))
-
-    def _empty(self, dates: Iterable[str]) -> None:
-        """Overwrite dates with no rows. Being partitioned, such a write leaves no data file at all."""
-        for date in dates:
-            nothing = self.spark.range(0).withColumn("part", F.col("id"))
-            parquet_writer(nothing, "overwrite", ["part"]).parquet(self.folder(date))

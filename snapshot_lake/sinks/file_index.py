@@ -16,16 +16,21 @@ from snapshot_lake import storage
 from snapshot_lake.schemas import DATE
 from snapshot_lake.session import tuned
 from snapshot_lake.sinks.files import write_for_lookups
+from snapshot_lake.sinks.history import Change
+from snapshot_lake.sinks.journal import Journal
 
 INDEXED = "keyed"
+FOLDER = "_index"
+# Every upsert adds a file to the index of each of its dates. Beyond this many they are merged.
+MAX_WRITES = 32
 
 
 class FileIndex:
     """A row for each ``file`` and key in it, with one folder per date and sorted by the keys."""
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[StructField]) -> None:
+    def __init__(self, spark: SparkSession, table: str, keys: Sequence[StructField]) -> None:
         self.spark = spark
-        self.location = location
+        self.location = f"{table}/{FOLDER}"
         self.columns = [DATE, *(key.name for key in keys)]
         self._schema = StructType(list(keys)).add("file", "string").add(DATE, "string")
 
@@ -42,7 +47,21 @@ class FileIndex:
         return prefix
 
     def add(self, entries: DataFrame) -> None:
-        write_for_lookups(entries.select(*self._schema.names), self.location, self.columns, [DATE], "append")
+        self._write(entries, self.location)
+
+    def crowded(self, folders: Iterable[str]) -> list[str]:
+        """Those of the date folders that many writes have added to. A write's files share the end of their names."""
+
+        def writes(folder: str) -> set[str]:
+            return {name.split("-", 2)[-1] for name in storage.list_names(self.spark, f"{self.location}/{folder}")}
+
+        return [folder for folder in folders if len(writes(folder)) > MAX_WRITES]
+
+    def compact(self, folders: Sequence[str], files: DataFrame, journal: Journal) -> None:
+        """Merge the entries of date folders, keeping those of the ``files`` that still exist."""
+        with journal.entry() as staging:
+            self._write(self.entries(folders).join(files, "file", "left_semi"), f"{staging}/{FOLDER}")
+            journal.commit(staging, [f"{FOLDER}/{folder}" for folder in folders], Change(journal.history.begin()))
 
     def entries(self, folders: Iterable[str]) -> DataFrame:
         """The entries of the date folders of these names."""
@@ -50,3 +69,6 @@ class FileIndex:
         reader = self.spark.read.schema(self._schema).options(**({"basePath": self.location} if present else {}))
         with tuned(self.spark):
             return reader.parquet(*(f"{self.location}/{name}" for name in sorted(present)))
+
+    def _write(self, entries: DataFrame, location: str) -> None:
+        write_for_lookups(entries.select(*self._schema.names), location, self.columns, [DATE], "append")

@@ -1,7 +1,8 @@
-"""A numbered folder for each exchange of a table's files, in which the table keeps what it wants to remember of it."""
+"""A numbered folder for each change to a table, in which the table keeps what it wants to remember of it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,12 @@ from snapshot_lake import storage
 
 
 class Change(NamedTuple):
+    """It touched these ``dates``, either some of their files or the ``whole_dates``."""
+
     number: int
-    folder: str
-    dates: list[str]
-    retired_files: int
+    dates: Sequence[str] = ()
+    retired_any: bool = False
+    whole_dates: bool = False
 
 
 class History:
@@ -33,12 +36,11 @@ class History:
         storage.make_folder(self.spark, self.folder(number))
         return number
 
-    def finish(self, number: int, dates: list[str], retired_files: int) -> None:
-        facts = {"dates": dates, "retired_files": retired_files}
-        storage.write_json(self.spark, f"{self.folder(number)}/change.json", facts)
+    def finish(self, change: Change) -> None:
+        storage.write_json(self.spark, f"{self.folder(change.number)}/change.json", change._asdict())
 
     def since(self, number: int = 0) -> list[Change]:
         """The later changes that took effect. One that was given up halfway never counts."""
-        folders = {later: self.folder(later) for later in range(number + 1, self.last() + 1)}
-        facts = {later: storage.read_json(self.spark, f"{folder}/change.json") for later, folder in folders.items()}
-        return [Change(later, folder, **facts[later]) for later, folder in folders.items() if facts[later]]
+        numbers = range(number + 1, self.last() + 1)
+        notes = (storage.read_json(self.spark, f"{self.folder(later)}/change.json") for later in numbers)
+        return [Change(**note) for note in notes if note]

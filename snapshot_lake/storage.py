@@ -35,6 +35,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``, in any order; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

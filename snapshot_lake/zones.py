@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from snapshot_lake.sinks.catalog import create_database, register_table
 from snapshot_lake.sinks.class_summary import ClassSummary, Standing
 from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates, folder_name
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.sinks.history import Change
 from snapshot_lake.sinks.layout import ROWS_PER_FILE, FileLayout
 from snapshot_lake.sinks.named_files import write_named_files
 
@@ -47,17 +49,19 @@ def from_raw_files(scan: DataFrame) -> DataFrame:
 class RawZone(DatedTable):
     """Snapshots as they were downloaded: stored under the exchange's headings, handled under plain names.
 
-    The rows that an upsert or ``put_files`` replaces stay in the zone's history.
+    Rows that are replaced stay in the zone's history.
     """
 
     def __init__(self, spark: SparkSession, location: str, rows_per_file: int = ROWS_PER_FILE) -> None:
         super().__init__(spark, location, schemas.RAW_ZONE, layout=FileLayout(rows_per_file=rows_per_file))
 
-    def versions(self) -> DataFrame:
-        """The present rows and all replaced ones, the latter with the change that they were ``replaced_by``."""
-        present = self.read().withColumn("replaced_by", F.lit(None).cast("long"))
-        folders = [f"{change.folder}/replaced" for change in self.history.since() if change.retired_files]
-        return present.union(self.spark.read.schema(present.schema).parquet(*folders))
+    def versions(self, keys: DataFrame | None = None) -> DataFrame:
+        """The present and all earlier rows, of ``keys`` if given. ``replaced_by`` is the number of a change."""
+        stored = self.read() if keys is None else self.lookup(keys)
+        present = stored.withColumn("replaced_by", F.lit(None).cast("long"))
+        folders = [self._replaced(change) for change in self.history.since() if change.retired_any]
+        earlier = self.spark.read.schema(present.schema).parquet(*folders)
+        return present.union(earlier if keys is None else Keys(keys).matching(earlier))
 
     def put_files(self, rows: DataFrame) -> None:
         """Store the rows of each ``object_key`` as the one file of that name, in place of what the key held.
@@ -73,7 +77,8 @@ class RawZone(DatedTable):
             return
         placed = rows.to(schemas.RAW_HOLDINGS).withColumn("path", F.concat_ws("/", F.create_map(folders)[date], name))
         self.recover()
-        wanted, files = self._locate(uploaded_keys(rows), None)
+        wanted = Keys(uploaded_keys(rows))
+        files = self._files_holding(wanted, self.dates_of(uploaded_keys(rows)))
         with tuned(self.spark), self._exchanging(files, wanted) as staging:
             if files:
                 self._stage(self._arrange(wanted.others(self._present(self._scan(files))), False), staging, len(files))
@@ -99,10 +104,13 @@ class RawZone(DatedTable):
         entries = files.where(index.isNotNull()).select(F.explode(both).alias("object_key"), file)
         return index_from_file_name(name).isNotNull(), [entries]
 
-    def _remember(self, change: int, keys: Keys, old: DataFrame | None, new: DataFrame) -> None:
-        if old is not None:
-            replaced = keys.matching(old).withColumn("replaced_by", F.lit(change).cast("long"))
-            write_parquet(replaced, f"{self.history.folder(change)}/replaced")
+    def _remember(self, change: Change, keys: Keys | None, old: list[str], new: tuple[list[str], str]) -> None:
+        if old:
+            rows = self._present(self._scan(old)).withColumn("replaced_by", F.lit(change.number).cast("long"))
+            write_parquet(rows if keys is None else keys.matching(rows), self._replaced(change))
+
+    def _replaced(self, change: Change) -> str:
+        return f"{self.history.folder(change.number)}/replaced"
 
 
 class RefinedZone(DatedTable):
@@ -126,19 +134,16 @@ class RefinedZone(DatedTable):
     def publish(self, changed: Sequence[str] | None = None) -> None:
         """Bring the summary and then the catalog up to the stored rows.
 
-        Upserts leave their own counts, so after them no date needs to be read and ``changed`` can be empty. It names
-        the dates that were written in any other way, which are counted again. The whole table is counted if it is None,
-        or if there are no counts yet.
+        The history tells what has happened since the last time: upserts have left their own counts, and only dates that
+        were replaced whole are read. ``changed`` names any further dates to be counted again, such as those of a plain
+        append. The whole table is counted if it is None, or if there are no counts yet.
         """
         standing = None if changed is None else self._standing()
         if standing is None:
             self._summary.forget()
-            self._publish_names(Standing(change=self.history.last()), count_names(self.read()), None)
-        elif changed:
-            outdated = taken_back(self._summary.counts(standing).where(F.col(DATE).isin(list(changed))))
-            self._publish_names(standing, count_names(self.read(changed)).union(outdated), changed, recounted=changed)
-        elif standing.stamp is None or standing.change < self.history.last():
-            self._publish_names(standing, None, changed)
+            self._publish_names(Standing(change=self.history.last()), [count_names(self.read())], None)
+        elif changed or standing.stamp is None or standing.change < self.history.last():
+            self._publish_names(standing, [], changed, recount=changed)
         else:
             self.register(changed)
 
@@ -150,13 +155,15 @@ class RefinedZone(DatedTable):
         The table is read only if it has no counts, or if an earlier append stopped before it had published.
         """
         self.recover()
+        if (standing := self._standing()) and standing.change < self.history.last():
+            self.publish(changed=[])
         standing = self._standing() if self.dates() else Standing(change=self.history.last())
         self._summary.forget()
         self.append(rows, grouped_by_date=grouped_by_date)
         if standing is None:
             self.publish()
         else:
-            self._publish_names(standing, count_names(rows), changed)
+            self._publish_names(standing, [count_names(rows)], changed)
 
     def register(self, changed: Sequence[str] | None = None) -> None:
         """Create or update the catalog table; with ``changed``, only the partitions of those dates are looked at."""
@@ -178,21 +185,31 @@ class RefinedZone(DatedTable):
         standing = self._summary.standing()
         return standing if standing and standing.change <= self.history.last() else None
 
-    def _remember(self, change: int, keys: Keys, old: DataFrame | None, new: DataFrame) -> None:
-        counts = count_names(new) if old is None else count_names(new).union(taken_back(count_names(old)))
-        write_parquet(netted(counts), f"{self.history.folder(change)}/counts")
+    def _remember(self, change: Change, keys: Keys | None, old: list[str], new: tuple[list[str], str]) -> None:
+        if not change.whole_dates:
+            counts = count_names(self._scan(*new))
+            if old:
+                counts = netted(counts.union(taken_back(count_names(self._scan(old)))))
+            write_parquet(counts, self._counts(change))
+
+    def _counts(self, change: Change) -> str:
+        return f"{self.history.folder(change.number)}/counts"
 
     def _publish_names(
-        self, standing: Standing, counts: DataFrame | None, changed: Sequence[str] | None, recounted: Sequence[str] = ()
+        self, standing: Standing, counts: list[DataFrame], changed: Sequence[str] | None, recount: Sequence[str] = ()
     ) -> None:
-        """Publish ``counts`` and those of the upserts since ``standing``, which the ``recounted`` dates include."""
-        upserts = self.history.since(standing.change)
-        left = self.spark.read.schema(schemas.NAME_COUNTS).parquet(*(f"{change.folder}/counts" for change in upserts))
-        counts = left if counts is None else counts.union(left.where(~F.col(DATE).isin(list(recounted))))
-        with tuned(counts.sparkSession):
-            grown = self._summary.add(standing, counts, self.history.last())
+        """Publish ``counts`` together with the changes since ``standing``, counting the ``recount`` dates anew."""
+        changes = [change for change in self.history.since(standing.change) if change.dates]
+        recount = sorted(set(recount).union(*(change.dates for change in changes if change.whole_dates)))
+        is_recounted = F.col(DATE).isin(recount)
+        of_upserts = [self._counts(change) for change in changes if not change.whole_dates]
+        counts = [self.spark.read.schema(schemas.NAME_COUNTS).parquet(*of_upserts).where(~is_recounted), *counts]
+        if recount:
+            counts += [count_names(self.read(recount)), taken_back(self._summary.counts(standing).where(is_recounted))]
+        with tuned(self.spark):
+            grown = self._summary.add(standing, functools.reduce(DataFrame.union, counts), self.history.last())
         was_registered = changed is not None and standing.stamp is not None
-        self.register(sorted(set(changed).union(*(change.dates for change in upserts))) if was_registered else None)
+        self.register(sorted(set(changed).union(*(change.dates for change in changes))) if was_registered else None)
         self._summary.confirm(grown)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake import schemas
 from snapshot_lake.sinks.dated_table import DatedTable
+from snapshot_lake.sinks.journal import Journal
 from tests.support import data_files, frame, rows_of
 
 
@@ -82,7 +83,7 @@ def test_a_rewrite_that_stops_while_swapping_folders_loses_nothing(spark, table,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(table, "_overwrite", stop_midway)
+        patch.setattr(Journal, "_exchange", stop_midway)
         table.rewrite(lambda stored: stored.distinct())
 
     table.append(holdings(spark, ("1", "I", "LATER")))
@@ -101,7 +102,7 @@ def test_a_replacement_that_fails_keeps_the_old_rows(spark, table):
 def test_recovery_empties_a_date_that_the_rewrite_emptied(spark, table, monkeypatch):
     table.append(holdings(spark, ("1", "I", "A"), ("2", "I", "B")))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(table, "_overwrite", lambda *_, **__: 1 / 0)
+        patch.setattr(Journal, "_exchange", lambda *_, **__: 1 / 0)
         table.rewrite(lambda stored: stored.where("codigo = 'A'"))
     table.recover()
     assert content(table) == [("1", "I", "A")]

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,9 +15,9 @@ from snapshot_lake.operators.class_reports import names_per_class, rows_per_clas
 from snapshot_lake.operators.refine import refine_rows
 from snapshot_lake.plans import ingest, maintenance
 from snapshot_lake.plans.corrections import Ledger
-from snapshot_lake.sinks import class_summary
-from snapshot_lake.sinks.dated_table import DatedTable
+from snapshot_lake.sinks import class_summary, dated_table, file_index
 from snapshot_lake.sinks.files import write_parquet
+from snapshot_lake.sinks.journal import Journal
 from snapshot_lake.sinks.layout import FileLayout
 from snapshot_lake.streaming import refine
 from snapshot_lake.streaming.runtime import Schedule, watch_parquet
@@ -154,20 +155,46 @@ def test_an_exchange_that_stops_between_any_two_moves_is_finished(spark, lake, m
         rows = raw_frame(spark, rows)
         lake.raw.put_files(rows) if named else lake.raw.upsert(rows, rows.select("object_key"))
 
-    def stopping_exchange(table, *plan):
+    def stopping_exchange(journal, *plan):
         steps = iter([storage.move_all] * moves_done)
         patch.setattr(storage, "move_all", lambda *moves: next(steps, lambda *_: 1 / 0)(*moves))
-        exchange(table, *plan)
+        exchange(journal, *plan)
 
-    exchange = DatedTable._exchange
+    exchange = Journal._exchange
     store(raw_row(codigo="OLD3"), raw_row("OTHER"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(DatedTable, "_exchange", stopping_exchange)
+        patch.setattr(Journal, "_exchange", stopping_exchange)
         store(raw_row(codigo="NEW3", upload_id=2))
     lake.raw.recover()
     assert rows_of(lake.raw.versions(), "codigo", "replaced_by") == [("ALFA3", None), ("NEW3", None), ("OLD3", 2)]
 
 
+def test_a_lookup_waits_for_files_that_another_job_is_moving(spark, lake, monkeypatch):
+    rows = raw_frame(spark, [raw_row(), raw_row("OTHER")])
+    bystander = rows.where("indice = 'OTHER'").select("object_key")
+    lake.raw.append(rows)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "_arrivals", lambda *_: 1 / 0)
+        maintenance.apply_reuploads(lake.raw, raw_frame(spark, [raw_row(upload_id=2)]))
+    assert lake.raw.read().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(dated_table, "PATIENCE_SECONDS", 0.5)
+        lake.raw.lookup(bystander)
+    other_job = threading.Timer(0.5, lake.raw.recover)
+    other_job.start()
+    assert rows_of(lake.raw.lookup(bystander), "indice") == [("OTHER",)]
+    other_job.join()
+
+
+def test_the_index_of_a_much_corrected_date_stays_small(spark, lake, monkeypatch):
+    monkeypatch.setattr(file_index, "MAX_WRITES", 2)
+    for upload_id, indices in enumerate(["AB", "A", "B", "A", "A"]):
+        rows = raw_frame(spark, [raw_row(index, upload_id=upload_id) for index in indices])
+        lake.raw.upsert(rows, rows.select("object_key"))
+    assert rows_of(lake.raw.read(), "indice", "upload_id") == [("A", 4), ("B", 2)]
+    assert rows_in(Path(lake.raw.location, file_index.FOLDER).rglob("*.parquet")) == 2
+
+
 def test_named_files_can_be_put_where_only_hadoop_reaches(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.named.link./lake", tmp_path.as_uri())
     raw = RawZone(spark, "viewfs://named/lake/raw")
@@ -180,22 +207,24 @@ def test_named_files_can_be_put_where_only_hadoop_reaches(spark, tmp_path):
 def test_the_summary_stays_exact_through_random_changes_without_a_recount(spark, lake, monkeypatch):
     chance, refined = random.Random(4), lake.refined
     monkeypatch.setattr(class_summary, "MAX_PARTS", 3)
+    monkeypatch.setattr(file_index, "MAX_WRITES", 2)
     refined.publish()
     monkeypatch.setattr(refined, "read", lambda dates: lake.refined.read(list(dates)))
 
     def change():
-        """Upsert one snapshot or replace a whole date, and return the dates to be counted again."""
+        """Upsert one snapshot or replace a whole date."""
         index, date = chance.choice("AB"), chance.choice(["20250724", "20250725"])
         names = chance.choices(["X", "Y", "Z", None], k=chance.choice([0, 2, 4]))
         rows = [raw_row(index, date, acao=name, tipo=chance.choice(["ON", "PN"])) for name in names]
         rows = refine_rows(raw_frame(spark, rows))
         if chance.random() < 0.25:
             refined.replace_dates(rows, [date])
-            return [date]
-        refined.upsert(rows, raw_frame(spark, [raw_row(index, date)]).select("object_key"))
-        return []
+        else:
+            refined.upsert(rows, raw_frame(spark, [raw_row(index, date)]).select("object_key"))
 
     for changes in (2, 1, 2, 1, 2, 1):
-        refined.publish([date for _ in range(changes) for date in change()])
+        for _ in range(changes):
+            change()
+        refined.publish(changed=[])
         assert rows_of(refined.read_summary()) == rows_of(names_per_class(lake.refined.read()))
         assert rows_of(refined.rows_per_date()) == rows_of(rows_per_class(spark.table(refined.table), "dt_particao"))

@@ -24,6 +24,8 @@ from snapshot_lake.operators import (
     uploads,
     weights,
 )
+from snapshot_lake.operators.class_reports import distinct_classes
+from snapshot_lake.operators.refine import drop_null_class
 from tests.support import download, frame, notification, raw_frame, raw_row, rows_of, utc
 
 D1, D2, D3, D4, D5 = (f"2025070{day}" for day in range(1, 6))
@@ -254,3 +256,9 @@ def test_indices_that_meet_by_chance_are_not_verified(spark):
     scratch = storage.scratch_folder(spark, "overlap")
     found = overlap.candidate_pairs(spark.createDataFrame(members, ["indice", "codigo"]), Fraction(1, 2), scratch)
     assert rows_of(found, "small", "large") == [("COPY", "I0")]
+
+
+def test_classes_that_are_null_empty_or_repeated(spark):
+    rows = raw_frame(spark, [raw_row(tipo=text) for text in ("ON", "ON", "on", "", "null", None, None)])
+    assert rows_of(drop_null_class(rows), "tipo") == [("",), ("ON",), ("ON",), ("null",), ("on",)]
+    assert rows_of(distinct_classes(rows)) == [(None,), ("",), ("ON",), ("null",), ("on",)]
