@@ -3,18 +3,21 @@
 Cut a line into one segment more than the edits allowed, and any line within that many edits holds one of the segments
 unchanged, near its old place. Lines are indexed by length, segment number and segment, and probe with the few
 substrings at which a segment of a line of each possible length could stand.
+
+Lines from one template all share a segment. The cuts may lie anywhere, though, so the lines under such a key are cut
+again, at places that give each segment an equal share of what they differ in, until the lists are short.
 """
 
 from __future__ import annotations
 
 import functools
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +25,15 @@ from snapshot_lake.llm import arrays, tasks
 from snapshot_lake.llm.blocks import BLOCK_BYTES, Block, KeyCounts, TextBlocks
 from snapshot_lake.llm.edit_distance import MAX_EDITS, within_edits
 from snapshot_lake.llm.texts import Texts, list_array, list_parts
+from snapshot_lake.operators.skew import join_summary
 
 _PLACE = ["doc_id", "version", "line_no"]
-_CANDIDATE = "key long, low long, high long, indexed boolean, line_id long"
+_ENTRY = "key long, length long, indexed boolean, line_id long"
 _SKETCH_BITS = 8
 _SHORT_LINE = 256
+# New cuts are chosen from this many indexed and probing lines of a list. They never change what is found.
+_CUT_SAMPLE = 32
+_MAX_RECUTS = 4
 
 
 def remove_repeated_lines(
@@ -37,10 +44,12 @@ def remove_repeated_lines(
     Lines end at line feeds and are ordered by ``doc_id`` and position. Lines of fewer than ``min_length`` characters
     match only exactly, and blank lines always stay. Lines are judged on the input, so a removed line still removes
     later ones. Adds ``n_lines``, ``removed_lines`` (positions from 0) and ``clean_text``. Lines that share a segment
-    are compared in tiles of about ``tile`` characters against as many.
+    are compared in tiles of about ``tile`` characters against as many; a list that fills several is first cut again.
 
     A null text has no lines and stays null. Null ids come last, and texts that share an id are ordered by their hash.
     Rows that repeat both id and text are one document, and each gets its result. An empty table gives no rows.
+    A text or line of any length is compared whole, by one task that needs some fifty times its size in memory. Input
+    columns with the name of an added one are replaced; all others pass through.
     """
     if not 0 <= max_edits <= MAX_EDITS or min_length <= max_edits:
         raise ValueError(f"Allow 0 to {MAX_EDITS} edits, and fewer than min_length.")
@@ -51,12 +60,13 @@ def remove_repeated_lines(
     keys_of = functools.partial(segment_keys, max_edits=max_edits, min_length=min_length)
     with tasks.workspace(docs.sparkSession) as space:
         blocks = TextBlocks.of(lines, _PLACE, space, block_bytes)
-        candidates = blocks.map_with_counts(
+        entries = blocks.map_with_counts(
             lambda block: keys_of(block.texts)[0],
             (max_edits + 1) ** 3 / 256,
-            lambda block, counts: _candidates(block, counts, keys_of(block.texts), tile),
-            StructType([*StructType.fromDDL(_CANDIDATE), *lines.schema]),
+            lambda block, counts: _entries(block, counts, keys_of(block.texts)),
+            StructType([*StructType.fromDDL(f"{_ENTRY}, total long"), *lines.schema]),
         )
+        candidates = _tiled(_short_lists(entries, max_edits, tile, space), tile)
         verify = functools.partial(_later_matches, max_edits=max_edits)
         order = [F.asc_nulls_last(name) for name in _PLACE]
         near_copies = tasks.map_groups(candidates, ["key", "low", "high"], verify, "line_id long", order)
@@ -94,36 +104,103 @@ def segment_keys(texts: Texts, max_edits: int, min_length: int) -> tuple[np.ndar
     for longer_by in range(max_edits + 1):
         rows = np.flatnonzero(np.diff(offsets) - longer_by >= min_length)
         lengths = np.diff(offsets)[rows] - longer_by
-        for segment in range(max_edits + 1):
-            start, end = (offsets[rows] + cut * lengths // (max_edits + 1) for cut in (segment, segment + 1))
-            after = max_edits - segment
-            for shift in range(max(-segment, longer_by - after), min(segment, longer_by + after) + 1):
-                content = hash_of(start + shift, end + shift)
-                own = np.full(len(rows), longer_by == shift == 0)
-                parts.append((arrays.combine(content, lengths, segment), rows, lengths, own))
+        cuts = offsets[rows] + np.arange(max_edits + 2)[:, None] * lengths // (max_edits + 1)
+        for segment, content, is_own in _substrings(hash_of, cuts, longer_by):
+            parts.append((arrays.combine(content, lengths, segment), rows, lengths, np.full(len(rows), is_own)))
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _candidates(block: Block, counts: KeyCounts, keyed: tuple[np.ndarray, ...], tile: int) -> Iterator[tasks.Columns]:
-    """The lines under keys that repeat. A line under a hot key goes to each tile that pairs its salt with another."""
+def _substrings(hash_of: Callable, cuts: np.ndarray, longer_by: int) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """Each segment's number, the hashes at one of the places that it can have moved to, and whether it has not."""
+    for segment in range(len(cuts) - 1):
+        after = len(cuts) - 2 - segment
+        for shift in range(max(-segment, longer_by - after), min(segment, longer_by + after) + 1):
+            yield segment, hash_of(cuts[segment] + shift, cuts[segment + 1] + shift), longer_by == shift == 0
+
+
+def _entries(block: Block, counts: KeyCounts, keyed: tuple[np.ndarray, ...]) -> Iterator[tasks.Columns]:
+    """The lines under keys that repeat, each with the ``total`` of its key."""
     totals = counts(keyed[0])
-    keys, rows, lengths, indexed = (column[totals > 1] for column in keyed)
-    salts = -(-totals[totals > 1] * np.clip(lengths, min(_SHORT_LINE, tile), tile) // tile)
-    for part in arrays.bounded_slices(salts * lengths, 4 * tasks.CHUNK_BYTES):
-        entry = np.repeat(np.arange(part.start, part.stop), salts[part])
-        own = (arrays.combine(block.text_ids[rows[entry]]) >> np.uint64(1)).view(np.int64) % salts[entry]
-        other = arrays.ranges(0, salts[part])
-        lines = block.rows.take(rows[entry])
+    keys, rows, lengths, indexed, totals = (column[totals > 1] for column in (*keyed, totals))
+    for part in arrays.bounded_slices(lengths, 4 * tasks.CHUNK_BYTES):
+        lines = block.rows.take(rows[part])
         yield {
-            "key": keys[entry].view(np.int64),
-            "low": np.minimum(own, other),
-            "high": np.maximum(own, other),
-            "indexed": indexed[entry],
-            "line_id": block.text_ids[rows[entry]],
+            "key": keys[part].view(np.int64),
+            "length": lengths[part],
+            "indexed": indexed[part],
+            "line_id": block.text_ids[rows[part]],
+            "total": totals[part],
             **dict(zip(lines.column_names, lines.columns)),
         }
 
 
+def _salts(tile: int) -> Column:
+    """Into how many parts a list has to be dealt for each to fit a tile."""
+    weight = F.least(F.greatest("length", F.lit(_SHORT_LINE)), F.lit(tile))
+    return F.ceil(F.col("total") * weight / tile)
+
+
+def _short_lists(entries: DataFrame, max_edits: int, tile: int, space: tasks.Workspace) -> DataFrame:
+    """Entries in which any two matching lines that shared a key still share one, in lists that mostly fit a tile."""
+    is_crowded, short = (_salts(tile) > 1) & (F.col("total") > _CUT_SAMPLE), []
+    entries = space.table(entries, "entries")
+    while len(short) < _MAX_RECUTS and not entries.where(is_crowded).isEmpty():
+        short.append(entries.where(~is_crowded))
+        entries = space.table(_cut_again(entries.where(is_crowded), max_edits, space), "entries")
+    return functools.reduce(DataFrame.unionByName, short, entries)
+
+
+def _cut_again(crowded: DataFrame, max_edits: int, space: tasks.Workspace) -> DataFrame:
+    """Index and probe each list on its own with new cuts. Texts are fetched only for the new keys that repeat."""
+    draw = F.row_number().over(Window.partitionBy("key", "indexed").orderBy(F.xxhash64("line_id")))
+    sample = crowded.select("key", "indexed", F.left("text", "length").alias("text"), draw.alias("draw"))
+    sample = sample.where(F.col("draw") <= _CUT_SAMPLE)
+    choose = functools.partial(_even_cuts, segments=max_edits + 1)
+    cuts = space.table(tasks.map_groups(sample, ["key"], choose, "key long, cuts array<long>"), "cuts")
+
+    members = join_summary(crowded.select("key", "length", "indexed", "line_id", "text"), cuts, ["key"], "inner")
+    keyed = tasks.map_tables(members, functools.partial(_keys_within, max_edits=max_edits), _ENTRY)
+    keyed = space.table(keyed.groupBy("key", "length", "line_id").agg(F.max("indexed").alias("indexed")), "keys")
+    lists = keyed.groupBy("key").agg(F.count("*").alias("total"), F.max("indexed").alias("has_indexed"))
+    repeated = join_summary(keyed, lists.where("total > 1 AND has_indexed").drop("has_indexed"), ["key"], "inner")
+    return repeated.join(crowded.select("line_id", *_PLACE, "text").distinct(), "line_id")
+
+
+def _even_cuts(samples: pa.Table, lists: np.ndarray, segments: int) -> Iterator[tasks.Columns]:
+    """Cuts that share out the information: a place has more of it the more rarely two lines agree there."""
+    has_indexed = arrays.row_sums(samples["indexed"].to_numpy(), lists) > 0
+    for start, end in zip(lists[:-1][has_indexed], lists[1:][has_indexed]):
+        lines = Texts.of(samples["text"][start:end]).code_points()[0].reshape(end - start, -1)
+        agreement = sum((lines == line).sum(axis=0) for line in lines) / len(lines) ** 2
+        information = np.cumsum(1e-6 - np.log(agreement))
+        cuts = [0]
+        for segment in range(1, segments):
+            nearest = np.abs(information - information[-1] * segment / segments).argmin() + 1
+            cuts.append(int(np.clip(nearest, cuts[-1] + 1, len(information) - segments + segment)))
+        yield {"key": samples["key"][start : start + 1], "cuts": [[*cuts, len(information)]]}
+
+
+def _keys_within(tables: Iterator[pa.Table], max_edits: int) -> Iterator[tasks.Columns]:
+    """The keys of list members under their list's ``cuts``."""
+    for chunk in (chunk for table in tables for chunk in tasks.chunks(table)):
+        points, offsets = Texts.of(chunk["text"]).code_points()
+        keys, lengths, indexed, ids = (chunk[name].to_numpy() for name in ("key", "length", "indexed", "line_id"))
+        cuts = offsets[:-1] + list_parts(chunk["cuts"])[0].to_numpy().reshape(len(chunk), -1).T
+        hash_of = arrays.span_hasher(points)
+        for longer_by in range(max_edits + 1):
+            rows = np.flatnonzero(np.diff(offsets) == lengths + longer_by)
+            for segment, content, is_own in _substrings(hash_of, cuts[:, rows], longer_by):
+                key = arrays.combine(content, keys[rows], segment).view(np.int64)
+                yield {"key": key, "length": lengths[rows], "indexed": indexed[rows] & is_own, "line_id": ids[rows]}
+
+
+def _tiled(entries: DataFrame, tile: int) -> DataFrame:
+    """A line of a list that is still long goes to each tile that pairs its salt with another."""
+    own, other = F.pmod(F.xxhash64("line_id"), _salts(tile)), F.col("other")
+    paired = entries.withColumn("other", F.explode(F.sequence(F.lit(0), _salts(tile) - 1)))
+    return paired.withColumns({"low": F.least(own, other), "high": F.greatest(own, other)}).drop("other", "total")
+
+
 def _sketches(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The parities of each line's hashed character pairs. One edit flips at most four of them."""
     before = np.roll(points, 1)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from snapshot_lake.llm import lines as line_dedup
 from snapshot_lake.llm.edit_distance import within_edits
 from snapshot_lake.llm.lines import deduplicate_lines, remove_repeated_lines
 from tests.llm.corpora import by_row, docs_frame, prose
@@ -54,6 +56,30 @@ def test_removes_the_lines_that_all_pairs_would(spark, max_edits, tile):
     assert by_row(result, "n_lines", "removed_lines", "clean_text") == expected
 
 
+def test_lines_from_one_template_are_cut_again_and_still_all_found(spark):
+    draw = random.Random(8)
+    lines = [f"Posted under number {''.join(draw.choices('01', k=16))} at noon" for _ in range(260)]
+    lines = [mistyped(draw, line, draw.choice([0, 0, 0, 1, 2])) for line in lines]
+    points = [np.array(list(map(ord, line)), np.uint32) for line in lines]
+    expected = [([0] * any(within_edits(old, line, 2) for old in points[:at]),) for at, line in enumerate(points)]
+    assert 30 < expected.count(([0],)) < 230
+    assert by_row(remove_repeated_lines(docs_frame(spark, enumerate(lines)), tile=1000), "removed_lines") == expected
+
+
+def test_templated_lines_cost_no_quadratic_work(spark, monkeypatch):
+    def count_pairs(entries, tile):
+        pairs.append(sum(size * (size - 1) // 2 for _, size in entries.groupBy("key").count().collect()))
+        return tiled(entries, tile)
+
+    draw, pairs, tiled = random.Random(9), [], line_dedup._tiled
+    monkeypatch.setattr(line_dedup, "_tiled", count_pairs)
+    slugs = ["".join(draw.choices(string.ascii_lowercase, k=15)) for _ in range(40_000)]
+    lines = [f"Read the whole story on our pages: {slug}, or call the desk." for slug in slugs]
+    result = remove_repeated_lines(docs_frame(spark, enumerate([*lines, lines[7][:40] + lines[7][42:]])))
+    assert by_row(result.where("size(removed_lines) > 0"), "doc_id") == [(40_000,)]
+    assert pairs[0] < len(lines)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(6), 20_000)
     docs_and_results = [
