@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,12 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshot_lake import storage
 from snapshot_lake.llm import arrays, tasks
 from snapshot_lake.llm.texts import ALPHANUMERIC, Texts, Words, list_array, list_parts
+from snapshot_lake.operators.skew import join_summary
 
 _SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>, clean_text string"
 _FILTER_BITS = 22
+# The hash set of a large benchmark has at most 2 ** 23 cells of 64 bits, which makes 64 MiB.
+_MAX_CELL_BITS = 23
+_BITS_PER_WINDOW = 4
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 4 << 20) -> DataFrame:
@@ -30,30 +32,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcas
     - ``item_ids``: the distinct items with an occurring window, as sorted strings;
     - ``clean_text``: the text less each run of hit words and what lies between them.
 
-    The windows are broadcast and the documents are not shuffled. A benchmark of more than ``broadcast_bytes`` is
-    cut into parts of about that size, and the documents are scanned once for each part.
+    A benchmark of up to ``broadcast_bytes`` is broadcast with its words, and nothing is shuffled. Of a larger one only
+    a hash set of bounded size is broadcast. The documents are still searched once; the few windows that the set lets
+    through are verified by a join with the benchmark, and the findings are joined back.
 
     Null and empty texts have no words, and a null text stays null. Each row is judged alone, so repeated rows get
-    equal results. Items that share an id count as one; an item without an id hits words but is not listed.
+    equal results. Items that share an id count as one; an item without an id hits words but is not listed. An empty
+    benchmark hits nothing, and no documents give no rows. A text of any length is searched whole, by one task that
+    needs some thirty times its size in memory. Input columns with the name of an added one are replaced.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0] or 0
-    parts = size // broadcast_bytes + 1
-    scanned = docs.withColumns({"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")})
-    for part in range(parts):
-        if part:
-            scanned = storage.materialize(scanned.drop("clean_text"), storage.scratch_folder(spark, "leaks"))
-        chosen = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), parts) == part))
-        windows = spark.sparkContext.broadcast(_WindowSet.of(chosen.toArrow(), window))
-        scan = functools.partial(lambda shared, chunk: _scan(shared.value, chunk), windows)
-        scanned = tasks.with_computed(scanned, scan, _SCHEMA, hit_words=F.col("hit_words"), item_ids=F.col("item_ids"))
-    return scanned
-
-
-def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "documents", window: int = 10) -> DataFrame:
+    if size <= broadcast_bytes:
+        windows = docs.sparkSession.sparkContext.broadcast(_WindowSet.of(items.toArrow(), window))
+        return tasks.with_computed(docs, lambda chunk: _scan(windows.value, chunk), _SCHEMA)
+    joined, facts = tasks.with_facts(docs, {"digest": tasks.text_digest()}, _leaks_by_join(docs, items, window))
+    found = {name: F.col(facts)[name] for name in ("windows", "item_ids")}
+    return tasks.with_computed(joined, _mark_found, _SCHEMA, **found).drop(facts)
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, remove: str = "documents", window: int = 10, broadcast_bytes: int = 4 << 20
+) -> DataFrame:
     """``docs`` without the ``"documents"`` that hold a benchmark window, or without just those ``"spans"``.
 
     The columns stay as they are. Edge cases are those of :func:`find_leaks`; a text without words is kept.
@@ -61,10 +64,74 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     if remove not in ("documents", "spans"):
         raise ValueError(f"Can remove 'documents' or 'spans', not {remove!r}.")
     texts, restore = tasks.aside(docs)
-    leaks = find_leaks(texts, benchmark, window)
+    leaks = find_leaks(texts, benchmark, window, broadcast_bytes)
     return restore(leaks.where(F.size("hit_words") == 0)) if remove == "documents" else restore(leaks, "clean_text")
 
 
+def _leaks_by_join(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """For the ``digest`` of each text that holds any, its occurring ``windows`` and their ``item_ids``."""
+
+    def item_windows(tables: Iterator[pa.Table]) -> Iterator[tasks.Columns]:
+        for chunk in (chunk for table in tables for chunk in tasks.chunks(table)):
+            own = _WindowSet.of(chunk, window)
+            yield {
+                "item_id": chunk["item_id"].take(arrays.owners(own.words.offsets)[own.firsts]),
+                "hash": own.hashes.view(np.int64),
+                "width": own.lengths,
+                "phrase": _phrases(own.words, own.firsts, own.lengths),
+            }
+
+    def suspects(tables: Iterator[pa.Table]) -> Iterator[tasks.Columns]:
+        for chunk in (chunk for table in tables for chunk in tasks.chunks(table)):
+            words = Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)
+            rows = arrays.owners(words.offsets)
+            for width, hashes in _rolling_hashes(words, widths):
+                firsts = np.flatnonzero(_may_hold(cells.value, hashes))
+                firsts = firsts[rows[firsts] == rows[firsts + width - 1]]
+                yield {
+                    "digest": chunk["digest"].take(rows[firsts]),
+                    "first": firsts - words.offsets[rows[firsts]],
+                    "phrase": _phrases(words, firsts, np.full(len(firsts), width)),
+                }
+
+    with tasks.workspace(docs.sparkSession) as space:
+        windows = tasks.map_tables(items, item_windows, "item_id string, hash long, width int, phrase binary")
+        windows = space.table(windows.distinct(), "windows")
+        per_width = dict(windows.groupBy("width").count().collect())
+        widths = sorted(per_width)
+        cells = docs.sparkSession.sparkContext.broadcast(_hash_set(windows, sum(per_width.values())))
+        texts = docs.select(tasks.text_digest().alias("digest"), F.col("text").cast("string"))
+        passed = tasks.map_tables(texts, suspects, "digest binary, first int, phrase binary").distinct()
+        leaks = join_summary(passed, windows, ["phrase"], "inner").groupBy("digest")
+        found = F.collect_set(F.struct("first", "width")).alias("windows"), F.collect_set("item_id").alias("item_ids")
+        leaks = space.result(leaks.agg(*found), "leaks")
+        cells.unpersist()
+    return leaks
+
+
+def _hash_set(windows: DataFrame, count: int) -> np.ndarray:
+    """A Bloom filter of the windows' hashes: the high bits of each pick a cell, and the low ones a few bits in it."""
+    cell_bits = min(count.bit_length() + 1, _MAX_CELL_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {6 * part} & 63))" for part in range(_BITS_PER_WINDOW)))
+    filled = windows.groupBy(F.shiftrightunsigned("hash", 64 - cell_bits)).agg(F.bit_or(bits)).toArrow()
+    cells = np.zeros(1 << cell_bits, np.int64)
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return cells.view(np.uint64)
+
+
+def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    own = cells[hashes >> np.uint64(65 - len(cells).bit_length())]
+    places = (hashes >> np.uint64(6 * part) & np.uint64(63) for part in range(_BITS_PER_WINDOW))
+    return np.logical_and.reduce([own >> place & np.uint64(1) for place in places])
+
+
+def _phrases(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The words of each window, with a space between them."""
+    chosen = arrays.ranges(firsts, lengths)
+    spelled = words.texts.take(words.starts[chosen], words.ends[chosen])
+    return pc.binary_join(list_array(arrays.offsets_of(lengths), spelled), b" ")
+
+
 @dataclass(frozen=True)
 class _WindowSet:
     """The benchmark's windows as a sorted hash set, with the words needed to verify a hit."""
@@ -122,14 +189,9 @@ def _spelled(words: Words, first: int, count: int) -> list[bytes]:
 
 
 def _scan(windows: _WindowSet, chunk: pa.Table) -> tasks.Columns:
-    texts = Texts.of(chunk["text"])
-    words = texts.lower().words(ALPHANUMERIC)
+    words = Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)
     rows = arrays.owners(words.offsets)
-    earlier_hits, earlier_offsets = list_parts(chunk["hit_words"])
-    is_hit = np.zeros(len(rows), bool)
-    is_hit[earlier_hits.to_numpy() + words.offsets[arrays.owners(earlier_offsets)]] = True
-    item_ids = [set(ids) for ids in chunk["item_ids"].to_pylist()]
-
+    is_hit, item_ids = np.zeros(len(rows), bool), [set() for _ in range(len(chunk))]
     verified: dict[tuple[bytes, ...], set] = {}
     for width, hashes in _rolling_hashes(words, windows.widths):
         firsts = np.flatnonzero(windows.maybe[_filter_slots(hashes)])
@@ -141,13 +203,25 @@ def _scan(windows: _WindowSet, chunk: pa.Table) -> tasks.Columns:
             if verified[key]:
                 is_hit[first : first + width] = True
                 item_ids[rows[first]] |= verified[key]
+    return _findings(chunk, words, is_hit, item_ids)
+
+
+def _mark_found(chunk: pa.Table) -> tasks.Columns:
+    words = Texts.of(chunk["text"]).words(ALPHANUMERIC)
+    windows, offsets = list_parts(chunk["windows"])
+    firsts = windows.field("first").to_numpy() + words.offsets[arrays.owners(offsets)]
+    is_hit = arrays.coverage(firsts, firsts + windows.field("width").to_numpy(), len(words.starts)) > 0
+    return _findings(chunk, words, is_hit, [set(ids or ()) for ids in chunk["item_ids"].to_pylist()])
+
 
+def _findings(chunk: pa.Table, words: Words, is_hit: np.ndarray, item_ids: list[set]) -> tasks.Columns:
     hits = np.flatnonzero(is_hit)
-    firsts, ends, _ = arrays.merge_intervals(hits, hits + 1, rows[hits])
-    clean = texts.without(words.starts[firsts], words.ends[ends - 1])
+    rows = np.searchsorted(words.offsets, hits, "right") - 1
+    firsts, ends, _ = arrays.merge_intervals(hits, hits + 1, rows)
+    clean = Texts.of(chunk["text"]).without(words.starts[firsts], words.ends[ends - 1])
     return {
         "n_words": words.counts,
-        "hit_words": list_array(np.searchsorted(hits, words.offsets), hits - words.offsets[rows[hits]]),
+        "hit_words": list_array(np.searchsorted(hits, words.offsets), hits - words.offsets[rows]),
         "item_ids": [sorted(ids - {None}) for ids in item_ids],
         "clean_text": pc.if_else(chunk["text"].is_valid(), clean, None),
     }

@@ -7,6 +7,7 @@ import pytest
 
 from snapshot_lake.llm.decontamination import decontaminate, find_leaks
 from tests.llm.corpora import by_row, docs_frame, odd_docs, prose, words
+from tests.support import rows_of
 
 BENCHMARK = "item_id long, text string"
 
@@ -42,11 +43,31 @@ def test_hits_equal_brute_force(spark, broadcast_bytes):
     assert by_row(leaks, "n_words", "hit_words", "item_ids") == [brute_force(text, items) for _, text in docs]
 
 
-def test_removes_spans_or_documents(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_removes_spans_or_documents(spark, broadcast_bytes):
     docs = docs_frame(spark, enumerate(["Keep; the Test-item! Keep.", "Clean", None, "the test item"]))
     benchmark = spark.createDataFrame([(1, "the test item")], BENCHMARK)
-    assert by_row(decontaminate(docs, benchmark, "spans"), "text") == [("Keep; ! Keep.",), ("Clean",), (None,), ("",)]
-    assert by_row(decontaminate(docs, benchmark), "doc_id", "n_words") == [(1, "mine"), (2, "mine")]
+    cut, kept = (decontaminate(docs, benchmark, what, 10, broadcast_bytes) for what in ("spans", "documents"))
+    assert by_row(cut, "text") == [("Keep; ! Keep.",), ("Clean",), (None,), ("",)]
+    assert by_row(kept, "doc_id", "n_words") == [(1, "mine"), (2, "mine")]
+
+
+def test_a_benchmark_far_above_the_limit_costs_one_search_and_no_copy(spark):
+    draw = random.Random(10)
+    items = [(number, prose(draw, 40)) for number in range(150)]
+    docs = [(number, f"{prose(draw, 30)} {items[number][1][:150] * (number % 9 == 0)}") for number in range(60)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    frame = docs_frame(spark, docs).select("row", "text")
+    leaks = find_leaks(frame.mapInArrow(counted, frame.schema), spark.createDataFrame(items, BENCHMARK), 10, 1000)
+    assert reads.value == len(docs) and spark.read.parquet(*leaks.inputFiles()).count() == 7
+    expected = [(row, *brute_force(text, items)) for row, text in docs]
+    assert rows_of(leaks, "row", "n_words", "hit_words", "item_ids") == expected
 
 
 def test_empty_tables(spark):
