@@ -1,16 +1,22 @@
 """Finding and redacting personal data with validated patterns and a semi-Markov conditional random field.
 
 The patterns catch the standard forms. The field adds what they miss: disguised addresses, local phone numbers, card
-numbers with a wrong digit, IPv6 addresses, social security numbers and secrets. It does not look for names.
+numbers with a wrong digit, IPv6 addresses, social security numbers and secrets. Trained on annotated texts and without
+clues, it also learns kinds that are made of plain words, such as names.
 """
 
 from __future__ import annotations
 
 import functools
+import logging
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,63 +26,92 @@ from snapshot_lake.llm.pii_examples import synthetic_examples
 from snapshot_lake.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, has_octets, passes_luhn, pattern_spans
 from snapshot_lake.llm.semi_crf import Lattice, SemiCrf, fit_semi_crf
 
+log = logging.getLogger(__name__)
+
 KINDS = (*PATTERN_KINDS, "ssn", "secret")
 MAX_TOKENS = 16
+# Each of these kinds holds a digit, an at sign or dot in some spelling, or the start of an assigned secret.
+CLUES = r"""(?i)[0-9@]|[\[(]at[\])]| dot\b|(?:password|passwd|secret|token|key)["']? ?[:=] ?["']?[a-z]"""
+
+Features = tuple[str, ...]
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|[^\W_]+|\S", re.IGNORECASE)
-# An entity holds a digit or an at sign, so elsewhere the only labelling is "outside" and needs no decoding.
-_CLUE_PATTERN = r"[0-9@]|[\[(][Aa][Tt][\])]"
-_CLUE = re.compile(_CLUE_PATTERN)
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT = 24
+# Every second training stretch goes without the features of an exact layout, so that the rest learn to tell new forms.
+_EXACT_LAYOUT = ("layout=", "shape=", "words=", "marks=")
+
+
+class _Stretch(NamedTuple):
+    """Where its tokens start and end, and which of them hold a clue."""
+
+    starts: Sequence[int]
+    ends: Sequence[int]
+    has_clue: Sequence[bool]
 
 
 @dataclass(frozen=True)
 class PiiTagger:
+    """``unreachable`` counts the training spans that were no candidates, and so could not be learnt."""
+
     field: SemiCrf
+    kinds: tuple[str, ...] = KINDS
+    clues: str | None = CLUES
+    unreachable: int = 0
 
     def tag(self, text: str) -> list[Span]:
-        return [
-            Span(KINDS[label - 1], tokens[start].start(), tokens[end - 1].end())
-            for tokens in _stretches(text)
-            for (start, end), label in sorted(self.field.decode(_lattice(text, tokens)).items())
-        ]
+        score, spans = functools.lru_cache(4096)(self.field.segment_scores), []
+        for stretch in _stretches(text, self.clues):
+            steps = (_scored(segments, score) for segments in _segments(text, stretch))
+            for (start, end), label in sorted(self.field.decode_steps(steps, MAX_TOKENS).items()):
+                spans.append(Span(self.kinds[label - 1], stretch.starts[start], stretch.ends[end - 1]))
+        return spans
 
 
-def train_tagger(examples: Iterable[tuple[str, Iterable[Span]]] | None = None) -> PiiTagger:
-    """Fit the field on texts with their spans, by default on 4,000 generated sentences.
+def train_tagger(examples: Iterable[tuple[str, Iterable[Span]]] | None = None, clues: str | None = CLUES) -> PiiTagger:
+    """Fit the field on texts with their spans of any kinds, by default on 4,000 generated sentences.
 
-    A span that is no candidate segment, such as one of more than ``MAX_TOKENS`` tokens, counts as outside.
+    A candidate segment has up to ``MAX_TOKENS`` tokens, in one of which a match of ``clues`` ends. With None every
+    segment is a candidate, which names need but is a hundred times slower on prose. A span that is no candidate counts
+    as outside, and a warning tells how many there were.
     """
+    examples = [(text, list(spans)) for text, spans in (synthetic_examples() if examples is None else examples)]
+    kinds = tuple(dict.fromkeys([*KINDS, *(span.kind for _, spans in examples for span in spans)]))
     labelled = []
-    for text, spans in synthetic_examples() if examples is None else examples:
-        kinds = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}
-        for tokens in _stretches(text):
-            lattice = _lattice(text, tokens)
-            labels = {(a, b): kinds.get((tokens[a].start(), tokens[b - 1].end())) for a, b in lattice.segments}
+    for text, spans in examples:
+        wanted = {(span.start, span.end): kinds.index(span.kind) + 1 for span in spans}
+        for stretch in _stretches(text, clues):
+            lattice = _lattice(text, stretch, _EXACT_LAYOUT if len(labelled) % 2 else ())
+            labels = {(a, b): wanted.get((stretch.starts[a], stretch.ends[b - 1])) for a, b in lattice.segments}
             if labels:
                 labelled.append((lattice, {segment: label for segment, label in labels.items() if label}))
-    return PiiTagger(fit_semi_crf(labelled, len(KINDS)))
+    if unreachable := sum(len(spans) for _, spans in examples) - sum(len(gold) for _, gold in labelled):
+        log.warning("%d annotated spans are no candidate segments, and cannot be learnt", unreachable)
+    return PiiTagger(fit_semi_crf(labelled, len(kinds)), kinds, clues, unreachable)
 
 
 def find_personal_data(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Add ``pattern_spans``, ``spans`` and ``redacted_text``. Nothing is shuffled.
 
     ``spans`` holds the pattern spans and those of the field that overlap none of them. Both lists are sorted by kind,
-    in the order of ``KINDS``, and start; positions count code points. Redaction puts ``[KIND]`` for each span, and
+    in the tagger's order, and start; positions count code points. Redaction puts ``[KIND]`` for each span, and
     one such mark for spans that overlap.
 
     Null and empty texts have no spans and stay as they are. Each row is judged alone and on its whole text, so
-    repeated rows get equal results; an empty table gives no rows.
+    repeated rows get equal results; an empty table gives no rows. A text of any length takes linear time, and at most
+    some hundred times its size in memory. Input columns with the name of an added one are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def find(chunk: pa.Table) -> tasks.Columns:
-        texts = chunk["text"].to_pylist()
-        has_clue = pc.match_substring_regex(chunk["text"], _CLUE_PATTERN).to_pylist()
-        base = [pattern_spans(text) if clue else [] for text, clue in zip(texts, has_clue)]
-        spans = [_joined(own, shared.value.tag(text)) if clue else [] for text, clue, own in zip(texts, has_clue, base)]
+        def where(pattern: str, spans_of: Callable[[str], list[Span]]) -> list[list[Span]]:
+            matches = pc.match_substring_regex(chunk["text"], pattern).to_pylist()
+            return [spans_of(text) if is_match else [] for text, is_match in zip(texts, matches)]
+
+        texts, own = chunk["text"].to_pylist(), shared.value
+        base = where("[0-9@]", pattern_spans)
+        spans = [_joined(*found, own.kinds) for found in zip(base, where(own.clues or "", own.tag))]
         return {"pattern_spans": base, "spans": spans, "redacted_text": list(map(redact, texts, spans))}
 
     return tasks.with_computed(docs, find, f"pattern_spans {_SPANS}, spans {_SPANS}, redacted_text string")
@@ -91,31 +126,40 @@ def redact(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*parts, text[position:]]) if spans else text
 
 
-def _joined(base: list[Span], tagged: list[Span]) -> list[Span]:
+def _joined(base: list[Span], tagged: list[Span], kinds: Sequence[str]) -> list[Span]:
     taken = bytearray(max((span.end for span in base), default=0))
     for span in base:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
     added = [span for span in tagged if 1 not in taken[span.start : span.end]]
-    return sorted(base + added, key=lambda span: (KINDS.index(span.kind), span.start))
+    return sorted(base + added, key=lambda span: (kinds.index(span.kind), span.start))
 
 
-def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """The tokens near clues, cut wherever no entity can continue, so that each stretch is decoded on its own."""
-    position = 0
-    while clue := _CLUE.search(text, position):
-        stretch: list[re.Match] = []
-        for token in _TOKEN.finditer(text, _two_words_back(text, position, clue.start())):
-            if stretch and not _may_join(text, stretch[-1], token):
-                if stretch[-1].end() > clue.start():
+def _stretches(text: str, clues: str | None) -> Iterator[_Stretch]:
+    """The tokens near clues, cut wherever no entity can continue, so that each stretch is decoded on its own.
+
+    Without clues the whole text is one stretch.
+    """
+    if clues is None:
+        bounds = array("q", (bound for token in _TOKEN.finditer(text) for bound in token.span()))
+        yield _Stretch(bounds[::2], bounds[1::2], np.ones(len(bounds) // 2, bool))
+        return
+    places, position = np.fromiter((match.end() - 1 for match in re.finditer(clues, text)), np.int64), 0
+    while (next_clue := np.searchsorted(places, position)) < len(places):
+        starts, ends, last = array("q"), array("q"), None
+        for token in _TOKEN.finditer(text, _words_back(text, position, places[next_clue])):
+            if last and not _may_join(text, last, token):
+                if last.end() > places[next_clue]:
                     break
-                stretch = []
-            stretch.append(token)
-        position = stretch[-1].end()
-        yield stretch
+                starts, ends = array("q"), array("q")
+            starts.append(token.start())
+            ends.append(token.end())
+            last = token
+        position = max(last.end() if last else 0, places[next_clue] + 1)
+        yield _Stretch(starts, ends, np.searchsorted(places, ends) > np.searchsorted(places, starts))
 
 
-def _two_words_back(text: str, floor: int, position: int) -> int:
-    for _ in range(2):
+def _words_back(text: str, floor: int, position: int) -> int:
+    for _ in range(MAX_TOKENS):
         position = max(floor, text.rfind(" ", floor, position))
     return position
 
@@ -129,27 +173,45 @@ def _may_join(text: str, left: re.Match, right: re.Match) -> bool:
     return any(shape in ("@", "[at]", "[dot]") for shape in shapes) or shapes[0][0] in "0)" and shapes[1][0] in "0("
 
 
-def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
-    """Candidates have up to ``MAX_TOKENS`` tokens and a clue, open with a word, ``+`` or ``(`` and end in a word."""
-    shapes, segments = [_token_shape(token[0]) for token in tokens], {}
-    clues = [bool(_CLUE.search(token[0])) for token in tokens]
-    for start, first in enumerate(tokens):
-        if not (first[0].isalnum() or first[0] in "+("):
-            continue
-        context, shape = _left_features(text, first.start()), ""
-        for end in range(start + 1, min(start + MAX_TOKENS, len(tokens)) + 1):
-            last = tokens[end - 1]
-            shape += " " * (end > start + 1 and tokens[end - 2].end() < last.start()) + shapes[end - 1]
-            if last[0].isalnum() and any(clues[start:end]):
-                after = _character_shapes(text[last.end() : last.end() + 2])
-                own = _span_features(text[first.start() : last.end()], shape)
-                segments[start, end] = (*context, f"next={after[:1]}", f"after={after}", *own)
-    return Lattice(len(tokens), segments)
+def _segments(text: str, stretch: _Stretch) -> Iterator[dict[int, tuple[Features, ...]]]:
+    """For each token, the candidates that end with it by their length, with the features left of, in and after them.
+
+    A candidate has a clue, opens with a word, ``+`` or ``(`` and ends in a word.
+    """
+    recent, last_end = deque(maxlen=MAX_TOKENS), 0
+    for start, end, has_clue in zip(*stretch):
+        token = text[start:end]
+        left = _left_features(text, start) if token.isalnum() or token in "+(" else None
+        recent.appendleft((start, " " * (start > last_end) + _token_shape(token), has_clue, left))
+        last_end, segments, shape, is_clued = end, {}, "", False
+        if token.isalnum():
+            after = _character_shapes(text[end : end + 2])
+            right = f"next={after[:1]}", f"after={after}"
+            for length, (first, own_shape, own_clue, left) in enumerate(recent, 1):
+                shape, is_clued = own_shape + shape, is_clued or own_clue
+                if left and is_clued:
+                    segments[length] = left, _span_features(text[first:end], shape.lstrip()), right
+        yield segments
+
+
+def _scored(segments: dict[int, tuple[Features, ...]], score: Callable) -> dict[int, np.ndarray]:
+    return {length: score(left) + score(own) + score(right) for length, (left, own, right) in segments.items()}
+
+
+def _lattice(text: str, stretch: _Stretch, withheld: tuple[str, ...]) -> Lattice:
+    segments = {
+        (end - length, end): [name for part in parts for name in part if not name.startswith(withheld)]
+        for end, ending in enumerate(_segments(text, stretch), 1)
+        for length, parts in ending.items()
+    }
+    return Lattice(len(stretch.starts), segments)
 
 
 def _token_shape(token: str) -> str:
     if token.isdecimal():
         return f"0{min(len(token), 20)}d"
+    if token.lower() in ("at", "dot"):
+        return f"[{token.lower()}]"
     if token.isalnum():
         return "a" if token.isalpha() else "x"
     return f"[{token[1:-1].lower()}]" if len(token) > 1 else token
@@ -163,27 +225,31 @@ def _character_shapes(characters: str) -> str:
     return characters
 
 
-def _left_features(text: str, position: int) -> tuple[str, ...]:
+def _left_features(text: str, position: int) -> Features:
     left = text[max(0, position - _CONTEXT) : position]
     before = _character_shapes(left[-2:])
     words = _CONTEXT_WORD.findall(left.lower())[-1:]
     return "bias", f"previous={before[-1:]}", f"before={before}", *(f"cue={word}" for word in words)
 
 
-def _span_features(span: str, shape: str) -> list[str]:
+@functools.lru_cache(4096)
+def _shape_features(shape: str) -> Features:
+    marks, layout = re.sub(r"0\d+d|[ax](?![t\]])", "", shape), re.sub(r"0\d+d", "0", shape)
+    inside = [f"holds={mark}" for mark in sorted(set(re.findall(r"\[\w+\]|::|.", marks)))]
+    return f"layout={layout}", f"shape={shape}", f"words={re.sub('[0x]', 'a', layout)}", f"marks={marks}", *inside
+
+
+def _span_features(span: str, shape: str) -> Features:
     """What only the whole segment shows: its layout, its size, its marks and whether its checks hold."""
-    digits, marks = digits_of(span), re.sub(r"0\d+d|[ax](?![t\]])", "", shape)
-    layout = re.sub(r"0\d+d", "0", shape)
+    digits = digits_of(span)
     features = [
-        f"shape={shape}",
-        f"layout={layout}",
-        f"words={re.sub('[0x]', 'a', layout)}",
-        f"marks={marks}",
-        f"digits={min(len(digits), 20)},letters={len(digits) < sum(map(str.isalnum, span))}",
+        *_shape_features(shape),
+        f"digits={min(len(digits), 20)},letters={'a' in shape or 'x' in shape}",
         f"length={min(len(span) // 4, 10)},single={span.isalnum()},mixed={'x' in shape}",
+        f"title={span.istitle()}",
     ]
     if 13 <= len(digits) <= 19 and passes_luhn(digits):
         features.append("luhn")
-    if layout == "0.0.0.0" and span.isascii():
+    if features[0] == "layout=0.0.0.0" and span.isascii():
         features.append(f"octets={has_octets(span)}")
-    return features
+    return tuple(features)

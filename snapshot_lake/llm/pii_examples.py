@@ -15,7 +15,8 @@ from snapshot_lake.llm.pii_patterns import Span
 # T a top-level domain and Y a year. Each kind has its forms and the words that tend to come before it.
 _PERSONAL = {
     "email": (
-        ["W@W.T", "W.W@W.T", "W.DD@WD.W.T", "W_WDD@W-W.T", "W+W@W.W.T", "W [at] W [dot] T", "W.W(at)W.T", "W @ W.T"],
+        ["W@W.T", "W.W@W.T", "W.DD@WD.W.T", "W_WDD@W-W.T", "W+W@W.W.T"]
+        + ["W [at] W [dot] T", "W.W(at)W.T", "W @ W.T", "W at W dot T"],
         ["email:", "contact", "write to"],
     ),
     "ip": (
@@ -27,12 +28,13 @@ _PERSONAL = {
         ["card", "visa", "card number:"],
     ),
     "phone": (
-        ["+D (DDD) DDD-DDDD", "+DD DD DDDD DDDD", "(NDD) DDD-DDDD", "NDD-DDD-DDDD", "NDD.DDD.DDDD", "0D DD DD DD DD"],
+        ["+D (DDD) DDD-DDDD", "+DD DD DDDD DDDD", "(NDD) DDD-DDDD", "NDD-DDD-DDDD", "NDD.DDD.DDDD"]
+        + ["0D DD DD DD DD", "0DD DDDD DDDD", "0DDDD DDDDDD"],
         ["call", "phone:", "tel.", "fax"],
     ),
     "ssn": (["DDD-DD-DDDD"], ["ssn", "social security number"]),
     "secret": (
-        ["H" * 32, "H" * 40, "H" * 64, "K" * 24, "K" * 40],
+        ["H" * 32, "H" * 40, "H" * 64, "K" * 24, "K" * 40, "WWW"],
         ['token = "', "api_key=", "secret: ", "password: '", "Bearer ", 'key = "'],
     ),
 }
@@ -41,7 +43,8 @@ _HARMLESS = [
     *("Y-0N-1D", "1D/0N/Y", "1D.0N.Y", "1D:3D", "1D:2D:4D", "Y-Y", "NDD-NDD", "ND ND ND ND", "Y Y Y Y", "(Y)", "[ND]"),
     *("version D.D", "version N", "vD.D.D", "W-W D.D", "NDD.NDD.NDD.NDD.NDD", "WD", "W-DD", "NDW", "@W", "W @ ND"),
     *("ISBN 978-D-DD-DDDDDD-D", "commit " + "H" * 40, "sha256 " + "H" * 64, "checksum: " + "H" * 32, "#HHHHHH"),
-    *("D.DDDDDDDDDDDDDDD", "W.T/W/NDDD", "+ND", "-N.DD", "N + N = ND", "order NDDDDDDDD"),
+    *("D.DDDDDDDDDDDDDDD", "W.T/W/NDDD", "+ND", "-N.DD", "N + N = ND", "order NDDDDDDDD", "W at ND", "W dot W"),
+    *("HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "Y-0N-1D 1D:2D:4D.DDDDDD", "1D:2D:4D.DDD", "NDD,ND,NDDD,N,NDDDD,NDD,ND"),
 ]
 
 
@@ -56,11 +59,12 @@ def synthetic_examples(count: int = 4000, seed: int = 0) -> Iterator[tuple[str,
             else:
                 kind = draw.choice(list(_PERSONAL))
                 forms, cues = _PERSONAL[kind]
+                value = _fill(draw.choice(forms), draw)
                 if kind == "secret":
-                    text += draw.choice(cues)
+                    # Plain letters are a secret only where they are assigned.
+                    text += draw.choice([cue for cue in cues if not (value.isalpha() and cue.strip().isalpha())])
                 elif draw.random() < 0.3:
                     text += draw.choice(cues) + " "
-                value = _fill(draw.choice(forms), draw)
                 spans.append(Span(kind, len(text), len(text) + len(value)))
                 text += value
             text += draw.choice(["", "", "", ".", ",", draw.choice(string.punctuation) * draw.randint(1, 3)])

@@ -6,7 +6,8 @@ of the candidate segments, and is scored by features of that whole segment and b
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,25 +43,37 @@ class SemiCrf:
         starts_by_end: list[list[int]] = [[] for _ in range(lattice.length + 1)]
         for start, end in lattice.segments:
             starts_by_end[end].append(start)
-        shape = (lattice.length + 1, len(self.transitions))
-        best, entering = np.full(shape, -np.inf), np.zeros(shape)
-        came_from, previous = np.zeros(shape, int), np.zeros(shape, int)
-        best[0, 0] = 0
-        for end in range(lattice.length + 1):
-            if end:
-                best[end, 0], came_from[end, 0] = entering[end - 1, 0], end - 1
-            if starts := starts_by_end[end]:
-                scores = entering[starts, 1:] + [self.segment_scores(lattice.segments[start, end]) for start in starts]
-                best[end, 1:], came_from[end, 1:] = scores.max(axis=0), np.take(starts, scores.argmax(axis=0))
-            moves = best[end][:, None] + self.transitions
-            entering[end], previous[end] = moves.max(axis=0), moves.argmax(axis=0)
-
-        entities, end, label = {}, lattice.length, int(best[-1].argmax())
+        steps = (
+            {end - start: self.segment_scores(lattice.segments[start, end]) for start in starts_by_end[end]}
+            for end in range(1, lattice.length + 1)
+        )
+        return self.decode_steps(steps, max((end - start for start, end in lattice.segments), default=1))
+
+    def decode_steps(self, steps: Iterable[Mapping[int, np.ndarray]], max_length: int) -> dict[tuple[int, int], int]:
+        """``decode`` for a stream that gives, token by token, the scores of the segments ending there by their length.
+
+        Scores are kept for the last ``max_length`` tokens, at most 255. Of earlier ones two bytes a label remain.
+        """
+        labels = len(self.transitions)
+        best = np.array([0, *[-np.inf] * (labels - 1)])
+        entering, lengths, previous = deque(maxlen=max_length), bytearray(labels), bytearray()
+        for segments in steps:
+            moves = best[:, None] + self.transitions
+            entering.append(moves.max(axis=0))
+            previous += moves.argmax(axis=0).astype(np.uint8).tobytes()
+            best, taken = np.full(labels, -np.inf), np.ones(labels, np.uint8)
+            best[0] = entering[-1][0]
+            if segments:
+                scores = np.array([entering[-length][1:] + own for length, own in segments.items()])
+                best[1:], taken[1:] = scores.max(axis=0), np.array(list(segments))[scores.argmax(axis=0)]
+            lengths += taken.tobytes()
+
+        entities, end, label = {}, len(previous) // labels, int(best.argmax())
         while end:
-            start = int(came_from[end, label])
+            start = end - lengths[end * labels + label]
             if label:
                 entities[start, end] = label
-            end, label = start, int(previous[start, label])
+            end, label = start, previous[start * labels + label]
         return entities
 
 
