@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
 ``benchmark``. Its result is written as Parquet and read again as the next stage's ``docs``. All stages but the last
 return the columns of ``documents``.
+
+Every stage reads texts of any length whole, gives no rows for no rows, and passes on further columns unchanged whatever
+they are called; only the last one adds columns. A null in a column that a stage does not mention makes no difference.
 """
 
 from __future__ import annotations
@@ -13,15 +16,24 @@ from pyspark.sql import functions as F
 from snapshot_lake import storage
 from snapshot_lake.llm import decontamination, jaccard, lines, mixing, quality
 from snapshot_lake.llm.queries import MIXTURE, read_table
+from snapshot_lake.sinks.files import write_once
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labels, and drop the documents that it rejects, blank ones among them."""
+    """Train the classifier on the labels, and drop the documents that it rejects.
+
+    Null, empty and blank texts go. Equal texts stay or go together, and a score of exactly 0.5 stays. A document with a
+    null id has no label but is judged like any other.
+    """
     return quality.filter_quality(docs, quality.train_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, exactly or nearly, and documents of which nothing is left."""
+    """Remove lines that repeat earlier ones, exactly or nearly, and documents of which nothing is left.
+
+    Null and blank texts stay. Null ids come last, and texts that share an id are ordered by their hash. Rows that
+    repeat both id and text do not remove each other's lines. ``n_chars`` becomes the length of what is left.
+    """
     cleaned = lines.deduplicate_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -29,17 +41,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that Jaccard similarities of 0.75 or more connect."""
+    """Keep the first document of each group that Jaccard similarities of 0.75 or more connect.
+
+    Texts without words, null among them, link with nothing and all stay. Null ids come last, and a tie of ids goes to
+    the lesser digest of the text. Of repeated rows one stays.
+    """
     return jaccard.keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all words of a shorter one.
+
+    Texts without words stay, null among them. Each row is judged alone, so ids, ties and repeats make no difference.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many tokens as are left in the target proportions; a row for each use of a document."""
+    """Draw as many tokens as are left in the target proportions; a row for each use of a document.
+
+    Texts without tokens, null among them, are not drawn. A null source or language counts as ``other``, and repeated
+    rows are drawn together. ``mix_domain``, ``n_tokens``, ``epoch`` and ``epoch_order`` are added or replaced.
+    """
     return mixing.mix_sources(docs, MIXTURE)
 
 
@@ -52,9 +75,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. An empty table, or one of which a stage keeps nothing, gives no rows."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. An empty table, or one of which a stage keeps nothing, gives no rows.
+
+    With a ``work_dir`` each stage's result stays there, and a run that is started again skips the stages that had
+    finished. Without one, all but the last result are removed once that has been written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = storage.materialize(stage(spark, docs, sf_dir), storage.scratch_folder(spark, name))
+    result_dir = work_dir or storage.scratch_folder(spark, "corpus")
+    with storage.own_folder(spark, storage.scratch_root(spark)) as passing_dir:
+        for name, stage in STAGES:
+            location = f"{result_dir if work_dir or name == STAGES[-1][0] else passing_dir}/{name}"
+            is_done = storage.exists(spark, location)
+            docs = spark.read.parquet(location) if is_done else write_once(stage(spark, docs, sf_dir), location)
     return docs
