@@ -69,7 +69,8 @@ def group_near_duplicates(
 
     A null, empty or blank text has no shingles and links with nothing. Every row is a document: repeated rows link,
     and rows that only share an id do not. A null id is the component's only if it has no other. An empty table gives
-    no rows.
+    no rows. A text of any length is compared whole, by one task that needs some fifty times its size in memory. Input
+    columns with the name of an added one are replaced; all others pass through.
     """
     groups = _groups(docs, similarity, tile, block_bytes)
     joined, facts = tasks.with_facts(docs, {"digest": tasks.text_digest()}, groups)

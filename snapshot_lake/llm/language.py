@@ -118,7 +118,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its regression value held between 0 and 1. Nothing is shuffled.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned no
-    language. Of tied languages the first by name wins. Equal texts get equal results.
+    language. Of tied languages the first by name wins. Equal texts get equal results, and an empty table gives no
+    rows. A text of any length is read whole, by one task that needs some forty times its size in memory. Input columns
+    with the name of an added one are replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return tasks.with_computed(docs, lambda c: shared.value.predict(flat(c["text"])), "lang_pred string, score double")

@@ -110,11 +110,13 @@ def mix_sources(
     times. The leaf supplies the longest prefix of that stream that fits its budget; no document is cut. ``tokens``
     counts a row's tokens, by default its runs of non-space characters.
 
-    Returns a row for each use of a document, with ``domain``, ``n_tokens``, ``epoch`` (from 0) and ``epoch_order``,
-    by which the epoch is sorted. Only counts are shuffled, and a large leaf is ranked in bands by many tasks.
+    Returns a row for each use of a document, with ``mix_domain``, ``n_tokens``, ``epoch`` (from 0) and
+    ``epoch_order``, by which the epoch is sorted. Input columns of these names are replaced; all others pass through.
+    Only counts are shuffled, and a large leaf is ranked in bands by many tasks.
 
     Texts without tokens, null among them, are never drawn. Rows that agree in leaf, id and text tie in every epoch,
-    and are drawn or left together. Null ids are allowed, and an empty table gives no rows.
+    and are drawn or left together. Null ids are allowed, and an empty table gives no rows. A text of any length is
+    counted whole; one that does not fit what is left of its leaf's budget ends that leaf's prefix.
     """
     n_tokens = (F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens).cast("long")
     identity = F.xxhash64("doc_id", "text")
@@ -138,7 +140,7 @@ def mix_sources(
     epochs = F.when(F.col(draw).n_tokens > 0, last_epoch + in_prefix.cast("int")).otherwise(0)
     uses = drawn.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
     added = {
-        "domain": F.col(quota).leaf.domain,
+        "mix_domain": F.col(quota).leaf.domain,
         "n_tokens": F.col(draw).n_tokens,
         "epoch_order": _order(seed, F.col("epoch"), own),
     }

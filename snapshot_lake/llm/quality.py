@@ -69,7 +69,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the calibrated probability that the whole text is of good quality. Nothing is shuffled.
 
-    A null, empty or blank text scores 0. Equal texts score alike, and an empty table gives no rows.
+    A null, empty or blank text scores 0. Equal texts score alike, and an empty table gives no rows. A text of any
+    length is pooled whole, by one task that needs some thirty times its size in memory. An input column named ``score``
+    is replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return tasks.with_computed(docs, lambda chunk: {"score": shared.value.score(chunk["text"])}, "score double")

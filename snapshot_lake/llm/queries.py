@@ -97,7 +97,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a training stream as large as the corpus, with the weights of ``MIXTURE``."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), MIXTURE)
-    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch", "epoch_order")
+    domain = F.col("mix_domain").alias("domain")
+    return mixed.select("doc_id", domain, "lang", "source", "n_tokens", "epoch", "epoch_order")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,9 @@ def search(
 
     Batches of about ``batch_size`` queries meet every shard. Scores are rounded to six decimals, and ties go to the
     lesser id, nulls last. Only documents that share a term with the query are returned, so a null or empty query has
-    no rows. A repeated query is answered once, and different texts under one ``query_id`` each on their own.
+    no rows. A repeated query is answered once, and different texts under one ``query_id`` each on their own. An
+    empty index or no queries give no rows. Texts of any length are used whole, each by one task that needs some thirty
+    times its size in memory. Other columns are ignored, whatever their names.
     """
     if k < 1 or not 0 < batch_size <= 1 << _ROW_BITS - 1:
         raise ValueError(f"Ask for at least one document, in batches of at most {1 << _ROW_BITS - 1} queries.")

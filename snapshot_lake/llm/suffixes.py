@@ -39,7 +39,9 @@ def remove_repeated_bytes(
     An anchor with more than ``group_size`` pieces is split by a hash of the whole window.
 
     Null counts as empty, and a text shorter than ``length`` stays whole. Every row is a document, so a repeated row
-    of at least that length is removed entirely. Ids play no part; an empty table gives no rows.
+    of at least that length is removed entirely. Ids play no part; an empty table gives no rows. A text of any length
+    is handled whole, by one task that needs some fifty times its size in memory. Input columns with the name of an
+    added one are replaced; all others pass through.
     """
     if length < 2 * _DIGIT:
         raise ValueError(f"The length must be at least {2 * _DIGIT} bytes.")

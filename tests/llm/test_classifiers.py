@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -50,6 +51,38 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert cat @ dog == pytest.approx(1) and abs(cat @ eel) < 0.5
 
 
+def test_quality_scores_equal_a_word_by_word_computation():
+    draw, numbers = random.Random(12), np.random.default_rng(12)
+    texts = [prose(draw, count) for count in (1, 2, 40, 9000, 7)]
+    vectors = numbers.normal(size=(2**16, 64)).astype(np.float32)
+    net = network.fit_network(quality.pool(vectors, pa.array(texts))[0], np.array([0, 1, 0, 1, 1.0]), steps=5)
+
+    def score(text):
+        own = [quality.pool(vectors, pa.array([word]))[0][0, :64] for word in text.split()]
+        mean = sum(own) / len(own)
+        cosine = sum(left @ right for left, right in zip(own, own[1:])) / max(len(own) - 1, 1)
+        features = np.array([*mean, math.hypot(*mean), cosine, math.log(1 + len(own))])
+        hidden = ((features - net.centre) / net.scale).clip(-6, 6) @ net.hidden_weights + net.hidden_bias
+        return 1 / (1 + math.exp(-(hidden.clip(0) @ net.output_weights + net.output_bias[0]) / net.temperature))
+
+    assert quality.QualityModel(vectors, net).score(pa.array(texts)) == pytest.approx(list(map(score, texts)), abs=1e-4)
+
+
+def test_with_every_text_a_landmark_languages_equal_plain_kernel_ridge_regression(spark):
+    def kernel(left, right):
+        grams = [{f" {t} "[at : at + n] for n in (1, 2) for at in range(len(t) + 3 - n)} for t in (left, right)]
+        return len(grams[0] & grams[1]) / math.sqrt(len(grams[0]) * len(grams[1]))
+
+    draw, langs = random.Random(17), ["abcd", "cdef", "efab"]
+    known, unknown = ([" ".join(words(draw, 2, lang)) for lang in langs * count] for count in (6, 4))
+    gram = np.array([[kernel(left, right) for right in known] for left in known])
+    duals = np.linalg.solve(gram + 0.01 * len(known) * np.eye(len(known)), np.tile(np.eye(3), (6, 1)))
+    scores = np.array([[kernel(text, other) for other in known] for text in unknown]) @ duals
+    model = language.train_languages(docs_frame(spark, enumerate(known), lang=langs * 6), max_length=2, ridge=0.01)
+    found = by_row(language.identify_languages(docs_frame(spark, enumerate(unknown)), model), "lang_pred", "score")
+    assert found == [(langs[row.argmax()], pytest.approx(min(row.max(), 1), abs=1e-3)) for row in scores]
+
+
 def test_temperature_undoes_overconfidence():
     random_numbers = np.random.default_rng(0)
     logits = random_numbers.normal(0, 2, 20_000)

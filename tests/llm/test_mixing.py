@@ -29,6 +29,21 @@ def test_a_shortage_goes_to_siblings_before_ancestors(capacities, expected):
     assert allocate(MIXTURE, dict(zip(leaves, capacities)) | excluded, 1200) == dict(zip(leaves, expected))
 
 
+def test_budgets_equal_dealing_out_the_tokens_one_at_a_time():
+    draw = random.Random(10)
+    weights = {"web": 3, "books": 1, "en": 2, "de": 1, "a": 1, "b": 1, "c": 1}
+    for _ in range(40):
+        capacities = {leaf: draw.choice([1, 40, 150, 900]) for leaf in (EN_A, EN_B, DE_A, BOOKS)}
+        dealt = Counter()
+        for _ in range(min(600, sum(capacities.values()))):
+            with_room = [leaf for leaf in capacities if dealt[leaf] < capacities[leaf]]
+            for depth in (1, 2, 3):
+                node = min((leaf[:depth] for leaf in with_room), key=lambda node: dealt[node] / weights[node[-1]])
+                with_room = [leaf for leaf in with_room if leaf[:depth] == node]
+                dealt[node] += 1
+        assert allocate(MIXTURE, capacities, 600) == pytest.approx({leaf: dealt[leaf] for leaf in capacities}, abs=2)
+
+
 def test_each_leaf_supplies_the_longest_prefix_of_its_epochs(spark):
     draw = random.Random(11)
     leaves = [EN_A] * 200 + [EN_B] * 25 + [DE_A] * 5 + [BOOKS] * 70
@@ -52,9 +67,9 @@ def test_each_leaf_supplies_the_longest_prefix_of_its_epochs(spark):
 
 def test_odd_rows_fall_to_other_and_texts_without_tokens_are_never_drawn(spark):
     docs = odd_docs(random.Random(12))
-    frame = docs_frame(spark, docs, lang=[None] * len(docs), source=[None] * len(docs))
-    drawn = by_row(mix_sources(frame, Mixture({}, other_domain=1)), "row", "domain", "epoch")
-    assert drawn == [(row, "other", 0) for row, (_, text) in enumerate(docs) if text and text.strip()]
+    frame = docs_frame(spark, docs, lang=[None] * len(docs), source=[None] * len(docs), domain=["mine"] * len(docs))
+    drawn = by_row(mix_sources(frame, Mixture({}, other_domain=1)), "row", "domain", "mix_domain", "epoch")
+    assert drawn == [(row, "mine", "other", 0) for row, (_, text) in enumerate(docs) if text and text.strip()]
 
 
 def test_empty_table(spark):

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snapshot_lake import storage
-from tests.llm.corpora import Doc, docs_frame, odd_docs, words
+from snapshot_lake.schemas import quote_name
+from tests.llm.corpora import CLASHING, Doc, docs_frame, odd_docs, words
+from tests.support import rows_of
 
 
 def write_tables(spark, folder: Path, docs: list[Doc], labels: dict[int, int], item: str) -> str:
@@ -46,5 +50,30 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert 0 < mixed.count() and mixed.select("row").subtract(current.select("row")).isEmpty()
 
 
+def test_what_each_stage_makes_of_odd_rows(spark, tmp_path):
+    docs = odd_docs(random.Random(17))
+    folder = write_tables(spark, tmp_path, docs, {}, "X")
+    source = spark.read.parquet(f"{folder}/documents.parquet").drop("row")
+    blank, lone_letter, repeat, unnamed_copy = {0, 1, 2, 3, 4}, {5}, {10}, {12}
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [blank, unnamed_copy, repeat | unnamed_copy, lone_letter]):
+        result = stage(spark, source, folder)
+        left = [(*doc, *["mine"] * len(CLASHING)) for row, doc in enumerate(docs) if row not in gone]
+        assert Counter(rows_of(result, "doc_id", "text", *map(quote_name, CLASHING))) == Counter(left)
+    mixed = corpus_pipeline.mix_to_weights(spark, source.withColumn("lang", F.lit(None).cast("string")), folder)
+    assert Counter(rows_of(mixed, "doc_id", "text")) == Counter(docs[len(blank) :])
+
+
+def test_a_restart_skips_the_stages_that_had_finished(spark, tmp_path, monkeypatch):
+    def shout(spark, docs, sf_dir):
+        return docs.withColumn("text", F.concat(F.upper("text"), F.lit("!")))
+
+    folder = write_tables(spark, tmp_path, [(1, "a")], {}, "an item")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shout), ("second", lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, folder, f"{folder}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda *_: 1 / 0), ("second", shout)])
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{folder}/work"), "text") == [("A!!",)]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], {}, "an item")).count() == 0

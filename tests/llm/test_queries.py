@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from snapshot_lake.llm import queries
+from tests.llm.corpora import prose
 from tests.support import rows_of
 
 
@@ -44,3 +46,32 @@ def test_personal_data(spark, folder):
         (1, 1, 1, 0, 0, sha256(spans), spans, 2),
         (2, 0, 0, 0, 0, sha256(""), "", 0),
     ]
+
+
+@pytest.fixture(scope="module")
+def copies(tmp_path_factory: pytest.TempPathFactory) -> tuple[str, list[str]]:
+    """Three documents of sixty words, of which the last repeats the first."""
+    path, draw = tmp_path_factory.mktemp("copies"), random.Random(18)
+    texts = [prose(draw, 60), prose(draw, 60)]
+    columns = {"doc_id": [20, 21, 22], "text": [*texts, texts[0]], "lang": ["en"] * 3, "source": ["src1"] * 3}
+    pq.write_table(pa.table(columns), path / "documents.parquet")
+    return str(path), [sha256(text) for text in (*texts, "")]
+
+
+def test_repeated_passages_and_lines(spark, copies):
+    folder, kept = copies
+    assert rows_of(queries.repeated_passages(spark, folder).drop("removed_spans")) == [
+        (20, 60, 0, 0, True, None, kept[0]),
+        (21, 60, 0, 0, False, None, kept[1]),
+        (22, 60, 60, 1, True, 20, kept[2]),
+    ]
+    lines = [(20, 1, 0, [], kept[0]), (21, 1, 0, [], kept[1]), (22, 1, 1, [0], kept[2])]
+    assert rows_of(queries.repeated_lines(spark, folder)) == lines
+
+
+def test_groups_search_and_mixture(spark, copies):
+    folder, _ = copies
+    assert rows_of(queries.near_duplicate_groups(spark, folder)) == [(20, 56, 20, 2), (21, 56, 21, 1), (22, 56, 20, 2)]
+    assert rows_of(queries.similar_documents(spark, folder).drop("score"))[:2] == [(20, 1, 20), (20, 2, 22)]
+    uses = [(doc_id, "web", "en", "src1", 60, 0) for doc_id in (20, 21, 22)]
+    assert rows_of(queries.source_mixture(spark, folder).drop("epoch_order")) == uses
