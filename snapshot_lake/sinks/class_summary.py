@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,23 +19,24 @@ from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.schemas import DATE
 from snapshot_lake.sinks.files import write_for_lookups, write_parquet
 
-# After this many changes their counts are added up into one part again.
-MAX_PARTS = 32
+# This many parts of one generation are merged into one of the next, so a count is rewritten only a few times ever.
+PARTS_PER_MERGE = 8
+# The generation of the first part, which describes a whole table and is never merged.
+_FIRST = -1
 
 
 @dataclass(frozen=True)
 class Standing:
     """What the summary rests on.
 
-    The counts are the sum of ``parts`` tables in one of two folders that take ``turn``s, and include the refined
-    table's history up to ``change``. ``classes`` has each class with its entries and names. ``stamp`` identifies the
-    summary that was written from them, and is None until that has been published.
+    The counts are the sum of ``parts``, each a folder's number and a generation, and include the refined table's
+    history up to ``change``. ``classes`` has each class with its entries and names. ``stamp`` identifies the summary
+    that was written from them, and is None until that has been published.
     """
 
-    turn: int = 0
-    parts: int = 0
+    parts: Sequence[tuple[int, int]] = ()
     change: int = 0
-    classes: list[list] = dataclasses.field(default_factory=list)
+    classes: Sequence[tuple[str, int, int]] = ()
     stamp: str | None = None
 
 
@@ -51,22 +54,28 @@ class ClassSummary:
         stored = storage.read_json(self.spark, f"{self._folder}/standing.json")
         return Standing(**stored) if stored and stored["stamp"] in (None, self._stamp()) else None
 
-    def counts(self, standing: Standing, level: int = class_names.PER_DATE_AND_NAME, first_part: int = 0) -> DataFrame:
+    def counts(self, parts: Sequence[tuple[int, int]], level: int = class_names.PER_DATE_AND_NAME) -> DataFrame:
         """Row counts at one level of ``class_names.roll_up``, still to be added up over the parts."""
-        parts = [self._part(standing.turn, part) for part in range(first_part, standing.parts)]
-        stored = self.spark.read.schema(f"{schemas.NAME_COUNTS.toDDL()}, level int").parquet(*parts)
+        reader = self.spark.read.schema(f"{schemas.NAME_COUNTS.toDDL()}, level int")
+        stored = reader.parquet(*(f"{self._folder}/{number}" for number, _ in parts))
         return stored.where(F.col("level") == level).drop("level")
 
     def add(self, standing: Standing, counts: DataFrame, change: int) -> Standing:
         """Add signed row counts and write the summary. Of the stored counts, only those of their names are read."""
-        if standing.parts >= MAX_PARTS:
-            standing, counts = Standing(turn=1 - standing.turn), counts.unionByName(self.counts(standing))
-        part = self._part(standing.turn, standing.parts)
-        write_for_lookups(class_names.roll_up(counts), part, ["level", DATE, "acao"])
-        grown = Standing(standing.turn, standing.parts + 1, change)
-        added = self.counts(grown, class_names.PER_NAME, standing.parts)
-        before = self.counts(standing, class_names.PER_NAME)
-        if standing.parts:
+        # Until the new standing is saved, the folders of the old one must stay as they are.
+        free = (number for number in itertools.count() if number not in dict(standing.parts))
+
+        def store(rows: DataFrame, generation: int) -> tuple[int, int]:
+            number = next(free)
+            write_for_lookups(class_names.roll_up(rows), f"{self._folder}/{number}", ["level", DATE, "acao"])
+            return number, generation
+
+        parts = list(standing.parts)
+        while len(last := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and last[0][1] == last[-1][1]:
+            parts[-PARTS_PER_MERGE:] = [store(self.counts(last), last[0][1] + 1)]
+        new = store(counts, 0 if parts else _FIRST)
+        before, added = self.counts(parts, class_names.PER_NAME), self.counts([new], class_names.PER_NAME)
+        if parts:
             before = Keys(added.select("acao")).matching(before)
 
         entries, names = Counter(), Counter()
@@ -74,7 +83,7 @@ class ClassSummary:
             entries[share_class] += of_entries
             names[share_class] += of_names
         classes = list(+entries)
-        grown = dataclasses.replace(grown, classes=[[name, entries[name], names[name]] for name in classes])
+        grown = Standing([*parts, new], change, [(name, entries[name], names[name]) for name in classes])
         self._save(grown)
         summary = pa.table({"tipo": classes, "num_acoes": [names[name] for name in classes]})
         write_parquet(self.spark.createDataFrame(summary, schemas.CLASS_SUMMARY).coalesce(1), self.location)

@@ -111,7 +111,7 @@ class DatedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The stored rows; with ``dates``, no other folder is even listed."""
-        return self._present(self._scan(map(folder_name, self._stored(dates))))
+        return self._for_readers(self._scan(map(folder_name, self._stored(dates))))
 
     def lookup(self, keys: DataFrame, *, search: bool = True) -> DataFrame:
         """The stored rows that match one of ``keys`` (on all of its columns), read from the files that hold them.
@@ -126,7 +126,7 @@ class DatedTable:
                 continue
             files = self._files_holding(wanted, self.dates_of(keys, search=search))
             if self._journal.settled_state() == state:
-                rows = self._present(self._scan(files))
+                rows = self._for_readers(self._scan(files))
                 return wanted.matching(rows) if files else rows
         raise TimeoutError(f"A change to {self.location} is not coming to an end. If its job has stopped, restart it.")
 
@@ -166,7 +166,7 @@ class DatedTable:
         files = self._files_holding(wanted, self.dates_of(keys) if dates is None else self._stored(dates))
         with self._exchanging(files, wanted) as staging:
             if files:
-                kept = wanted.others(self._present(self._scan(files)))
+                kept = wanted.others(self._for_readers(self._scan(files)))
                 rows, grouped_by_date = self._conform(kept).union(self._conform(rows)), False
             folders = self._stage(self._arrange(rows, grouped_by_date), staging, len(files))
         if crowded := self._index.crowded(folders):
@@ -209,8 +209,7 @@ class DatedTable:
         with tuned(self.spark):
             return (reader.option("basePath", root) if locations else reader).parquet(*locations)
 
-    def _present(self, scan: DataFrame) -> DataFrame:
-        """A scan in the form that readers get."""
+    def _for_readers(self, scan: DataFrame) -> DataFrame:
         return scan.to(self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -237,7 +236,7 @@ class DatedTable:
         if set(keys.columns) <= set(self._index.columns) and (prefix := self._index.file_prefix()):
             is_known |= name.startswith(prefix)
             entries.append(self._index.entries(folders).select(*keys.columns, "file"))
-        others = self._present(self._scan(folders).where(~is_known).where(keys.may_match))
+        others = self._for_readers(self._scan(folders).where(~is_known).where(keys.may_match))
         entries.append(others.select(*keys.columns, self._relative(source_file())))
         found = keys.matching(functools.reduce(DataFrame.unionByName, entries)).select("file").distinct()
         return sorted(file for (file,) in found.join(listed, "file", "left_semi").collect())
@@ -273,11 +272,11 @@ class DatedTable:
                 old = sorted({*old, *new}.intersection(self._date_folders(self.location)))
             if old or new:
                 change = Change(self.history.begin(), _dates_in(old + new), bool(old), whole_dates=keys is None)
-                self._remember(change, keys, old, (new, staging))
+                self._remember(change, keys, old, staging)
                 self._journal.commit(staging, old, change)
 
-    def _remember(self, change: Change, keys: Keys | None, old: list[str], new: tuple[list[str], str]) -> None:
-        """Leave in the history whatever must be known later of the files that go and come, both as for ``_scan``."""
+    def _remember(self, change: Change, keys: Keys | None, old: list[str], staging: str) -> None:
+        """Leave in the history whatever must be known later of the ``old`` files and the staged ones."""
 
     def _arrange(self, rows: DataFrame, grouped_by_date: bool) -> DataFrame:
         rows = self._conform(rows)

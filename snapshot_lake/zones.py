@@ -81,13 +81,14 @@ class RawZone(DatedTable):
         files = self._files_holding(wanted, self.dates_of(uploaded_keys(rows)))
         with tuned(self.spark), self._exchanging(files, wanted) as staging:
             if files:
-                self._stage(self._arrange(wanted.others(self._present(self._scan(files))), False), staging, len(files))
+                kept = wanted.others(self._for_readers(self._scan(files)))
+                self._stage(self._arrange(kept, grouped_by_date=False), staging, len(files))
             write_named_files(placed.drop(DATE).withColumnsRenamed(schemas.SOURCE_NAMES), staging)
             strays = placed.where(~is_plain).select(*self._index.columns, F.col("path").alias("file"))
             self._index.add(strays.distinct())
 
-    def _present(self, scan: DataFrame) -> DataFrame:
-        return from_raw_files(super()._present(scan))
+    def _for_readers(self, scan: DataFrame) -> DataFrame:
+        return from_raw_files(super()._for_readers(scan))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         stored = super()._conform(rows.withColumnsRenamed(schemas.SOURCE_NAMES))
@@ -104,9 +105,9 @@ class RawZone(DatedTable):
         entries = files.where(index.isNotNull()).select(F.explode(both).alias("object_key"), file)
         return index_from_file_name(name).isNotNull(), [entries]
 
-    def _remember(self, change: Change, keys: Keys | None, old: list[str], new: tuple[list[str], str]) -> None:
+    def _remember(self, change: Change, keys: Keys | None, old: list[str], staging: str) -> None:
         if old:
-            rows = self._present(self._scan(old)).withColumn("replaced_by", F.lit(change.number).cast("long"))
+            rows = self._for_readers(self._scan(old)).withColumn("replaced_by", F.lit(change.number).cast("long"))
             write_parquet(rows if keys is None else keys.matching(rows), self._replaced(change))
 
     def _replaced(self, change: Change) -> str:
@@ -131,12 +132,17 @@ class RefinedZone(DatedTable):
         self.table = table
         self._summary = ClassSummary(spark, summary_location)
 
+    def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
+        """A plain append leaves no history, so the next ``publish`` counts the whole table."""
+        self._summary.forget()
+        super().append(rows, grouped_by_date=grouped_by_date)
+
     def publish(self, changed: Sequence[str] | None = None) -> None:
         """Bring the summary and then the catalog up to the stored rows.
 
         The history tells what has happened since the last time: upserts have left their own counts, and only dates that
-        were replaced whole are read. ``changed`` names any further dates to be counted again, such as those of a plain
-        append. The whole table is counted if it is None, or if there are no counts yet.
+        were replaced whole are read. ``changed`` names any further dates to be counted again, such as those that
+        another tool wrote. The whole table is counted if it is None, or if there are no counts.
         """
         standing = None if changed is None else self._standing()
         if standing is None:
@@ -158,7 +164,6 @@ class RefinedZone(DatedTable):
         if (standing := self._standing()) and standing.change < self.history.last():
             self.publish(changed=[])
         standing = self._standing() if self.dates() else Standing(change=self.history.last())
-        self._summary.forget()
         self.append(rows, grouped_by_date=grouped_by_date)
         if standing is None:
             self.publish()
@@ -177,7 +182,7 @@ class RefinedZone(DatedTable):
     def rows_per_date(self) -> DataFrame:
         """The ``row_count`` of each date and class when the table was last published, without reading it."""
         standing = self._standing()
-        counts = self._summary.counts(standing, PER_DATE) if standing else count_names(self.read())
+        counts = self._summary.counts(standing.parts, PER_DATE) if standing else count_names(self.read())
         return counts.groupBy(DATE, "tipo").agg(F.sum("row_count").alias("row_count")).where(F.col("row_count") > 0)
 
     def _standing(self) -> Standing | None:
@@ -185,9 +190,9 @@ class RefinedZone(DatedTable):
         standing = self._summary.standing()
         return standing if standing and standing.change <= self.history.last() else None
 
-    def _remember(self, change: Change, keys: Keys | None, old: list[str], new: tuple[list[str], str]) -> None:
+    def _remember(self, change: Change, keys: Keys | None, old: list[str], staging: str) -> None:
         if not change.whole_dates:
-            counts = count_names(self._scan(*new))
+            counts = count_names(self._scan(self._date_folders(staging), staging))
             if old:
                 counts = netted(counts.union(taken_back(count_names(self._scan(old)))))
             write_parquet(counts, self._counts(change))
@@ -205,7 +210,8 @@ class RefinedZone(DatedTable):
         of_upserts = [self._counts(change) for change in changes if not change.whole_dates]
         counts = [self.spark.read.schema(schemas.NAME_COUNTS).parquet(*of_upserts).where(~is_recounted), *counts]
         if recount:
-            counts += [count_names(self.read(recount)), taken_back(self._summary.counts(standing).where(is_recounted))]
+            outdated = self._summary.counts(standing.parts).where(is_recounted)
+            counts += [count_names(self.read(recount)), taken_back(outdated)]
         with tuned(self.spark):
             grown = self._summary.add(standing, functools.reduce(DataFrame.union, counts), self.history.last())
         was_registered = changed is not None and standing.stamp is not None

@@ -206,7 +206,7 @@ def test_named_files_can_be_put_where_only_hadoop_reaches(spark, tmp_path):
 
 def test_the_summary_stays_exact_through_random_changes_without_a_recount(spark, lake, monkeypatch):
     chance, refined = random.Random(4), lake.refined
-    monkeypatch.setattr(class_summary, "MAX_PARTS", 3)
+    monkeypatch.setattr(class_summary, "PARTS_PER_MERGE", 2)
     monkeypatch.setattr(file_index, "MAX_WRITES", 2)
     refined.publish()
     monkeypatch.setattr(refined, "read", lambda dates: lake.refined.read(list(dates)))
