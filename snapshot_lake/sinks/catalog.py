@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from snapshot_lake import storage
 from snapshot_lake.schemas import quote_name, quote_text
 from snapshot_lake.sinks.files import write_parquet
-from snapshot_lake.sinks.partitions import sync_partitions
+from snapshot_lake.sinks.partitions import alter_partitions, sync_partitions
 
 
 def _quote_table(table: str) -> str:
@@ -62,6 +62,12 @@ def register_table(
     spark.catalog.refreshTable(name)
 
 
+def add_partitions(table: str, folders: DataFrame) -> None:
+    """Register partitions without a look at storage. ``folders`` has one column of paths such as ``a=1/b=2``."""
+    paths = folders.hint("rebalance").toLocalIterator()
+    alter_partitions(folders.sparkSession, _quote_table(table), ((path, True) for (path,) in paths))
+
+
 def publish_table(
     rows: DataFrame, table: str, location: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> None:

@@ -36,8 +36,7 @@ def sync_partitions(
         chosen = present | registered if folders is None else set(folders)
         filled = {folder for folder in chosen & present if storage.holds_data(spark, f"{location}/{folder}")}
         changes = [(path, path in filled) for path in sorted(filled ^ (registered & chosen))]
-        for batch in storage.batches(changes, PARTITIONS_PER_STATEMENT):
-            _alter(spark, name, batch)
+        alter_partitions(spark, name, changes)
         return
 
     # The catalog can tell its dates only by listing every partition, so those it may know are noted beside the data.
@@ -52,6 +51,12 @@ def sync_partitions(
         size = max(1, min(size * _WAVE_GROWTH, size * PARTITIONS_PER_WAVE // max(count, 1)))
 
 
+def alter_partitions(spark: SparkSession, name: str, changes: Iterable[tuple[str, bool]]) -> None:
+    """Work off a stream of partition folders, each with whether it is to be added or else dropped, in batches."""
+    for batch in storage.batches(changes, PARTITIONS_PER_STATEMENT):
+        _alter(spark, name, batch)
+
+
 def _stored(spark: SparkSession, folders: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
     """The ``partition`` of each data file, as a path such as ``a=1/b=2``."""
     levels = "/".join(rf"\Q{column}\E=[^/]+" for column in partition_by)
@@ -68,9 +73,7 @@ def _sync_wave(stored: DataFrame, name: str, folders: Sequence[str]) -> int:
     flags = F.max("is_stored").alias("is_stored"), (F.min("is_stored") == F.max("is_stored")).alias("differs")
     with storage.cached(sides.agg(*flags)) as compared:
         count = compared.count()
-        changes = compared.where("differs").select("partition", "is_stored")
-        for batch in storage.batches(changes.toLocalIterator(), PARTITIONS_PER_STATEMENT):
-            _alter(spark, name, batch)
+        alter_partitions(spark, name, compared.where("differs").select("partition", "is_stored").toLocalIterator())
     return count
 
 

@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from snapshot_lake import schemas, storage
 from snapshot_lake.operators.profiling import rare_typical_common
+from snapshot_lake.plans.maintenance import recover_partitions
 from snapshot_lake.plans.report import lookup_tickers
 from snapshot_lake.sinks import partitions
 from snapshot_lake.sinks.layout import FileLayout
 from snapshot_lake.zones import Lake
-from tests.support import data_files, raw_frame, raw_row, rows_of
+from tests.support import data_files, frame, raw_frame, raw_row, rows_of
 
 
 def holdings(spark, rows, dates, tickers):
@@ -92,3 +94,17 @@ def test_ticker_folders_are_registered_in_bounded_waves_and_batches(spark, monke
     (root / "dt_particao=20250703/codigo=EMPTY").mkdir()
     refined.register()
     assert registered() == {name.rpartition("/")[0] for name in data_files(root)} and len(registered()) == 34
+
+
+def test_an_inventory_registers_partitions_without_any_listing(spark, monkeypatch):
+    lake = Lake.scratch(spark, by_ticker=True)
+    lake.refined.register()
+    tickers = [None, "A/B=%3", "A3", "B3", "a3 "]
+    lake.refined.append(raw_frame(spark, [raw_row(codigo=ticker) for ticker in tickers]).drop("qtde_teorica"))
+    inventory = [{"object_key": key, "size_bytes": 1} for key in data_files(lake.root)]
+    objects, known = frame(spark, inventory, schemas.LAKE_OBJECTS), frame(spark, [], schemas.CATALOG_PARTITIONS)
+    monkeypatch.setattr(partitions, "PARTITIONS_PER_STATEMENT", 2)
+    for listing in ("list_files", "list_names"):
+        monkeypatch.delattr(storage, listing)
+    recover_partitions(objects, known, lake.path("partition_list"), table=lake.refined.table)
+    assert rows_of(spark.table(lake.refined.table), "codigo") == [(ticker,) for ticker in tickers]
