@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,10 @@ class FileFormat:
     def value(self, field: Column) -> Column:
         return text.field_value(field, self.null_markers)
 
+    def digest(self, content: Column) -> Column:
+        """Equal for two readings that give the same rows: of the same content, in the same format."""
+        return F.xxhash64(content, F.lit(json.dumps(astuple(self)))).alias("download_digest")
+
     def bad_weight_pattern(self) -> Column:
         """Finds the records whose weight is neither missing nor a plain decimal."""
         sound = "|".join([PLAIN_DECIMAL, *map(re.escape, self.null_markers)])

@@ -150,6 +150,7 @@ def check_files(downloads: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT,
             *downloads.drop("content").columns,
             "status",
             record_count.cast("bigint"),
+            file_format.digest(F.col("content")),
             F.when(bad_at > 0, bad_line).alias("bad_line"),
             F.when(bad_at > 0, file_format.value(bad_field)).alias("bad_value"),
             F.regexp_extract_all(body, file_format.odd_class_pattern(), 1).alias("odd_classes"),
@@ -197,7 +198,7 @@ def odd_class_records(checked: DataFrame, file_format: FileFormat = EXCHANGE_FOR
 def rejected_files(checked: DataFrame) -> DataFrame:
     """Finished files that cannot be stored, with their content and the ``reason``."""
     rejected = checked.where(F.col("status").isin(*REJECTIONS))
-    findings = ("record_count", "odd_classes", "first_lines", "first_records")
+    findings = ("record_count", "download_digest", "odd_classes", "first_lines", "first_records")
     return rejected.drop(*findings).withColumnRenamed("status", "reason")
 
 
@@ -205,7 +206,8 @@ def winning_files(checked: DataFrame) -> DataFrame:
     """For each snapshot the sound file that was written last; the greater path breaks a tie."""
     newest_first = Window.partitionBy("indice", "snapshot_date").orderBy(F.desc("modified_at"), F.desc("path"))
     ranked = checked.where(F.col("status") == SOUND).withColumn("rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("rank") == 1).select("path", "modified_at", "record_count", "indice", _partition())
+    winners = ranked.where(F.col("rank") == 1)
+    return winners.select("path", "modified_at", "record_count", "download_digest", "indice", _partition())
 
 
 def file_statuses(checked: DataFrame) -> DataFrame:
@@ -227,14 +229,15 @@ def raw_rows(downloads: DataFrame, winners: DataFrame, file_format: FileFormat =
 
     The rows come grouped by date: lines are gathered before they are parsed, while they are still compact.
     """
-    files = _filed(downloads.join(winners.select("path"), "path", "left_semi"))
+    files = _filed(downloads.join(winners.select("path", "download_digest"), "path"))
     blocks = _line_blocks(files, file_format).hint("rebalance", DATE, "offset")
     return _as_raw_rows(_parse_blocks(blocks, file_format), file_format)
 
 
 def raw_rows_of_records(records: DataFrame, winners: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
     """``raw_rows`` for files that have been parsed already."""
-    return _as_raw_rows(_filed(join_summary(records, winners.select("path"), ["path"], "left_semi")), file_format)
+    won = join_summary(records, winners.select("path", "download_digest"), ["path"], "inner")
+    return _as_raw_rows(_filed(won), file_format)
 
 
 def _filed(files: DataFrame) -> DataFrame:
@@ -248,6 +251,7 @@ def _as_raw_rows(records: DataFrame, file_format: FileFormat) -> DataFrame:
         "object_key",
         F.col("modified_at").alias("uploaded_at"),
         F.col("path").alias("download_path"),
+        "download_digest",
     )
 
 
@@ -314,14 +318,16 @@ def listing_changes(downloads: DataFrame, seen: DataFrame) -> DataFrame:
     return paths.select("path", status.alias("status"), "size_bytes", "last_listed_at").dropna(subset="status")
 
 
-def not_yet_stored(winners: DataFrame, raw: DataFrame) -> DataFrame:
-    """Drop winners whose snapshot ``raw`` holds from a later download, or whole from this very one."""
-    versions = raw.groupBy(*SNAPSHOT, "uploaded_at", "download_path").count()
-    newest = versions.groupBy(*SNAPSHOT).agg(F.max(F.struct("uploaded_at", "download_path", "count")).alias("stored"))
-    offered = F.struct(
-        F.col("modified_at").alias("uploaded_at"),
-        F.col("path").alias("download_path"),
-        F.col("record_count").cast("long").alias("count"),
+def not_yet_stored(winners: DataFrame, raw: DataFrame, keep_newer: bool) -> DataFrame:
+    """Drop winners whose snapshot ``raw`` holds as they would store it, or with ``keep_newer`` from a later one."""
+    parts = raw.groupBy(*SNAPSHOT, "uploaded_at", "download_path", "download_digest").count()
+    stored = parts.groupBy(*SNAPSHOT).agg(
+        F.max(F.struct("uploaded_at", "download_path")).alias("origin"),
+        F.when(F.count("*") == 1, F.max(F.struct("download_digest", "count"))).alias("reading"),
     )
-    compared = join_summary(winners, newest, SNAPSHOT)
-    return compared.where(F.col("stored").isNull() | (offered > F.col("stored"))).drop("stored")
+    origin = F.struct(F.col("modified_at").alias("uploaded_at"), F.col("path").alias("download_path"))
+    reading = F.struct("download_digest", F.col("record_count").alias("count"))
+    is_settled = (F.col("origin") == origin) & (F.col("reading") == reading)
+    if keep_newer:
+        is_settled |= F.col("origin") > origin
+    return join_summary(winners, stored, SNAPSHOT).where(~is_settled.eqNullSafe(True)).select(*winners.columns)

@@ -30,6 +30,7 @@ def check_files(lines: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT, sam
     files = landing.with_fields(lines, file_format).groupBy(*lines.drop("line_no", "line_count", "line").columns)
     counted = files.agg(
         F.when(F.count("line") > 0, F.count_if(is_record)).alias("record_count"),
+        file_format.digest(F.bit_xor(F.xxhash64("line_no", "line"))),
         F.min(F.when(is_bad, F.col("line_no"))).alias("line_no"),
     )
     bad = landing.with_fields(lines, file_format).where(is_bad).select("path", "line_no", weight.alias("bad_value"))

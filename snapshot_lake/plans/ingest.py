@@ -58,8 +58,8 @@ def ingest_snapshots(
 ) -> IngestReport:
     """Store the newest sound download of every snapshot in the landing area, whatever its date.
 
-    A rerun replaces these snapshots and no others, and rewrites only the raw files that hold them. Rejected files
-    replace the quarantine's content. A loose download above ``whole_file_bytes`` is split over tasks.
+    A rerun replaces these snapshots and no others, and rewrites only the raw files in which one changes. Rejected
+    files replace the quarantine's content. A loose download above ``whole_file_bytes`` is split over tasks.
     """
     named = {"index": index, "snapshot_date": snapshot_date}
     downloads = read_landing(spark, landing_location, **named, whole_file_bytes=whole_file_bytes)
@@ -110,8 +110,8 @@ def ingest_downloads(
 
     Files are read twice, to check and to store them, so that only their verdicts are kept in between. One that comes
     with a size but no content is read from its path in ranges of bytes, and is quarantined by name only.
-    With ``keep_newer``, a winner never displaces a snapshot that was stored from a later download, and
-    one that is stored already is not written again. Debug logging shows first lines, shape and first rows;
+    A winner that is stored already, from the same bytes in the same format, is not written again. With ``keep_newer``,
+    none displaces a snapshot from a later download. Debug logging shows first lines, shape and first rows;
     ``log_location`` is replaced with the same for every single file, and ``status_location`` with their statuses.
     """
     whole, large = landing.split_off_large(downloads)
@@ -133,8 +133,8 @@ def ingest_downloads(
 
         winners = landing.winning_files(checked)
         raw.recover()
-        if keep_newer and raw.dates():
-            winners = landing.not_yet_stored(winners, raw.lookup(winners.select(*SNAPSHOT)))
+        if raw.dates():
+            winners = landing.not_yet_stored(winners, raw.lookup(winners.select(*SNAPSHOT)), keep_newer)
         with storage.cached(winners):
             # Counting fills the cache, which lets Spark see whether the winners are few enough to broadcast.
             log.info("Storing %d snapshots in %s", winners.count(), raw.location)

@@ -94,6 +94,7 @@ RAW_ZONE = StructType(
     [
         *[StructField(SOURCE_NAMES.get(raw.name, raw.name), raw.dataType) for raw in RAW_HOLDINGS if raw.name != DATE],
         StructField("download_path", StringType()),
+        StructField("download_digest", LongType()),
         RAW_HOLDINGS[DATE],
     ]
 )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
+from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.operators.class_reports import names_per_class, rows_per_class
 from snapshot_lake.operators.refine import refine_rows
 from snapshot_lake.plans import ingest, maintenance
@@ -127,6 +128,20 @@ def test_a_corrected_download_touches_one_file_of_each_zone(spark, lake):
     assert (lake.raw.read().count(), rows_of(lake.refined.read_summary())) == (391, [("ON", 11)])
 
 
+def test_ingesting_everything_again_rewrites_only_what_would_differ(spark, lake):
+    def load(changed_weight, file_format=EXCHANGE_FORMAT):
+        """How many stored files the run replaces. The changed download keeps its path, time and size."""
+        weights = {index: changed_weight if index == 15 else 1 for index in range(30)}
+        contents = {index: composition_file(*[f"A5;A;PNA;1;{weight}"] * 10) for index, weight in weights.items()}
+        files = [download(str(index), content, f"I{index:03}") for index, content in contents.items()]
+        before = set(files_of(lake.raw))
+        ingest.ingest_downloads(frame(spark, files, schemas.DOWNLOADS), lake.raw, lake.file_quarantine, file_format)
+        return len(before - set(files_of(lake.raw)))
+
+    assert [load(1), load(1), load(2), load(2, FileFormat(class_mode="token"))] == [0, 0, 1, 3]
+    assert rows_of(lake.raw.read().groupBy("tipo").sum("part_percent")) == [("PNA", 310)]
+
+
 def test_a_batch_opens_only_the_files_it_names_even_with_a_stray_key(spark, lake):
     events = watch_parquet(spark, lake.path("inbox"), schemas.ARRIVAL_EVENTS)
 

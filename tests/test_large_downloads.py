@@ -54,7 +54,7 @@ def test_ranges_give_the_same_records_line_numbers_and_verdicts(spark, folder, t
     assert spark.read.parquet(str(tmp_path / "work/ranges")).count() > 30
     whole = landing.scan_records(downloads, file_format)
     assert rows_of(landing_lines.scan_records(lines, file_format), *whole.columns) == rows_of(whole)
-    verdicts = landing_lines.check_files(lines, file_format)
+    verdicts = landing_lines.check_files(lines, file_format).drop("download_digest")
     assert rows_of(verdicts) == rows_of(landing.check_files(downloads, file_format), *verdicts.columns)
 
 
@@ -64,8 +64,8 @@ def test_ingest_stores_and_reports_the_same_when_no_task_can_hold_a_file(spark,
         places = folder, lake.raw.location, lake.file_quarantine
         report = ingest.ingest_snapshots(spark, *places, log_location=lake.ingest_log, **options)
         findings = lake.file_quarantine, f"{lake.file_quarantine}/{ingest.UNEXPECTED_CLASSES}", lake.ingest_log
-        tables = [lake.raw.read().drop("raw_file"), *(spark.read.parquet(place).drop("content") for place in findings)]
-        return report, [rows_of(table) for table in tables]
+        tables = [lake.raw.read(), *map(spark.read.parquet, findings)]
+        return report, [rows_of(table.drop("raw_file", "download_digest", "content")) for table in tables]
 
     expected = outcome()
     assert expected[0].files == {"sound": 5, "bad_weight": 1, "no_records": 1}
