@@ -1,8 +1,7 @@
 """Exact BM25 top-k search over a sharded inverted index, with block-max WAND pruning (Ding and Suel, 2011).
 
-A shard's documents are cut into blocks, and each term has its greatest weight in each block. The sum of those maxima
-over a query's terms bounds the score of every document in the block; the block is skipped unless the bound reaches the
-query's current k-th score. Thousands of queries advance together, block by block, so that scoring is array work.
+Each shard holds a posting list for each of its terms and is searched on its own (``llm.wand``), which skips the
+documents that cannot reach a query's current k-th score.
 
 Weights use the statistics of the whole corpus, so scores of different shards compare and their top lists merge exactly.
 Shards are searched in growing waves, each starting from the k-th scores so far, so later ones report very few hits.
@@ -24,17 +23,13 @@ from pyspark.sql.types import StructField, StructType
 
 from snapshot_lake.llm import arrays, tasks
 from snapshot_lake.llm.texts import ALPHANUMERIC, Texts
+from snapshot_lake.llm.wand import PostingLists, Pruning, Wand
 
 _SHARD = "n_docs long, n_words long, docs binary, postings binary, vocabulary binary"
 _WAVE_GROWTH = 4
 _ROW_BITS = 16
 _SCALE = 1e6
 _QUERY_BYTES = 8192
-_DENSE_TERMS = 4096
-_QUERIES_AT_ONCE = 512
-# A multiplication in a matrix product costs about this many times less than following one list entry.
-_DENSE_SPEEDUP = 150
-_PRODUCTS_AT_ONCE = 1 << 16
 _HIT_ORDER = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
 
 
@@ -56,7 +51,7 @@ class Scoring:
 
     k1: float = 1.2
     b: float = 0.75
-    block_docs: int = 256
+    pruning: Pruning = Pruning()
 
 
 def build_index(docs: DataFrame, shard_bytes: int = 24 << 20) -> SearchIndex:
@@ -143,7 +138,7 @@ def _vocabularies(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 
 def _build_shard(chunks: list[pa.Table]) -> tasks.Columns:
-    """Posting lists by term. Documents are numbered by their commonest term and length, which tightens the blocks."""
+    """Ascending posting lists by term. Documents are numbered by commonest term and length, which tightens blocks."""
     terms, counts, sizes, lengths, commonest = [], [], [], [], []
     for chunk in chunks:
         words = Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)
@@ -161,6 +156,7 @@ def _build_shard(chunks: list[pa.Table]) -> tasks.Columns:
     by_term = np.argsort(terms)
     terms = terms[by_term]
     lists = arrays.run_offsets(terms)
+    by_term = by_term[np.argsort(arrays.owners(lists) << _ROW_BITS | rows[by_term])]
     ids = pa.concat_tables(chunks)["id"].take(order)
     return {
         "n_docs": [len(ids)],
@@ -181,12 +177,26 @@ class _Postings:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, shard: pa.StructScalar | dict, vocabulary: pa.Table, terms: np.ndarray) -> _Postings:
-        sizes, places = vocabulary["df"].to_numpy(), np.searchsorted(vocabulary["term"].to_numpy(), terms)
+    def of(cls, shard: pa.StructScalar | dict, vocabulary: pa.Table, places: np.ndarray) -> _Postings:
+        """The lists of the terms at ``places`` of the shard's vocabulary, in that order."""
+        sizes = vocabulary["df"].to_numpy()
         chosen = tasks.unpack(shard["postings"]).take(arrays.ranges(arrays.offsets_of(sizes)[places], sizes[places]))
         rows, counts = chosen["row"].to_numpy(), chosen["count"].to_numpy()
         return cls(tasks.unpack(shard["docs"]), arrays.offsets_of(sizes[places]), rows, counts)
 
+    def by_row(self) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of the rows, and the ascending numbers of the lists that hold each."""
+        order = np.argsort(self.rows.astype(np.uint16), kind="stable")
+        offsets = arrays.offsets_of(np.bincount(self.rows, minlength=len(self.docs)))
+        return offsets, arrays.owners(self.offsets).astype(np.int32)[order]
+
+    def weighted(self, frequencies: np.ndarray, scoring: Scoring, n_docs: int, mean_length: float) -> PostingLists:
+        """The lists with their BM25 weights, in units of a score's last decimal."""
+        damping = scoring.k1 * (1 - scoring.b + scoring.b * self.docs["length"].to_numpy() / mean_length)
+        weights = np.repeat(np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5)), np.diff(self.offsets))
+        weights *= self.counts * ((scoring.k1 + 1) * _SCALE) / (self.counts + damping[self.rows])
+        return PostingLists(self.offsets, self.rows, weights, len(self.docs), scoring.pruning.block_size)
+
 
 def _search_pairs(
     tables: Iterator[pa.Table], k: int, scoring: Scoring, n_docs: int, mean_length: float
@@ -196,33 +206,29 @@ def _search_pairs(
     for table, row in ((table, row) for table in tables for row in range(len(table))):
         shard, batch = {name: table[name][row] for name in ("docs", "postings")}, table["queries"][row]
         vocabulary, known = tasks.unpack(table["vocabulary"][row]), batch["terms"].values
-        shared = arrays.find(vocabulary["term"].to_numpy(), known.field("term").to_numpy())[0]
-        terms, frequencies = (known.field(name).to_numpy()[shared] for name in ("term", "df"))
-        if not len(terms):
+        shared, places = arrays.find(vocabulary["term"].to_numpy(), known.field("term").to_numpy())
+        if not len(places):
             continue
-        postings = _Postings.of(shard, vocabulary, terms)
-        queries = _Postings.of(batch, tasks.unpack(batch["vocabulary"]), terms)
-        damping = scoring.k1 * (1 - scoring.b + scoring.b * postings.docs["length"].to_numpy() / mean_length)
-        weights = np.repeat(np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5)), np.diff(postings.offsets))
-        weights *= postings.counts * (scoring.k1 + 1) / (postings.counts + damping[postings.rows])
+        terms, frequencies = (known.field(name).to_numpy()[shared] for name in ("term", "df"))
+        longest_first, asked = np.argsort(-vocabulary["df"].to_numpy()[places]), tasks.unpack(batch["vocabulary"])
+        postings = _Postings.of(shard, vocabulary, places[longest_first])
+        queries = _Postings.of(batch, asked, np.searchsorted(asked["term"].to_numpy(), terms)[longest_first])
+        lists = postings.weighted(frequencies[longest_first], scoring, n_docs, mean_length)
 
-        by_id = pc.sort_indices(postings.docs["id"]).to_numpy().astype(np.int64)
+        id_ranks = np.argsort(pc.sort_indices(postings.docs["id"]).to_numpy())
         number, floors = batch["batch"].as_py(), np.ones(len(queries.docs), np.int64)
         if (reached := batch["floors"].values) is not None:
             _raise_floors(floors, reached.field("query"), reached.field("score"))
         if number in found:
             last = found[number].filter(_ranks(found[number]) == k)
             _raise_floors(floors, last["query"], last["score"])
-        holders = _QueryTerms(queries, postings)
-        best = _top_k(holders, postings, weights, np.argsort(by_id), floors, k, scoring.block_docs)
-        query, place = np.nonzero(best >> _ROW_BITS >= floors[:, None])
-        keys = best[query, place]
+        query, doc, score = Wand(lists, *queries.by_row(), floors).top(k, id_ranks, scoring.pruning.trailing_share)
         hits = pa.table(
             {
                 "query_id": queries.docs["id"].take(query),
-                "doc_id": postings.docs["id"].take(by_id[~keys & (1 << _ROW_BITS) - 1]),
+                "doc_id": postings.docs["id"].take(doc),
                 "query": (number << 32) + query,
-                "score": (keys >> _ROW_BITS) / _SCALE,
+                "score": score / _SCALE,
             }
         )
         hits = pa.concat_tables([found.get(number, hits[:0]), hits]).sort_by(_HIT_ORDER)
@@ -238,89 +244,3 @@ def _ranks(hits: pa.Table) -> np.ndarray:
 
 def _raise_floors(floors: np.ndarray, queries: pa.Array, scores: pa.Array) -> None:
     np.maximum.at(floors, queries.to_numpy() & 0xFFFFFFFF, np.rint(scores.to_numpy() * _SCALE).astype(np.int64))
-
-
-class _QueryTerms:
-    """Which queries hold which terms: as lists for all terms, and as a matrix for those that are common."""
-
-    def __init__(self, queries: _Postings, postings: _Postings) -> None:
-        self.count, self._offsets, self._queries = len(queries.docs), queries.offsets, queries.rows.astype(np.uint16)
-        self._sizes = np.diff(queries.offsets)
-        self._common = np.argsort(-self._sizes * np.diff(postings.offsets))[:_DENSE_TERMS]
-        self._line = np.full(len(self._sizes), len(self._common))
-        self._line[self._common] = np.arange(len(self._common))
-        sizes = self._sizes[self._common]
-        self._matrix = np.zeros((self.count, len(sizes)), np.uint8)
-        members = self._queries[arrays.ranges(self._offsets[self._common], sizes)]
-        self._matrix[members, np.repeat(np.arange(len(sizes)), sizes)] = 1
-
-    def sums(self, terms: np.ndarray, offsets: np.ndarray, weights: np.ndarray, live: np.ndarray) -> np.ndarray:
-        """For each row of weighted terms and each live query, the sum of the weights of the query's terms."""
-        lines, count = self._line[terms], len(offsets) - 1
-        entries = np.bincount(lines, minlength=len(self._common) + 1) * np.append(self._sizes[self._common], 0)
-        is_dense = entries * _DENSE_SPEEDUP > len(live) * count
-        dense, sums = is_dense[lines], np.empty((count, len(live)))
-        matrix = np.zeros((count, is_dense.sum()))
-        matrix[arrays.owners(offsets)[dense], (np.cumsum(is_dense) - 1)[lines[dense]]] = weights[dense]
-        for start in range(0, len(live), _QUERIES_AT_ONCE):
-            holders = self._matrix[live[start : start + _QUERIES_AT_ONCE]].compress(is_dense[:-1], axis=1)
-            np.matmul(matrix, holders.astype(float).T, out=sums[:, start : start + _QUERIES_AT_ONCE])
-
-        # Lists are followed for one row at a time, so that what they add to stays in the processor's cache.
-        starts, sizes, weights = self._offsets[terms[~dense]], self._sizes[terms[~dense]], weights[~dense]
-        offsets = arrays.offsets_of(~dense)[offsets]
-        products = arrays.row_sums(sizes, offsets)
-        for part in arrays.bounded_slices(products, _PRODUCTS_AT_ONCE):
-            own, cuts = slice(offsets[part.start], offsets[part.stop]), arrays.offsets_of(products[part]).tolist()
-            holders = self._queries.take(arrays.ranges(starts[own], sizes[own]), mode="clip").astype(np.intp)
-            addends = np.repeat(weights[own], sizes[own])
-            for row, first, end in zip(sums[part], cuts, cuts[1:]):
-                row += np.bincount(holders[first:end], addends[first:end], self.count)[live]
-        return sums
-
-
-def _maxima(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of a block, and the greatest weight of each."""
-    greatest = np.zeros(terms.max(initial=0) + 1)
-    np.maximum.at(greatest, terms, weights)
-    return np.flatnonzero(greatest), greatest[greatest > 0]
-
-
-def _top_k(
-    queries: _QueryTerms,
-    postings: _Postings,
-    weights: np.ndarray,
-    id_ranks: np.ndarray,
-    floors: np.ndarray,
-    k: int,
-    block_docs: int,
-) -> np.ndarray:
-    """Each query's ``k`` greatest keys in one shard; a key holds the rounded score and below it the inverted id rank.
-
-    Blocks with high bounds are visited first, which raises the thresholds before the others are tested. No document
-    scores more than all its weights together, which tightens the bounds of long queries. Scores below a query's
-    floor may be passed over.
-    """
-    by_row = np.argsort(postings.rows.astype(np.uint16), kind="stable")
-    terms, weights = arrays.owners(postings.offsets).astype(np.int32)[by_row], weights[by_row]
-    offsets = arrays.offsets_of(np.bincount(postings.rows, minlength=len(id_ranks)))
-    blocks = [offsets[first : first + block_docs + 1] for first in range(0, len(id_ranks), block_docs)]
-    maxima = [_maxima(terms[own[0] : own[-1]], weights[own[0] : own[-1]]) for own in blocks]
-    block_terms, block_weights = map(np.concatenate, zip(*maxima))
-    block_offsets = arrays.offsets_of([len(own) for own, _ in maxima])
-    bounds = queries.sums(block_terms, block_offsets, block_weights, np.arange(queries.count))
-    totals = np.bincount(arrays.owners(offsets), weights, len(id_ranks))
-    bounds = np.minimum(bounds, np.maximum.reduceat(totals, np.arange(0, len(totals), block_docs))[:, None])
-
-    best = np.zeros((queries.count, k), np.int64)
-    for block in np.argsort(-bounds.max(axis=1)):
-        thresholds = (np.maximum(best.min(axis=1) >> _ROW_BITS, floors) - 0.75) / _SCALE
-        if not len(live := np.flatnonzero(bounds[block] >= thresholds)):
-            continue
-        own = slice(blocks[block][0], blocks[block][-1])
-        scores = queries.sums(terms[own], blocks[block] - own.start, weights[own], live)
-        rising = np.flatnonzero(scores.max(axis=0) >= thresholds[live])
-        ties = ~id_ranks[block * block_docs :][:block_docs] & (1 << _ROW_BITS) - 1
-        keys = np.rint(scores.T[rising] * _SCALE).astype(np.int64) << _ROW_BITS | ties
-        best[live[rising]] = np.partition(np.hstack([keys, best[live[rising]]]), -k, axis=1)[:, -k:]
-    return best

@@ -9,6 +9,7 @@ import pytest
 
 from snapshot_lake.llm import search as bm25
 from snapshot_lake.llm import tasks
+from snapshot_lake.llm.wand import Pruning
 from tests.llm.corpora import Doc, docs_frame, odd_docs, words
 
 QUERIES = "query_id long, text string"
@@ -43,11 +44,11 @@ def corpus() -> list[Doc]:
     return [*enumerate(texts + [texts[0].upper(), *[texts[20]] * 15]), *odd_docs(draw)]
 
 
-@pytest.mark.parametrize("k, block_docs, batch_size", [(10, 256, 4096), (3, 4, 6)])
-def test_top_lists_equal_exhaustive_scoring(spark, k, block_docs, batch_size):
+@pytest.mark.parametrize("k, pruning, batch_size", [(10, Pruning(), 4096), (3, Pruning(4, 0.9), 6)])
+def test_top_lists_equal_exhaustive_scoring(spark, k, pruning, batch_size):
     docs = corpus()
     queries = [*docs[::20], *docs[-15:], (1, "unknown words")]
-    index, scoring = bm25.build_index(docs_frame(spark, docs)), bm25.Scoring(block_docs=block_docs)
+    index, scoring = bm25.build_index(docs_frame(spark, docs)), bm25.Scoring(pruning=pruning)
     hits = bm25.search(index, spark.createDataFrame(queries, QUERIES), k, scoring, batch_size)
     assert sorted(map(tuple, hits.collect()), key=repr) == brute_force(docs, queries, k)
 
