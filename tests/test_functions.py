@@ -182,6 +182,14 @@ def test_what_lies_beside_the_key_does_not_hide_it(spark, aside):
     assert [found for _, found in keys] == [["raw/a.parquet", None], *[None] * 5]
 
 
+def test_very_long_member_names_do_not_hide_the_key(spark):
+    # Made-up notifications, some of them deliberately broken. The key is long too, and must come back whole.
+    key, name = f'raw/{"k" * 2000}":.parquet', 'né"\\' * 20_000
+    body = json.dumps({name: '"', "Records": [{"s3": {name: 1, "object": {"key": key}}}, {"n" * 60_000: 1}]})
+    broken = [body[:-1], body.replace('n":', r'\q":'), body.replace('n":', '\n":'), body.replace('n":', 'n"')]
+    assert evaluate(spark, lambda body: F.get(announced_keys(body), 0), [body, *broken]) == [key, *[None] * 4]
+
+
 def test_later_records_of_any_shape_and_size_do_not_hide_the_first_key(spark):
     # Made-up notifications: every mix of a first record, awkward later ones and decoys, whole or deliberately damaged.
     good = '{"s3": {"object": {"key": "raw/d%3D1/\\u00e9.parquet"}}}'
