@@ -74,7 +74,7 @@ def _account(spark: SparkSession, args: Arguments) -> None:
 
 def _verify_totals(spark: SparkSession, args: Arguments) -> None:
     """Hold each download against the total in its footer, and set aside those that do not match."""
-    lake, downloads = _lake(spark, args), read_landing(spark, args.landing)
+    lake, downloads = _lake(spark, args), read_landing(spark, args.landing, whole_file_bytes=WHOLE_FILE_BYTES)
     locations = lake.path("reports/totals"), lake.path("quarantine/totals")
     ingest.verify_control_totals(downloads, *locations, args.label, _file_format(args)).groupBy("status").count().show()
 

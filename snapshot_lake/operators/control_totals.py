@@ -5,13 +5,14 @@ The footer is dropped by position, so a file that was cut off or lost lines stil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_lake.functions import text
 from snapshot_lake.functions.file_format import EXCHANGE_FORMAT, FileFormat
 from snapshot_lake.functions.numbers import grouped_integer
-from snapshot_lake.operators.landing import finished_files
+from snapshot_lake.operators.landing import finished_files, with_fields
+from snapshot_lake.operators.landing_lines import is_record_line
 from snapshot_lake.schemas import FIELDS
 
 # The first field of the footer line that holds the sum of the quantities.
@@ -37,12 +38,6 @@ def check_totals(
     fields = F.transform(file_format.records(file_format.body(lines)), lambda record: F.get(record, _QUANTITY))
     numbers = F.array_compact(quantities)
     total = F.aggregate(numbers, F.lit(0).cast(_EXACT_SUM), lambda so_far, number: (so_far + number).cast(_EXACT_SUM))
-    status = (
-        F.when(F.col("stated_total").isNull(), "no_total")
-        .when(F.col("stated_total") == F.col("actual_total"), MATCHES)
-        .when(F.col("unreadable_count") > 0, "unreadable")
-        .otherwise("differs")
-    )
     return (
         finished_files(downloads)
         .withColumn("lines", file_format.lines(F.col("content")))
@@ -56,6 +51,39 @@ def check_totals(
             F.array_size(quantities).cast("bigint").alias("record_count"),
             (F.array_size(quantities) - F.array_size(numbers)).cast("bigint").alias("unreadable_count"),
         )
-        .withColumn("status", status)
+        .withColumn("status", _status())
         .withColumn("content", F.when(F.col("status") != MATCHES, F.col("content")))
     )
+
+
+def check_totals_of_lines(
+    lines: DataFrame, label: str = TOTAL_LABEL, file_format: FileFormat = EXCHANGE_FORMAT
+) -> DataFrame:
+    """Like ``check_totals`` without ``content``, for files that come as numbered lines (``sources.large_files``).
+
+    Each task adds up its own lines, so only one partial sum for each task and file is shuffled.
+    """
+    quantity, is_record = F.col("quantity"), is_record_line(file_format)
+    is_footer = F.col("line_no") == F.col("line_count") - file_format.footer_lines + 1
+    is_decoded = F.count("line") > 0
+    return (
+        with_fields(lines, file_format)
+        .withColumn("quantity", grouped_integer(F.col(FIELDS[_QUANTITY])))
+        .groupBy(*lines.drop("line_no", "line_count", "line").columns)
+        .agg(
+            F.max(F.when(is_footer & (F.col(FIELDS[0]) == label), quantity)).alias("stated_total"),
+            F.when(is_decoded, F.zeroifnull(F.sum(F.when(is_record, quantity.cast(_EXACT_SUM))))).alias("actual_total"),
+            F.when(is_decoded, F.count_if(is_record)).alias("record_count"),
+            F.when(is_decoded, F.count_if(is_record & quantity.isNull())).alias("unreadable_count"),
+        )
+        .withColumn("status", _status())
+    )
+
+
+def _status() -> Column:
+    return (
+        F.when(F.col("stated_total").isNull(), "no_total")
+        .when(F.col("stated_total") == F.col("actual_total"), MATCHES)
+        .when(F.col("unreadable_count") > 0, "unreadable")
+        .otherwise("differs")
+    )

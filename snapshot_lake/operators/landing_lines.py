@@ -13,19 +13,20 @@ from snapshot_lake.functions.numbers import decimal_comma
 from snapshot_lake.operators import landing
 
 
-def _is_record(file_format: FileFormat) -> Column:
+def is_record_line(file_format: FileFormat) -> Column:
+    """True for the non-empty lines between a file's header and its footer."""
     last = F.col("line_count") - file_format.footer_lines
     return F.col("line_no").between(file_format.header_lines + 1, last) & (F.col("line") != "")
 
 
 def scan_records(lines: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT) -> DataFrame:
     """One row per record: the file's columns, ``line_no`` and the five fields as text."""
-    return landing.with_fields(lines.where(_is_record(file_format)), file_format).drop("line", "line_count")
+    return landing.with_fields(lines.where(is_record_line(file_format)), file_format).drop("line", "line_count")
 
 
 def check_files(lines: DataFrame, file_format: FileFormat = EXCHANGE_FORMAT, sample_size: int = 0) -> DataFrame:
     """Like ``landing.check_files``, but without ``odd_classes`` and ``content``, which no row could hold."""
-    weight, is_record = F.col("part_percent"), _is_record(file_format)
+    weight, is_record = F.col("part_percent"), is_record_line(file_format)
     is_bad = is_record & weight.isNotNull() & decimal_comma(weight).isNull()
     files = landing.with_fields(lines, file_format).groupBy(*lines.drop("line_no", "line_count", "line").columns)
     counted = files.agg(

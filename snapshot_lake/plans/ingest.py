@@ -173,9 +173,14 @@ def verify_control_totals(
 ) -> DataFrame:
     """Hold every download against the total in its footer; store the report, one row a file, and return it.
 
-    Files that do not match replace the quarantine's content, each with its bytes and its status.
+    Files that do not match replace the quarantine's content, each with its bytes and its status. One that comes with
+    a size but no content is read from its path in ranges of bytes, and is quarantined by name only.
     """
-    with storage.cached(control_totals.check_totals(downloads, label, file_format)) as checked:
+    whole, large = landing.split_off_large(downloads)
+    with (
+        _lines_of(large, file_format, storage.scratch_root(downloads.sparkSession)) as lines,
+        storage.cached(_check_totals(whole, lines, label, file_format)) as checked,
+    ):
         failed = checked.where(F.col("status") != control_totals.MATCHES).hint("rebalance")
         if count := storage.materialize(failed, quarantine_location).count():
             log.warning("%d files do not match a total of their own; see %s", count, quarantine_location)
@@ -183,6 +188,14 @@ def verify_control_totals(
         return storage.materialize(checked.select("path", *findings), report_location)
 
 
+def _check_totals(whole: DataFrame, lines: DataFrame | None, label: str, file_format: FileFormat) -> DataFrame:
+    checked = control_totals.check_totals(whole, label, file_format)
+    if lines is None:
+        return checked
+    summed = control_totals.check_totals_of_lines(lines, label, file_format)
+    return checked.unionByName(summed, allowMissingColumns=True)
+
+
 def quarantine_files(checked: DataFrame, location: str) -> None:
     """Replace ``location`` with the rejected files, each with its content and the reason."""
     write_parquet(landing.rejected_files(checked).hint("rebalance"), location)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapshot_lake import schemas
 from snapshot_lake.functions.file_format import FileFormat
 from snapshot_lake.operators import landing, landing_lines
+from snapshot_lake.operators.control_totals import TOTAL_LABEL, check_totals
 from snapshot_lake.plans import ingest
 from snapshot_lake.session import overridden
 from snapshot_lake.sources.landing import read_landing
@@ -83,3 +84,33 @@ def test_the_stream_splits_large_files_too(spark, lake, folder):
         ingest_on_arrival(folder, *places, whole_file_bytes=TASK_BYTES).awaitTermination()
     assert rows_of(lake.raw.read(), "indice", *schemas.FIELDS[:2]) == expected
     assert rows_of(spark.read.parquet(lake.batch_quarantine), "reason") == [("bad_weight",), ("no_records",)]
+
+
+def test_control_totals_are_verified_when_no_task_can_hold_a_file(spark, tmp_path):
+    def stating(total, *records, label=TOTAL_LABEL):
+        lines = ["IDX;;;7", "Código", *["A3;A;ON;1.000;1"] * 200, *records, f"{label};;;{total}", "Redutor;;;15"]
+        return "\r\n".join(lines).encode()
+
+    # Made-up downloads, most of them deliberately damaged.
+    files = {
+        "SOUND": (stating('"200.005"', "", '"B;4";B;PN;5'), "matches"),
+        "LOST": (stating("201.000"), "differs"),
+        "HUGE": (stating(1, *[f"H3;H;ON;{2**63 - 1}"] * 2), "differs"),
+        "GARBLED": (stating("200.001", "G3;G;ON;x", "SHORT"), "unreadable"),
+        "CUT": (stating("200.000")[:-20], "no_total"),
+        "UNLABELLED": (stating("200.000", label="Total"), "no_total"),
+        "UNDECODABLE": (stating("200.000") + b"\xff", "no_total"),
+        "SMALL": (composition_file(RECORDS[0]), "no_total"),
+    }
+    (tmp_path / "landing").mkdir()
+    for name, (content, _) in files.items():
+        (tmp_path / f"landing/{name}.csv").write_bytes(content)
+    folder, report, quarantine = (str(tmp_path / name) for name in ("landing", "report", "quarantine"))
+    file_format = FileFormat(["utf-8"])
+    with overridden(spark, SMALL_TASKS | {"spark.sql.files.openCostInBytes": "0"}):
+        downloads = read_landing(spark, folder, whole_file_bytes=TASK_BYTES)
+        found = ingest.verify_control_totals(downloads, report, quarantine, file_format=file_format)
+    whole = check_totals(read_landing(spark, folder), file_format=file_format).select(*found.columns)
+    assert (found.dtypes, rows_of(found)) == (whole.dtypes, rows_of(whole))
+    failed = sorted((name, status) for name, (_, status) in files.items() if status != "matches")
+    assert rows_of(spark.read.parquet(quarantine), "indice", "status") == failed
