@@ -16,10 +16,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from snapshot_lake.llm import arrays
-from snapshot_lake.llm.texts import binary_array
 
 # Scores are rounded to whole units, so one that lies a little below a threshold may still tie with it.
 _MARGIN = 0.75
@@ -63,6 +61,12 @@ class _Pivots(NamedTuple):
         return _Pivots(*(column[kept] for column in self))
 
 
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each list as one bytes object, so that any choice of lists is gathered with one copy each."""
+    data, cuts = values.tobytes(), (offsets * values.itemsize).tolist()
+    return np.array([data[start:end] for start, end in zip(cuts, cuts[1:])], object)
+
+
 class PostingLists:
     """Non-empty lists, end to end and the longest first, with ascending 16-bit ``rows`` and positive ``weights``."""
 
@@ -72,17 +76,17 @@ class PostingLists:
         self.sizes, self._weights, self._n_rows = np.diff(offsets), weights, n_rows
         self.maxima = np.ceil(np.maximum.reduceat(weights, offsets[:-1])).astype(np.int64)
         self._keys = arrays.owners(offsets) * n_rows + rows
-        # As binary values, whole lists are gathered with one copy each.
-        self._packed = binary_array(rows.astype(np.uint16), 2 * offsets), binary_array(weights, 8 * offsets)
+        self._packed = _as_bytes(rows.astype(np.uint16), offsets), _as_bytes(weights, offsets)
         firsts = np.flatnonzero(arrays.ranges(0, self.sizes) % block_size == 0)
         self._block_firsts, self._block_lasts = self._keys[firsts], self._keys[np.roll(firsts, -1) - 1]
         self._block_maxima = np.maximum.reduceat(weights, firsts)
 
     def walk(self, terms: np.ndarray) -> np.ndarray:
-        """For every row, the sum of its weights in the lists of one or more ``terms``."""
-        chosen = pa.Array.from_buffers(pa.int32(), len(terms), [None, pa.py_buffer(terms.astype(np.int32))])
-        rows, weights = (packed.take(chosen).buffers()[2] for packed in self._packed)
-        return np.bincount(np.frombuffer(rows, np.uint16), np.frombuffer(weights), self._n_rows)
+        """For every row, the sum of its weights in the lists of ``terms``."""
+        rows, weights = (b"".join(packed.take(terms).tolist()) for packed in self._packed)
+        sums = np.zeros(self._n_rows)
+        np.add.at(sums, np.frombuffer(rows, np.uint16), np.frombuffer(weights))
+        return sums
 
     def block_maxima(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Shallow moves: the greatest weight in the block of each term's list that spans its row; 0 if none does."""
