@@ -7,6 +7,8 @@ and every other document is skipped. Trailing cursors then catch up with a pivot
 only the maximum of the block that would hold it; a deep move, made only if the pivot still stands, reads the posting.
 
 To keep this array work, leading cursors cross the whole shard at once, and the pivots of many queries advance together.
+In the longest lists they read one-byte ceilings of the weights, which the few pivots that stand to the end exchange for
+the weights themselves.
 """
 
 from __future__ import annotations
@@ -24,6 +26,17 @@ _MARGIN = 0.75
 # Skipping to a posting costs about as much as walking over this many.
 _SKIP_COST = 8
 _MOVES_AT_ONCE = 1 << 18
+# A list is long if it holds one row in this many. Long lists are also laid out by row, in a table of bounded size.
+_LONG_LIST = 16
+_TABLE_CELLS = 1 << 23
+# Ceilings are whole steps up to this one, so that 16 bits hold the sum of many.
+_TOP_CEILING = 255
+_CEILINGS_PER_SUM = 0xFFFF // _TOP_CEILING
+# More pivots than this for each wanted hit are a crowd, which is thinned before any cursor skips to it.
+_CROWD = 8
+_POSTING = np.dtype([("weight", np.float64), ("row", np.uint16)])
+
+_Move = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -73,19 +86,36 @@ class PostingLists:
     def __init__(
         self, offsets: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_rows: int, block_size: int
     ) -> None:
-        self.sizes, self._weights, self._n_rows = np.diff(offsets), weights, n_rows
+        self.sizes, self._offsets, self._weights, self._n_rows = np.diff(offsets), offsets, weights, n_rows
         self.maxima = np.ceil(np.maximum.reduceat(weights, offsets[:-1])).astype(np.int64)
         self._keys = arrays.owners(offsets) * n_rows + rows
-        self._packed = _as_bytes(rows.astype(np.uint16), offsets), _as_bytes(weights, offsets)
-        firsts = np.flatnonzero(arrays.ranges(0, self.sizes) % block_size == 0)
+        self._packed = _as_bytes(np.rec.fromarrays([weights, rows], _POSTING), offsets)
+        n_blocks = -(-self.sizes // block_size)
+        firsts = np.repeat(offsets[:-1], n_blocks) + block_size * arrays.ranges(0, n_blocks)
         self._block_firsts, self._block_lasts = self._keys[firsts], self._keys[np.roll(firsts, -1) - 1]
         self._block_maxima = np.maximum.reduceat(weights, firsts)
 
+        self.n_long = min(np.count_nonzero(self.sizes * _LONG_LIST >= n_rows), _TABLE_CELLS // n_rows)
+        self._step = float(self.maxima[: self.n_long].max(initial=0) // _TOP_CEILING + 1)
+        cells = self._keys[: offsets[self.n_long]]
+        self._ceilings, self._places = np.zeros((2, self.n_long, n_rows), np.uint16)
+        self._ceilings.put(cells, weights[: len(cells)] / self._step + 1)
+        self._places.put(cells, arrays.ranges(0, self.sizes[: self.n_long]))
+        self._ceiling_rows = list(self._ceilings)
+
     def walk(self, terms: np.ndarray) -> np.ndarray:
         """For every row, the sum of its weights in the lists of ``terms``."""
-        rows, weights = (b"".join(packed.take(terms).tolist()) for packed in self._packed)
-        sums = np.zeros(self._n_rows)
-        np.add.at(sums, np.frombuffer(rows, np.uint16), np.frombuffer(weights))
+        postings = np.frombuffer(b"".join(self._packed.take(terms).tolist()), _POSTING)
+        return np.bincount(postings["row"], postings["weight"], self._n_rows).astype(float, copy=False)
+
+    def walk_ceilings(self, terms: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Every row's entry in ``sums`` plus its ceilings in the long lists of ``terms``."""
+        for start in range(0, len(terms), _CEILINGS_PER_SUM):
+            steps = np.zeros(self._n_rows, np.uint16)
+            for term in terms[start : start + _CEILINGS_PER_SUM].tolist():
+                steps += self._ceiling_rows[term]
+            ceilings = steps * self._step
+            sums = np.add(ceilings, sums, ceilings)
         return sums
 
     def block_maxima(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -96,10 +126,16 @@ class PostingLists:
 
     def weights(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Deep moves: the weight of each term in its row; 0 if the row lacks it."""
-        keys = terms.astype(np.int64) * self._n_rows + rows
-        places = np.searchsorted(self._keys, keys, "right") - 1
+        keys, is_long = terms.astype(np.int64) * self._n_rows + rows, terms < self.n_long
+        places = self._offsets[terms]
+        places[is_long] += self._places.take(keys[is_long])
+        places[~is_long] = np.searchsorted(self._keys, keys[~is_long], "right") - 1
         return self._weights[places] * (self._keys[places] == keys)
 
+    def corrections(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What turns the ceiling of each long list's term in its row into its weight."""
+        return self.weights(terms, rows) - self._ceilings[terms, rows] * self._step
+
 
 class Wand:
     """One search of a shard. Query ``q`` has the ascending list numbers ``terms[offsets[q]:offsets[q + 1]]``, and
@@ -107,14 +143,17 @@ class Wand:
 
     def __init__(self, lists: PostingLists, offsets: np.ndarray, terms: np.ndarray, floors: np.ndarray) -> None:
         self._lists, self._offsets, self._terms, self._thresholds = lists, offsets, terms, floors.copy()
-        self._bounds = arrays.offsets_of(lists.maxima[terms])
+        self._bounds, self._postings = arrays.offsets_of(lists.maxima[terms]), arrays.offsets_of(lists.sizes[terms])
+        # A query's cursors before its leader trail, those from there read ceilings, and those from `exact` on weights.
+        self._leaders = offsets[:-1].copy()
+        self._exact = offsets[:-1] + arrays.row_sums(terms < lists.n_long, offsets)
         self.effort = Effort()
 
     def top(self, k: int, tie_ranks: np.ndarray, trailing_share: float) -> tuple[np.ndarray, ...]:
         """Query, row and rounded score of each query's ``k`` best rows; of equal scores the lesser tie rank wins."""
         found = [np.zeros((3, 0), np.int64)]
         for pivots in self._lead(k, trailing_share):
-            query, row, score, _ = self._catch_up(pivots)
+            query, row, score, _ = self._settled(self._catch_up(pivots))
             hits = np.stack([query, row, np.rint(score).astype(np.int64)])
             hits = hits[:, np.lexsort((tie_ranks[row], -hits[2], query))]
             places = arrays.ranges(0, np.diff(arrays.run_offsets(hits[0])))
@@ -125,20 +164,14 @@ class Wand:
         """The pivots of some queries at a time. A query whose lists cannot reach its threshold reads none of them."""
         firsts, ends, bounds = self._offsets[:-1], self._offsets[1:], self._bounds
         allowance = ((self._thresholds - 1) * trailing_share).astype(np.int64)
-        leaders = np.searchsorted(bounds, bounds[firsts] + allowance, "right") - 1
-        postings = arrays.offsets_of(self._lists.sizes[self._terms])
+        self._leaders = np.minimum(np.searchsorted(bounds, bounds[firsts] + allowance, "right") - 1, ends)
+        self._exact = np.maximum(self._exact, self._leaders)
         hopeful = np.flatnonzero(bounds[ends] - bounds[firsts] >= self._thresholds).tolist()
         held, count = [], 0
         for query in hopeful:
-            first, leader, end = firsts[query], leaders[query], ends[query]
-            sums = self._lists.walk(self._terms[leader:end])
-            rows = self._reaching(query, sums, bounds[leader] - bounds[first], k)
-            # Among many copies of a good document, skipping to each would cost more than walking the lists.
-            if len(rows) * (leader - first) * _SKIP_COST > postings[leader] - postings[first]:
-                sums, leader = sums + self._lists.walk(self._terms[first:leader]), first
-                rows = self._reaching(query, sums, 0, k)
-            self.effort.walked += postings[end] - postings[leader]
-            held.append((query, leader, rows, sums[rows]))
+            rows, scores = self._pivots_of(query, k)
+            self.effort.walked += self._postings[ends[query]] - self._postings[self._leaders[query]]
+            held.append((query, self._leaders[query], rows, scores))
             count += len(rows)
             if count >= _MOVES_AT_ONCE or query == hopeful[-1]:
                 queries, behind, rows, scores = zip(*held)
@@ -146,13 +179,41 @@ class Wand:
                 yield _Pivots(queries, np.concatenate(rows), np.concatenate(scores), behind)
                 held, count = [], 0
 
-    def _reaching(self, query: int, sums: np.ndarray, trailing: int, k: int) -> np.ndarray:
-        """The rows that could reach the threshold. No score is below its sum, so the k-th sum raises that first."""
-        rows = (sums >= self._thresholds[query] - trailing - _MARGIN).nonzero()[0]
-        if len(rows) > k and (reached := round(np.partition(sums[rows], -k)[-k])) > self._thresholds[query]:
-            self._thresholds[query] = reached
-            rows = rows[sums[rows] >= reached - trailing - _MARGIN]
-        return rows
+    def _pivots_of(self, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of one query's pivots, and what its leading cursors have read there."""
+        lists, terms, bounds = self._lists, self._terms, self._bounds
+        first, leader, exact = self._offsets[query], self._leaders[query], self._exact[query]
+        exact_sums = lists.walk(terms[exact : self._offsets[query + 1]])
+        sums = lists.walk_ceilings(terms[leader:exact], exact_sums)
+        rows = self._reaching(query, sums)
+        # Ceilings are cheap to walk, so for a crowd the rarer trailing cursors lead too if their lists are long.
+        if len(rows) > _CROWD * k and leader > first and terms[leader - 1] < lists.n_long:
+            held_by = bounds[first : leader + 1] - bounds[first]
+            self._leaders[query] = first + held_by.searchsorted(held_by[-1] // 3)
+            sums = lists.walk_ceilings(terms[self._leaders[query] : leader], sums)
+            rows = self._reaching(query, sums)
+        # A crowd that remains means a low threshold, which the full scores of its likeliest rows raise.
+        if len(rows) > _CROWD * k:
+            best = rows[np.argpartition(sums[rows], -k)[-k:]]
+            rest = lists.weights(np.tile(terms[first:exact], k), best.repeat(exact - first))
+            self._raise_threshold(query, exact_sums[best] + rest.reshape(k, -1).sum(axis=1), k)
+            rows = self._reaching(query, sums)
+        # Among many copies of a good document, skipping to each would cost more than walking the lists.
+        if len(rows) * (exact - first) * _SKIP_COST > self._postings[exact] - self._postings[first]:
+            sums = exact_sums + lists.walk(terms[first:exact])
+            self._leaders[query] = self._exact[query] = first
+            self._raise_threshold(query, sums[rows], k)
+            rows = self._reaching(query, sums)
+        return rows, sums[rows]
+
+    def _reaching(self, query: int, sums: np.ndarray) -> np.ndarray:
+        """The rows that could reach the threshold."""
+        trailing = self._bounds[self._leaders[query]] - self._bounds[self._offsets[query]]
+        return (sums >= self._thresholds[query] - trailing - _MARGIN).nonzero()[0]
+
+    def _raise_threshold(self, query: int, scores: np.ndarray, k: int) -> None:
+        if len(scores) >= k:
+            self._thresholds[query] = max(self._thresholds[query], int(np.partition(scores, -k)[-k]))
 
     def _catch_up(self, pivots: _Pivots) -> _Pivots:
         """The pivots that still stand once all cursors have reached them. Each step moves twice as many as the last."""
@@ -171,14 +232,27 @@ class Wand:
             pivots = self._moved(pivots.where(stands), stride, self._lists.weights)
             pivots = pivots.where(self._stands(pivots))
 
-    def _moved(self, pivots: _Pivots, stride: int, read: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> _Pivots:
+    def _moved(self, pivots: _Pivots, stride: int, read: _Move) -> _Pivots:
         """The pivots with what their next ``stride`` trailing cursors ``read`` there."""
         moves = np.minimum(stride, pivots.behind - self._offsets[pivots.query])
-        owners = np.repeat(np.arange(len(moves)), moves)
-        values = read(self._terms[arrays.ranges(pivots.behind - moves, moves)], pivots.row[owners])
-        gains = np.bincount(owners, values, len(moves))
+        gains = self._read(read, pivots.behind - moves, moves, pivots.row)
         return pivots._replace(score=pivots.score + gains, behind=pivots.behind - moves)
 
+    def _settled(self, pivots: _Pivots) -> _Pivots:
+        """The pivots with weights in place of the ceilings in their scores."""
+        starts, ends = self._leaders[pivots.query], self._exact[pivots.query]
+        changes = self._read(self._lists.corrections, starts, ends - starts, pivots.row)
+        return pivots._replace(score=pivots.score + changes)
+
+    def _read(self, read: _Move, starts: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each row, the sum of what its run of cursors ``read`` there."""
+        sums = np.zeros(len(rows))
+        for part in arrays.bounded_slices(counts, _MOVES_AT_ONCE):
+            owners = np.repeat(np.arange(len(counts[part])), counts[part])
+            values = read(self._terms[arrays.ranges(starts[part], counts[part])], rows[part][owners])
+            sums[part] = np.bincount(owners, values, len(counts[part]))
+        return sums
+
     def _stands(self, pivots: _Pivots) -> np.ndarray:
         trailing = self._bounds[pivots.behind] - self._bounds[self._offsets[pivots.query]]
         return pivots.score + trailing >= self._thresholds[pivots.query] - _MARGIN

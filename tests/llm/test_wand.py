@@ -66,3 +66,15 @@ def test_a_query_that_cannot_reach_its_floor_reads_no_posting():
     weights = zipf_weights(np.random.default_rng(2), 20, 50)
     floors = np.array([int(np.ceil(weights.max(axis=1)).sum()) + 1])
     assert pruned(weights, np.ones((1, 20), bool), floors, 3, np.arange(50)) == ([], Effort())
+
+
+@pytest.mark.parametrize("long_list, table_cells, crowd", [(0, 1 << 23, 4), (1000, 1 << 23, 1), (1000, 900, 100)])
+def test_ceilings_change_no_score_however_many_lists_have_them(monkeypatch, long_list, table_cells, crowd):
+    for name, value in {"_LONG_LIST": long_list, "_TABLE_CELLS": table_cells, "_CROWD": crowd, "_SKIP_COST": 0}.items():
+        monkeypatch.setattr(wand, name, value)
+    draw = np.random.default_rng(3)
+    # Weights that differ by far less than a step, in more lists than one 16-bit sum of ceilings can hold.
+    weights = (draw.random((700, 120)) < 0.9) * (1_000_000 + draw.integers(0, 40, (700, 120)) / 4)
+    queries = draw.random((25, 700)) < np.linspace(0.002, 1, 25)[:, None]
+    case = weights, queries, np.ones(25, np.int64), 5, draw.permutation(120)
+    assert pruned(*case)[0] == exhaustive(*case)
