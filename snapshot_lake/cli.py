@@ -151,6 +151,18 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     print(f"before: {before}\nafter: {after}")
 
 
+def _merge_files(spark: SparkSession, args: Arguments) -> None:
+    """Merge the refined table's small files, keeping all rows."""
+    print(f"merged: {maintenance.merge_small_files(_lake(spark, args).refined, args.dates)}")
+
+
+def _index_files(spark: SparkSession, args: Arguments) -> None:
+    """Enter bulk-loaded files in a zone's key index, so that corrections need not open them."""
+    zone = getattr(_lake(spark, args), args.zone)
+    zone.check_exists()
+    print(f"indexed: {zone.index_files(args.dates)}")
+
+
 def _watch_landing(spark: SparkSession, args: Arguments) -> None:
     """Ingest downloads as they land."""
     lake = _lake(spark, args)
@@ -240,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     add("restore", _restore, lake, as_of).add_argument("--moment", type=_moment, required=True, help="UTC by default")
     add("lookup", _lookup, lake, output).add_argument("tickers", nargs="+", metavar="TICKER")
     add("compact", _compact, lake, dates)
+    add("merge-files", _merge_files, lake, dates)
+    add("index-files", _index_files, lake, dates).add_argument("--zone", choices=["raw", "refined"], required=True)
     add("watch-landing", _watch_landing, lake, landing, every)
     add("watch-raw", _watch_raw, lake, as_of, every)
     add("watch", _watch, lake, landing, as_of, every)

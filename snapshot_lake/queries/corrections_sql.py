@@ -45,3 +45,5 @@ RESTORE_LAKE_AS_OF = f"""
 """
 
 RECOVERABLE_VERSIONS = f"SELECT object_key, upload_id, made_at, row_count, is_present FROM {_UPLOADS}"
+
+INDEX_LOADED_FILES = "SELECT DISTINCT indice, object_key, dt_particao FROM raw_holdings"

@@ -45,6 +45,15 @@ def refine_append_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return refined_rows(spark, lake.refined.table)
 
 
+def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refined table after three appending runs on consecutive days, whose small files have then been merged."""
+    refined = Lake.scratch(spark).refined
+    for day in range(3):
+        refine.refine_into(refined, read_raw(spark, data_dir), AS_OF + dt.timedelta(days=day), mode="append")
+    maintenance.merge_small_files(refined)
+    return refined_rows(spark, refined.table)
+
+
 def refine_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined history after the dates of the raw zone have been replaced in it."""
     refined = lake_with_history(spark, data_dir).refined

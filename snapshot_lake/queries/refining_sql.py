@@ -27,6 +27,11 @@ REFINE_APPEND_BY_TICKER = f"""
               FROM (SELECT {REFINED_COLUMNS} FROM {CORRECTED_RAW} WHERE {KEPT_CLASS})
 """
 
+MERGE_SMALL_FILES = f"""
+    SELECT * EXCLUDE (later) REPLACE (dias_desde_pregao + later AS dias_desde_pregao)
+    FROM (SELECT *, unnest([0, 1, 2]) AS later FROM {REFINED_RAW})
+"""
+
 REFINE_REPLACE_DATES = f"""
     SELECT * FROM refined_history WHERE dt_particao NOT IN (SELECT dt_particao FROM raw_holdings)
     UNION ALL SELECT * FROM {REFINED_RAW}

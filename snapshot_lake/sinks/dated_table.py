@@ -18,7 +18,7 @@ from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, percent_decod
 from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.schemas import DATE
 from snapshot_lake.session import overridden, tuned
-from snapshot_lake.sinks.file_index import FileIndex
+from snapshot_lake.sinks.file_index import STAMP, FileIndex
 from snapshot_lake.sinks.files import parquet_writer
 from snapshot_lake.sinks.history import Change, History
 from snapshot_lake.sinks.journal import Journal
@@ -30,6 +30,7 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 KEY_COLUMNS = ("indice", "object_key", "raw_file")
 # How long a lookup waits for another job to finish moving files.
 PATIENCE_SECONDS = 300
+DATES_INDEXED_AT_ONCE = 32
 
 
 def distinct_dates(rows: DataFrame) -> list[str]:
@@ -47,6 +48,11 @@ def _dates_in(paths: Iterable[str]) -> list[str]:
     return sorted(unquote(folder.partition("=")[2]) for folder in folders)
 
 
+def _date_of(file: str) -> Column:
+    """The date of the path in column ``file``, which is relative to a table."""
+    return percent_decoded(F.substr(F.substring_index(file, "/", 1), F.lit(len(DATE) + 2))).alias(DATE)
+
+
 class DatedTable:
     """Rows under ``location/dt_particao=D/``, or with ``by_ticker`` under ``…/codigo=C/`` below that.
 
@@ -116,8 +122,9 @@ class DatedTable:
     def lookup(self, keys: DataFrame, *, search: bool = True) -> DataFrame:
         """The stored rows that match one of ``keys`` (on all of its columns), read from the files that hold them.
 
-        Those are looked for on ``dates_of(keys, search)``: in the index if an upsert wrote them, and else by their
-        footers. If another job moves files meanwhile, they are looked for again, so no key is ever taken for absent.
+        Those are looked for on ``dates_of(keys, search)``: in the index if an upsert wrote them or ``index_files`` has
+        entered them, and else by their footers. If another job moves files meanwhile, they are looked for again, so no
+        key is ever taken for absent.
         """
         wanted, deadline = Keys(keys), time.monotonic() + PATIENCE_SECONDS
         while time.monotonic() < deadline:
@@ -132,9 +139,33 @@ class DatedTable:
 
     def files(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The date and ``file_name`` of every data file, from a listing alone, even while another job writes."""
-        listed, parts = self._listed(map(folder_name, self._stored(dates))), F.split("file", "/")
-        date = percent_decoded(F.substr(parts[0], F.lit(len(DATE) + 2)))
-        return listed.select(date.alias(DATE), F.element_at(parts, -1).alias("file_name"))
+        listed = self._listed(map(folder_name, self._stored(dates)))
+        return listed.select(_date_of("file"), F.substring_index("file", "/", -1).alias("file_name"))
+
+    def indexed_keys(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """Each key that the index has for a stored ``file``; no data file is opened.
+
+        A file that was overwritten in place also keeps the keys that it had before.
+        """
+        folders = list(map(folder_name, self._stored(dates)))
+        return self._index.entries(folders).distinct().join(self._listed(folders), "file", "left_semi")
+
+    def index_files(self, dates: Iterable[str] | None = None) -> int:
+        """Enter the files that the index lacks, so that lookups no longer open their footers. Returns how many.
+
+        Only their key columns are read, and no data file changes. A job that is started again goes on with the rest.
+        """
+        self.recover()
+        count = 0
+        for folders in storage.batches(map(folder_name, self._stored(dates)), DATES_INDEXED_AT_ONCE):
+            self._index.create()
+            files = self._unindexed(folders).toArrow()
+            if len(files):
+                rows = self._for_readers(self._scan(files["file"].to_pylist()))
+                entries = rows.select(*self._index.columns, "_metadata.file_path")
+                self._index.adopt(self._entries(entries), self.spark.createDataFrame(files))
+            count += len(files)
+        return count
 
     def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
@@ -219,9 +250,16 @@ class DatedTable:
     def _relative(self, path: Column) -> Column:
         return F.substring_index(path, "/", -len(self.partition_by) - 1).alias("file")
 
-    def _listed(self, folders: Iterable[str]) -> DataFrame:
-        files = storage.list_files(self.spark, [f"{self.location}/{folder}" for folder in folders])
-        return files.select(self._relative(F.col("path")))
+    def _listed(self, folders: Iterable[str], *facts: str) -> DataFrame:
+        files = storage.list_files(self.spark, [f"{self.location}/{folder}" for folder in folders], *facts)
+        return files.select(self._relative(F.col("path")), *facts)
+
+    def _unindexed(self, folders: Sequence[str]) -> DataFrame:
+        return self._index.lacking(self._listed(folders, *STAMP), folders).select("*", _date_of("file"))
+
+    def _entries(self, keys: DataFrame) -> DataFrame:
+        """Index entries from the key columns and the ``file_path`` of every row."""
+        return keys.distinct().select("*", self._relative(percent_decoded(F.col("file_path"))))
 
     def _date_folders(self, root: str) -> list[str]:
         return list(map(folder_name, _dates_in(storage.list_names(self.spark, root))))
@@ -231,12 +269,15 @@ class DatedTable:
         if not dates or keys.is_empty():
             return []
         folders, name = list(map(folder_name, dates)), F.col("_metadata.file_name")
-        listed = self._listed(folders)
+        listed, searched = self._listed(folders), folders
         is_known, entries = self._keys_from_names(name, listed, keys.columns)
         if set(keys.columns) <= set(self._index.columns) and (prefix := self._index.file_prefix()):
             is_known |= name.startswith(prefix)
             entries.append(self._index.entries(folders).select(*keys.columns, "file"))
-        others = self._for_readers(self._scan(folders).where(~is_known).where(keys.may_match))
+            if adopted := self._index.with_adopted(folders):
+                left_over = self._unindexed(adopted).select("file").toArrow()["file"].to_pylist()
+                searched = sorted(set(folders).difference(adopted)) + left_over
+        others = self._for_readers(self._scan(searched).where(~is_known).where(keys.may_match))
         entries.append(others.select(*keys.columns, self._relative(source_file())))
         found = keys.matching(functools.reduce(DataFrame.unionByName, entries)).select("file").distinct()
         return sorted(file for (file,) in found.join(listed, "file", "left_semi").collect())
@@ -254,8 +295,8 @@ class DatedTable:
         with tuned(spark), overridden(spark, settings):
             self._writer(arranged, "append").option("mapreduce.output.basename", self._index.create()).parquet(staging)
         if folders := self._date_folders(staging):
-            entries = self._scan(folders, staging).select(*self._index.columns, "_metadata.file_path").distinct()
-            self._index.add(entries.select("*", self._relative(percent_decoded(F.col("file_path")))))
+            keys = self._scan(folders, staging).select(*self._index.columns, "_metadata.file_path")
+            self._index.add(self._entries(keys))
         return folders
 
     @contextmanager

@@ -2,6 +2,9 @@
 
 It is only a shortcut. A file's name tells whether this very index has it, files never change, and entries of files
 that are gone are passed over, so the index cannot mislead. Readers of the table need not know of it.
+
+Files of other names, from bulk loads or other tools, can be *adopted*. As they may be overwritten in place, the index
+notes their length and time of writing, and answers for them only while both are the same.
 """
 
 from __future__ import annotations
@@ -10,12 +13,13 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from snapshot_lake import storage
 from snapshot_lake.schemas import DATE
 from snapshot_lake.session import tuned
-from snapshot_lake.sinks.files import write_for_lookups
+from snapshot_lake.sinks.files import write_for_lookups, write_parquet
 from snapshot_lake.sinks.history import Change
 from snapshot_lake.sinks.journal import Journal
 
@@ -23,6 +27,9 @@ INDEXED = "keyed"
 FOLDER = "_index"
 # Every upsert adds a file to the index of each of its dates. Beyond this many they are merged.
 MAX_WRITES = 32
+STAMP = ("length", "modificationTime")
+
+_ADOPTED = f"file string, length long, modificationTime timestamp, {DATE} string"
 
 
 class FileIndex:
@@ -31,6 +38,7 @@ class FileIndex:
     def __init__(self, spark: SparkSession, table: str, keys: Sequence[StructField]) -> None:
         self.spark = spark
         self.location = f"{table}/{FOLDER}"
+        self._adopted = f"{self.location}/_adopted"
         self.columns = [DATE, *(key.name for key in keys)]
         self._schema = StructType(list(keys)).add("file", "string").add(DATE, "string")
 
@@ -49,6 +57,20 @@ class FileIndex:
     def add(self, entries: DataFrame) -> None:
         self._write(entries, self.location)
 
+    def adopt(self, entries: DataFrame, files: DataFrame) -> None:
+        """Enter ``files`` as they were listed before their ``entries`` were read. They count only once those are in."""
+        self.add(entries)
+        write_parquet(files.select("file", *STAMP, DATE), self._adopted, [DATE], "append")
+
+    def with_adopted(self, folders: Iterable[str]) -> list[str]:
+        """Those of the date folders in which files have been adopted."""
+        return sorted(set(storage.list_names(self.spark, self._adopted)).intersection(folders))
+
+    def lacking(self, files: DataFrame, folders: Iterable[str]) -> DataFrame:
+        """Those of the stamped ``files`` of date folders for which the index, which must exist, cannot answer."""
+        foreign = files.where(~F.substring_index("file", "/", -1).startswith(self.file_prefix()))
+        return foreign.join(self._read(self._adopted, _ADOPTED, folders), ["file", *STAMP], "left_anti")
+
     def crowded(self, folders: Iterable[str]) -> list[str]:
         """Those of the date folders that many writes have added to. A write's files share the end of their names."""
 
@@ -65,10 +87,13 @@ class FileIndex:
 
     def entries(self, folders: Iterable[str]) -> DataFrame:
         """The entries of the date folders of these names."""
-        present = set(storage.list_names(self.spark, self.location)).intersection(folders)
-        reader = self.spark.read.schema(self._schema).options(**({"basePath": self.location} if present else {}))
+        return self._read(self.location, self._schema, folders)
+
+    def _read(self, location: str, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+        present = set(storage.list_names(self.spark, location)).intersection(folders)
+        reader = self.spark.read.schema(schema).options(**({"basePath": location} if present else {}))
         with tuned(self.spark):
-            return reader.parquet(*(f"{self.location}/{name}" for name in sorted(present)))
+            return reader.parquet(*(f"{location}/{name}" for name in sorted(present)))
 
     def _write(self, entries: DataFrame, location: str) -> None:
         write_for_lookups(entries.select(*self._schema.names), location, self.columns, [DATE], "append")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ ROWS_PER_FILE = 1_000_000
 _FEWEST_ROWS_PER_FILE = 2_000
 _FILES_PER_TABLE = 10_000
 _ROW_GROUPS_PER_FILE = 16
+# Ranges come from a sample, and one that overflowed its file would leave a small file again.
+_PACKED_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,12 @@ class FileLayout:
             rows = rows.repartitionByRange(*columns)
         return rows.sortWithinPartitions(*columns[:2])
 
+    def pack(self, rows: DataFrame, row_count: int, partition_by: Sequence[str]) -> DataFrame:
+        """Order a known number of rows for writing in well-filled files, however many cores there are."""
+        columns = list(dict.fromkeys([*partition_by, self.sort_by, *SORT_COLUMNS]))
+        tasks = max(1, math.ceil(row_count / (_PACKED_SHARE * self.rows_per_file)))
+        return rows.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
+
     def writer_options(self) -> dict[str, object]:
         options = {"maxRecordsPerFile": self.rows_per_file}
         if self.sort_by == "codigo":

@@ -69,13 +69,16 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(name.endswith(DATA_SUFFIX) and not name.startswith(("_", ".")) for name in list_names(spark, folder))
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The ``path`` of each visible Parquet file below ``folders``. Tasks list many folders, and no file is opened."""
+def list_files(spark: SparkSession, folders: Sequence[str], *facts: str) -> DataFrame:
+    """The ``path`` of each visible Parquet file below ``folders``. Tasks list many folders, and no file is opened.
+
+    ``facts`` may add its ``length`` and ``modificationTime``.
+    """
     reader = spark.read.format("binaryFile").schema(schemas.BINARY_FILES)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}", ignoreMissingFiles=True)
     with tuned(spark):
         files = reader.load([literal_path(folder) for folder in folders])
-    return files.select("path").coalesce(spark.sparkContext.defaultParallelism)
+    return files.select("path", *facts).coalesce(spark.sparkContext.defaultParallelism)
 
 
 def literal_path(location: str) -> str:

@@ -6,7 +6,7 @@ import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
@@ -170,6 +170,23 @@ class RefinedZone(DatedTable):
         else:
             self._publish_names(standing, [count_names(rows)], changed)
 
+    def merge_small_files(self, dates: Sequence[str], at_least: int) -> int:
+        """Pack the files that are under half full, in each folder that has ``at_least`` so many. Returns how many.
+
+        Their rows stay as they are, and the new files are in the key index. Of other files only the footers are read.
+        """
+        self.recover()
+        sizes = self._scan(map(folder_name, self._stored(dates))).groupBy("_metadata.file_path").count()
+        small = sizes.where(2 * F.col("count") < self.layout.rows_per_file)
+        small = small.select(self._relative(key_names.percent_decoded(F.col("file_path"))), "count")
+        in_folder = F.count("*").over(Window.partitionBy(key_names.folder_of(F.col("file"))))
+        chosen = dict(small.withColumn("peers", in_folder).where(F.col("peers") >= at_least).drop("peers").collect())
+        if files := sorted(chosen):
+            rows = self._conform(self._scan(files))
+            with self._exchanging(files, Keys(rows.select(DATE).limit(0))) as staging:
+                self._stage(self.layout.pack(rows, sum(chosen.values()), self.partition_by), staging, len(files))
+        return len(files)
+
     def register(self, changed: Sequence[str] | None = None) -> None:
         """Create or update the catalog table; with ``changed``, only the partitions of those dates are looked at."""
         self.check_layout()

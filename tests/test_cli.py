@@ -78,7 +78,20 @@ def test_correcting_looking_up_and_restoring(spark, lake, run, landing, tmp_path
     assert refined(lake) == [] and "|removed|    2|" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", [["refine"], ["compact"], ["report", "--date", "2025-07-25"]])
+def test_files_are_indexed_and_merged(lake, run, landing, capsys):
+    run("ingest", "--landing", landing)
+    for _ in range(3):
+        run("refine", "--mode", "append")
+    before = refined(lake)
+    run("index-files", "--zone", "refined")
+    run("merge-files", "--dates", "2025-07-25")
+    assert capsys.readouterr().out.endswith("indexed: 3\nmerged: 3\n") and refined(lake) == before
+
+
+@pytest.mark.parametrize(
+    "command",
+    [["refine"], ["compact"], ["merge-files"], ["index-files", "--zone", "raw"], ["report", "--date", "2025-07-25"]],
+)
 def test_a_mistyped_lake_is_not_taken_for_an_empty_one(run, command):
     with pytest.raises(FileNotFoundError, match="no table at"):
         run(*command)
