@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from snapshot_lake import storage
 from snapshot_lake.llm import arrays, tasks
 from snapshot_lake.llm.texts import ALPHANUMERIC, Texts
 from snapshot_lake.llm.wand import PostingLists, Pruning, Wand
+from snapshot_lake.session import overridden
 
 _SHARD = "n_docs long, n_words long, docs binary, postings binary, vocabulary binary"
-_WAVE_GROWTH = 4
+# A file holds a few large rows. Split further, it gives empty partitions, each of which meets all of the other side's.
+_WHOLE_FILES = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "256m")
 _ROW_BITS = 16
 _SCALE = 1e6
 _QUERY_BYTES = 8192
@@ -35,7 +38,10 @@ _HIT_ORDER = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascen
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A written table with one row for each shard, in numbered parts, and the corpus statistics that BM25 needs."""
+    """A written table with one row for each shard, and the corpus statistics that BM25 needs.
+
+    The shards of one task are a part. Parts lie in a folder for each ``wave``: the first, up to the 4th, the 16th, ...
+    """
 
     shards: DataFrame
     frequencies: DataFrame
@@ -60,22 +66,13 @@ def build_index(docs: DataFrame, shard_bytes: int = 24 << 20) -> SearchIndex:
     Terms are runs of digits, letters and non-ASCII characters with A-Z in lower case, known by their 64-bit hashes.
     Every row is a document, repeated rows too. Null and empty texts count in the statistics and match nothing.
     """
-
-    def build(tables: Iterator[pa.Table]) -> Iterator[tasks.Columns]:
-        held, size = [], 0
-        for chunk in (chunk for table in tables for chunk in tasks.chunks(table)):
-            if held and (size >= shard_bytes or sum(map(len, held)) + len(chunk) > 1 << _ROW_BITS):
-                yield _build_shard(held)
-                held, size = [], 0
-            held.append(chunk)
-            size += chunk.nbytes
-        if held:
-            yield _build_shard(held)
-
-    rows = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string"))
-    with tasks.workspace(docs.sparkSession) as space:
-        shards = tasks.map_tables(rows, build, _SHARD).withColumn("part", F.spark_partition_id())
-        shards = space.result(shards, "shards")
+    spark, rows = docs.sparkSession, docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string"))
+    with tasks.workspace(spark) as space:
+        shards = tasks.map_tables(rows, lambda tables: map(_build_shard, _shard_chunks(tables, shard_bytes)), _SHARD)
+        shards = shards.withColumn("part", F.spark_partition_id())
+        shards = shards.withColumn("wave", F.shiftright(F.length(F.bin(2 * F.col("part"))), 1))
+        shards.write.partitionBy("wave").parquet(location := storage.scratch_folder(spark, "shards"))
+        shards = spark.read.schema(shards.schema).parquet(location)
         terms = tasks.map_tables(shards.select("vocabulary"), _vocabularies, "term long, df long")
         frequencies = space.result(terms.groupBy("term").agg(F.sum("df").alias("df")), "frequencies")
     n_parts, n_docs, n_words = shards.agg(F.max("part") + 1, F.sum("n_docs"), F.sum("n_words")).first()
@@ -121,15 +118,15 @@ def search(
         hit = StructType([id_field, index.id_field]).add("query", "long").add("score", "double")
         run = functools.partial(_search_pairs, k=k, scoring=scoring, n_docs=index.n_docs, mean_length=index.mean_length)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-        best, start = queries.sparkSession.createDataFrame([], hit).withColumn("rank", F.lit(0)), 0
-        while start < index.n_parts:
-            end = max(1, start * _WAVE_GROWTH)
+        best = queries.sparkSession.createDataFrame([], hit).withColumn("rank", F.lit(0)).limit(0)
+        for number in range((2 * max(index.n_parts - 1, 0)).bit_length() // 2 + 1):
             floors = best.where(F.col("rank") == k).groupBy(F.shiftright("query", 32).alias("batch"))
             floors = floors.agg(F.collect_list(F.struct("query", "score")).alias("floors"))
             wave = space.table(batches.join(floors, "batch", "left").select(F.struct("*").alias("queries")), "wave")
-            pairs = index.shards.where(F.col("part").between(start, end - 1)).join(wave.hint("shuffle_replicate_nl"))
+            pairs = index.shards.where(F.col("wave") == number).join(wave.hint("shuffle_replicate_nl"))
             hits = tasks.map_tables(pairs, run, hit).union(best.drop("rank"))
-            best, start = space.table(hits.withColumn("rank", rank).where(F.col("rank") <= k), "best"), end
+            with overridden(queries.sparkSession, _WHOLE_FILES):
+                best = space.table(hits.withColumn("rank", rank).where(F.col("rank") <= k), "best")
         return space.result(best.select("query_id", "rank", "doc_id", "score"), "hits")
 
 
@@ -137,6 +134,23 @@ def _vocabularies(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
     return (tasks.unpack(value) for table in tables for value in table["vocabulary"])
 
 
+def _shard_chunks(tables: Iterator[pa.Table], shard_bytes: int) -> Iterator[list[pa.Table]]:
+    """The rows of one shard at a time. Every query pays for every shard, so the last takes in a rest of under half."""
+    held = []
+    for chunk in (chunk for table in tables for chunk in tasks.chunks(table)):
+        if sum(map(len, held)) + len(chunk) > 1 << _ROW_BITS:
+            yield held
+            held = []
+        held.append(chunk)
+        sizes = np.cumsum([part.nbytes for part in held])
+        if sizes[-1] >= 1.5 * shard_bytes:
+            count = np.searchsorted(sizes, shard_bytes) + 1
+            yield held[:count]
+            held = held[count:]
+    if held:
+        yield held
+
+
 def _build_shard(chunks: list[pa.Table]) -> tasks.Columns:
     """Ascending posting lists by term. Documents are numbered by commonest term and length, which tightens blocks."""
     terms, counts, sizes, lengths, commonest = [], [], [], [], []
@@ -156,6 +170,7 @@ def _build_shard(chunks: list[pa.Table]) -> tasks.Columns:
     by_term = np.argsort(terms)
     terms = terms[by_term]
     lists = arrays.run_offsets(terms)
+    terms = terms[lists[:-1]]
     by_term = by_term[np.argsort(arrays.owners(lists) << _ROW_BITS | rows[by_term])]
     ids = pa.concat_tables(chunks)["id"].take(order)
     return {
@@ -163,7 +178,7 @@ def _build_shard(chunks: list[pa.Table]) -> tasks.Columns:
         "n_words": [lengths.sum()],
         "docs": [tasks.pack(pa.table({"id": ids, "length": lengths[order]}))],
         "postings": [tasks.pack(pa.table({"row": rows[by_term], "count": counts[by_term]}))],
-        "vocabulary": [tasks.pack(pa.table({"term": terms[lists[:-1]], "df": np.diff(lists)}))],
+        "vocabulary": [tasks.pack(pa.table({"term": terms, "df": np.diff(lists)}))],
     }
 
 

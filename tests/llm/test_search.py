@@ -64,6 +64,20 @@ def test_lists_merge_exactly_over_many_shards_of_one_task(spark):
     assert sorted(map(tuple, hits.collect()), key=repr) == brute_force(docs, docs[:8], 10)
 
 
+def test_a_small_rest_joins_the_last_shard(spark):
+    docs = spark.range(14_000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 100) AS text")
+    sizes = [row.n_docs for row in bm25.build_index(docs, shard_bytes=3_000_000).shards.select("n_docs").collect()]
+    assert len(sizes) == 2 and sum(sizes) == 14_000
+
+
+def test_every_wave_is_searched(spark):
+    docs = spark.range(17, numPartitions=17).selectExpr("id AS doc_id", "'word' AS text")
+    index = bm25.build_index(docs)
+    assert sorted(index.shards.groupBy("wave").count().collect()) == [(0, 1), (1, 3), (2, 12), (3, 1)]
+    hits = bm25.search(index, spark.createDataFrame([(1, "word")], QUERIES), k=20)
+    assert sorted(hit.doc_id for hit in hits.collect()) == list(range(17))
+
+
 def test_empty_tables(spark):
     queries, nothing = spark.createDataFrame([(1, "a")], QUERIES), spark.createDataFrame([], QUERIES)
     assert bm25.search(bm25.build_index(docs_frame(spark, [])), queries).count() == 0
