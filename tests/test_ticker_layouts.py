@@ -108,3 +108,20 @@ def test_an_inventory_registers_partitions_without_any_listing(spark, monkeypatc
         monkeypatch.delattr(storage, listing)
     recover_partitions(objects, known, lake.path("partition_list"), table=lake.refined.table)
     assert rows_of(spark.table(lake.refined.table), "codigo") == [(ticker,) for ticker in tickers]
+
+
+def test_tasks_write_the_ticker_folders_that_spark_would(spark, monkeypatch):
+    tickers = [None, "A/B=%3", "A3", "a3 ", " É3", "x:y#\t{}", *["HOT3"] * 5]
+    rows = raw_frame(spark, [raw_row(codigo=ticker) for ticker in tickers]).drop("qtde_teorica")
+    by_tasks, by_spark = (Lake.scratch(spark, by_ticker=True, layout=FileLayout(rows_per_file=2)) for _ in range(2))
+    by_tasks.refined.replace_dates(rows, [])
+    monkeypatch.setattr(storage, "mounted_path", lambda spark, location: None)
+    by_spark.refined.replace_dates(rows, [])
+
+    def folders(lake):
+        return sorted(name.rpartition("/")[0] for name in data_files(lake.refined.location))
+
+    assert folders(by_tasks) == folders(by_spark) and len(folders(by_tasks)) == 9
+    assert rows_of(by_tasks.refined.read()) == rows_of(by_spark.refined.read())
+    # Hadoop's writer, which is slow for so many files, leaves a checksum beside each.
+    assert not list(Path(by_tasks.refined.location.removeprefix("file:")).glob("dt_particao=*/*/.*.crc"))
