@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from snapshot_lake import schemas, storage
@@ -13,6 +14,7 @@ from snapshot_lake.plans.maintenance import recover_partitions
 from snapshot_lake.plans.report import lookup_tickers
 from snapshot_lake.sinks import partitions
 from snapshot_lake.sinks.layout import FileLayout
+from snapshot_lake.sinks.small_files import write_small_files
 from snapshot_lake.zones import Lake
 from tests.support import data_files, frame, raw_frame, raw_row, rows_of
 
@@ -125,3 +127,17 @@ def test_tasks_write_the_ticker_folders_that_spark_would(spark, monkeypatch):
     assert rows_of(by_tasks.refined.read()) == rows_of(by_spark.refined.read())
     # Hadoop's writer, which is slow for so many files, leaves a checksum beside each.
     assert not list(Path(by_tasks.refined.location.removeprefix("file:")).glob("dt_particao=*/*/.*.crc"))
+
+
+def test_an_append_by_ticker_adds_all_of_its_files_or_none(spark):
+    refined = Lake.scratch(spark, by_ticker=True).refined
+    rows = holdings(spark, 42, dates=6, tickers=7)
+    refined.append(rows)
+    before = data_files(refined.location)
+    # A ticker is no number, so each task fails once it has written a file.
+    with pytest.raises(PythonException):
+        write_small_files(rows, refined.location, ["codigo"], lambda ticker: f"{int(ticker)}.parquet")
+    assert data_files(refined.location) == before and len(before) == 42
+    refined.append(rows)
+    assert before.items() < data_files(refined.location).items() and refined.read().count() == 84
+    assert not list(Path(refined.location.removeprefix("file:")).glob("dt_particao=*/*/.*.crc"))
