@@ -92,5 +92,18 @@ def test_a_repeat_goes_whole_although_an_earlier_text_holds_most_of_it(spark, de
     assert {row: pairs(found[row][0]) for row in expected} == expected
 
 
+def test_an_edge_finds_its_partner_behind_any_number_of_other_holders(spark):
+    draw, texts, expected = random.Random(10), [], {}
+    for decoys in (3, 12, 30):
+        core = words(draw, 60)
+        longer = words(draw, 4) + core + words(draw, 5)
+        fillers = [" ".join([prose(draw, 50), *longer[:12], prose(draw, 50), *longer[-14:]]) for _ in range(decoys)]
+        texts += [f"{number} {filler}" for filler in fillers for number in "12"]
+        texts += [f"{prose(draw, 8)} {' '.join(passage)} {prose(draw, 8)}" for passage in (core, longer, longer)]
+        expected[len(texts) - 1] = [(8, 8 + len(longer))]
+    found = by_row(remove_repeated_passages(docs_frame(spark, enumerate(texts))), "removed_spans")
+    assert {row: pairs(found[row][0]) for row in expected} == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(docs_frame(spark, [])).count() == 0
