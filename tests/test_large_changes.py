@@ -5,7 +5,21 @@ from pathlib import Path
 import pytest
 
 from snapshot_lake import storage
+from snapshot_lake.operators import skew
+from snapshot_lake.operators.lookup import Keys
+from snapshot_lake.sinks.dated_table import DatedTable
+from snapshot_lake.sinks.layout import FileLayout
+from snapshot_lake.zones import Lake
 from tests.support import data_files, raw_frame, raw_row, rows_of
+from tests.test_plans import plan_of, settings
+
+
+def is_shuffled(rows):
+    """Whether the rows pass an exchange on their way, which runs along the first child of each step of the plan."""
+    step = rows._jdf.queryExecution().executedPlan().executedPlan()
+    while not step.children().isEmpty() and step.nodeName() != "Exchange":
+        step = step.children().head()
+    return step.nodeName() == "Exchange"
 
 
 @pytest.mark.parametrize("is_mounted", [True, False])
@@ -22,3 +36,27 @@ def test_named_files_are_written_in_any_store_and_read_once_for_a_copy(spark, la
         # Made-up damage, which any further read of the file would meet.
         Path(lake.raw.location.removeprefix("file:"), name).write_bytes(b"damaged")
     assert rows_of(found, *rows.columns) == rows_of(rows)
+
+
+@pytest.mark.parametrize("wanted, shuffles", [(210, False), (790, False), (500, True)])
+def test_rows_are_shuffled_only_if_both_the_keys_and_the_other_keys_are_many(spark, monkeypatch, wanted, shuffles):
+    monkeypatch.setattr(skew, "_FEW_KEYS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 300)
+    rows = spark.range(3000).selectExpr("id", "nullif(id * 7 % 1000, 0) AS key")
+    keys = Keys(spark.range(wanted).selectExpr("nullif(id * 7 % 1000, 0) AS key"))
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        for found, is_wanted in ((keys.matching(rows), True), (keys.others(rows), False)):
+            assert is_shuffled(found) == shuffles
+            assert rows_of(found, "id") == [(at,) for at in range(3000) if (at % 1000 < wanted) == is_wanted]
+
+
+def test_a_correction_of_many_files_shuffles_only_the_new_rows(spark, monkeypatch):
+    raw, plans = Lake.scratch(spark, layout=FileLayout(rows_per_file=2)).raw, []
+    old = [raw_row(f"I{number:03}") for number in range(100)]
+    new = [{**row, "upload_id": 2} for row in old[::2]]
+    raw.append(raw_frame(spark, old))
+    stage = DatedTable._stage
+    monkeypatch.setattr(DatedTable, "_stage", lambda *step: plans.append(plan_of(step[1])) or stage(*step))
+    raw.upsert(raw_frame(spark, new), raw_frame(spark, new).select("object_key"))
+    assert plans[0].index("Union") < plans[0].index("Exchange rangepartitioning")
+    assert rows_of(raw.read(), "indice", "upload_id") == [(f"I{number:03}", 2 - number % 2) for number in range(100)]
