@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_lake.functions.keys import date_folder
 from snapshot_lake.operators.lookup import Keys
-from snapshot_lake.operators.skew import join_summary
+from snapshot_lake.operators.skew import filter_by_keys, join_summary
 from snapshot_lake.schemas import DATE, FIELDS
 
 _UPLOAD = ["object_key", "upload_id"]
@@ -41,14 +41,20 @@ def _last_ids(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("object_key").agg(F.max("upload_id").alias("upload_id"))
 
 
+def _replaced_ids(uploads: DataFrame) -> DataFrame:
+    """All uploads but each key's last. Most keys are uploaded once, so these are usually few."""
+    is_last = F.col("upload_id").eqNullSafe(F.max("upload_id").over(Window.partitionBy("object_key")))
+    return uploads.select(*_UPLOAD).distinct().withColumn("is_last", is_last).where(~F.col("is_last")).select(*_UPLOAD)
+
+
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The rows of each key's last upload."""
-    return join_summary(uploads, _last_ids(uploads), _UPLOAD, "left_semi")
+    return filter_by_keys(uploads, _replaced_ids(uploads), "left_anti")
 
 
 def earlier_uploads(uploads: DataFrame) -> DataFrame:
     """The rows of all uploads but each key's last."""
-    return join_summary(uploads, _last_ids(uploads), _UPLOAD, "left_anti")
+    return filter_by_keys(uploads, _replaced_ids(uploads))
 
 
 def split_at(uploads: DataFrame, moment: dt.datetime) -> tuple[DataFrame, DataFrame]:

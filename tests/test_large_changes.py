@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from snapshot_lake import storage
-from snapshot_lake.operators import skew
+from snapshot_lake.operators import skew, uploads
 from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.sinks.dated_table import DatedTable
 from snapshot_lake.sinks.layout import FileLayout
@@ -60,3 +60,11 @@ def test_a_correction_of_many_files_shuffles_only_the_new_rows(spark, monkeypatc
     raw.upsert(raw_frame(spark, new), raw_frame(spark, new).select("object_key"))
     assert plans[0].index("Union") < plans[0].index("Exchange rangepartitioning")
     assert rows_of(raw.read(), "indice", "upload_id") == [(f"I{number:03}", 2 - number % 2) for number in range(100)]
+
+
+def test_last_uploads_are_told_from_earlier_ones_without_a_shuffle_of_the_rows(spark):
+    last, earlier = [("A", 2), ("A", 2), ("B", None), ("C", 1)], [("A", 1), ("C", None)]
+    rows = raw_frame(spark, [raw_row(index, upload_id=number) for index, number in last + earlier])
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        for found, expected in ((uploads.latest_uploads(rows), last), (uploads.earlier_uploads(rows), earlier)):
+            assert not is_shuffled(found) and rows_of(found, "indice", "upload_id") == expected
