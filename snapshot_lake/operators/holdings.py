@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapshot_lake.functions.dates import is_real_date, parse_partition_date
-from snapshot_lake.operators.skew import join_summary
+from snapshot_lake.operators.skew import in_bounded_tasks, join_summary
 from snapshot_lake.schemas import DATE, HOLDING, SNAPSHOT
 
 
@@ -107,9 +107,9 @@ def compare_snapshots(rows: DataFrame, pairs: DataFrame, measures: Mapping[str,
     )
     roles = pairs.select("indice", F.col(DATE).alias("compared_dt"), "previous_dt", F.inline(sides))
     measured = rows.select(*HOLDING, *[value.alias(name) for name, value in measures.items()])
-    later = F.col("later")
+    sent, later = join_summary(measured, roles, SNAPSHOT, "inner"), F.col("later")
     return (
-        join_summary(measured, roles, SNAPSHOT, "inner")
+        in_bounded_tasks(sent, ["indice", "compared_dt", "codigo"], 2 * rows.count())
         .groupBy("indice", F.col("compared_dt").alias(DATE), "previous_dt", "codigo")
         .agg(
             F.bool_or(later).alias("held"),

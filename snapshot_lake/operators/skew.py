@@ -7,12 +7,14 @@ the calendar bounds the group, or where a rank filter lets Spark cut it down bef
 from __future__ import annotations
 
 import functools
+import math
 import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_KEYS = 1_000_000
 # Up to this many keys, it is not worth a pass over the rows to see whether their other keys are fewer.
 _FEW_KEYS = 100_000
@@ -32,6 +34,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return joined.drop(*aliases.values())
 
 
+def in_bounded_tasks(rows: DataFrame, by: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows ``by`` some columns, to as many tasks as keep each one's share bounded.
+
+    This goes before an aggregate with nearly as many groups as rows. Spark would begin that before the shuffle, with a
+    hash table for all the rows of a task, and a split of well-compressed Parquet holds many millions.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+    return rows.repartition(tasks, *by)
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi", count: int | None = None) -> DataFrame:
     """The rows that match one of the ``count`` keys on all their columns; with ``left_anti``, the other rows.
 
