@@ -27,3 +27,7 @@ def tasks_of_first_grouping(rows):
 
 def test_turnover(raw):
     assert tasks_of_first_grouping(membership.index_turnover(raw)) == ROWS
+
+
+def test_membership_changes(raw):
+    assert tasks_of_first_grouping(membership.membership_changes(raw)) == ROWS
