@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake.functions.dates import utc_date
 from snapshot_lake.operators.holdings import dated_rows, index_timeline, snapshot_date, snapshots
-from snapshot_lake.operators.skew import join_summary
+from snapshot_lake.operators.skew import in_bounded_tasks, join_summary
 from snapshot_lake.schemas import DATE, SNAPSHOT
 
 
@@ -18,7 +18,7 @@ def stale_snapshots(raw: DataFrame) -> DataFrame:
     entry of the later one last occurred in the earlier one, so no set is collected and no hash is trusted.
     """
     entry = ["indice", "codigo", "qtde_teorica", "part_percent"]
-    entries = dated_rows(raw).select(*entry, DATE).distinct()
+    entries = in_bounded_tasks(dated_rows(raw).select(*entry, DATE), entry, raw.count()).distinct()
     last_seen = F.lag(F.col(DATE).cast("int"), default=0).over(Window.partitionBy(*entry).orderBy(DATE))
     sizes = (
         entries.withColumn("last_seen", last_seen)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from snapshot_lake.operators import membership, skew
+from snapshot_lake.operators import membership, skew, timeliness
 from tests.support import raw_frame, raw_row
 from tests.test_plans import plan_of
 
@@ -31,3 +31,7 @@ def test_turnover(raw):
 
 def test_membership_changes(raw):
     assert tasks_of_first_grouping(membership.membership_changes(raw)) == ROWS
+
+
+def test_the_search_for_stale_snapshots(raw):
+    assert tasks_of_first_grouping(timeliness.stale_snapshots(raw)) == ROWS // 2
