@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_lake.operators.refine import keep_share_classes
-from snapshot_lake.operators.skew import join_summary, with_next, with_position
+from snapshot_lake.operators.skew import in_bounded_tasks, join_summary, with_next, with_position
 from snapshot_lake.schemas import DATE
 
 _UPLOAD = ["object_key", "upload_id"]
@@ -32,11 +32,12 @@ def upload_periods(versions: DataFrame) -> DataFrame:
 def ticker_count_changes(versions: DataFrame) -> DataFrame:
     """The instants at which a date's number of distinct tickers in a class changed, and the ``change``.
 
-    ``versions`` are the raw rows of all uploads. Periods that end together merge before the shuffle, so a ticker that
-    is in very many files has one period for all that still stand, and one more for each correction of that date.
+    ``versions`` are the raw rows of all uploads. Periods that end together merge before they are sorted, so a ticker
+    that is in very many files has one period for all that still stand, and one more for each correction of that date.
     """
     listed = keep_share_classes(versions).where(F.col("codigo").isNotNull()).select(*_UPLOAD, *_TICKER)
     held = join_summary(listed, upload_periods(versions), _UPLOAD).where(F.col("valid_from").isNotNull())
+    held = in_bounded_tasks(held, _TICKER, versions.count())
     periods = held.groupBy(*_TICKER, "valid_to").agg(F.min("valid_from").alias("valid_from"))
     ends = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1)).alias("at", "step")
     steps = periods.select(*_TICKER, ends).where(F.col("at").isNotNull())

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from snapshot_lake.operators import membership, skew, timeliness
+from snapshot_lake.operators import membership, restatements, skew, timeliness
 from tests.support import raw_frame, raw_row
 from tests.test_plans import plan_of
 
@@ -35,3 +35,7 @@ def test_membership_changes(raw):
 
 def test_the_search_for_stale_snapshots(raw):
     assert tasks_of_first_grouping(timeliness.stale_snapshots(raw)) == ROWS // 2
+
+
+def test_the_history_of_the_class_report(raw):
+    assert tasks_of_first_grouping(restatements.ticker_count_changes(raw)) == ROWS // 2
