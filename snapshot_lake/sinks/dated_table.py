@@ -189,13 +189,13 @@ class DatedTable:
     def append(self, rows: DataFrame, *, grouped_by_date: bool = False) -> None:
         """Add rows in new files. Rows read from another dated table are ``grouped_by_date`` and need no shuffle."""
         self.recover()
-        with tuned(self.spark):
+        with in_small_splits(self.spark):
             self._write(self._arrange(rows, grouped_by_date), self.location)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str], *, grouped_by_date: bool = False) -> None:
         """Make ``rows`` the whole content of ``dates`` and of their own dates; a date without rows leaves the table."""
         self.recover()
-        with self._exchanging(list(map(folder_name, self._stored(dates)))) as staging, tuned(self.spark):
+        with self._exchanging(list(map(folder_name, self._stored(dates)))) as staging, in_small_splits(self.spark):
             self._write(self._arrange(rows, grouped_by_date), staging)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Iterable[str] | None = None) -> None:

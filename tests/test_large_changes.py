@@ -68,3 +68,13 @@ def test_last_uploads_are_told_from_earlier_ones_without_a_shuffle_of_the_rows(s
     with settings(spark, autoBroadcastJoinThreshold=-1):
         for found, expected in ((uploads.latest_uploads(rows), last), (uploads.earlier_uploads(rows), earlier)):
             assert not is_shuffled(found) and rows_of(found, "indice", "upload_id") == expected
+
+
+def test_a_load_sorts_small_splits_unless_the_session_has_chosen_a_size(spark, lake, monkeypatch):
+    key, sizes, rows = "spark.sql.files.maxPartitionBytes", [], raw_frame(spark, [raw_row()])
+    monkeypatch.setattr(DatedTable, "_write", lambda *write: sizes.append(spark.conf.get(key)))
+    lake.raw.append(rows, grouped_by_date=True)
+    lake.raw.replace_dates(rows, [], grouped_by_date=True)
+    with settings(spark, files_maxPartitionBytes="1g"):
+        lake.raw.append(rows, grouped_by_date=True)
+    assert sizes == ["16m", "16m", "1g"] and spark.conf.get(key, None) is None
