@@ -34,7 +34,7 @@ def of_named_files(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def of_files(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of the files that ``keys`` names."""
-    return join_summary(rows, keys.select("object_key"), ["object_key"], "left_semi")
+    return filter_by_keys(rows, keys.select("object_key"))
 
 
 def _last_ids(uploads: DataFrame) -> DataFrame:

@@ -78,3 +78,10 @@ def test_a_load_sorts_small_splits_unless_the_session_has_chosen_a_size(spark, l
     with settings(spark, files_maxPartitionBytes="1g"):
         lake.raw.append(rows, grouped_by_date=True)
     assert sizes == ["16m", "16m", "1g"] and spark.conf.get(key, None) is None
+
+
+def test_the_rows_of_announced_files_are_picked_without_a_shuffle(spark):
+    rows = raw_frame(spark, [raw_row(index) for index in "AAB"])
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        found = uploads.of_named_files(rows, raw_frame(spark, [raw_row("A"), raw_row("C")]))
+        assert not is_shuffled(found) and rows_of(found, "indice") == [("A",), ("A",)]
