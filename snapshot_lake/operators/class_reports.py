@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapshot_lake.functions.dates import month_of
 from snapshot_lake.operators.holdings import dated_rows
 from snapshot_lake.operators.refine import keep_share_classes
+from snapshot_lake.operators.skew import in_bounded_tasks
 from snapshot_lake.schemas import DATE
 
 TOTAL = "all"
@@ -58,16 +59,24 @@ def rows_per_run(refined: DataFrame) -> DataFrame:
 
 
 def class_rollup(raw: DataFrame) -> DataFrame:
-    """Tickers, names and rows for every day, every month and all time, per class and over all classes."""
-    daily = keep_share_classes(dated_rows(raw)).groupBy(DATE, "tipo", "codigo", "acao").count()
+    """Tickers, names and rows for every day, every month and all time, per class and over all classes.
+
+    The days of a ticker or name are brought together before they are repeated for each total that they count in.
+    """
+    entry, row_count, is_ticker = [DATE, "tipo", "codigo", "acao"], raw.count(), F.col("is_ticker")
+    daily = in_bounded_tasks(keep_share_classes(dated_rows(raw)), entry, row_count).groupBy(*entry).count()
+    kinds = F.stack(F.lit(2), F.lit(True), "codigo", F.lit(False), "acao").alias("is_ticker", "value")
     periods = F.array(F.col(DATE), month_of(F.col(DATE)), F.lit(TOTAL))
     return (
-        daily.withColumn("period", F.explode(periods))
+        in_bounded_tasks(daily.select(DATE, "tipo", "count", kinds), ["value"], 2 * row_count)
+        .withColumn("period", F.explode(periods))
         .withColumn("tipo", F.explode(F.array("tipo", F.lit(TOTAL))))
+        .groupBy("period", "tipo", is_ticker, "value")
+        .agg(F.sum("count").alias("count"))
         .groupBy("period", "tipo")
         .agg(
-            F.count_distinct("codigo").alias("ticker_count"),
-            F.count_distinct("acao").alias("name_count"),
-            F.sum("count").alias("row_count"),
+            F.count(F.when(is_ticker, F.col("value"))).alias("ticker_count"),
+            F.count(F.when(~is_ticker, F.col("value"))).alias("name_count"),
+            F.sum(F.when(is_ticker, F.col("count"))).alias("row_count"),
         )
     )

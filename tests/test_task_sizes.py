@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from snapshot_lake.operators import membership, restatements, skew, timeliness
+from snapshot_lake.operators import class_reports, membership, restatements, skew, timeliness
 from tests.support import raw_frame, raw_row
 from tests.test_plans import plan_of
 
@@ -39,3 +39,8 @@ def test_the_search_for_stale_snapshots(raw):
 
 def test_the_history_of_the_class_report(raw):
     assert tasks_of_first_grouping(restatements.ticker_count_changes(raw)) == ROWS // 2
+
+
+def test_the_class_rollup(raw):
+    rollup = class_reports.class_rollup(raw)
+    assert tasks_of_first_grouping(rollup) == ROWS // 2 and "Expand" not in plan_of(rollup)
