@@ -41,6 +41,11 @@ def holding_rows(raw: DataFrame) -> DataFrame:
     return dated_rows(raw).where(F.col("codigo").isNotNull())
 
 
+def by_member(raw: DataFrame) -> DataFrame:
+    """The rows of holdings, in tasks of bounded size that each have the whole ``member_timeline`` of their tickers."""
+    return in_bounded_tasks(holding_rows(raw), ["indice", "codigo"], raw.count())
+
+
 def holdings(raw: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per holding with its ``weight`` and any further aggregates of its rows."""
     return holding_rows(raw).groupBy(*HOLDING).agg(F.max("part_percent").alias("weight"), *aggregates)

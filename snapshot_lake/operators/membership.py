@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapshot_lake.functions.numbers import grouped_integer
 from snapshot_lake.operators.holdings import (
+    by_member,
     compare_snapshots,
     consecutive_snapshots,
     holding_rows,
@@ -85,7 +86,7 @@ def quantity_changes(raw: DataFrame) -> DataFrame:
     """Holdings whose theoretical quantity differs from the last one known for that index and ticker."""
     quantity, previous = F.col("quantity"), F.col("previous_quantity")
     return (
-        holding_rows(raw)
+        by_member(raw)
         .groupBy(*HOLDING)
         .agg(F.max(grouped_integer(F.col("qtde_teorica"))).alias("quantity"))
         .where(quantity.isNotNull())

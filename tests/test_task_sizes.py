@@ -44,3 +44,7 @@ def test_the_history_of_the_class_report(raw):
 def test_the_class_rollup(raw):
     rollup = class_reports.class_rollup(raw)
     assert tasks_of_first_grouping(rollup) == ROWS // 2 and "Expand" not in plan_of(rollup)
+
+
+def test_quantity_changes(raw):
+    assert tasks_of_first_grouping(membership.quantity_changes(raw)) == ROWS // 2
