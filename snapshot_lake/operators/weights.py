@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapshot_lake.functions.classes import SHARE_CLASSES, is_share_class
-from snapshot_lake.operators.holdings import holding_rows, holdings, positive_holdings, snapshot_date
+from snapshot_lake.operators.holdings import by_member, holding_rows, holdings, positive_holdings, snapshot_date
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE, HOLDING, SNAPSHOT
 
@@ -122,7 +122,7 @@ def rolling_weights(raw: DataFrame, days: int = 30) -> DataFrame:
     """Each holding beside the count, mean and range of its weights over the last ``days`` calendar days."""
     recent = Window.partitionBy("indice", "codigo").orderBy("day").rangeBetween(1 - days, Window.currentRow)
     return (
-        holdings(raw)
+        holdings(by_member(raw))
         .withColumn("day", F.unix_date(snapshot_date()))
         .select(
             "indice",

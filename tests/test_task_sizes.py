@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from snapshot_lake.operators import class_reports, membership, restatements, skew, timeliness
+from snapshot_lake.operators import class_reports, membership, restatements, skew, timeliness, weights
 from tests.support import raw_frame, raw_row
 from tests.test_plans import plan_of
 
@@ -48,3 +48,7 @@ def test_the_class_rollup(raw):
 
 def test_quantity_changes(raw):
     assert tasks_of_first_grouping(membership.quantity_changes(raw)) == ROWS // 2
+
+
+def test_rolling_weights(raw):
+    assert tasks_of_first_grouping(weights.rolling_weights(raw)) == ROWS // 2
