@@ -112,7 +112,8 @@ def compare_snapshots(rows: DataFrame, pairs: DataFrame, measures: Mapping[str,
     )
     roles = pairs.select("indice", F.col(DATE).alias("compared_dt"), "previous_dt", F.inline(sides))
     measured = rows.select(*HOLDING, *[value.alias(name) for name, value in measures.items()])
-    sent, later = join_summary(measured, roles, SNAPSHOT, "inner"), F.col("later")
+    # A merge join would sort a task's whole share of the rows. This one holds just its snapshots; rows stream by.
+    sent, later = join_summary(measured, roles.hint("shuffle_hash"), SNAPSHOT, "inner"), F.col("later")
     return (
         in_bounded_tasks(sent, ["indice", "compared_dt", "codigo"], 2 * rows.count())
         .groupBy("indice", F.col("compared_dt").alias(DATE), "previous_dt", "codigo")

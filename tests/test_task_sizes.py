@@ -6,7 +6,7 @@ import pytest
 
 from snapshot_lake.operators import class_reports, membership, restatements, skew, timeliness, weights
 from tests.support import raw_frame, raw_row
-from tests.test_plans import plan_of
+from tests.test_plans import plan_of, settings
 
 ROWS = 600
 
@@ -33,6 +33,13 @@ def test_membership_changes(raw):
     assert tasks_of_first_grouping(membership.membership_changes(raw)) == ROWS
 
 
+@pytest.mark.parametrize("analysis", [membership.membership_changes, membership.index_turnover])
+def test_rows_meet_snapshots_too_many_to_broadcast_without_being_sorted(spark, raw, analysis):
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        plan = plan_of(analysis(raw))
+    assert re.search("ShuffledHashJoin .*BuildRight", plan) and "SortMergeJoin" not in plan
+
+
 def test_the_search_for_stale_snapshots(raw):
     assert tasks_of_first_grouping(timeliness.stale_snapshots(raw)) == ROWS // 2
 
