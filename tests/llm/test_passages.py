@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from snapshot_lake.llm import passages as search
 from snapshot_lake.llm.passages import PassageRule, compact_windows, remove_repeated_passages
 from tests.llm.corpora import by_row, docs_frame, edited, odd_docs, pairs, prose, words
 
@@ -41,6 +42,13 @@ def test_every_passage_lies_in_one_window_whose_centre_is_its_least_hash(values,
         assert [values[centre] for centre in centres] == [min(values[start : start + width])]
 
 
+@given(*[st.lists(st.integers(0, 4), min_size=8, max_size=8)] * 2, st.integers(1, 8))
+def test_common_shingles_count_repeats_as_often_as_both_sides_have_them(own, other, needed):
+    found = search.common_shingles(np.array([own], np.uint64), np.array([other], np.uint64), needed).sum()
+    shared = (Counter(filter(None, own)) & Counter(other)).total()
+    assert found <= shared and (found >= needed) == (shared >= needed)
+
+
 def test_finds_near_copies_and_nothing_that_brute_force_does_not(spark):
     draw = random.Random(7)
     bases = [prose(draw, size) for size in (55, 80, 120, 160)]
@@ -105,5 +113,23 @@ def test_an_edge_finds_its_partner_behind_any_number_of_other_holders(spark):
     assert {row: pairs(found[row][0]) for row in expected} == expected
 
 
+def test_texts_that_share_only_a_phrase_at_the_edge_of_a_repeat_are_not_compared(spark, monkeypatch):
+    draw, texts, compared = random.Random(11), [], []
+    phrase, verified = prose(draw, 7), search._verified
+    for _ in range(60):
+        core = prose(draw, 60)
+        texts += [f"{prose(draw, 8)} {core} {prose(draw, 8)}", f"{prose(draw, 8)} {core} x{len(texts)} {phrase}"]
+
+    def counting(collisions, shingles, rule, agreeing):
+        if agreeing == 1:
+            compared.append(collisions.select("region", "other.region").distinct().count())
+        return verified(collisions, shingles, rule, agreeing)
+
+    monkeypatch.setattr(search, "_verified", counting)
+    found = by_row(remove_repeated_passages(docs_frame(spark, enumerate(texts))), "removed_spans")
+    assert [pairs(spans) for (spans,) in found] == [[], [(8, 68)]] * 60
+    assert len(compared) == 2 and sum(compared) < 60
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(docs_frame(spark, [])).count() == 0
