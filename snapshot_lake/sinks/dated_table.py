@@ -35,6 +35,8 @@ KEY_COLUMNS = ("indice", "object_key", "raw_file")
 PATIENCE_SECONDS = 300
 DATES_INDEXED_AT_ONCE = 32
 MAX_MERGED_FILES = 32
+# A change to this many files or fewer is not worth the extra passes that make a large one cheaper.
+FEW_FILES = 4
 
 
 def distinct_dates(rows: DataFrame) -> list[str]:
@@ -346,15 +348,15 @@ class DatedTable:
         is_by_index = not self.by_ticker and self.layout.sort_by == "indice"
         if is_by_index and len(files) > MAX_MERGED_FILES and keys.leave_rows_in_place():
             return self.layout.arrange(rows, False, stored=kept)
-        return self._arrange(kept.union(rows), False)
+        return self._arrange(kept.union(rows), False, may_be_many=len(files) > FEW_FILES)
 
-    def _arrange(self, rows: DataFrame, grouped_by_date: bool) -> DataFrame:
+    def _arrange(self, rows: DataFrame, grouped_by_date: bool, *, may_be_many: bool = True) -> DataFrame:
         rows = self._conform(rows)
         if self.by_ticker:
             # Ranges keep a ticker in one file, yet split one that is in very many indices.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             return rows.repartitionByRange(tasks, *self.partition_by, "indice")
-        return self.layout.arrange(rows, grouped_by_date)
+        return self.layout.arrange(rows, grouped_by_date, may_be_many=may_be_many)
 
     def _write(self, arranged: DataFrame, location: str, prefix: str = "part") -> None:
         """Add files whose names begin with ``prefix``."""

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from snapshot_lake.schemas import DATE
+from snapshot_lake.sinks import ranges
 from snapshot_lake.sinks.files import SMALL_PAGES
 
 SORT_COLUMNS = ("indice", "codigo")
@@ -41,14 +42,19 @@ class FileLayout:
         """The smallest files that keep a table of this size quick to list; never larger ones than by default."""
         return cls(sort_by, min(max(row_count // _FILES_PER_TABLE, _FEWEST_ROWS_PER_FILE), ROWS_PER_FILE))
 
-    def arrange(self, rows: DataFrame, grouped_by_date: bool, stored: DataFrame | None = None) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, grouped_by_date: bool, stored: DataFrame | None = None, *, may_be_many: bool = True
+    ) -> DataFrame:
         """Order rows for writing. Ranges over both columns also split a date, index or ticker that has very many.
 
         ``stored`` rows, which come straight from files of this layout, are written with them but not shuffled.
+        Rows that ``may_be_many`` are sampled first, so that a bulk load can be shuffled in compressed blocks.
         """
         columns = [name for name in dict.fromkeys([DATE, self.sort_by, *SORT_COLUMNS]) if name in rows.columns]
         if not grouped_by_date or self.sort_by != "indice":
-            rows = rows.repartitionByRange(*columns)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            in_bulk = may_be_many and ranges.in_ranges(rows, columns, int(_PACKED_SHARE * ROWS_PER_FILE), cores)
+            rows = in_bulk or rows.repartitionByRange(*columns)
         return (rows if stored is None else rows.union(stored)).sortWithinPartitions(*columns[:2])
 
     def pack(self, rows: DataFrame, row_count: int, partition_by: Sequence[str]) -> DataFrame:
