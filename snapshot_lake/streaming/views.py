@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,40 +14,59 @@ from snapshot_lake.operators.refine import keep_share_classes
 from snapshot_lake.operators.skew import join_summary
 from snapshot_lake.schemas import DATE, HOLDING
 from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates
-from snapshot_lake.sinks.files import write_parquet
-from snapshot_lake.streaming.occurrences import track_occurrences
+from snapshot_lake.sinks.files import parquet_writer, write_parquet
 from snapshot_lake.streaming.runtime import Schedule
 
+_KNOWN_VALUES = f"{DATE} string, tipo string, kind string, value string, occurrences long, batch long, attempt string"
+
 
 def maintain_class_report(raw_rows: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Keep exact counts of tickers, names and rows per date and class at ``location``.
 
-    Spark cannot count distinct values on a stream. So the state remembers each ticker and name, spread by the
-    value itself, and every batch adds its new ones to the report of the batch before.
+    Spark cannot count distinct values on a stream. So the tickers and names seen so far are stored with the checkpoint,
+    in a folder for each date, and every batch adds its new ones to the report of the batch before. A batch reads only
+    the folders of its own dates.
     """
-    group, kind = [DATE, "tipo"], F.col("kind")
-    sightings = F.create_map(F.lit("ticker"), "codigo", F.lit("name"), "acao", F.lit("row"), F.lit(""))
-    values = keep_share_classes(raw_rows).select(*group, F.explode(sightings).alias("kind", "value"))
+    group, kind, known_location = [DATE, "tipo"], F.col("kind"), f"{schedule.checkpoint}/values"
+    sightings = F.stack(F.lit(3), F.lit("ticker"), "codigo", F.lit("name"), "acao", F.lit("row"), F.lit(""))
+    # Any text can be a date, but not any text can name a folder.
+    day = F.xxhash64(DATE).alias("day")
 
-    def handle(seen: DataFrame, batch_id: int) -> None:
-        previous, current = (schedule.carried_over("report", batch) for batch in (batch_id - 1, batch_id))
-        counts = seen.select(
+    def read_known(spark: SparkSession, folders: set[str]) -> DataFrame:
+        stored = sorted(folders.intersection(storage.list_names(spark, known_location)))
+        return spark.read.schema(_KNOWN_VALUES).parquet(*(f"{known_location}/{folder}" for folder in stored))
+
+    def store_new_values(batch: DataFrame, batch_id: int) -> DataFrame:
+        """The values that no earlier batch had, and the number of rows, each with its ``occurrences``."""
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
+        folders = {f"day={number}" for (number,) in batch.select(DATE).distinct().select(day).collect()}
+        seen = batch.select(*group, sightings.alias("kind", "value"), F.lit(False).alias("is_known"))
+        known = read_known(spark, folders).where((F.col("batch") < batch_id) & (kind != "row"))
+        both = seen.dropna(subset="value").union(known.select(*group, "kind", "value", F.lit(True)))
+        values = both.groupBy(*group, "kind", "value").agg(
+            F.count("*").alias("occurrences"), F.bool_or("is_known").alias("is_known")
+        )
+        # An attempt that failed may have left the same values, which are as good as these for later batches.
+        origin = F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt")
+        new = values.where(~F.col("is_known")).drop("is_known").select("*", *origin, day)
+        parquet_writer(new, "append", ["day"]).parquet(known_location)
+        return read_known(spark, folders).where(F.col("attempt") == attempt)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous, current = (schedule.carried_over("report", number) for number in (batch_id - 1, batch_id))
+        counts = store_new_values(batch, batch_id).select(
             *group,
-            (F.col("is_new") & (kind == "ticker")).cast("bigint").alias("ticker_count"),
-            (F.col("is_new") & (kind == "name")).cast("bigint").alias("name_count"),
+            (kind == "ticker").cast("bigint").alias("ticker_count"),
+            (kind == "name").cast("bigint").alias("name_count"),
             F.when(kind == "row", F.col("occurrences")).alias("row_count"),
         )
         if batch_id > 0:
-            counts = counts.union(seen.sparkSession.read.schema(counts.schema).parquet(previous))
-        report = counts.groupBy(*group).agg(
-            F.sum("ticker_count").alias("ticker_count"),
-            F.sum("name_count").alias("name_count"),
-            F.max("row_count").alias("row_count"),
-        )
+            counts = counts.union(batch.sparkSession.read.schema(counts.schema).parquet(previous))
+        report = counts.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts.columns[len(group) :]))
         # One row per date and class is too few for more than one file.
         write_parquet(storage.materialize(report.repartition(1), current), location)
 
-    return schedule.start(track_occurrences(values.dropna(subset="value")), handle, "update")
+    return schedule.start(keep_share_classes(raw_rows).select(*group, "codigo", "acao"), handle)
 
 
 def maintain_latest_compositions(raw_rows: DataFrame, table: DatedTable, schedule: Schedule) -> StreamingQuery:

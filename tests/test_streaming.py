@@ -16,7 +16,18 @@ from snapshot_lake.streaming import end_to_end, ingest, notifications, refine, v
 from snapshot_lake.streaming.replay import split_by_arrival
 from snapshot_lake.streaming.runtime import Schedule, watch_parquet
 from snapshot_lake.zones import Lake, RefinedZone
-from tests.support import composition_file, data_files, download, frame, notification, raw_frame, raw_row, rows_of, utc
+from tests.support import (
+    composition_file,
+    data_files,
+    download,
+    frame,
+    notification,
+    raw_frame,
+    raw_row,
+    rows_of,
+    unreadable,
+    utc,
+)
 
 AS_OF = dt.date(2025, 7, 31)
 KEY = "raw/dt_particao=20250725/IDX.parquet"
@@ -350,3 +361,20 @@ def test_no_key_leads_a_file_out_of_its_date_folder(spark, lake):
     lake.raw.put_files(raw_frame(spark, rows))
     assert len(data_files(lake.root)) == len(data_files(lake.raw.location)) == 4
     assert rows_of(lake.raw.read(), *schemas.RAW_HOLDINGS.names) == rows_of(raw_frame(spark, rows))
+
+
+def test_a_batch_of_the_class_report_needs_only_the_stored_values_of_its_own_dates(spark, lake, schedule):
+    def deliver(*rows):
+        run_with_repeats(lake, schedule, schemas.RAW_HOLDINGS, [rows], start_job)
+
+    def start_job(rows):
+        return views.maintain_class_report(rows, lake.path("report"), schedule)
+
+    deliver(raw_row(date="25/07"))
+    other_dates = list(Path(schedule.checkpoint, "values").rglob("*.parquet"))
+    with unreadable(other_dates):
+        deliver(raw_row(), raw_row(dt_particao=None))
+    deliver(raw_row(date="25/07", codigo="ALFA4"), raw_row(dt_particao=None))
+    assert other_dates and not Path(schedule.checkpoint, "state").exists()
+    report = [(None, "ON", 1, 1, 2), ("20250725", "ON", 1, 1, 1), ("25/07", "ON", 2, 1, 2)]
+    assert rows_of(spark.read.parquet(lake.path("report"))) == report
