@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapshot_lake.schemas import DATE
 
 _DETAIL = [DATE, "tipo", "acao"]
-# The levels of ``roll_up``. Their bits tell which of date, class and name have been summed over.
+# The levels of counts. Their bits tell which of date, class and name have been summed over.
 PER_DATE_AND_NAME, PER_DATE, PER_NAME = 0b000, 0b001, 0b100
 
 
@@ -36,8 +36,8 @@ def net_counts(added: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def roll_up(counts: DataFrame) -> DataFrame:
-    """The sums of each class at every ``level``, without those that cancel out."""
-    sums = counts.groupingSets([_DETAIL, _DETAIL[:2], _DETAIL[1:]], *_DETAIL)
+    """The sums of each class at the two coarser values of ``level``, without those that cancel out."""
+    sums = counts.groupingSets([_DETAIL[:2], _DETAIL[1:]], *_DETAIL)
     rolled = sums.agg(F.sum("row_count").alias("row_count"), F.grouping_id().cast("int").alias("level"))
     return rolled.where(F.col("row_count") != 0)
 

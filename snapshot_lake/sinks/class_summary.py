@@ -17,7 +17,7 @@ from snapshot_lake.functions.keys import DATA_SUFFIX
 from snapshot_lake.operators import class_names
 from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.schemas import DATE
-from snapshot_lake.sinks.files import write_for_lookups, write_parquet
+from snapshot_lake.sinks.files import SMALL_PAGES, parquet_writer, write_for_lookups, write_parquet
 
 # This many parts of one generation are merged into one of the next, so a count is rewritten only a few times ever.
 PARTS_PER_MERGE = 8
@@ -55,7 +55,7 @@ class ClassSummary:
         return Standing(**stored) if stored and stored["stamp"] in (None, self._stamp()) else None
 
     def counts(self, parts: Sequence[tuple[int, int]], level: int = class_names.PER_DATE_AND_NAME) -> DataFrame:
-        """Row counts at one level of ``class_names.roll_up``, still to be added up over the parts."""
+        """Row counts at one level of ``class_names``, still to be added up within and over the parts."""
         reader = self.spark.read.schema(f"{schemas.NAME_COUNTS.toDDL()}, level int")
         stored = reader.parquet(*(f"{self._folder}/{number}" for number, _ in parts))
         return stored.where(F.col("level") == level).drop("level")
@@ -67,12 +67,16 @@ class ClassSummary:
 
         def store(rows: DataFrame, generation: int) -> tuple[int, int]:
             number = next(free)
-            write_for_lookups(class_names.roll_up(rows), f"{self._folder}/{number}", ["level", DATE, "acao"])
+            # The finest level is by far the largest. Readers add it up, so it is stored as it comes, with no shuffle.
+            finest = rows.withColumn("level", F.lit(class_names.PER_DATE_AND_NAME)).sortWithinPartitions(DATE)
+            parquet_writer(finest, "overwrite").options(**SMALL_PAGES).parquet(f"{self._folder}/{number}")
+            sums = class_names.roll_up(self.counts([(number, generation)]))
+            write_for_lookups(sums, f"{self._folder}/{number}", ["level", DATE, "acao"], mode="append")
             return number, generation
 
         parts = list(standing.parts)
         while len(last := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and last[0][1] == last[-1][1]:
-            parts[-PARTS_PER_MERGE:] = [store(self.counts(last), last[0][1] + 1)]
+            parts[-PARTS_PER_MERGE:] = [store(class_names.netted(self.counts(last)), last[0][1] + 1)]
         new = store(counts, 0 if parts else _FIRST)
         before, added = self.counts(parts, class_names.PER_NAME), self.counts([new], class_names.PER_NAME)
         if parts:

@@ -13,7 +13,7 @@ from snapshot_lake import schemas, storage
 from snapshot_lake.functions import keys as key_names
 from snapshot_lake.functions.dates import parse_partition_date
 from snapshot_lake.functions.keys import index_from_file_name, snapshot_key
-from snapshot_lake.operators.class_names import PER_DATE, count_names, net_counts, taken_back
+from snapshot_lake.operators.class_names import PER_DATE, count_names, net_counts, netted, taken_back
 from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.operators.uploads import uploaded_keys
 from snapshot_lake.schemas import DATE
@@ -227,7 +227,8 @@ class RefinedZone(DatedTable):
         counts = [self.spark.read.schema(schemas.NAME_COUNTS).parquet(*of_upserts).where(~is_recounted), *counts]
         if recount:
             outdated = self._summary.counts(standing.parts).where(is_recounted)
-            counts += [count_names(self.read(recount)), taken_back(outdated)]
+            changed_names = count_names(self.read(recount))
+            counts.append(netted(changed_names.union(taken_back(outdated))) if standing.parts else changed_names)
         with in_small_splits(self.spark):
             grown = self._summary.add(standing, functools.reduce(DataFrame.union, counts), self.history.last())
         was_registered = changed is not None and standing.stamp is not None
