@@ -20,7 +20,7 @@ from snapshot_lake.schemas import DATE
 from snapshot_lake.session import in_small_splits, tuned
 from snapshot_lake.sinks.catalog import create_database, register_table
 from snapshot_lake.sinks.class_summary import ClassSummary, Standing
-from snapshot_lake.sinks.dated_table import DatedTable, distinct_dates, folder_name
+from snapshot_lake.sinks.dated_table import FEW_FILES, DatedTable, distinct_dates, folder_name
 from snapshot_lake.sinks.files import write_parquet
 from snapshot_lake.sinks.history import Change
 from snapshot_lake.sinks.layout import ROWS_PER_FILE, FileLayout
@@ -208,10 +208,17 @@ class RefinedZone(DatedTable):
         return standing if standing and standing.change <= self.history.last() else None
 
     def _remember(self, change: Change, keys: Keys | None, old: list[str], staging: str) -> None:
-        if not change.whole_dates:
-            counts = net_counts(self._scan(self._date_folders(staging), staging), self._scan(old))
-            with in_small_splits(self.spark):
-                write_parquet(counts, self._counts(change))
+        if change.whole_dates:
+            return
+        new_rows, old_rows = self._scan(self._date_folders(staging), staging), self._scan(old)
+        with in_small_splits(self.spark):
+            if len(old) > FEW_FILES:
+                # Kept rows cancel out, so those of the keys are enough, unless the totals show new rows of other keys.
+                counts = net_counts(keys.matching(new_rows), keys.matching(old_rows))
+                gain = storage.materialize(counts, self._counts(change)).agg(F.sum("row_count")).first()[0]
+                if (gain or 0) == new_rows.count() - old_rows.count():
+                    return
+            write_parquet(net_counts(new_rows, old_rows), self._counts(change))
 
     def _counts(self, change: Change) -> str:
         return f"{self.history.folder(change.number)}/counts"
