@@ -61,7 +61,8 @@ class FileLayout:
         """Order a known number of rows for writing in well-filled files, however many cores there are."""
         columns = list(dict.fromkeys([*partition_by, self.sort_by, *SORT_COLUMNS]))
         tasks = max(1, math.ceil(row_count / (_PACKED_SHARE * self.rows_per_file)))
-        return rows.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
+        in_bulk = row_count >= ranges.FEWEST_PACKED_ROWS and ranges.in_ranges(rows, columns, -(-row_count // tasks))
+        return (in_bulk or rows.repartitionByRange(tasks, *columns)).sortWithinPartitions(*columns)
 
     def writer_options(self) -> dict[str, object]:
         options = {"maxRecordsPerFile": self.rows_per_file}
