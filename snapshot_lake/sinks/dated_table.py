@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapshot_lake import storage
-from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, percent_decoded, source_file
+from snapshot_lake.functions.keys import DATA_SUFFIX, date_folder, percent_decoded
 from snapshot_lake.operators.lookup import Keys
 from snapshot_lake.schemas import DATE
 from snapshot_lake.session import in_small_splits, overridden, tuned
@@ -297,7 +297,7 @@ class DatedTable:
                 left_over = self._unindexed(adopted).select("file").toArrow()["file"].to_pylist()
                 searched = sorted(set(folders).difference(adopted)) + left_over
         others = self._for_readers(self._scan(searched).where(~is_known).where(keys.may_match))
-        entries.append(others.select(*keys.columns, self._relative(source_file())))
+        entries.append(self._entries(others.select(*keys.columns, "_metadata.file_path")).drop("file_path"))
         found = keys.matching(functools.reduce(DataFrame.unionByName, entries)).select("file").distinct()
         with in_small_splits(self.spark):
             return sorted(file for (file,) in found.join(listed, "file", "left_semi").collect())

@@ -85,3 +85,12 @@ def test_the_rows_of_announced_files_are_picked_without_a_shuffle(spark):
     with settings(spark, autoBroadcastJoinThreshold=-1):
         found = uploads.of_named_files(rows, raw_frame(spark, [raw_row("A"), raw_row("C")]))
         assert not is_shuffled(found) and rows_of(found, "indice") == [("A",), ("A",)]
+
+
+def test_the_search_for_a_key_s_files_decodes_a_path_for_each_key_and_not_for_each_row(spark, lake, monkeypatch):
+    rows = raw_frame(spark, [raw_row(index, codigo=f"T{number}") for index in "AB" for number in range(50)])
+    lake.raw.append(rows.coalesce(1), grouped_by_date=True)
+    sizes, matching = [], Keys.matching
+    monkeypatch.setattr(Keys, "matching", lambda keys, found: sizes.append(found.count()) or matching(keys, found))
+    assert lake.raw.lookup(rows.select("indice").distinct()).count() == 100
+    assert sizes[0] == 2
