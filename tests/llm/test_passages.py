@@ -4,11 +4,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snapshot_lake.llm import passages as search
+from snapshot_lake.llm.arrays import GOLDEN
 from snapshot_lake.llm.passages import PassageRule, compact_windows, remove_repeated_passages
 from tests.llm.corpora import by_row, docs_frame, edited, odd_docs, pairs, prose, words
 
@@ -131,5 +133,26 @@ def test_texts_that_share_only_a_phrase_at_the_edge_of_a_repeat_are_not_compared
     assert len(compared) == 2 and sum(compared) < 60
 
 
+def outline_bound(own: list[int], other: list[int], skipped: int = 0) -> int:
+    """The most shingles that two regions can share by their outlines, which leave out the first ``skipped``."""
+    rule = PassageRule()
+    regions = pa.table({"shingles": [(np.array(side, np.uint64) * GOLDEN).tobytes() for side in (own, other)]})
+    last = np.array([len(own), len(other)]) - rule.width
+    found = search._outlines(regions, np.arange(2), np.full(2, skipped), last, rule)
+    bits = np.array(found["outline"].to_pylist()).view(np.uint64)
+    return int(np.bitwise_count(bits[0] & bits[1]).sum()) + found["hidden"].min()
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 6), min_size=56, max_size=91)] * 2, st.integers(0, 10))
+def test_outlines_never_understate_the_common_shingles(own, other, skipped):
+    shared = Counter(filter(None, own[skipped:])) & Counter(other[skipped:])
+    assert outline_bound(own, other, skipped) >= shared.total()
+
+
+def test_outlines_tell_apart_repetitive_texts_that_share_one_phrase():
+    assert outline_bound([1, 2, 3] * 30 + [9], [4, 5, 6] * 30 + [9]) < PassageRule().overlap
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(docs_frame(spark, [])).count() == 0
